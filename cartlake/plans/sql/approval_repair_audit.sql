@@ -1,5 +1,6 @@
 WITH mean_delay AS (
     SELECT round_even(avg(date_diff('second', order_purchase_timestamp, order_approved_at)), 0)
+    FROM raw_orders
 )
 SELECT order_id,
        order_status,
