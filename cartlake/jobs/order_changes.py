@@ -11,7 +11,7 @@ from cartlake.operators.windows import over_slices, slice_by_range
 from cartlake.plans import gold
 from cartlake.plans.gold import MONTH
 from cartlake.sources.schemas import SCHEMAS
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialized
 from cartlake.sources.table import StoredTable
 
 ORDER_COLUMNS = SCHEMAS["orders"].names
@@ -53,8 +53,8 @@ def refresh_sales(sales: StoredTable, changed_orders: DataFrame, payments: DataF
 
     Only the months in which one of them was or now is are rewritten.
     """
-    changed = materialize(changed_orders.select(ORDER_COLUMNS))
-    replace_keys(sales, changed.select("order_id"), gold.sales(changed, payments))
+    with materialized(changed_orders.select(ORDER_COLUMNS)) as changed:
+        replace_keys(sales, changed.select("order_id"), gold.sales(changed, payments))
 
 
 def status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -5,11 +5,18 @@ A plain join of a fact table to a dimension needs neither: Spark splits its hot
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.sources.scratch import materialize
+
+# Keys beyond the hottest are joined whole, and the strips of a huge key just grow longer.
+MAX_HOT_KEYS = 10_000
 MAX_STRIPS = 4096
 
+_SAMPLES_PER_STRIP = 10
+_LEFT, _RIGHT = "_left", "_right"
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -25,42 +32,53 @@ def join_summary(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, strip_rows: int = 500, max_hot_keys: int = 10_000
+    left: DataFrame, right: DataFrame, key: str, strips: DataFrame | None = None
 ) -> DataFrame:
     """An inner many-to-many join that spreads the output of each hot key over many tasks.
 
     A few megabytes of input can multiply into billions of rows, which Spark's skew handling does
-    not see. So each side of a hot key is cut into strips of about `strip_rows` rows, and every
-    combination of two strips is joined separately. Keys beyond the `max_hot_keys` hottest are
-    joined whole; the result is that of a plain join either way.
+    not see. So each side of a hot key is cut into `strips`, as `plan_strips` gives them, and every
+    combination of two strips is joined separately. The result is always that of a plain join.
     """
-    left_strips = _hot_keys(left, key, strip_rows, max_hot_keys).toDF(key, "_left")
-    right_strips = _hot_keys(right, key, strip_rows, max_hot_keys).toDF(key, "_right")
+    strips = plan_strips(left, right, key) if strips is None else strips
+    if strips.isEmpty():
+        return left.join(right, key)
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_strip = F.pmod(F.hash(*rows.columns), F.coalesce(own, F.lit(1)))
         other_strips = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
-        return (
-            rows.join(F.broadcast(left_strips), key, "left")
-            .join(F.broadcast(right_strips), key, "left")
-            .select(*rows.columns, own_strip.alias(own), F.explode(other_strips).alias(other))
+        return rows.join(F.broadcast(strips), key, "left").select(
+            *rows.columns, own_strip.alias(own), F.explode(other_strips).alias(other)
         )
 
     # The hint keeps the shuffle: a broadcast join would leave the tiles where the input lay.
     return (
-        in_tiles(left, "_left", "_right")
-        .join(in_tiles(right, "_right", "_left").hint("merge"), [key, "_left", "_right"])
-        .drop("_left", "_right")
+        in_tiles(left, _LEFT, _RIGHT)
+        .join(in_tiles(right, _RIGHT, _LEFT).hint("merge"), [key, _LEFT, _RIGHT])
+        .drop(_LEFT, _RIGHT)
     )
 
 
-def _hot_keys(rows: DataFrame, key: str, strip_rows: int, limit: int) -> DataFrame:
-    strips = F.least(F.ceil(F.col("count") / strip_rows), F.lit(MAX_STRIPS)).cast("int")
-    return (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > strip_rows)
-        .orderBy(F.desc("count"), key)
-        .limit(limit)
-        .select(key, strips)
+def plan_strips(left: DataFrame, right: DataFrame, key: str, strip_rows: int = 500) -> DataFrame:
+    """For the hottest keys, into how many strips of about `strip_rows` rows to cut each side.
+
+    The sizes are estimates from a sample, which saves a shuffle of every key. They are stored, so
+    both sides and every retry use the same ones. There are at most `MAX_HOT_KEYS` rows.
+    """
+    fraction = min(_SAMPLES_PER_STRIP / strip_rows, 1.0)
+
+    def strips(side: str) -> Column:
+        estimate = F.ceil(F.count_if(F.col("_side") == side) / (fraction * strip_rows))
+        return F.greatest(F.least(estimate, F.lit(MAX_STRIPS)), F.lit(1)).cast("int").alias(side)
+
+    tiles = F.col(_LEFT) * F.col(_RIGHT)
+    return materialize(
+        left.select(key, F.lit(_LEFT).alias("_side"))
+        .union(right.select(key, F.lit(_RIGHT)))
+        .sample(fraction=fraction, seed=0)
+        .groupBy(key)
+        .agg(strips(_LEFT), strips(_RIGHT))
+        .where(tiles > 1)
+        .orderBy(tiles.desc(), key)
+        .limit(MAX_HOT_KEYS)
     )

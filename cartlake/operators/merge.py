@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialized
 from cartlake.sources.table import StoredTable
 
 
@@ -33,15 +33,16 @@ def upsert(table: StoredTable, changes: DataFrame, key: str, version: Sequence[s
     if version:
         is_newer = F.struct(*version) > F.col("_stored_version")
         matched = matched.where(F.col("_stored_in").isNull() | is_newer)
-    winners = materialize(matched.drop("_stored_version"))
-    _rewrite(table, winners.select(key), winners.select("_stored_in"), winners.drop("_stored_in"))
+    with materialized(matched.drop("_stored_version")) as newer:
+        _rewrite(table, newer.select(key), newer.select("_stored_in"), newer.drop("_stored_in"))
 
 
 def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
     """Remove all rows that match a row of `keys`, and put `rows` in their place."""
     table.recover()
     outdated = table.read().join(keys, keys.columns, "left_semi")
-    _rewrite(table, keys, outdated.select(table.partition_column()), materialize(rows))
+    with materialized(rows) as replacements:
+        _rewrite(table, keys, outdated.select(table.partition_column()), replacements)
 
 
 def _rewrite(table: StoredTable, keys: DataFrame, stored_in: DataFrame, rows: DataFrame) -> None:

@@ -5,7 +5,9 @@ import numpy as np
 MAX_STEPS = 10_000
 
 
-def solve(points: np.ndarray, weights: np.ndarray, tolerance: float) -> tuple[complex, float, float]:
+def solve(
+    points: np.ndarray, weights: np.ndarray, tolerance: float
+) -> tuple[complex, float, float]:
     """Return a position, its mean distance to the points, and a floor under any mean distance.
 
     Points are complex numbers. The mean distance is within `tolerance` of the floor.

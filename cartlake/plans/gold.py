@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 
 from cartlake.functions.orders import delivery_days, is_delivered, is_late, is_sale, purchase_month
-from cartlake.operators.joins import tiled_join
+from cartlake.operators.joins import plan_strips, tiled_join
 from cartlake.plans.silver import CATEGORY
 
 MONTH = "month_year"
@@ -33,7 +33,8 @@ def sales_items(orders: DataFrame, payments: DataFrame, items: DataFrame) -> Dat
     """
     paid = payments.join(orders_by_month(orders, is_delivered()), "order_id")
     priced = items.select("order_id", "order_item_id", "price")
-    return tiled_join(paid.drop("payment_installments"), priced, "order_id").select(
+    strips = plan_strips(payments, items, "order_id")
+    return tiled_join(paid.drop("payment_installments"), priced, "order_id", strips).select(
         "order_id", "customer_id", "payment_type", "payment_value", "price", MONTH
     )
 

@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -55,5 +56,5 @@ def run_concurrently(
     """
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
-    return {item: future.result() for item, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return {item: future.result() for item, future in zip(items, running, strict=True)}

@@ -2,8 +2,10 @@
 
 import hashlib
 import json
+from collections.abc import Callable
 from contextlib import closing
 from typing import Any, NamedTuple
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,6 +19,13 @@ class DataFile(NamedTuple):
     changed_at: int
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this application made, and the way to give its space back early."""
+
+    path: str
+    remove: Callable[[], None]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -43,14 +52,19 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return None
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist before, and remove it when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> TemporaryFolder:
+    """Create a folder with a new name inside `parent`. It goes when the application ends."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return TemporaryFolder(path, remove)
+
 
 def first_line(spark: SparkSession, path: str, max_bytes: int = 65_536) -> bytes:
     """The bytes of a file up to its first line feed."""

@@ -99,6 +99,18 @@ SOURCE_SCHEMAS = {
     "translation": _schema(product_category_name=_TEXT, product_category_name_english=_TEXT),
 }
 
+# The columns that are meant to identify a row. Address points have none.
+BUSINESS_KEYS = {
+    "orders": ("order_id",),
+    "customers": ("customer_id",),
+    "order_items": ("order_id", "order_item_id"),
+    "payments": ("order_id", "payment_sequential"),
+    "products": ("product_id",),
+    "sellers": ("seller_id",),
+    "reviews": ("review_id",),
+    "translation": ("product_category_name",),
+}
+
 # Feeds that arrive after the source tables: changes to orders, and unchecked CSV records.
 FEED_SCHEMAS = {
     "order_updates": _schema(

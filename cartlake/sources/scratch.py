@@ -1,7 +1,8 @@
 """Scratch space in the cluster's shared checkpoint folder, which survives lost executors."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +11,7 @@ from cartlake.sources import files
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It lasts as long as the application."""
-    path = f"{_shared_root(spark).rstrip('/')}/cartlake-{label}-{uuid4().hex}"
-    files.make_temporary_folder(spark, path)
-    return path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,10 +20,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Unlike a checkpoint it also tells Spark the true
     size of the rows, so later joins broadcast them exactly when they are small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a step which repeats leaves nothing."""
+    folder = _new_folder(rows.sparkSession, "step")
+    try:
+        yield _store(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
+    return files.make_temporary_folder(spark, _shared_root(spark), f"cartlake-{label}")
 
 
 def _shared_root(spark: SparkSession) -> str:

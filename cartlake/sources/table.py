@@ -68,6 +68,11 @@ class StoredTable:
             raise ValueError(f"{self.path} is not a finished, partitioned table")
         return column
 
+    def write_partitions(self, rows: DataFrame) -> None:
+        """Overwrite the partitions that the rows fall in. They must not derive from this table."""
+        overwrite = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        overwrite.partitionBy(self.partition_column()).parquet(self.path)
+
     def replace_partitions(self, values: Sequence[str], rows: DataFrame) -> None:
         """Make `rows` the whole contents of the named partitions, and leave the others alone.
 
@@ -88,8 +93,7 @@ class StoredTable:
         column = self.partition_column()
         schema = StructType.fromJson(self._receipt()["schema"])
         staged = self.spark.read.schema(schema).parquet(self._staged_path)
-        overwrite = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        overwrite.partitionBy(column).parquet(self.path)
+        self.write_partitions(staged)
         # A dynamic overwrite passes over partitions without new rows, so those are written empty.
         for folder in (f"{column}={value}" for value in values):
             if not files.exists(self.spark, f"{self._staged_path}/{folder}"):
@@ -119,4 +123,5 @@ def _writer(rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter
     if not partition_by:
         return rows.write.mode("overwrite")
     # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    return rows.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
