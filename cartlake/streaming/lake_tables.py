@@ -10,6 +10,7 @@ from cartlake.plans import gold, silver
 from cartlake.plans.gold import MONTH
 from cartlake.plans.silver import LAT, LNG, ZIP_PREFIX
 from cartlake.sources.exports import READ_OPTIONS
+from cartlake.streaming.matching import append_matches
 from cartlake.streaming.runner import StreamTarget
 
 BUCKET = "bucket"
@@ -47,40 +48,23 @@ def track_zip_positions(
 
 
 def track_monthly_revenue(
-    orders: DataFrame, payments_dir: str, target: StreamTarget
+    spark: SparkSession, orders_dir: str, payments_dir: str, target: StreamTarget
 ) -> StreamingQuery:
-    """Keep revenue for each purchase month and payment type as the orders' payments arrive."""
-    payments = target.reader(orders.sparkSession, "payments").parquet(payments_dir)
+    """Keep revenue for each purchase month and payment type as payments of stored orders arrive."""
+    payments = target.reader(spark, "payments").parquet(payments_dir)
     return target.replace(
-        gold.sales(orders, silver.payments(payments))
+        gold.sales(spark.read.parquet(orders_dir), silver.payments(payments))
         .groupBy(MONTH, "payment_type")
         .agg(F.count("*").alias("payment_count"), money_sum("payment_value").alias("ca"))
     )
 
 
 def match_deliveries_and_reviews(
-    spark: SparkSession, orders_dir: str, reviews_dir: str, target: StreamTarget, salts: int = 4
+    spark: SparkSession, orders_dir: str, reviews_dir: str, target: StreamTarget
 ) -> StreamingQuery:
-    """Append each review of a delivered order once both have arrived, however far apart.
-
-    Spark cannot split a hot key of a stream join by itself. So the reviews of an order are spread
-    over `salts` keys, and the order is held under each. The number is fixed for a checkpoint.
-    """
-    orders = target.reader(spark, "orders").parquet(orders_dir)
-    deliveries = gold.deliveries(orders).withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    # A row's place in its file tells even exact copies apart, and is the same on every retry.
-    place = F.hash("_metadata.file_name", "_metadata.row_index")
-    reviews = (
-        target.reader(spark, "reviews")
-        .parquet(reviews_dir)
-        .select(
-            "order_id",
-            "review_id",
-            to_smallint("review_score").alias("review_score"),
-            F.pmod(place, F.lit(salts)).alias("salt"),
-        )
-    )
-    matches = deliveries.join(reviews, ["order_id", "salt"])
-    return target.append(
-        matches.select("order_id", "review_id", "delay_days", "is_late", "review_score")
-    )
+    """Append each review of a delivered order once both have arrived, however far apart."""
+    deliveries = gold.deliveries(target.reader(spark, "orders").parquet(orders_dir))
+    reviews = silver.typed(target.reader(spark, "reviews").parquet(reviews_dir))
+    scores = reviews.select("order_id", "review_id", "review_score")
+    columns = ["order_id", "review_id", "delay_days", "is_late", "review_score"]
+    return append_matches(deliveries, scores, "order_id", columns, target)

@@ -1,0 +1,58 @@
+"""Joining two streams whose rows may arrive any time apart.
+
+Without a time bound no row can ever be forgotten. Spark's stream-stream join would hold all of
+them in the executors' state stores, and could not split a hot key. Here the rows seen so far are
+narrow Parquet files beside the checkpoint, and each batch is matched against them by ordinary
+joins: a small batch is broadcast past them, and a large one gets adaptive skew handling. Every
+batch scans those files once, so this suits intervals of minutes or hours rather than seconds.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cartlake.operators.stacking import union_all
+from cartlake.streaming.runner import StreamTarget
+
+BATCH = "batch"
+_SIDE = "side"
+
+
+def append_matches(
+    left: DataFrame, right: DataFrame, key: str, columns: Sequence[str], target: StreamTarget
+) -> StreamingQuery:
+    """Store the `columns` of each pair of rows with the same key, once, when the later arrives.
+
+    The table is divided by `BATCH`, so a batch that is repeated replaces its own rows.
+    """
+    streams = {"left": left, "right": right}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        seen = _remember(batch, batch_id, f"{target.checkpoint_dir}/seen")
+
+        def side(name: str, arrived: Column) -> DataFrame:
+            return seen.where((F.col(_SIDE) == name) & arrived).select(streams[name].columns)
+
+        now, before = F.col(BATCH) == batch_id, F.col(BATCH) < batch_id
+        matches = (
+            side("left", now | before)
+            .join(side("right", now), key)
+            .union(side("left", now).join(side("right", before), key))
+            .select(*columns, F.lit(str(batch_id)).alias(BATCH))
+        )
+        table = target.table(batch.sparkSession)
+        if batch_id == 0:
+            table.write(matches.limit(0), partition_by=BATCH)
+        table.write_partitions(matches)
+
+    arrivals = union_all(rows.withColumn(_SIDE, F.lit(name)) for name, rows in streams.items())
+    return target.start(arrivals.writeStream.foreachBatch(store))
+
+
+def _remember(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """Add the batch to the rows seen so far, and return them all with their `BATCH`."""
+    writer = batch.write.mode("overwrite").partitionBy(_SIDE)
+    writer.parquet(f"{seen_dir}/{BATCH}={batch_id}")
+    return batch.sparkSession.read.schema(f"{batch.schema.toDDL()}, {BATCH} long").parquet(seen_dir)

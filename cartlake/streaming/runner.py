@@ -45,7 +45,7 @@ class StreamTarget:
         """Add each row to the table exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.table_dir)
         with default_settings(rows.sparkSession, LARGE_STATE_SETTINGS):
-            return self._start(writer)
+            return self.start(writer)
 
     def replace(self, totals: DataFrame) -> StreamingQuery:
         """Rewrite the table after each batch; for aggregates with few groups."""
@@ -53,7 +53,7 @@ class StreamTarget:
         def store(batch: DataFrame, _: int) -> None:
             self.table(batch.sparkSession).write(batch)
 
-        return self._start(totals.writeStream.outputMode("complete").foreachBatch(store))
+        return self.start(totals.writeStream.outputMode("complete").foreachBatch(store))
 
     def upsert(self, totals: DataFrame, key: str, partition_by: str) -> StreamingQuery:
         """Merge the groups that a batch changed into the partitions that hold them."""
@@ -66,12 +66,13 @@ class StreamTarget:
                 table.write(batch, partition_by)
 
         with default_settings(totals.sparkSession, LARGE_STATE_SETTINGS):
-            return self._start(totals.writeStream.outputMode("update").foreachBatch(store))
+            return self.start(totals.writeStream.outputMode("update").foreachBatch(store))
 
     def table(self, spark: SparkSession) -> StoredTable:
         """The table that the job keeps."""
         return StoredTable(spark, self.table_dir)
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the writer, or resume it from the checkpoint."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint_dir).trigger(**pace).start()
