@@ -14,6 +14,7 @@ from cartlake.sources.scratch import materialize
 MAX_VOCABULARY = 20_000
 TERMS_PER_TOPIC = 10
 ITERATIONS = 20
+MIN_BATCH_COMPLAINTS = 2000
 
 # A complaint word is used by this many standard errors more low-scored reviews than chance gives.
 MIN_Z_SCORE = 3.0
@@ -84,12 +85,13 @@ def _assign_topics(
         return complaints.withColumn("topic", F.lit(None).cast("int")), []
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     documents = materialize(vectorizer.transform(complaints).drop("words"))
-    # Every iteration reads all complaints, and a short comment is expected to have one topic.
+    # The batches add up to one pass at least, and a short comment is expected to have one topic.
+    batch_share = max(1 / ITERATIONS, min(MIN_BATCH_COMPLAINTS / documents.count(), 1.0))
     model = LDA(
         k=topics,
         seed=0,
         maxIter=ITERATIONS,
-        subsamplingRate=1.0,
+        subsamplingRate=batch_share,
         learningOffset=1.0,
         docConcentration=[0.1],
     ).fit(documents)

@@ -10,8 +10,8 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ PRIOR_ORDERS = 5
 MAX_PREDICTED_DAYS = 3650.0
 
 _NUMBERS = ("promise", "root_km", "log_km", "weight", "freight", "handling", "other_state")
-_CODES = ("customer_state", "month", "weekday", *(f"no_{name}" for name in _NUMBERS))
+_TIMES = ("expected", "promise")
 
 
 def shipment_facts(
@@ -48,11 +48,12 @@ def shipment_facts(
     customers: DataFrame,
 ) -> DataFrame:
     """The models' input: one row for each order and seller, or for an order without items."""
+    origins = sellers.withColumnsRenamed({LAT: "seller_lat", LNG: "seller_lng"})
     parcels = (
         items.join(products, "product_id", "left")
         .groupBy("order_id", "seller_id")
         .agg(F.sum("product_weight_g").alias("grams"), F.avg("freight_value").alias("freight"))
-        .join(sellers.withColumnsRenamed({LAT: "seller_lat", LNG: "seller_lng"}), "seller_id", "left")
+        .join(origins, "seller_id", "left")
     )
     return (
         orders.join(customers, "customer_id", "left")
@@ -77,43 +78,81 @@ def split_at(facts: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
 
 @dataclass(frozen=True)
-class DeliveryModel:
-    """The fitted regressions, and the sellers' handling times that they take as a feature."""
+class DurationModel:
+    """The fitted regression, and the sellers' handling times that it takes as a feature."""
 
-    regressions: PipelineModel
+    regression: PipelineModel
     sellers: DataFrame
 
     @classmethod
-    def train(cls, facts: DataFrame, model_dir: str) -> "DeliveryModel":
+    def train(cls, facts: DataFrame, model_dir: str) -> "DurationModel":
         """Learn from the `shipment_facts` of delivered orders, and store the model."""
-        sellers = StoredTable(facts.sparkSession, f"{model_dir}/sellers")
-        handled = [F.count(_handling()).alias("handled"), F.sum(_handling()).alias("handling_sum")]
-        sellers.write(facts.groupBy("seller_id").agg(*handled))
-        training = _features(facts, sellers.read(), own_handling=_handling()).withColumns(
-            {"log_days": _log(F.col("delay_days")), "late": F.col("is_late").cast("double")}
-        )
-        regressions = fit_and_store(materialize(training), _stages, f"{model_dir}/regressions")
-        return cls(regressions, sellers.read())
+        return _train_durations(facts, model_dir)[0]
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> "DeliveryModel":
+    def load(cls, spark: SparkSession, model_dir: str) -> "DurationModel":
         """The model that `train` stored."""
         sellers = StoredTable(spark, f"{model_dir}/sellers").read()
-        return cls(PipelineModel.load(f"{model_dir}/regressions"), sellers)
+        return cls(PipelineModel.load(f"{model_dir}/durations"), sellers)
 
     def predict(self, facts: DataFrame) -> DataFrame:
-        """`predicted_days` and `risk` for each order, beside the outcome if there is one yet."""
+        """Each order's features and `predicted_days`, beside the outcome if there is one yet."""
         features = _features(facts, self.sellers, own_handling=F.lit(None).cast("double"))
-        scored = self.regressions.transform(features)
-        log_days = "expected" if "expected" in scored.columns else "promise"
-        days = F.least(F.greatest(F.expm1(log_days), F.lit(0.0)), F.lit(MAX_PREDICTED_DAYS))
-        return scored.select(
-            "order_id",
-            "delay_days",
-            "is_late",
-            days.alias("predicted_days"),
-            positive_probability(scored).alias("risk"),
+        days = F.least(F.greatest(F.expm1("expected"), F.lit(0.0)), F.lit(MAX_PREDICTED_DAYS))
+        return _with_expected(self.regression, features).withColumn("predicted_days", days)
+
+
+@dataclass(frozen=True)
+class RiskModel:
+    """A duration model, and a classifier of lateness from the expected and the promised time."""
+
+    durations: DurationModel
+    classifier: PipelineModel
+
+    @classmethod
+    def train(cls, facts: DataFrame, model_dir: str) -> "RiskModel":
+        """Learn from the `shipment_facts` of delivered orders, and store the model."""
+        durations, training = _train_durations(facts, model_dir)
+        # Orders whose two times agree to a percent share a row, so the iterations read very few.
+        cells = (
+            _with_expected(durations.regression, training)
+            .groupBy(
+                *[F.round(name, 2).alias(name) for name in _TIMES],
+                F.col("is_late").cast("double").alias("label"),
+            )
+            .count()
         )
+        path = f"{model_dir}/lateness"
+        return cls(durations, fit_and_store(materialize(cells), _lateness_stages, path))
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> "RiskModel":
+        """The model that `train` stored."""
+        durations = DurationModel.load(spark, model_dir)
+        return cls(durations, PipelineModel.load(f"{model_dir}/lateness"))
+
+    def predict(self, facts: DataFrame) -> DataFrame:
+        """Each order's `risk` of being late, beside the outcome if there is one yet."""
+        scored = self.classifier.transform(self.durations.predict(facts))
+        return scored.select("order_id", "is_late", positive_probability(scored).alias("risk"))
+
+
+def _train_durations(facts: DataFrame, model_dir: str) -> tuple[DurationModel, DataFrame]:
+    """The stored model, and the features that it was fitted to."""
+    sellers = StoredTable(facts.sparkSession, f"{model_dir}/sellers")
+    handled = [F.count(_handling()).alias("handled"), F.sum(_handling()).alias("handling_sum")]
+    sellers.write(facts.groupBy("seller_id").agg(*handled))
+    features = _features(facts, sellers.read(), own_handling=_handling()).drop("order_id")
+    training = materialize(features.withColumn("label", _log(F.col("delay_days"))))
+    regression = fit_and_store(training, _duration_stages, f"{model_dir}/durations")
+    return DurationModel(regression, sellers.read()), training
+
+
+def _with_expected(regression: PipelineModel, features: DataFrame) -> DataFrame:
+    """Add `expected`, the logarithmic days. A model that saw no order goes by the promise."""
+    if not regression.stages:
+        return features.withColumn("expected", F.col("promise"))
+    return regression.transform(features).select(*features.columns, "expected")
 
 
 def _log(amount: Column) -> Column:
@@ -130,6 +169,7 @@ def _features(facts: DataFrame, sellers: DataFrame, own_handling: Column) -> Dat
     handling = (or_zero("handling_sum") - or_zero(own_handling) + PRIOR_ORDERS * market) / (
         or_zero("handled") - own_handling.isNotNull().cast("int") + PRIOR_ORDERS
     )
+    crosses_states = F.col("seller_state") != F.col("customer_state")
     orders = (
         facts.join(sellers, "seller_id", "left")
         .withColumn("handling", F.when(F.col("seller_id").isNotNull(), handling))
@@ -140,29 +180,36 @@ def _features(facts: DataFrame, sellers: DataFrame, own_handling: Column) -> Dat
             _log(F.sum("grams")).alias("weight"),
             _log(F.max("freight")).alias("freight"),
             F.max("handling").alias("handling"),
-            F.max(F.col("seller_state") != F.col("customer_state")).cast("int").alias("other_state"),
+            F.max(crosses_states).cast("int").alias("other_state"),
         )
         .withColumn("promise", _log(days_between(F.col(PURCHASED_AT), F.col(PROMISED_AT))))
     )
+    codes = [
+        F.concat(F.lit("state "), "customer_state"),
+        F.monthname(PURCHASED_AT),
+        F.dayname(PURCHASED_AT),
+        *[F.when(F.col(name).isNull(), f"no {name}") for name in _NUMBERS],
+    ]
     return orders.select(
         "order_id",
         delivery_days().alias("delay_days"),
         is_late().alias("is_late"),
-        "customer_state",
-        F.month(PURCHASED_AT).cast("string").alias("month"),
-        F.weekday(PURCHASED_AT).cast("string").alias("weekday"),
+        F.array_compact(F.array(*codes)).alias("codes"),
         *[or_zero(name).alias(name) for name in _NUMBERS],
-        *[F.col(name).isNull().alias(f"no_{name}") for name in _NUMBERS],
     )
 
 
-def _stages(rows: int) -> Stages:
+def _duration_stages(rows: int) -> Stages:
+    # With its default Gaussian family this estimator solves the ridge regression in one pass.
+    return [
+        HashingTF(inputCol="codes", outputCol="indicators", numFeatures=1024),
+        VectorAssembler(inputCols=[*_NUMBERS, "indicators"], outputCol="features"),
+        GeneralizedLinearRegression(predictionCol="expected", regParam=5 / rows),
+    ]
+
+
+def _lateness_stages(rows: int) -> Stages:
     return [
-        FeatureHasher(inputCols=list(_CODES), outputCol="codes", numFeatures=1024),
-        VectorAssembler(inputCols=[*_NUMBERS, "codes"], outputCol="features"),
-        LinearRegression(
-            labelCol="log_days", predictionCol="expected", solver="normal", regParam=5 / rows
-        ),
-        VectorAssembler(inputCols=["expected", "promise"], outputCol="slack"),
-        LogisticRegression(featuresCol="slack", labelCol="late", regParam=1 / rows, tol=1e-4),
+        VectorAssembler(inputCols=list(_TIMES), outputCol="features"),
+        LogisticRegression(weightCol="count", regParam=1 / rows, tol=1e-4),
     ]

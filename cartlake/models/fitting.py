@@ -23,4 +23,6 @@ def fit_and_store(training: DataFrame, stages: Callable[[int], Stages], path: st
 
 def positive_probability(scored: DataFrame) -> Column:
     """A classifier's probability of the label 1; even odds if it had nothing to learn from."""
-    return vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.lit(0.5)
+    if "probability" not in scored.columns:
+        return F.lit(0.5)
+    return vector_to_array(F.col("probability"))[1]

@@ -23,31 +23,31 @@ def _stored(spark: SparkSession, store_dir: str | None, name: str) -> str:
     return f"{store_dir or scratch_folder(spark, 'models')}/models/{name}"
 
 
-def _delivery_backtest(
-    spark: SparkSession, data_dir: str, store_dir: str | None, cutoff: date
-) -> DataFrame:
+def _past_and_new_orders(
+    spark: SparkSession, data_dir: str, cutoff: date
+) -> tuple[DataFrame, DataFrame]:
     orders, *others = open_catalog(spark, data_dir).silver_tables(
         "orders", "order_items", "products", "sellers", "customers"
     )
     facts = materialize(delivery.shipment_facts(delivery.with_known_outcome(orders), *others))
-    past, future = delivery.split_at(facts, cutoff)
-    return delivery.DeliveryModel.train(past, _stored(spark, store_dir, "delivery")).predict(future)
+    return delivery.split_at(facts, cutoff)
 
 
 def late_delivery_risk(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """For each new order, the probability at purchase that it arrives late, and whether it did."""
-    predictions = _delivery_backtest(spark, data_dir, store_dir, cutoff)
-    return predictions.select("order_id", "is_late", "risk")
+    past, new = _past_and_new_orders(spark, data_dir, cutoff)
+    return delivery.RiskModel.train(past, _stored(spark, store_dir, "late_risk")).predict(new)
 
 
 def delivery_days_estimate(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """For each new order, the days that it was expected at purchase to take, and those it took."""
-    predictions = _delivery_backtest(spark, data_dir, store_dir, cutoff)
-    return predictions.select("order_id", "delay_days", "predicted_days")
+    past, new = _past_and_new_orders(spark, data_dir, cutoff)
+    model = delivery.DurationModel.train(past, _stored(spark, store_dir, "delivery_days"))
+    return model.predict(new).select("order_id", "delay_days", "predicted_days")
 
 
 def review_text_sentiment(

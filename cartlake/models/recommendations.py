@@ -4,9 +4,12 @@ A product's score for a buyer is its share of its seller's buyers, times how lik
 go to that seller. Among the products of one seller, and among those of all sellers new to the
 buyer, the score follows popularity. So the exact best products are found at the top of a few
 ranked shelves, and no buyer is ever scored against the catalogue.
+
+Shelves are cut into pages. A buyer needs only the first page of most, so the joins move one row
+for each buyer and shelf, and a buyer who owns much of a shelf just reads further pages.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.orders import PURCHASED_AT, is_sale
@@ -21,6 +24,7 @@ PRIOR_PRODUCTS = 6
 # Added to each seller's buyers, so that a seller's only two sales do not look like sure things.
 PRIOR_BUYERS = 5
 
+PAGE_SIZE = 12
 _WHOLE_MARKET = "market"
 
 
@@ -33,27 +37,27 @@ def purchases(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Data
 def recommend(history: DataFrame, limit: int = 10) -> DataFrame:
     """For every buyer in the `purchases`, the best products that they have not bought, ranked."""
     history = materialize(history.select(BUYER, "product_id", "seller_id").distinct())
-    owned = history.select(BUYER, "product_id").distinct()
     shelves = materialize(_shelves(history))
-    taken = materialize(owned.join(shelves, "product_id").select(BUYER, "shelf", "place"))
+    pages = shelves.groupBy("shelf", "page").agg(
+        F.collect_list(F.struct("slot", "product_id", "loyalty", "appeal")).alias("products")
+    )
 
-    all_sales = history.agg(F.count("*")).scalar()
-    loyalty = F.when(F.col("shelf") != _WHOLE_MARKET, F.col("owned") * F.col("shelf_share"))
-    score = F.coalesce(loyalty, F.lit(0.0)) + PRIOR_PRODUCTS * F.col("buyers") / all_sales
-    ranking = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
-    return (
-        _free_places(taken, limit)
-        .join(shelves, ["shelf", "place"])
-        .withColumn("score", score)
-        .groupBy(BUYER, "product_id")
-        .agg(F.max("score").alias("score"))
-        .select(BUYER, F.row_number().over(ranking).alias("rank"), "product_id")
-        .where(F.col("rank") <= limit)
+    def offer(product: Column) -> Column:
+        score = F.col("owned") * product["loyalty"] + product["appeal"]
+        return F.struct((-score).alias("minus_score"), product["product_id"].alias("product_id"))
+
+    unowned = F.filter("products", lambda product: F.bit_get("taken", product["slot"]) == 0)
+    offers = join_summary(_pages_to_read(history, shelves, limit), pages, ["shelf", "page"]).select(
+        BUYER, F.slice(F.sort_array(F.transform(unowned, offer)), 1, limit).alias("offers")
     )
+    return _best_offers(offers, limit)
 
 
 def _shelves(history: DataFrame) -> DataFrame:
-    """Each product's `place` by popularity on its main seller's shelf and on the market's."""
+    """Each product's `page` and `slot` by popularity, on its main seller's shelf and the market's.
+
+    It scores `appeal` with everyone, plus `loyalty` for each product that they own of the shelf.
+    """
     offers = history.groupBy("product_id", "seller_id").agg(F.count("*").alias("buyers"))
     products = offers.groupBy("product_id").agg(
         F.sum("buyers").alias("buyers"),
@@ -63,26 +67,58 @@ def _shelves(history: DataFrame) -> DataFrame:
     listed = products.select(shelf.alias("shelf"), "product_id", "buyers")
     ordered = slice_by_range(listed, ["shelf"], [F.desc("buyers"), "product_id"])
     sizes = ordered.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    share = F.col("buyers") / (F.col("shelf_buyers") + PRIOR_BUYERS)
     placed = over_slices(ordered, ["shelf"], sums={"place": F.lit(1)})
+
+    buyers, all_sales = F.col("buyers"), history.agg(F.count("*")).scalar()
+    share = buyers / (F.col("shelf_buyers") + PRIOR_BUYERS)
     return join_summary(placed, sizes, "shelf").select(
-        "shelf", "place", "product_id", "buyers", share.alias("shelf_share")
+        "shelf",
+        _page_of(F.col("place")).alias("page"),
+        (F.col("place") % PAGE_SIZE).cast("int").alias("slot"),
+        "product_id",
+        F.when(F.col("shelf") == _WHOLE_MARKET, 0.0).otherwise(share).alias("loyalty"),
+        (PRIOR_PRODUCTS * buyers / all_sales).alias("appeal"),
+    )
+
+
+def _pages_to_read(history: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
+    """On each shelf that a buyer has used, the pages with the first `limit` products they lack.
+
+    `owned` counts the buyer's products on the shelf, and `taken` has a bit for each on the page.
+    """
+    visit = [BUYER, "shelf"]
+    taken = (
+        history.join(shelves, "product_id")
+        .groupBy(*visit, "page")
+        .agg(F.bit_or(F.expr("shiftleft(1, slot)")).alias("taken"))
+    )
+    last_page = _page_of(F.col("owned") + limit)
+    return (
+        taken.groupBy(*visit)
+        .agg(F.sum(F.bit_count("taken")).alias("owned"))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+        .join(taken, [*visit, "page"], "left")
+        .fillna({"taken": 0})
     )
 
 
-def _free_places(taken: DataFrame, limit: int) -> DataFrame:
-    """On each shelf that a buyer has used, places that include the first `limit` they do not own.
+def _best_offers(pages: DataFrame, limit: int) -> DataFrame:
+    """Merge the sorted `offers` of each buyer's pages into one ranking of different products.
 
-    A buyer who owns n products of a shelf finds those among its first n + `limit` places. Each of
-    them is at most `limit` places past the start or past an owned one, so every owned row proposes
-    a few places and no row grows with the buyer's history.
+    A product is on two shelves, so the 2 * `limit` pages with the best first offers are enough.
+    Spark drops the others before it shuffles.
     """
-    visit, place = [BUYER, "shelf"], F.col("place")
-    visits = taken.groupBy(*visit).agg(F.count("*").alias("owned"))
-    last_needed = F.col("owned") + limit
-    starts = join_summary(taken, visits, visit).unionByName(visits.withColumn("place", F.lit(0)))
+    by_first_offer = Window.partitionBy(BUYER).orderBy(F.get("offers", 0).asc_nulls_last())
+    merged = F.sort_array(F.flatten(F.collect_list("offers")))["product_id"]
     return (
-        starts.where(place < last_needed)
-        .withColumn("place", F.explode(F.sequence(place + 1, F.least(place + limit, last_needed))))
-        .join(taken, [*visit, "place"], "left_anti")
+        pages.withColumn("turn", F.row_number().over(by_first_offer))
+        .where(F.col("turn") <= 2 * limit)
+        .groupBy(BUYER)
+        .agg(F.slice(F.array_distinct(merged), 1, limit).alias("best"))
+        .select(BUYER, F.posexplode("best").alias("rank", "product_id"))
+        .withColumn("rank", F.col("rank") + 1)
     )
+
+
+def _page_of(place: Column) -> Column:
+    return F.floor((place - 1) / PAGE_SIZE)

@@ -56,9 +56,9 @@ class SentimentModel:
 
 
 def _stages(rows: int) -> Stages:
-    # The vocabulary grows with the reviews, but far more slowly.
-    features = 1 << min(max(rows.bit_length() + 1, 12), 20)
+    # A vocabulary grows roughly with the square root of the amount of text.
+    features = 1 << min(max(rows.bit_length() // 2 + 7, 12), 20)
     return [
         HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
-        LogisticRegression(regParam=1 / rows, standardization=False, maxIter=40, tol=1e-4),
+        LogisticRegression(regParam=1 / rows, standardization=False, maxIter=25, tol=1e-4),
     ]
