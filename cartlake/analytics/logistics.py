@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import days_between
 from cartlake.functions.geo import distance_km
 from cartlake.functions.numbers import money_sum, percent, ratio
-from cartlake.functions.orders import DELIVERED_AT, PURCHASED_AT, is_delivered
+from cartlake.functions.orders import (
+    DELIVERED_AT,
+    PROMISED_AT,
+    PURCHASED_AT,
+    SHIPPED_AT,
+    is_delivered,
+    is_late,
+    purchase_month,
+)
 from cartlake.kpi.delivery import lateness_rate
 from cartlake.operators.medians import mark_middle
+from cartlake.operators.shares import with_share
 from cartlake.plans import gold, rollups
 from cartlake.plans.silver import LAT, LNG
 
@@ -59,6 +68,26 @@ def by_distance(shipments: DataFrame, band_km: int = 250) -> DataFrame:
     )
 
 
+def lateness_causes(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each month's late deliveries by `cause`, with the cause's `percentage` of that month.
+
+    The sellers are at fault if the carrier got the order after the last of their deadlines.
+    """
+    deadlines = items.groupBy("order_id").agg(F.max("shipping_limit_date").alias("deadline"))
+    missed = F.col(SHIPPED_AT) > F.col("deadline")
+    cause = F.when(missed, "late_handover").when(~missed, "slow_transport").otherwise("unknown")
+    causes = (
+        orders.where(is_delivered() & is_late())
+        .join(deadlines, "order_id", "left")
+        .groupBy(purchase_month().alias(gold.MONTH), cause.alias("cause"))
+        .agg(
+            F.count("*").alias("late_orders"),
+            F.avg(days_between(F.col(PROMISED_AT), F.col(DELIVERED_AT))).alias("avg_days_late"),
+        )
+    )
+    return with_share(causes, "late_orders", within=[gold.MONTH])
+
+
 def duration_percentiles(
     orders: DataFrame, customers: DataFrame, rank_error: float = 0.001
 ) -> DataFrame:

@@ -95,6 +95,12 @@ def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.by_distance(logistics.delivered_shipments(*inputs, how="left"))
 
 
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, whether late orders were handed over late or were slow in transport."""
+    tables = open_catalog(spark, data_dir)
+    return logistics.lateness_causes(*tables.silver_tables("orders", "order_items"))
+
+
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and the slow tail of delivery time for each customer state."""
     tables = open_catalog(spark, data_dir)

@@ -47,7 +47,9 @@ def track_record(orders: DataFrame, items: DataFrame, days: int = 90) -> DataFra
 
     no_order = F.lit(None).cast("string")
     timeline = F.array(
-        event(bought, 0, F.col("order_id")), event(arrived, 1, no_order), event(expired, -1, no_order)
+        event(bought, 0, F.col("order_id")),
+        event(arrived, 1, no_order),
+        event(expired, -1, no_order),
     )
     # An order that is timed as arriving before its purchase would be part of its own history.
     in_own_history = or_zero(((arrived < bought) & (bought <= expired)).cast("int"))

@@ -16,6 +16,7 @@ from cartlake.plans.silver import LAT, LNG, ZIP_PREFIX
 from cartlake.sources.scratch import materialize
 
 CUSTOMER_PREFIX = "customer_zip_code_prefix"
+SELLER_PREFIX = "seller_zip_code_prefix"
 
 
 def sellers_near(
@@ -26,7 +27,7 @@ def sellers_near(
     places = materialize(
         known.toDF("key", "lat", "lng")
         .join(customers.groupBy(CUSTOMER_PREFIX).count().toDF("key", "customers"), "key", "left")
-        .join(sellers.groupBy("seller_zip_code_prefix").count().toDF("key", "weight"), "key", "left")
+        .join(sellers.groupBy(SELLER_PREFIX).count().toDF("key", "weight"), "key", "left")
     )
     origins = places.dropna(subset=["customers"])
     nearby = sites_around(origins, places.dropna(subset=["weight"]), radius_km)

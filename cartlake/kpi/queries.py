@@ -75,6 +75,12 @@ def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_by_place(_paid_orders(tables), tables.silver("customers"), place)
 
 
+def distinct_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind item revenue: each different price of a delivered, paid order, once."""
+    tables = open_catalog(spark, data_dir)
+    return rollups.distinct_item_prices(*tables.silver_tables(*_ITEM_LEVEL_INPUTS))
+
+
 def item_revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue and average cart from the different item prices of delivered, paid orders."""
     return sales.item_revenue_total(_item_level_orders(open_catalog(spark, data_dir)))

@@ -46,7 +46,9 @@ def payment_mix(sales: DataFrame, weight: str | None = None) -> DataFrame:
     return with_share(types, "count").orderBy(F.desc("count"), F.asc_nulls_last("payment_type"))
 
 
-def revenue_by_place(paid_orders: DataFrame, customers: DataFrame, place: Sequence[str]) -> DataFrame:
+def revenue_by_place(
+    paid_orders: DataFrame, customers: DataFrame, place: Sequence[str]
+) -> DataFrame:
     """`order_count` and `ca` for each place, and its `percentage` of the place around it.
 
     `place` lists customer columns from the widest to the narrowest.

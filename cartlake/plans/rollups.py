@@ -77,6 +77,14 @@ def item_level_payment_types(orders: DataFrame, payments: DataFrame, items: Data
     )
 
 
+def distinct_item_prices(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
+    """The different prices of each order in item-level sales, without building that table."""
+    paid = payments.select("order_id").distinct()
+    counted = orders_by_month(orders, is_delivered()).join(paid, "order_id")
+    prices = items.select("order_id", "price").distinct()
+    return prices.join(counted, "order_id").select("order_id", MONTH, "price")
+
+
 def condense_orders(sales_items: DataFrame) -> DataFrame:
     """Item-level sales for each order: its payments once per item, and each price only once."""
     return sales_items.groupBy("order_id", MONTH).agg(

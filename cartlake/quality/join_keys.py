@@ -25,7 +25,8 @@ def shared_keys(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, str]]:
 
 def key_listing(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The shared keys as rows of (key_name, table_name, column_name). Reads only the schemas."""
-    rows = [(key, *held) for key, columns in shared_keys(tables).items() for held in columns.items()]
+    keys = shared_keys(tables)
+    rows = [(key, *holder) for key, columns in keys.items() for holder in columns.items()]
     return literal_table(spark, rows, "key_name string, table_name string, column_name string")
 
 

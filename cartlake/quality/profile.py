@@ -1,6 +1,6 @@
 """Profiles of any family of tables. Each takes one pass over a table, however many columns."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,3 +89,29 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     counts = union_all(count(name, table) for name, table in tables.items())
     return counts.withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_rows"))
+
+
+def repeated_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """For every table with a key and rows, the keys that repeat and those whose rows disagree.
+
+    Dropping duplicate rows cures a key that merely repeats; a conflicting one needs a decision.
+    """
+
+    def count(name: str, key: Sequence[str]) -> DataFrame:
+        versions = tables[name].groupBy(*tables[name].columns).agg(F.count("*").alias("_copies"))
+        per_key = versions.groupBy(*key).agg(
+            F.sum("_copies").alias("rows"), F.count("*").alias("versions")
+        )
+        labels = [F.lit(name).alias("table_name"), F.lit(", ".join(key)).alias("key_columns")]
+        return per_key.select(*labels, "rows", "versions")
+
+    return (
+        union_all(count(name, key) for name, key in keys.items())
+        .groupBy("table_name", "key_columns")
+        .agg(
+            F.count("*").alias("key_count"),
+            F.count_if(F.col("rows") > 1).alias("repeated_keys"),
+            F.count_if(F.col("versions") > 1).alias("conflicting_keys"),
+            F.max("rows").alias("most_rows"),
+        )
+    )

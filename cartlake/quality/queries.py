@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.plans.catalog import open_catalog
 from cartlake.quality import checks, join_keys, profile
 from cartlake.session import run_concurrently
-from cartlake.sources.schemas import SOURCE_SCHEMAS
+from cartlake.sources.schemas import BUSINESS_KEYS, SOURCE_SCHEMAS
 
 
 def _as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -36,6 +36,11 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.duplicate_rows(checks.as_silver_compares(_as_stored(spark, data_dir)))
 
 
+def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of every source table that occur more than once, and those whose rows disagree."""
+    return profile.repeated_keys(_as_stored(spark, data_dir), BUSINESS_KEYS)
+
+
 def join_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that source tables share by name, and how many rows each join would match."""
     return join_keys.match_rates(_as_stored(spark, data_dir))
