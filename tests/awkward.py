@@ -103,11 +103,12 @@ SELLERS = [
     ("idle", "01001", "São Vale", "AA"),
 ]
 
+_QUOTING_MESSAGE = 'disse "não",\r\nde novo \\'
 _LONG_MESSAGE = 'line "one",\r\n' * 2000
 
 REVIEWS = [
-    ("r1", "o1", 1, "ruim", 'disse "não",\r\nde novo \\', at("2024-03-21"), at("2024-03-22 01:02")),
-    ("r1", "o1", 1, "ruim", 'disse "não",\r\nde novo \\', at("2024-03-21"), at("2024-03-22 01:02")),
+    ("r1", "o1", 1, "ruim", _QUOTING_MESSAGE, at("2024-03-21"), at("2024-03-22 01:02")),
+    ("r1", "o1", 1, "ruim", _QUOTING_MESSAGE, at("2024-03-21"), at("2024-03-22 01:02")),
     ("r1", "o2", 5, None, "  bom 😀\t", at("2024-01-11"), at("2024-03-10 02:30:00.25")),
     ("r2", "o1", None, " ", "\n", None, None),
     ("r3", "o4", 9, None, None, at("2024-04-20")),

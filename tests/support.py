@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartlake.sources.schemas import SCHEMAS
+from cartlake.sql_specs import sql_for
 
 
 def arrow_table(rows: Iterable[Sequence | Mapping], schema: StructType) -> pa.Table:
@@ -33,6 +36,22 @@ def write_file(path: Path, table: str, rows: Iterable[Sequence | Mapping]) -> No
     pq.write_table(arrow_table(rows, SCHEMAS[table]), path)
 
 
+def write_csv(path: Path, table: str, rows: Iterable[Sequence], line_end: str = "\n") -> None:
+    """Write rows of a source table as one CSV export, with a writer that is not Spark's."""
+    spellings = {"nan": "NaN", "inf": "Infinity"}
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerow(SCHEMAS[table].names)
+        for row in padded(table, rows):
+            writer.writerow([spellings.get(repr(value), value) for value in row])
+
+
+def padded(table: str, rows: Iterable[Sequence]) -> list[tuple]:
+    """Rows of a source table, with null in the last columns where they leave those out."""
+    return [(*row, *[None] * (len(SCHEMAS[table]) - len(row))) for row in rows]
+
+
 def write_snapshot(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     """Write a snapshot folder; the tables that are not given are empty."""
     for name in SCHEMAS:
@@ -70,12 +89,39 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_matches_sql(spark: SparkSession, query: Callable, snapshot_dir: str) -> None:
+    """Hold a query's columns and rows to those of its SQL statement."""
+    columns, expected = run_sql(sql_for(query), snapshot_dir)
+    actual = query(spark, snapshot_dir)
+    assert actual.columns == columns
+    assert_same_rows(actual, expected)
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files that a reader of the folder sees. Each write gives files new names."""
+    found = {path.relative_to(folder) for path in Path(folder).rglob("*.parquet")}
+    return {path for path in found if not any(part.startswith(("_", ".")) for part in path.parts)}
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was after running the query."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)
@@ -84,5 +130,6 @@ def _same(found: object, wanted: object) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [str(v.normalize() if isinstance(v, Decimal) else v) for v in row if type(v) is not float]
-    return exact, [f"{value:.6e}" for value in row if type(value) is float]
+    plain = [value.normalize() if isinstance(value, Decimal) else value for value in row]
+    exact = [str(value) for value in plain if not isinstance(value, float)]
+    return exact, [f"{value:.6e}" for value in plain if isinstance(value, float)]
