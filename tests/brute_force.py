@@ -1,10 +1,23 @@
 """Slow and obvious versions of calculations that SQL cannot state."""
 
+import math
 from collections.abc import Iterable, Sequence
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 
 
+def cents(amount: float | Decimal) -> Decimal:
+    """The amount as it is written, rounded half up to cents."""
+    return Decimal(str(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def cents_total(amounts: Iterable[float | Decimal | None]) -> Decimal | None:
+    """The sum of the rounded amounts that are finite numbers; None if there are none."""
+    rounded = [cents(amount) for amount in amounts if amount is not None and math.isfinite(amount)]
+    return sum(rounded) if rounded else None
+
+
 def mean_distance(points: np.ndarray, position: Sequence[float]) -> float:
     """The mean straight-line distance from the position to rows of (x, y)."""
     return float(np.linalg.norm(points - position, axis=1).mean())

@@ -2,7 +2,7 @@
 
 import math
 import random
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import dates, geo, numbers, text
 from tests.awkward import INFINITY, NAN, at
+from tests.brute_force import cents
 from tests.support import assert_same_rows, frame, settings
 
 
@@ -18,8 +19,8 @@ def test_money_is_rounded_half_up_as_written(spark):
     amounts = [1.005, 2.675, -2.675, 10.125, 0.004999, -0.0, 99999999.994, 1e-300]
     amounts += [chance.randrange(-(10**size), 10**size) / 1000 for size in [4, 7, 10] * 2000]
     rows = frame(spark, "amount double", [(amount,) for amount in amounts])
-    cents = [Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts]
-    assert_same_rows(rows.select(numbers.to_money("amount")), zip(cents), ordered=True)
+    expected = [(cents(amount),) for amount in amounts]
+    assert_same_rows(rows.select(numbers.to_money("amount")), expected, ordered=True)
 
 
 def test_money_that_is_no_number_becomes_null(spark):

@@ -1,6 +1,7 @@
 """The raw-to-gold build: what it stores, and what it does when it is run again."""
 
 import shutil
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from cartlake.jobs import layer_reports, medallion
+from cartlake.jobs.queries import silver_build
 from cartlake.kpi import queries as kpi
 from cartlake.plans import queries as plans
 from cartlake.plans.catalog import GOLD_TABLES, ITEM_LEVEL_GOLD_TABLES, SILVER_TABLES
@@ -16,6 +18,7 @@ from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SOURCE_SCHEMAS
 from cartlake.sql_specs import sql_for
 from tests import awkward
+from tests.brute_force import cents_total
 from tests.support import assert_same_rows, expected_rows, padded, run_sql, write_csv
 
 
@@ -106,3 +109,13 @@ def test_reports_are_stored_beside_the_layers(spark, lake_dir, awkward_dir):
         assert_same_rows(lake.reports.read(query.__name__), expected)
     zip_keys = lake.reports.read("join_keys").where("key_name = 'zip_code_prefix'")
     assert_same_rows(zip_keys.select("table_name"), zip(["customers", "sellers", "geolocation"]))
+
+
+def test_the_silver_job_returns_control_totals_of_every_column(spark, medium_dir):
+    expected = []
+    for name in SILVER_TABLES:
+        columns, rows = run_sql(sql_for(getattr(plans, f"silver_{name}")), medium_dir)
+        for column, values in zip(columns, zip(*rows)):
+            total = cents_total(value for value in values if isinstance(value, int | Decimal))
+            expected.append((name, column, len(rows), values.count(None), total))
+    assert_same_rows(silver_build(spark, medium_dir).drop("data_type"), expected)
