@@ -91,7 +91,7 @@ def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delivery time, lateness and freight grow with the distance from seller to customer."""
-    inputs = open_catalog(spark, data_dir).silver_tables(*_SHIPMENT_INPUTS)
+    inputs = open_catalog(spark, data_dir).located().silver_tables(*_SHIPMENT_INPUTS)
     return logistics.by_distance(logistics.delivered_shipments(*inputs, how="left"))
 
 

@@ -1,6 +1,7 @@
 """Build a marketplace lake, keep it current and query it."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -29,6 +30,8 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cartlake").setLevel(logging.INFO)
     arguments.run(arguments)
 
 

@@ -15,8 +15,9 @@ _TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 def split_record(text: Column) -> Column:
     """The record's unquoted fields, empty ones null; null if a quote is stray or unclosed."""
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(_matches(text, _RECORD), F.transform(fields, _unquote))
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.when(~text.contains('"'), F.split(text, ",")).when(_matches(text, _RECORD), quoted)
+    return F.transform(fields, _unquote)
 
 
 def is_int(field: Column) -> Column:

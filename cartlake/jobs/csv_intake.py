@@ -12,6 +12,7 @@ from cartlake.session import run_concurrently
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SCHEMAS
 from cartlake.sources.scratch import materialize
+from cartlake.sources.table import StoredTable
 
 # The tables that records are delivered for, with the columns that a record cannot do without.
 REQUIRED_COLUMNS = {
@@ -27,25 +28,28 @@ _FITS = {IntegerType(): is_int, DoubleType(): is_number, TimestampNTZType(): is_
 
 
 def load_records(records: DataFrame, lake: Lake, delivery: str) -> DataFrame:
-    """Store each record once: typed in bronze, or as it came in the quarantine.
+    """Store each record once: typed in bronze `delivered_<table>`, or as it came in quarantine.
 
-    The tables are kept under the name of the delivery, so loading it again doubles nothing and
+    The tables are divided by the name of the delivery, so loading it again doubles nothing and
     touches no other. Returns every record's fields and verdict.
     """
     is_loaded = F.col("verdict") == "loaded"
     rejected_text = F.when(~is_loaded, F.col("record_text"))
     judged = materialize(judge_records(records).withColumn("record_text", rejected_text))
 
-    outputs = {lake.quarantine.table(delivery): judged.where(~is_loaded).drop("fields")}
+    outputs = {lake.quarantine.table("records"): judged.where(~is_loaded).drop("fields")}
     for name in REQUIRED_COLUMNS:
         typed = [
             F.get("fields", index).cast(field.dataType).alias(field.name)
             for index, field in enumerate(SCHEMAS[name])
         ]
         accepted = judged.where(is_loaded & (F.col("table_name") == name))
-        outputs[lake.bronze.table(f"deliveries/{delivery}/{name}")] = accepted.select(typed)
+        outputs[lake.bronze.table(f"delivered_{name}")] = accepted.select(typed)
 
-    run_concurrently(records.sparkSession, lambda table: table.write(outputs[table]), outputs)
+    def store(table: StoredTable) -> None:
+        table.write_partition(outputs[table], "delivery", delivery)
+
+    run_concurrently(records.sparkSession, store, outputs)
     return judged.select("record_id", "table_name", "fields", "verdict")
 
 

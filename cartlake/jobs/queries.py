@@ -74,8 +74,9 @@ def gold_sales_refresh(
     """Apply the order updates to stored gold sales, month by month; returns the whole table."""
     tables = open_catalog(spark, data_dir)
     sales = _target(spark, store_dir).gold.table("sales")
-    if not sales.exists():
-        sales.write(tables.gold("sales"), partition_by=MONTH)
+    before_updates = tables.gold("sales")
+    if sales.columns() != before_updates.columns:
+        sales.write(before_updates, partition_by=MONTH)
     changed_orders = order_changes.current_versions(tables.bronze("order_updates"))
     order_changes.refresh_sales(sales, changed_orders, tables.silver("payments"))
     return sales.read()

@@ -16,11 +16,12 @@ TERMS_PER_TOPIC = 10
 ITERATIONS = 20
 MIN_BATCH_COMPLAINTS = 2000
 
-# A complaint word is used by this many standard errors more low-scored reviews than chance gives.
-MIN_Z_SCORE = 3.0
+# A complaint word raises the odds of a low score by this factor, and by this many standard errors.
+MIN_ODDS_RATIO = 2.0
+MIN_Z_SCORE = 2.5
 
 
-def complaint_topics(reviews: DataFrame, orders: DataFrame, topics: int = 3) -> DataFrame:
+def complaint_topics(reviews: DataFrame, orders: DataFrame, topics: int = 5) -> DataFrame:
     """One row for each topic: its words, its share of the complaints and their lateness.
 
     A complaint is a low-scored review with words; it counts for its strongest topic, or for the
@@ -63,16 +64,19 @@ def complaint_topics(reviews: DataFrame, orders: DataFrame, topics: int = 3) ->
 
 def _complaint_words(comments: DataFrame) -> list[str]:
     """The words typical of low scores. Contrast with the other reviews replaces a stop list."""
-    base_rate = comments.agg(F.avg(is_negative().cast("int"))).first()[0]
+    uses = comments.select(F.explode("words").alias("word"), is_negative().alias("is_complaint"))
+    # The rate is over words, not reviews: complaints are longer, and so use every word more often.
+    base_rate = uses.agg(F.avg(F.col("is_complaint").cast("int"))).first()[0]
     if not base_rate:
         return []
-    usage = (
-        comments.select(F.explode("words").alias("word"), "review_score")
-        .groupBy("word")
-        .agg(F.count("*").alias("uses"), F.count_if(is_negative()).alias("complaints"))
+    usage = uses.groupBy("word").agg(
+        F.count("*").alias("uses"), F.count_if("is_complaint").alias("complaints")
     )
     by_chance = F.col("uses") * base_rate
-    threshold = by_chance + MIN_Z_SCORE * F.sqrt(by_chance * (1 - base_rate))
+    threshold = F.greatest(
+        by_chance + MIN_Z_SCORE * F.sqrt(by_chance * (1 - base_rate)),
+        by_chance * MIN_ODDS_RATIO / (1 + base_rate * (MIN_ODDS_RATIO - 1)),
+    )
     typical = usage.where(F.col("complaints") >= threshold).orderBy(F.desc("complaints"), "word")
     return [row.word for row in typical.limit(MAX_VOCABULARY).collect()]
 

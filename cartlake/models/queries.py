@@ -26,11 +26,10 @@ def _stored(spark: SparkSession, store_dir: str | None, name: str) -> str:
 def _past_and_new_orders(
     spark: SparkSession, data_dir: str, cutoff: date
 ) -> tuple[DataFrame, DataFrame]:
-    orders, *others = open_catalog(spark, data_dir).silver_tables(
-        "orders", "order_items", "products", "sellers", "customers"
-    )
-    facts = materialize(delivery.shipment_facts(delivery.with_known_outcome(orders), *others))
-    return delivery.split_at(facts, cutoff)
+    tables = open_catalog(spark, data_dir).located()
+    orders = delivery.with_known_outcome(tables.silver("orders"))
+    others = tables.silver_tables("order_items", "products", "sellers", "customers")
+    return delivery.split_at(materialize(delivery.shipment_facts(orders, *others)), cutoff)
 
 
 def late_delivery_risk(

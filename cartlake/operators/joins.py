@@ -21,14 +21,20 @@ _LEFT, _RIGHT = "_left", "_right"
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate that was grouped by the join key.
+    """Join rows, whose keys may be hot, to an aggregate that was grouped by the join key."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(in_own_stage(summary, *keys), keys, how)
+
+
+def in_own_stage(summary: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle an aggregate once more, so that a join on its keys can adapt to what it finds.
 
     Spark would reuse the aggregate's partitioning, and then could neither see its size nor split
-    a hot key of `rows`. Rebalancing gives the aggregate a stage of its own: it is broadcast if it
-    turns out small, and otherwise the join is one whose skewed partitions Spark splits.
+    a hot key of the other side. This way it is broadcast if it turns out small, and otherwise the
+    join is one whose skewed partitions Spark splits. Rows are placed by their keys: dealing them
+    round robin could lose some when a retry computes a floating-point mean a little differently.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(summary.hint("rebalance"), keys, how)
+    return summary.repartition(F.xxhash64(*keys))
 
 
 def tiled_join(

@@ -25,15 +25,10 @@ def upsert(table: StoredTable, changes: DataFrame, key: str, version: Sequence[s
     With `version` columns, a change replaces only a row of a lower version, null being the lowest.
     """
     table.recover()
-    partition = table.partition_column()
-    stored = table.read().select(
-        key, F.col(partition).alias("_stored_in"), F.struct(*version).alias("_stored_version")
-    )
-    matched = changes.join(stored, key, "left")
-    if version:
-        is_newer = F.struct(*version) > F.col("_stored_version")
-        matched = matched.where(F.col("_stored_in").isNull() | is_newer)
-    with materialized(matched.drop("_stored_version")) as newer:
+    with (
+        materialized(changes) as offered,
+        materialized(_effective_changes(table, offered, key, version)) as newer,
+    ):
         _rewrite(table, newer.select(key), newer.select("_stored_in"), newer.drop("_stored_in"))
 
 
@@ -45,6 +40,19 @@ def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
         _rewrite(table, keys, outdated.select(table.partition_column()), replacements)
 
 
+def _effective_changes(
+    table: StoredTable, changes: DataFrame, key: str, version: Sequence[str]
+) -> DataFrame:
+    """The changes that beat the stored row, with the partition that row is `_stored_in`."""
+    # The outer join alone would shuffle the whole table; the semi join can broadcast few changes.
+    stored = table.read().join(changes, key, "left_semi")
+    facts = [F.col(table.partition_column()).alias("_stored_in"), F.struct(*version).alias("_was")]
+    matched = changes.join(stored.select(key, *facts), key, "left")
+    if version:
+        matched = matched.where(F.col("_stored_in").isNull() | (F.struct(*version) > F.col("_was")))
+    return matched.drop("_was")
+
+
 def _rewrite(table: StoredTable, keys: DataFrame, stored_in: DataFrame, rows: DataFrame) -> None:
     partition = table.partition_column()
     partitions = rows.select(partition).union(stored_in.dropna()).distinct()

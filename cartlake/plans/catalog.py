@@ -5,9 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.operators.joins import in_own_stage
 from cartlake.plans import gold, silver
 from cartlake.sources import files
 from cartlake.sources.lake import Lake, Snapshot, TableSource
+from cartlake.sources.scratch import materialize
 
 
 class TablePlan(NamedTuple):
@@ -49,8 +51,16 @@ ITEM_LEVEL_GOLD_TABLES = GOLD_TABLES | {
 class Catalog:
     """Silver and gold as views of the bronze tables. Spark reads only what a query uses."""
 
-    def __init__(self, source: TableSource) -> None:
+    def __init__(self, source: TableSource, positions: DataFrame | None = None) -> None:
         self.source = source
+        self._positions = positions
+
+    def located(self) -> "Catalog":
+        """These tables for a query that uses coordinates, with the zip positions computed now.
+
+        Spark then knows their size beforehand, and need not shuffle the customers to join them.
+        """
+        return Catalog(self.source, materialize(silver.zip_positions(self.bronze("geolocation"))))
 
     def bronze(self, name: str) -> DataFrame:
         """A source table or feed, as it was exported."""
@@ -71,8 +81,9 @@ class Catalog:
     def _silver_input(self, name: str) -> DataFrame:
         if name != "geolocation":
             return self.bronze(name)
-        # In a stage of their own the positions are measured, and a hot prefix can be split.
-        return silver.zip_positions(self.bronze(name)).hint("rebalance")
+        if self._positions is not None:
+            return self._positions
+        return in_own_stage(silver.zip_positions(self.bronze(name)), silver.ZIP_PREFIX)
 
 
 class LakeCatalog(Catalog):
@@ -82,15 +93,16 @@ class LakeCatalog(Catalog):
         super().__init__(lake.bronze)
         self.lake = lake
 
+    def located(self) -> Catalog:
+        return self
+
     def silver(self, name: str) -> DataFrame:
         return self.lake.silver.read(name)
 
     def gold(self, name: str) -> DataFrame:
         derived, stored = super().gold(name), self.lake.gold.table(name)
         # The analysts' job stores item-level rows as sales, which must not pass for payments.
-        if stored.exists() and stored.read().columns == derived.columns:
-            return stored.read()
-        return derived
+        return stored.read() if stored.columns() == derived.columns else derived
 
 
 def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:

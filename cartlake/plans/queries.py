@@ -43,12 +43,12 @@ def geo_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with the mean coordinates of their zip prefix."""
-    return open_catalog(spark, data_dir).silver("customers")
+    return open_catalog(spark, data_dir).located().silver("customers")
 
 
 def silver_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers with the mean coordinates of their zip prefix."""
-    return open_catalog(spark, data_dir).silver("sellers")
+    return open_catalog(spark, data_dir).located().silver("sellers")
 
 
 def gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:

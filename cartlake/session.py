@@ -11,39 +11,40 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these settings; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
+# Results never depend on any of these settings; they only make the jobs faster.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+QUERY_SETTINGS = {
+    # Split a hot key of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of a side is measured as this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings; `master` defaults to spark-submit's."""
+    """Return a session tuned for the jobs. `settings` win, and so do spark-submit's for queries."""
     builder = SparkSession.builder.appName("cartlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in(spark, QUERY_SETTINGS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    filled = _fill_in(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)
 
 
@@ -58,3 +59,10 @@ def run_concurrently(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
     return {item: future.result() for item, future in zip(items, running, strict=True)}
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -1,5 +1,6 @@
 """A Parquet table that is never mistaken for finished when its writer was stopped."""
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from cartlake.sources import files
 
+_log = logging.getLogger(__name__)
+
 _COMMIT_MARKS = ("_SUCCESS", "_spark_metadata")
 _PARTITION_VALUE = re.compile(r"[0-9A-Za-z-]+")
 
@@ -31,13 +34,18 @@ class StoredTable:
     def write(self, rows: DataFrame, partition_by: str | None = None, origin: str = "") -> None:
         """Replace the table's contents. `origin` identifies what the rows were made from."""
         _writer(rows, partition_by).parquet(self.path)
-        receipt = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": partition_by,
-            "origin": origin,
-            "files": files.fingerprint(self.spark, self.path),
-        }
-        files.write_note(self.spark, self._receipt_path, receipt)
+        self._write_receipt(rows.schema, partition_by, origin)
+        _log.info("wrote %s", self.path)
+
+    def write_partition(self, rows: DataFrame, column: str, value: str) -> None:
+        """Add the rows as the partition `column`=`value`, or replace it, starting a new table.
+
+        This is an append that can be repeated. The rows must not derive from this table.
+        """
+        _writer(rows).parquet(f"{self.path}/{_partition_folder(column, value)}")
+        if not self.exists():
+            self._write_receipt(StructType([*rows.schema]).add(column, "string"), column, origin="")
+        _log.info("wrote %s=%s of %s", column, value, self.path)
 
     def read(self) -> DataFrame:
         """Read the table. One without a receipt needs the mark that Spark leaves on a commit."""
@@ -54,6 +62,11 @@ class StoredTable:
         """Whether a `write` to this table has finished."""
         return bool(self._receipt())
 
+    def columns(self) -> list[str]:
+        """The table's columns; none unless it `exists`."""
+        receipt = self._receipt()
+        return StructType.fromJson(receipt["schema"]).names if receipt else []
+
     def is_current(self, origin: str) -> bool:
         """Whether the table was finished from this origin and its files are still the same."""
         receipt = self._receipt()
@@ -68,37 +81,44 @@ class StoredTable:
             raise ValueError(f"{self.path} is not a finished, partitioned table")
         return column
 
-    def write_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that the rows fall in. They must not derive from this table."""
-        overwrite = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        overwrite.partitionBy(self.partition_column()).parquet(self.path)
-
     def replace_partitions(self, values: Sequence[str], rows: DataFrame) -> None:
         """Make `rows` the whole contents of the named partitions, and leave the others alone.
 
         Spark's partition overwrite is not atomic, and the rows usually derive from the partitions
         that they replace. So they are staged first, and `recover` can repeat the overwrite.
         """
-        if not all(_PARTITION_VALUE.fullmatch(value or "") for value in values):
-            raise ValueError(f"partition values must be plain folder names: {values}")
-        _writer(rows, self.partition_column()).parquet(self._staged_path)
-        files.write_note(self.spark, self._pending_path, list(values))
+        column = self.partition_column()
+        folders = [_partition_folder(column, value) for value in values]
+        _writer(rows, column).parquet(self._staged_path)
+        files.write_note(self.spark, self._pending_path, folders)
         self.recover()
 
     def recover(self) -> None:
         """Finish the replacement of partitions that was staged last, unless that is done."""
-        values = self._pending_partitions()
-        if not values:
-            return
+        if folders := self._pending_partitions():
+            self._publish_staged(folders)
+            files.write_note(self.spark, self._pending_path, [])
+            _log.info("replaced %d partitions of %s", len(folders), self.path)
+
+    def _publish_staged(self, folders: Sequence[str]) -> None:
         column = self.partition_column()
         schema = StructType.fromJson(self._receipt()["schema"])
         staged = self.spark.read.schema(schema).parquet(self._staged_path)
-        self.write_partitions(staged)
+        overwrite = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        overwrite.partitionBy(column).parquet(self.path)
         # A dynamic overwrite passes over partitions without new rows, so those are written empty.
-        for folder in (f"{column}={value}" for value in values):
+        for folder in folders:
             if not files.exists(self.spark, f"{self._staged_path}/{folder}"):
                 _writer(staged.drop(column).limit(0)).parquet(f"{self.path}/{folder}")
-        files.write_note(self.spark, self._pending_path, [])
+
+    def _write_receipt(self, schema: StructType, partition_by: str | None, origin: str) -> None:
+        receipt = {
+            "schema": schema.jsonValue(),
+            "partition_by": partition_by,
+            "origin": origin,
+            "files": files.fingerprint(self.spark, self.path),
+        }
+        files.write_note(self.spark, self._receipt_path, receipt)
 
     def _receipt(self) -> dict:
         return files.read_note(self.spark, self._receipt_path) or {}
@@ -119,6 +139,12 @@ class StoredTable:
         return f"{self.path}/_staged/rows"
 
 
+def _partition_folder(column: str, value: str) -> str:
+    if not _PARTITION_VALUE.fullmatch(value or ""):
+        raise ValueError(f"a value of {column} must be a plain folder name, not {value!r}")
+    return f"{column}={value}"
+
+
 def _writer(rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
     if not partition_by:
         return rows.write.mode("overwrite")

@@ -9,11 +9,12 @@ batch scans those files once, so this suits intervals of minutes or hours rather
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.operators.stacking import union_all
+from cartlake.sources.table import StoredTable
 from cartlake.streaming.runner import StreamTarget
 
 BATCH = "batch"
@@ -29,30 +30,24 @@ def append_matches(
     """
     streams = {"left": left, "right": right}
 
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(_SIDE) == name).select(streams[name].columns)
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen = _remember(batch, batch_id, f"{target.checkpoint_dir}/seen")
-
-        def side(name: str, arrived: Column) -> DataFrame:
-            return seen.where((F.col(_SIDE) == name) & arrived).select(streams[name].columns)
-
-        now, before = F.col(BATCH) == batch_id, F.col(BATCH) < batch_id
-        matches = (
-            side("left", now | before)
-            .join(side("right", now), key)
-            .union(side("left", now).join(side("right", before), key))
-            .select(*columns, F.lit(str(batch_id)).alias(BATCH))
-        )
-        table = target.table(batch.sparkSession)
-        if batch_id == 0:
-            table.write(matches.limit(0), partition_by=BATCH)
-        table.write_partitions(matches)
+        new, earlier = _remember(batch, batch_id, f"{target.checkpoint_dir}/seen")
+        new_on_the_right = side("left", earlier.union(new)).join(side("right", new), key)
+        new_on_the_left = side("left", new).join(side("right", earlier), key)
+        matches = new_on_the_right.union(new_on_the_left).select(*columns)
+        target.table(batch.sparkSession).write_partition(matches, BATCH, str(batch_id))
 
     arrivals = union_all(rows.withColumn(_SIDE, F.lit(name)) for name, rows in streams.items())
     return target.start(arrivals.writeStream.foreachBatch(store))
 
 
-def _remember(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
-    """Add the batch to the rows seen so far, and return them all with their `BATCH`."""
-    writer = batch.write.mode("overwrite").partitionBy(_SIDE)
-    writer.parquet(f"{seen_dir}/{BATCH}={batch_id}")
-    return batch.sparkSession.read.schema(f"{batch.schema.toDDL()}, {BATCH} long").parquet(seen_dir)
+def _remember(batch: DataFrame, batch_id: int, seen_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Add the batch to the rows seen so far; returns its rows and those of earlier batches."""
+    seen = StoredTable(batch.sparkSession, seen_dir)
+    seen.write_partition(batch, BATCH, str(batch_id))
+    # Spark takes the size of a filtered table for that of the whole, so the folder is read alone.
+    new = batch.sparkSession.read.schema(batch.schema).parquet(f"{seen_dir}/{BATCH}={batch_id}")
+    return new, seen.read().where(F.col(BATCH).cast("long") < batch_id).drop(BATCH)

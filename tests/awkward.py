@@ -119,7 +119,7 @@ REVIEWS = [
 GEOLOCATION = [
     ("01001", -23.5, -46.6, "São Vale", "AA"),
     ("01001", -23.5, -46.6, "São Vale", "AA"),
-    ("01001", -23.51, -46.61, "são \t vale ", "AA"),
+    ("01001", -23.51, -46.61, "sa\u0303o \t vale ", "AA"),
     ("01001", 23.5, -46.62, "SAO VALE", None),
     ("01001", None, -46.0, "outra", "AA"),
     ("20000", -23.9, -46.3, "serra", None),

@@ -50,8 +50,11 @@ def test_each_record_gets_the_first_verdict_that_applies(spark):
 
 def test_each_record_is_stored_once_however_often_it_is_loaded(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    for _ in range(2):
-        csv_intake.load_records(frame(spark, "csv_records", RECORDS), lake, "monday")
+    for delivery in ("monday", "tuesday", "monday"):
+        csv_intake.load_records(frame(spark, "csv_records", RECORDS), lake, delivery)
+
+    def on_both_days(rows):
+        return [(*row, delivery) for row in rows for delivery in ("monday", "tuesday")]
 
     loaded = {
         "payments": [("o1", -7, 'a,"b"', None, 10.5), (" ", 2147483647, "\\", None, None)],
@@ -59,9 +62,9 @@ def test_each_record_is_stored_once_however_often_it_is_loaded(spark, tmp_path):
         "reviews": [("r1", "o1", 5, None, LONG_TEXT, at("2024-02-29 23:59:59"), None)],
     }
     for name, rows in loaded.items():
-        assert_same_rows(lake.bronze.read(f"deliveries/monday/{name}"), rows)
+        assert_same_rows(lake.bronze.read(f"delivered_{name}"), on_both_days(rows))
     rejected = [(*record, case[0]) for record, case in zip(RECORDS, CASES) if case[0] != "loaded"]
-    assert_same_rows(lake.quarantine.read("monday"), rejected)
+    assert_same_rows(lake.quarantine.read("records"), on_both_days(rejected))
 
 
 def test_fields_agree_with_the_standard_csv_reader(spark, medium_dir):

@@ -18,7 +18,8 @@ both_readers = pytest.mark.parametrize("unsplit", [MAX_UNSPLIT_BYTES, 0], ids=["
 def hostile_reviews(count: int) -> list[tuple]:
     """Reviews of deliberately garbled text, made up from whatever could confuse a CSV reader."""
     chance = random.Random(3)
-    pieces = ['"', '""', ",", "\n", "\r\n", "\n\n", "\\", "\t", " ", "#", "é", "😀", "null", "a"]
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", "\t", " ", "#", "é", "😀", "null", "a"]
+    pieces += ["\n\n", "\0", "\ufeff", "\u2028"]
 
     def garble() -> str:
         return "".join(chance.choices(pieces, k=chance.randint(1, 12)))
@@ -33,6 +34,13 @@ def test_round_trip(spark, tmp_path, name):
     assert_same_rows(read_export(spark, path, SCHEMAS[name]), padded(name, rows))
 
 
+@both_readers
+def test_round_trip_of_hostile_text(spark, tmp_path, unsplit):
+    path, reviews = str(tmp_path / "reviews"), hostile_reviews(3000)
+    write_export(frame(spark, "reviews", reviews), path)
+    assert_same_rows(read_export(spark, path, SCHEMAS["reviews"], unsplit), reviews)
+
+
 @both_readers
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_hostile_text_from_another_writer(spark, tmp_path, line_end, unsplit):
@@ -47,7 +55,7 @@ def test_hostile_text_from_another_writer(spark, tmp_path, line_end, unsplit):
 @both_readers
 def test_only_empty_text_becomes_null(spark, tmp_path, unsplit):
     header = ",".join(SCHEMAS["sellers"].names)
-    (tmp_path / "sellers.csv").write_text(f'﻿{header}\ns1,00042,"",  \n', encoding="utf-8")
+    (tmp_path / "sellers.csv").write_text(f'\ufeff{header}\ns1,00042,"",  \n', encoding="utf-8")
     sellers = read_export(spark, str(tmp_path), SCHEMAS["sellers"], unsplit)
     assert_same_rows(sellers, [("s1", "00042", None, "  ")])
 

@@ -74,7 +74,7 @@ def test_distances_on_the_globe(spark):
 
 
 def test_spellings_of_a_name_fold_together(spark):
-    spellings = ["São Vale", "SÃO  VALE", " são\tvale\r\n", None]
+    spellings = ["São Vale", "SA\u0303O  VALE", " são\tvale\r\n", None]
     folded = frame(spark, "name string", zip(spellings)).select(text.fold_name(F.col("name")))
     assert_same_rows(folded, zip(["sao vale"] * 3 + [None]))
 

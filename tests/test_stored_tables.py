@@ -58,14 +58,14 @@ def test_upsert_takes_only_newer_versions_and_spares_other_partitions(spark, tab
 
 
 def test_a_merge_that_was_stopped_is_finished_by_the_next(spark, table, monkeypatch):
-    def lose_the_partition_and_stop(self, rows):
+    def lose_the_partition_and_stop(self, folders):
         for file in Path(self.path, "part=01").iterdir():
             file.unlink()
         raise InterruptedError
 
     new_row = frame(spark, SCHEMA, [("d", 1, "01")])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "write_partitions", lose_the_partition_and_stop)
+        patch.setattr(StoredTable, "_publish_staged", lose_the_partition_and_stop)
         replace_keys(table, new_row.select("key"), new_row)
     with pytest.raises(UnfinishedTableError):
         table.read()
