@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _build(arguments: Namespace) -> None:
     """Turn the CSV exports in LAKE/0_raw into bronze, silver and gold; resumes after a stop."""
-    for layer, written in medallion.build_lake(_lake(arguments), arguments.rebuild).items():
+    layers = medallion.build_lake(_lake(arguments), arguments.rebuild, arguments.buckets)
+    for layer, written in layers.items():
         _announce(layer, written)
 
 
@@ -53,7 +54,8 @@ def _silver(arguments: Namespace) -> None:
     """Report on the quality of bronze, then type, repair and enrich it."""
     lake = _lake(arguments)
     _announce("reports", layer_reports.report_on_cleaning(lake.bronze, lake.reports))
-    _announce("silver", medallion.build_silver(lake.bronze, lake.silver, arguments.rebuild))
+    written = medallion.build_silver(lake.bronze, lake.silver, arguments.rebuild, arguments.buckets)
+    _announce("silver", written)
 
 
 def _gold(arguments: Namespace) -> None:
@@ -114,6 +116,8 @@ def _parser() -> ArgumentParser:
         layer.add_argument("--rebuild", action="store_true", help="also rewrite current tables")
     for run in (_build, _bronze):
         _add_pairs(layers[run], "--file", "TABLE=GLOB", "a table's files within 0_raw")
+    for run in (_build, _silver):
+        layers[run].add_argument("--buckets", type=int, help="files to spread silver's orders over")
     layers[_bronze].add_argument("--tables", nargs="+", choices=SCHEMAS, help="load only these")
     command(_list)
     _add_query_arguments(command(_query))

@@ -10,10 +10,11 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake import __version__
-from cartlake.plans.catalog import GOLD_TABLES, SILVER_TABLES, TablePlan
+from cartlake.plans.catalog import GOLD_TABLES, ORDER_TABLES, SILVER_TABLES, TablePlan
 from cartlake.plans.silver import zip_positions
 from cartlake.session import run_concurrently
 from cartlake.sources import files
+from cartlake.sources.bucketing import Buckets
 from cartlake.sources.lake import Lake, Layer, TableSource
 from cartlake.sources.schemas import SOURCE_SCHEMAS
 from cartlake.sources.scratch import materialize
@@ -24,19 +25,23 @@ def raw_to_gold(
     lake_dir: str,
     raw_patterns: Mapping[str, str] | None = None,
     rebuild: bool = False,
+    buckets: int | None = None,
 ) -> dict[str, list[str]]:
     """Turn the CSV exports in `lake_dir`/0_raw into the three layers beside them.
 
-    Returns the tables that were written in each layer. With `rebuild` that is all of them.
+    Returns the tables that were written in each layer. With `rebuild` that is all of them. See
+    `build_silver` for `buckets`.
     """
-    return build_lake(Lake(spark, lake_dir, raw_patterns), rebuild)
+    return build_lake(Lake(spark, lake_dir, raw_patterns), rebuild, buckets)
 
 
-def build_lake(lake: Lake, rebuild: bool = False) -> dict[str, list[str]]:
+def build_lake(
+    lake: Lake, rebuild: bool = False, buckets: int | None = None
+) -> dict[str, list[str]]:
     """Build the three layers in turn, and return the tables that were written in each."""
     return {
         "bronze": load_bronze(lake.raw, lake.bronze, rebuild=rebuild),
-        "silver": build_silver(lake.bronze, lake.silver, rebuild=rebuild),
+        "silver": build_silver(lake.bronze, lake.silver, rebuild, buckets),
         "gold": build_gold(lake.silver, lake.gold, rebuild=rebuild),
     }
 
@@ -52,14 +57,24 @@ def load_bronze(
     return _store(bronze, plans, _outdated(raw, bronze, plans, rebuild), raw.read)
 
 
-def build_silver(bronze: TableSource, silver: Layer, rebuild: bool = False) -> list[str]:
-    """Type, repair and enrich the bronze tables; returns the tables written."""
-    origins = _outdated(bronze, silver, SILVER_TABLES, rebuild)
-    inputs = {name: bronze.read(name) for name in _inputs(SILVER_TABLES, origins)}
+def build_silver(
+    bronze: TableSource, silver: Layer, rebuild: bool = False, buckets: int | None = None
+) -> list[str]:
+    """Type, repair and enrich the bronze tables; returns the tables written.
+
+    With a number of `buckets`, the order tables are shuffled by order once, here, instead of in
+    every query. Spark cannot split a bucket, so this is for lakes without any huge order.
+    """
+    plans = dict(SILVER_TABLES)
+    if buckets:
+        by_order = Buckets("order_id", buckets)
+        plans |= {name: plans[name]._replace(buckets=by_order) for name in ORDER_TABLES}
+    origins = _outdated(bronze, silver, plans, rebuild)
+    inputs = {name: bronze.read(name) for name in _inputs(plans, origins)}
     if "geolocation" in inputs:
         # The largest table is reduced once, for both customers and sellers.
         inputs["geolocation"] = materialize(zip_positions(inputs["geolocation"]))
-    return _store(silver, SILVER_TABLES, origins, inputs.get)
+    return _store(silver, plans, origins, inputs.get)
 
 
 def build_gold(
@@ -88,14 +103,15 @@ def _outdated(
     fingerprints = run_concurrently(
         spark, lambda name: files.fingerprint(spark, source.path(name)), _inputs(plans, plans)
     )
-    origins = {
-        name: " ".join([__version__, plan.build.__name__, *map(fingerprints.get, plan.inputs)])
-        for name, plan in plans.items()
-    }
+
+    def origin(plan: TablePlan) -> str:
+        recipe = f"{__version__} {plan.build.__name__} {plan.buckets}"
+        return " ".join([recipe, *map(fingerprints.get, plan.inputs)])
+
     return {
-        name: origin
-        for name, origin in origins.items()
-        if rebuild or not target.table(name).is_current(origin)
+        name: origin(plan)
+        for name, plan in plans.items()
+        if rebuild or not target.table(name).is_current(origin(plan))
     }
 
 
@@ -106,6 +122,10 @@ def _store(
     read: Callable[[str], DataFrame],
 ) -> list[str]:
     def store(name: str) -> None:
-        target.table(name).write(plans[name].apply(read), plans[name].partition_by, origins[name])
+        plan, table = plans[name], target.table(name)
+        if plan.buckets:
+            table.write_bucketed(plan.apply(read), plan.buckets, origins[name])
+        else:
+            table.write(plan.apply(read), plan.partition_by, origins[name])
 
     return list(run_concurrently(target.spark, store, origins))

@@ -1,27 +1,22 @@
 """The topics of low-scored reviews, and which of them go with late delivery."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import percent, ratio
 from cartlake.functions.orders import DELIVERED_AT, PROMISED_AT, is_late
 from cartlake.models.sentiment import is_negative, review_words
+from cartlake.models.topics import assign_topics
 from cartlake.sources.scratch import materialize
 
 MAX_VOCABULARY = 20_000
-TERMS_PER_TOPIC = 10
-ITERATIONS = 20
-MIN_BATCH_COMPLAINTS = 2000
 
 # A complaint word raises the odds of a low score by this factor, and by this many standard errors.
 MIN_ODDS_RATIO = 2.0
 MIN_Z_SCORE = 2.5
 
 
-def complaint_topics(reviews: DataFrame, orders: DataFrame, topics: int = 5) -> DataFrame:
+def complaint_topics(reviews: DataFrame, orders: DataFrame, max_topics: int = 8) -> DataFrame:
     """One row for each topic: its words, its share of the complaints and their lateness.
 
     A complaint is a low-scored review with words; it counts for its strongest topic, or for the
@@ -35,7 +30,7 @@ def complaint_topics(reviews: DataFrame, orders: DataFrame, topics: int = 5) ->
         .select("order_id", "review_score", F.array_distinct(review_words()).alias("words"))
     ).where(F.array_size("words") > 0)
     vocabulary = _complaint_words(comments)
-    assigned, terms = _assign_topics(comments.where(is_negative()), vocabulary, topics)
+    assigned, terms = assign_topics(comments.where(is_negative()), vocabulary, max_topics)
     top_terms = F.get(F.lit(terms).cast("array<array<string>>"), F.col("topic") - 1)
 
     arrivals = orders.dropna(subset=[DELIVERED_AT, PROMISED_AT])
@@ -79,30 +74,3 @@ def _complaint_words(comments: DataFrame) -> list[str]:
     )
     typical = usage.where(F.col("complaints") >= threshold).orderBy(F.desc("complaints"), "word")
     return [row.word for row in typical.limit(MAX_VOCABULARY).collect()]
-
-
-def _assign_topics(
-    complaints: DataFrame, vocabulary: list[str], topics: int
-) -> tuple[DataFrame, list[list[str]]]:
-    """The complaints with their `topic`, numbered from 1, and the leading words of each topic."""
-    if not vocabulary:
-        return complaints.withColumn("topic", F.lit(None).cast("int")), []
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = materialize(vectorizer.transform(complaints).drop("words"))
-    # The batches add up to one pass at least, and a short comment is expected to have one topic.
-    batch_share = max(1 / ITERATIONS, min(MIN_BATCH_COMPLAINTS / documents.count(), 1.0))
-    model = LDA(
-        k=topics,
-        seed=0,
-        maxIter=ITERATIONS,
-        subsamplingRate=batch_share,
-        learningOffset=1.0,
-        docConcentration=[0.1],
-    ).fit(documents)
-    leading = model.describeTopics(TERMS_PER_TOPIC).orderBy("topic").collect()
-
-    strongest = F.array_max("mixture")
-    topic = F.when(strongest > 0, F.array_position("mixture", strongest).cast("int"))
-    mixed = model.transform(documents).withColumn("mixture", vector_to_array("topicDistribution"))
-    terms = [[vocabulary[index] for index in row.termIndices] for row in leading]
-    return mixed.withColumn("topic", topic), terms

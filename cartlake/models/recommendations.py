@@ -25,6 +25,8 @@ PRIOR_PRODUCTS = 6
 PRIOR_BUYERS = 5
 
 PAGE_SIZE = 12
+# Everybody reads the market's first page, so its readers are spread over this many copies.
+FRONT_PAGE_COPIES = 4096
 _WHOLE_MARKET = "market"
 
 
@@ -38,19 +40,15 @@ def recommend(history: DataFrame, limit: int = 10) -> DataFrame:
     """For every buyer in the `purchases`, the best products that they have not bought, ranked."""
     history = materialize(history.select(BUYER, "product_id", "seller_id").distinct())
     shelves = materialize(_shelves(history))
-    pages = shelves.groupBy("shelf", "page").agg(
-        F.collect_list(F.struct("slot", "product_id", "loyalty", "appeal")).alias("products")
-    )
+    readings = _with_products(_pages_to_read(history, shelves, limit), shelves)
 
     def offer(product: Column) -> Column:
         score = F.col("owned") * product["loyalty"] + product["appeal"]
         return F.struct((-score).alias("minus_score"), product["product_id"].alias("product_id"))
 
     unowned = F.filter("products", lambda product: F.bit_get("taken", product["slot"]) == 0)
-    offers = join_summary(_pages_to_read(history, shelves, limit), pages, ["shelf", "page"]).select(
-        BUYER, F.slice(F.sort_array(F.transform(unowned, offer)), 1, limit).alias("offers")
-    )
-    return _best_offers(offers, limit)
+    offers = F.slice(F.sort_array(F.transform(unowned, offer)), 1, limit)
+    return _best_offers(readings.select(BUYER, offers.alias("offers")), limit)
 
 
 def _shelves(history: DataFrame) -> DataFrame:
@@ -102,6 +100,19 @@ def _pages_to_read(history: DataFrame, shelves: DataFrame, limit: int) -> DataFr
     )
 
 
+def _with_products(readings: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Add the `products` on each page that is read."""
+    is_front_page = (F.col("shelf") == _WHOLE_MARKET) & (F.col("page") == 0)
+    copies = F.when(is_front_page, FRONT_PAGE_COPIES).otherwise(1)
+    pages = (
+        shelves.groupBy("shelf", "page")
+        .agg(F.collect_list(F.struct("slot", "product_id", "loyalty", "appeal")).alias("products"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    )
+    readers = readings.withColumn("copy", F.pmod(F.hash(BUYER), copies))
+    return readers.join(pages, ["shelf", "page", "copy"])
+
+
 def _best_offers(pages: DataFrame, limit: int) -> DataFrame:
     """Merge the sorted `offers` of each buyer's pages into one ranking of different products.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.operators.joins import in_own_stage
 from cartlake.plans import gold, silver
 from cartlake.sources import files
+from cartlake.sources.bucketing import Buckets
 from cartlake.sources.lake import Lake, Snapshot, TableSource
 from cartlake.sources.scratch import materialize
 
@@ -18,6 +19,7 @@ class TablePlan(NamedTuple):
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     partition_by: str | None = None
+    buckets: Buckets | None = None
 
     def apply(self, read: Callable[[str], DataFrame]) -> DataFrame:
         """The table's rows, given a way to read its inputs."""
@@ -35,6 +37,9 @@ SILVER_TABLES = {
     "reviews": TablePlan(silver.typed, ("reviews",)),
 }
 
+# The silver tables that nearly every query joins on `order_id`.
+ORDER_TABLES = ("orders", "order_items", "payments", "reviews")
+
 GOLD_TABLES = {
     "sales": TablePlan(gold.sales, ("orders", "payments"), gold.MONTH),
     "deliveries_reviews": TablePlan(gold.deliveries_reviews, ("orders", "reviews")),

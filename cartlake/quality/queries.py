@@ -8,6 +8,11 @@ from cartlake.session import run_concurrently
 from cartlake.sources.schemas import BUSINESS_KEYS, SOURCE_SCHEMAS
 
 
+def _bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    tables = open_catalog(spark, data_dir)
+    return {name: tables.bronze(name) for name in SOURCE_SCHEMAS}
+
+
 def _as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The source tables with the columns that their files have, not those they should have."""
     source = open_catalog(spark, data_dir).source
@@ -23,22 +28,22 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns that hold nulls, with how many."""
-    return profile.null_counts(_as_stored(spark, data_dir))
+    return profile.null_counts(_bronze_tables(spark, data_dir))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the different values in every source column, to spot keys and codes."""
-    return profile.distinct_estimates(_as_stored(spark, data_dir))
+    return profile.distinct_estimates(_bronze_tables(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact duplicate rows in every source table, with money compared in cents."""
-    return profile.duplicate_rows(checks.as_silver_compares(_as_stored(spark, data_dir)))
+    return profile.duplicate_rows(checks.as_silver_compares(_bronze_tables(spark, data_dir)))
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of every source table that occur more than once, and those whose rows disagree."""
-    return profile.repeated_keys(_as_stored(spark, data_dir), BUSINESS_KEYS)
+    return profile.repeated_keys(_bronze_tables(spark, data_dir), BUSINESS_KEYS)
 
 
 def join_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:

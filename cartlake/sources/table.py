@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlake.sources import files
+from cartlake.sources.bucketing import Buckets
 
 _log = logging.getLogger(__name__)
 
@@ -34,9 +35,15 @@ class StoredTable:
     def write(self, rows: DataFrame, partition_by: str | None = None, origin: str = "") -> None:
         """Replace the table's contents. `origin` identifies what the rows were made from."""
         _writer(rows, partition_by).parquet(self.path)
-        self._write_receipt(rows.schema, partition_by, origin)
+        self._write_receipt(rows.schema, origin=origin, partition_by=partition_by)
         _log.info("wrote %s", self.path)
 
+    def write_bucketed(self, rows: DataFrame, buckets: Buckets, origin: str = "") -> None:
+        """Like `write`, but so that readers can join on the buckets' key without a shuffle."""
+        buckets.write(rows, self.path)
+        self._write_receipt(rows.schema, origin=origin, buckets=buckets)
+        _log.info("wrote %s in %d buckets", self.path, buckets.files)
+
     def write_partition(self, rows: DataFrame, column: str, value: str) -> None:
         """Add the rows as the partition `column`=`value`, or replace it, starting a new table.
 
@@ -44,7 +51,8 @@ class StoredTable:
         """
         _writer(rows).parquet(f"{self.path}/{_partition_folder(column, value)}")
         if not self.exists():
-            self._write_receipt(StructType([*rows.schema]).add(column, "string"), column, origin="")
+            schema = StructType([*rows.schema]).add(column, "string")
+            self._write_receipt(schema, partition_by=column)
         _log.info("wrote %s=%s of %s", column, value, self.path)
 
     def read(self) -> DataFrame:
@@ -52,6 +60,8 @@ class StoredTable:
         receipt = self._receipt()
         if receipt and not self._pending_partitions():
             schema = StructType.fromJson(receipt["schema"])
+            if "buckets" in receipt:
+                return Buckets(*receipt["buckets"]).read(self.spark, self.path, schema)
             return self.spark.read.schema(schema).parquet(self.path)
         marks = (files.exists(self.spark, f"{self.path}/{mark}") for mark in _COMMIT_MARKS)
         if not receipt and any(marks):
@@ -111,14 +121,9 @@ class StoredTable:
             if not files.exists(self.spark, f"{self._staged_path}/{folder}"):
                 _writer(staged.drop(column).limit(0)).parquet(f"{self.path}/{folder}")
 
-    def _write_receipt(self, schema: StructType, partition_by: str | None, origin: str) -> None:
-        receipt = {
-            "schema": schema.jsonValue(),
-            "partition_by": partition_by,
-            "origin": origin,
-            "files": files.fingerprint(self.spark, self.path),
-        }
-        files.write_note(self.spark, self._receipt_path, receipt)
+    def _write_receipt(self, schema: StructType, **facts: object) -> None:
+        contents = {"schema": schema.jsonValue(), "files": files.fingerprint(self.spark, self.path)}
+        files.write_note(self.spark, self._receipt_path, contents | facts)
 
     def _receipt(self) -> dict:
         return files.read_note(self.spark, self._receipt_path) or {}

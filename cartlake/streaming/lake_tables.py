@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.dates import month_label
-from cartlake.functions.numbers import money_sum, or_zero, to_smallint
+from cartlake.functions.numbers import money_sum, or_zero
 from cartlake.plans import gold, silver
 from cartlake.plans.gold import MONTH
 from cartlake.plans.silver import LAT, LNG, ZIP_PREFIX

@@ -41,7 +41,7 @@ def append_matches(
         target.table(batch.sparkSession).write_partition(matches, BATCH, str(batch_id))
 
     arrivals = union_all(rows.withColumn(_SIDE, F.lit(name)) for name, rows in streams.items())
-    return target.start(arrivals.writeStream.foreachBatch(store))
+    return target.for_each_batch(arrivals, "append", store)
 
 
 def _remember(batch: DataFrame, batch_id: int, seen_dir: str) -> tuple[DataFrame, DataFrame]:

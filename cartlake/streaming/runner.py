@@ -4,13 +4,14 @@ Every job resumes from its checkpoint, and every sink gives the same table when
 repeated. No job has a watermark, because no row may be dropped for being late.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cartlake.operators.merge import upsert
-from cartlake.session import default_settings
+from cartlake.session import temporary_settings, unset_settings
 from cartlake.sources.schemas import SCHEMAS
 from cartlake.sources.table import StoredTable
 
@@ -28,13 +29,16 @@ LARGE_STATE_SETTINGS = {
 class StreamTarget:
     """Where a streaming job keeps its table and its progress, and how it paces itself.
 
-    Without an `interval` such as "1 minute", the job takes what has landed and then ends.
+    Without an `interval` such as "1 minute", the job takes what has landed and then ends. Its
+    state is divided into `state_partitions`, by default the session's shuffle partitions. Every
+    batch visits all of them, and the number is fixed when the checkpoint is first written.
     """
 
     table_dir: str
     checkpoint_dir: str
     interval: str | None = None
     max_files_per_batch: int = 1000
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession, source: str) -> DataStreamReader:
         """A reader for the files of a source table or feed, with its schema."""
@@ -44,8 +48,7 @@ class StreamTarget:
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Add each row to the table exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.table_dir)
-        with default_settings(rows.sparkSession, LARGE_STATE_SETTINGS):
-            return self.start(writer)
+        return self._start(rows.sparkSession, writer)
 
     def replace(self, totals: DataFrame) -> StreamingQuery:
         """Rewrite the table after each batch; for aggregates with few groups."""
@@ -53,7 +56,7 @@ class StreamTarget:
         def store(batch: DataFrame, _: int) -> None:
             self.table(batch.sparkSession).write(batch)
 
-        return self.start(totals.writeStream.outputMode("complete").foreachBatch(store))
+        return self.for_each_batch(totals, "complete", store)
 
     def upsert(self, totals: DataFrame, key: str, partition_by: str) -> StreamingQuery:
         """Merge the groups that a batch changed into the partitions that hold them."""
@@ -65,14 +68,24 @@ class StreamTarget:
             else:
                 table.write(batch, partition_by)
 
-        with default_settings(totals.sparkSession, LARGE_STATE_SETTINGS):
-            return self.start(totals.writeStream.outputMode("update").foreachBatch(store))
+        return self.for_each_batch(totals, "update", store)
+
+    def for_each_batch(
+        self, rows: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand each batch and its number to `store`, which must bear seeing a batch again."""
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(store)
+        return self._start(rows.sparkSession, writer)
 
     def table(self, spark: SparkSession) -> StoredTable:
         """The table that the job keeps."""
         return StoredTable(spark, self.table_dir)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the writer, or resume it from the checkpoint."""
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint_dir).trigger(**pace).start()
+        settings = unset_settings(spark, LARGE_STATE_SETTINGS)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream takes its own copy of the settings when it starts.
+        with temporary_settings(spark, settings):
+            return writer.option("checkpointLocation", self.checkpoint_dir).trigger(**pace).start()

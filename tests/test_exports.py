@@ -6,11 +6,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from cartlake.session import temporary_settings
 from cartlake.sources.exports import MAX_UNSPLIT_BYTES, read_export, write_export
 from cartlake.sources.lake import RawFolder
 from cartlake.sources.schemas import SCHEMAS, SOURCE_SCHEMAS
 from tests import awkward
-from tests.support import assert_same_rows, frame, padded, settings, write_csv
+from tests.support import assert_same_rows, frame, padded, write_csv
 
 both_readers = pytest.mark.parametrize("unsplit", [MAX_UNSPLIT_BYTES, 0], ids=["whole", "blocks"])
 
@@ -48,7 +49,7 @@ def test_hostile_text_from_another_writer(spark, tmp_path, line_end, unsplit):
     write_csv(tmp_path / "a.csv", "reviews", reviews[:200], line_end)
     write_csv(tmp_path / "b.csv", "reviews", reviews[200:], line_end)
     write_csv(tmp_path / "header only.csv", "reviews", [], line_end)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         assert_same_rows(read_export(spark, str(tmp_path), SCHEMAS["reviews"], unsplit), reviews)
 
 

@@ -9,9 +9,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cartlake.functions import dates, geo, numbers, text
+from cartlake.session import temporary_settings
 from tests.awkward import INFINITY, NAN, at
 from tests.brute_force import cents
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame
 
 
 def test_money_is_rounded_half_up_as_written(spark):
@@ -38,7 +39,7 @@ def test_money_that_is_no_number_becomes_null(spark):
     ],
 )
 def test_a_value_too_large_fails_the_job(spark, narrow, schema, value, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         with pytest.raises(SparkRuntimeException, match="value does not fit"):
             frame(spark, schema, [(value,)]).select(narrow("value")).collect()
 
@@ -53,7 +54,7 @@ def test_rounded_percent_is_exact_at_halves_and_null_without_a_total(spark):
 def test_dates_ignore_the_session_time_zone(spark, zone):
     times = [(at("2024-02-29 23:59:59.5"), at("2024-03-10 02:30"))]
     start, end = F.col("start"), F.col("end")
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
         found = frame(spark, "start timestamp_ntz, end timestamp_ntz", times).select(
             dates.month_label(start),
             dates.numbered_month_label(dates.month_number(end) + 10),

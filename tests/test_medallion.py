@@ -12,14 +12,15 @@ from cartlake.jobs import layer_reports, medallion
 from cartlake.jobs.queries import silver_build
 from cartlake.kpi import queries as kpi
 from cartlake.plans import queries as plans
-from cartlake.plans.catalog import GOLD_TABLES, ITEM_LEVEL_GOLD_TABLES, SILVER_TABLES
+from cartlake.plans.catalog import GOLD_TABLES, ITEM_LEVEL_GOLD_TABLES, ORDER_TABLES, SILVER_TABLES
 from cartlake.quality import queries as quality
+from cartlake.session import temporary_settings
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SOURCE_SCHEMAS
 from cartlake.sql_specs import sql_for
 from tests import awkward
 from tests.brute_force import cents_total
-from tests.support import assert_same_rows, expected_rows, padded, run_sql, write_csv
+from tests.support import assert_same_rows, expected_rows, final_plan, padded, run_sql, write_csv
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def first_build(spark, tmp_path_factory):
 @pytest.fixture
 def lake_dir(first_build, tmp_path):
     """A finished lake of the awkward rows, which the test may change."""
-    return str(shutil.copytree(first_build, tmp_path / "lake"))
+    return str(shutil.copytree(first_build, tmp_path / "the team's lake"))
 
 
 def assert_complete(lake, snapshot_dir):
@@ -99,6 +100,18 @@ def test_figures_of_a_lake_do_not_depend_on_which_sales_it_stores(
         assert_same_rows(query(spark, lake_dir), expected_rows(sql_for(query), awkward_dir))
 
 
+def test_bucketed_silver_is_the_same_and_joins_without_a_shuffle(spark, lake_dir, awkward_dir):
+    written = medallion.raw_to_gold(spark, lake_dir, buckets=3)
+    assert written["silver"] == list(ORDER_TABLES)
+    assert_complete(Lake(spark, lake_dir), awkward_dir)
+    assert not spark.catalog.listTables()
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        revenue = kpi.item_revenue_monthly(spark, lake_dir)
+        assert "hashpartitioning(order_id" not in final_plan(revenue)
+        assert_same_rows(revenue, expected_rows(sql_for(kpi.item_revenue_monthly), awkward_dir))
+
+
 def test_reports_are_stored_beside_the_layers(spark, lake_dir, awkward_dir):
     lake = Lake(spark, lake_dir)
     layer_reports.report_on_bronze(lake.bronze, lake.reports)

@@ -61,13 +61,13 @@ def test_sentiment_recognises_low_scores_in_any_case(spark, medium_dir, tmp_path
     stored = sentiment.SentimentModel.load(f"{tmp_path}/models/sentiment")
     reviews = open_catalog(spark, medium_dir).silver("reviews")
     shouted = reviews.withColumn("review_comment_message", F.upper("review_comment_message"))
-    plain, loud = (stored.predict(rows)["review_id", "negative_prob"] for rows in (reviews, shouted))
-    assert_same_rows(loud, plain.collect())
+    columns = ["review_id", "negative_prob"]
+    assert_same_rows(stored.predict(shouted)[columns], stored.predict(reviews)[columns].collect())
 
 
 def test_suggested_categories_beat_the_most_frequent_one(spark, large_dir, tmp_path):
     found = queries.product_category_fill(spark, large_dir, str(tmp_path)).collect()
-    catalogue = expected_rows("SELECT product_id, product_category_name FROM raw_products", large_dir)
+    catalogue = expected_rows(f"SELECT product_id, {categories.LABEL} FROM raw_products", large_dir)
     is_open = {key: name is None or key.endswith("0") for key, name in catalogue}
     usual = statistics.mode(name for key, name in catalogue if not is_open[key])
 
@@ -175,9 +175,8 @@ def test_complaint_topics_tell_waiting_from_damage(spark):
         order("late", "c", "delivered", "2024-01-01", None, None, "2024-03-01", "2024-02-01"),
         order("punctual", "c", "delivered", "2024-01-01", None, None, "2024-01-05", "2024-02-01"),
     ]
-    waiting, damage = complaint_topics(
-        frame(spark, "reviews", reviews), frame(spark, "orders", orders), topics=2
-    ).collect()
+    topics = complaint_topics(frame(spark, "reviews", reviews), frame(spark, "orders", orders))
+    waiting, damage = topics.collect()
 
     assert set(waiting.top_terms[:4]) == set(themes["late", 1])
     assert set(damage.top_terms[:4]) == set(themes["punctual", 2])

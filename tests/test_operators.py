@@ -3,7 +3,7 @@
 import math
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, pairwise, product
 
 import numpy as np
@@ -21,14 +21,15 @@ from cartlake.operators.medians import exact_medians
 from cartlake.operators.neighbours import sites_around
 from cartlake.operators.shares import leaders
 from cartlake.operators.windows import SLICE, over_slices, slice_by_range
+from cartlake.session import temporary_settings
 from tests.brute_force import least_mean_distance, mean_distance
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture(autouse=True)
 def several_partitions(spark):
     """Keep small shuffles apart, so that groups are really cut as they would be on a cluster."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -65,7 +66,7 @@ def test_tiled_join_equals_a_plain_join_and_spreads_the_hot_key(spark):
     joined = tiled_join(*sides, "key", plan_strips(*sides, "key", strip_rows=10))
     found = joined.withColumn("task", F.spark_partition_id()).collect()
 
-    expected = [(key, x, y) for (key, x), (other, y) in product(left, right) if key == other and key]
+    expected = [(a, x, y) for (a, x), (b, y) in product(left, right) if a == b and a is not None]
     assert_same_rows([row[:3] for row in found], expected)
     assert max(Counter(row.task for row in found).values()) < len(found) / 3
 

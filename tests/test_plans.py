@@ -10,8 +10,9 @@ from cartlake.kpi import queries as kpi
 from cartlake.operators.joins import join_summary
 from cartlake.plans import queries as plans
 from cartlake.quality import queries as quality
+from cartlake.session import temporary_settings
 from cartlake.sources.schemas import SOURCE_SCHEMAS
-from tests.support import final_plan, settings
+from tests.support import final_plan
 
 # Thresholds that make a few megabytes behave like a large table.
 AS_IF_LARGE = {
@@ -24,7 +25,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 
@@ -67,13 +68,13 @@ def test_rankings_are_cut_before_they_are_gathered(spark, small_dir):
     ],
 )
 def test_large_tables_are_never_broadcast_paired_or_sent_to_python(spark, small_dir, query):
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         assert not re.search("Broadcast|Cartesian|Python", final_plan(query(spark, small_dir)))
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 100_000, 1, 8).select(key, F.md5(F.col("id").cast("string")).alias("tag"))
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         joined = join_summary(rows, rows.groupBy("key").count(), "key")
         assert "skew=true" in final_plan(joined.agg(F.max("tag"), F.sum("count")))

@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartlake.operators.merge import replace_keys, upsert
+from cartlake.session import temporary_settings
 from cartlake.sources.scratch import materialize, materialized
 from cartlake.sources.table import StoredTable, UnfinishedTableError
-from tests.support import assert_same_rows, data_files, frame, settings
+from tests.support import assert_same_rows, data_files, frame
 
 SCHEMA = "key string, version int, part string"
 ROWS = [("a", 1, "01"), ("b", 1, "02"), ("c", None, "03")]
@@ -28,7 +29,7 @@ def test_partition_values_keep_their_type(table):
 
 
 def test_a_write_replaces_every_partition_whatever_the_session_says(spark, table):
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         table.write(frame(spark, SCHEMA, ROWS[:1]), partition_by="part")
     assert_same_rows(table.read(), ROWS[:1])
 

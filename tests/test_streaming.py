@@ -12,13 +12,13 @@ from cartlake.streaming import lake_tables, matching, order_feed
 from cartlake.streaming.runner import StreamTarget
 from tests import awkward
 from tests.awkward import at
-from tests.support import assert_same_rows, expected_rows, padded, settings, write_csv, write_file
+from tests.support import assert_same_rows, expected_rows, padded, write_csv, write_file
 
 
 @pytest.fixture
 def run_with_stops(spark, tmp_path):
     """Land the awkward rows in two waves, and lose the record of each batch after it is stored."""
-    target = StreamTarget(str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    target = StreamTarget(str(tmp_path / "table"), str(tmp_path / "checkpoint"), state_partitions=2)
 
     def run(job, *names, fixed=(), write=write_file):
         def catch_up():
@@ -33,8 +33,7 @@ def run_with_stops(spark, tmp_path):
         catch_up()
         return target.table(spark).read()
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield run
+    return run
 
 
 def test_reviews_are_loaded_exactly_once(run_with_stops):
