@@ -1,10 +1,13 @@
 """Checked narrowing casts, money totals and percentages."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
+_MAX_CENTS = 10**10 - 1
 
 
 def is_finite(value: Column) -> Column:
@@ -22,7 +25,11 @@ def to_money(name: str) -> Column:
 
     NaN and the infinities are no amounts and become null.
     """
-    return _narrow(name, MONEY)
+    # The cast goes through the double's text, which is slow and matters only near half a cent.
+    cents = F.col(name) * 100
+    is_plain = (F.abs(cents - F.rint(cents)) < 0.49) & (F.abs(cents) < _MAX_CENTS)
+    plain = F.rint(cents).cast("long").cast("decimal(10,0)") * Decimal("0.01")
+    return F.when(is_plain, plain.cast(MONEY)).otherwise(_narrow(name, MONEY))
 
 
 def _narrow(name: str, data_type: str) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 
-from cartlake.functions.numbers import MONEY_TOTAL, money_sum, or_zero, to_money
+from cartlake.functions.numbers import MONEY_TOTAL, money_sum, or_zero
 from cartlake.operators.stacking import union_all
 from cartlake.plans.catalog import GOLD_TABLES, SILVER_TABLES
+from cartlake.plans.silver import in_cents
 from cartlake.quality.profile import column_profile, null_count, type_name
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SOURCE_SCHEMAS
@@ -30,8 +31,8 @@ def lake_totals(lake: Lake) -> DataFrame:
     """For every table of every layer: its rows, its null cells and the sum of its money."""
 
     def totals(layer: str, name: str, table: DataFrame) -> DataFrame:
-        amounts = [money_sum(to_money(c)) for c in AMOUNT_COLUMNS if c in table.columns]
-        return table.agg(
+        amounts = [money_sum(column) for column in AMOUNT_COLUMNS if column in table.columns]
+        return in_cents(table).agg(
             F.lit(layer).alias("layer"),
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),

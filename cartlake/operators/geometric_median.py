@@ -28,7 +28,7 @@ def geometric_medians(
     summarised where they lie, and only the summaries are shuffled.
     """
     sizes = points.groupBy("key").agg(
-        F.count("*").alias("point_count"), F.avg("x").alias("x"), F.avg("y").alias("y")
+        F.count("*").alias("point_count"), _mean("x").alias("x"), _mean("y").alias("y")
     )
     unsettled = materialize(sizes.where(F.col("point_count") > max_task_points))
     columns = ["key", "point_count", "x", "y", "mean_distance"]
@@ -36,11 +36,13 @@ def geometric_medians(
     small_groups = points.join(unsettled, "key", "left_anti").withColumn("weight", F.lit(1))
     result = _solve_groups(small_groups, tolerance / 10).select(*columns)
 
+    # A position cannot be finer than the last bits of its coordinates.
+    resolution = F.hypot("x", "y") * 4 * math.ulp(1.0)
     for _ in range(MAX_PASSES):
         if unsettled.isEmpty():
             return result
         checked = materialize(_check_and_improve(points, unsettled, tolerance))
-        is_settled = F.col("mean_distance") <= F.col("floor") * (1 + tolerance)
+        is_settled = F.col("mean_distance") <= F.col("floor") * (1 + tolerance) + resolution
         result = result.unionByName(checked.where(is_settled).select(*columns))
         unsettled = checked.where(~is_settled).select(
             "key", "point_count", F.col("next_x").alias("x"), F.col("next_y").alias("y")

@@ -1,5 +1,7 @@
 """The geometric median of a bounded set of weighted points, for use inside a task."""
 
+from functools import partial
+
 import numpy as np
 
 MAX_STEPS = 10_000
@@ -10,21 +12,31 @@ def solve(
 ) -> tuple[complex, float, float]:
     """Return a position, its mean distance to the points, and a floor under any mean distance.
 
-    Points are complex numbers. The mean distance is within `tolerance` of the floor.
+    Points are complex numbers. The mean distance is within about `tolerance` of the floor.
     """
-    points, slots = np.unique(points, return_inverse=True)
-    shares = np.bincount(slots, weights) / weights.sum()
-    origin = points[shares.argmax()]
-    points = points - origin
+    if np.all(points == points[0]):
+        return points[0], 0.0, 0.0
+    shares = weights / weights.sum()
+    origin = np.sum(shares * points)
+    # No step fits between points that differ in their last bits, so a fine grid merges them.
+    grain = _cost(points, shares, origin) * tolerance / 100
+    nodes, slots = np.unique(np.round((points - origin) / grain), return_inverse=True)
+
+    best, floor = _descend(nodes, np.bincount(slots, shares), tolerance)
+    position = origin + best * grain
+    return position, _cost(points, shares, position), (floor - 1) * grain
+
+
+def _cost(points: np.ndarray, shares: np.ndarray, position: complex) -> float:
+    return float(np.sum(shares * np.abs(points - position)))
 
-    def cost(position: complex) -> float:
-        return float(np.sum(shares * np.abs(points - position)))
 
-    position = np.sum(shares * points)
+def _descend(points: np.ndarray, shares: np.ndarray, tolerance: float) -> tuple[complex, float]:
+    cost, position = partial(_cost, points, shares), 0j
     for _ in range(MAX_STEPS):
         target, floor = _step(points, shares, position)
         if cost(target) <= floor * (1 + tolerance):
-            return origin + target, cost(target), floor
+            return target, floor
         # Between two equally heavy clusters the steps are tiny; doubling them crosses the gap.
         while cost(2 * target - position) < cost(target):
             target = 2 * target - position
@@ -37,8 +49,6 @@ def _step(points: np.ndarray, shares: np.ndarray, position: complex) -> tuple[co
 
     The nearest point is treated exactly, so the step can land on a point and can leave one.
     """
-    if len(points) == 1:
-        return points[0], 0.0
     offsets = points - position
     distances = np.abs(offsets)
     nearest = distances.argmin()

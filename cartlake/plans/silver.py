@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import plus_seconds
-from cartlake.functions.numbers import to_money, to_smallint
+from cartlake.functions.numbers import MONEY, to_money, to_smallint
 from cartlake.functions.orders import APPROVED_AT, PURCHASED_AT, is_delivered
 
 ZIP_PREFIX = "geolocation_zip_code_prefix"
@@ -36,7 +36,8 @@ PAYMENT_TYPE_RECODES = {"not_defined": "voucher"}
 
 def in_cents(table: DataFrame) -> DataFrame:
     """Any source table with its amounts as exact decimals."""
-    return table.withColumns({c: to_money(c) for c in table.columns if c in MONEY_COLUMNS})
+    amounts = [name for name, kind in table.dtypes if name in MONEY_COLUMNS and kind != MONEY]
+    return table.withColumns({name: to_money(name) for name in amounts})
 
 
 def typed(table: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans.catalog import open_catalog
-from cartlake.quality import checks, join_keys, profile
+from cartlake.quality import checks, coverage, join_keys, profile
 from cartlake.session import run_concurrently
 from cartlake.sources.schemas import BUSINESS_KEYS, SOURCE_SCHEMAS
 
@@ -51,6 +51,11 @@ def join_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_keys.match_rates(_as_stored(spark, data_dir))
 
 
+def gold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many silver rows and how much money reach each gold table, and why the rest does not."""
+    return coverage.gold_coverage(open_catalog(spark, data_dir))
+
+
 def nulls_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """By order status, how many orders lack their approval, carrier or delivery time."""
     return checks.nulls_by_status(open_catalog(spark, data_dir).bronze("orders"))

@@ -39,22 +39,23 @@ def read_export(
 
     Spark's multi-line reader is the quickest way, but it gives a whole file to one task, and in a
     file whose records end in CRLF it also rewrites the CRLFs inside quotes. Exports with a very
-    large file or with such line ends are therefore read block by block.
+    large file or with such line ends are therefore read block by block. The files of one export
+    are taken to end their lines alike.
     """
     found = files.data_files(spark, path)
     if not found:
         raise FileNotFoundError(f"no CSV file matches {path}")
-    largest = max(found, key=lambda file: file.size)
+    paths, largest = files.expand(spark, path), max(found, key=lambda file: file.size)
     if largest.size > max_unsplit_bytes or files.first_line(spark, largest.path).endswith(b"\r"):
-        return _read_in_blocks(spark, path, schema)
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+        return _read_in_blocks(spark, paths, schema)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(paths)
 
 
-def _read_in_blocks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read_in_blocks(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     text = F.col("value")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(paths, lineSep="\n").select(
             text,
             (quotes % 2).alias("odd_quotes"),
             F.col("_metadata.file_path").alias("file"),

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from collections.abc import Callable
 from contextlib import closing
 from typing import Any, NamedTuple
@@ -85,6 +86,13 @@ def fingerprint(spark: SparkSession, pattern: str) -> str:
     return hashlib.sha256(json.dumps(listing).encode()).hexdigest()
 
 
+def expand(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, written so that Spark takes them literally."""
+    file_system, location = _locate(spark, pattern)
+    paths = [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths if not _is_hidden(path)]
+
+
 def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:
     """The files under a path or glob, in order, without the hidden ones that Spark skips."""
     file_system, location = _locate(spark, pattern)
@@ -93,7 +101,7 @@ def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:
         status = waiting.pop()
         location = status.getPath()
         path = location.toString()
-        if path.rpartition("/")[2].startswith(("_", ".")):
+        if _is_hidden(path):
             continue
         if status.isDirectory():
             waiting.extend(file_system.listStatus(location))
@@ -102,6 +110,10 @@ def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:
     return sorted(found)
 
 
+def _is_hidden(path: str) -> bool:
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

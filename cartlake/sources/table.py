@@ -108,6 +108,8 @@ class StoredTable:
         if folders := self._pending_partitions():
             self._publish_staged(folders)
             files.write_note(self.spark, self._pending_path, [])
+            # Once nothing is pending, the staged copy only takes up space.
+            _writer(self.spark.range(0)).parquet(self._staged_path)
             _log.info("replaced %d partitions of %s", len(folders), self.path)
 
     def _publish_staged(self, folders: Sequence[str]) -> None:

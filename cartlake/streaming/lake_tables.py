@@ -17,7 +17,10 @@ BUCKET = "bucket"
 
 
 def load_reviews(spark: SparkSession, csv_dir: str, target: StreamTarget) -> StreamingQuery:
-    """Append each review CSV file to the bronze reviews table as it lands."""
+    """Append each review CSV file to the bronze reviews table as it lands.
+
+    Records should end in LF. Where they end in CRLF, Spark also shortens the CRLFs inside quotes.
+    """
     return target.append(target.reader(spark, "reviews").options(**READ_OPTIONS).csv(csv_dir))
 
 

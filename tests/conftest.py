@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cartlake.session import start_session
-from tests import awkward
+from tests import awkward, scrambled
 from tests.support import write_snapshot
 
 
@@ -54,6 +54,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)
 
 
+@pytest.fixture(scope="session")
+def scrambled_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A random snapshot in which one value of every key has a third of the rows."""
+    return write_snapshot(tmp_path_factory.mktemp("scrambled"), **scrambled.tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A snapshot whose tables have no rows."""

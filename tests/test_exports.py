@@ -77,7 +77,7 @@ def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, header, reco
 
 
 def test_tables_are_found_by_name_or_by_pattern(spark, tmp_path):
-    write_csv(tmp_path / "shop_sellers_2024.csv", "sellers", awkward.SELLERS)
+    write_csv(tmp_path / "shop_sellers [2024].csv", "sellers", awkward.SELLERS)
     write_csv(tmp_path / "names.csv", "translation", awkward.TRANSLATION)
     raw = RawFolder(spark, str(tmp_path), {"translation": "names.csv"})
 

@@ -118,6 +118,8 @@ def test_geometric_medians_are_within_tolerance(spark, chance, max_task_points):
         "two towns": cloud(-10, -40, 50) + cloud(-12, -45, 50),
         "on a point": [(1.0, 1.0)] * 10 + cloud(2, 2, 9),
         "copies": [(0.1, 0.7)] * 30,
+        "near copies": [(-23.5 + n % 5 * 4e-15, 46.6 + n % 3 * 8e-15) for n in range(15)]
+        + [(0.0, 0.0)] * 3,
         "pair": [(0.0, 0.0), (3.0, 4.0)],
         "line": [(float(n**2), 5.0) for n in range(7)],
         "one": [(8.0, 9.0)],
