@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 
-from cartlake.functions.numbers import MONEY_TOTAL, money_sum, or_zero
+from cartlake.functions.numbers import MONEY, MONEY_TOTAL, money_sum, or_zero, to_money
 from cartlake.operators.stacking import union_all
 from cartlake.plans.catalog import GOLD_TABLES, SILVER_TABLES
-from cartlake.plans.silver import in_cents
 from cartlake.quality.profile import column_profile, null_count, type_name
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SOURCE_SCHEMAS
@@ -31,13 +30,12 @@ def lake_totals(lake: Lake) -> DataFrame:
     """For every table of every layer: its rows, its null cells and the sum of its money."""
 
     def totals(layer: str, name: str, table: DataFrame) -> DataFrame:
-        amounts = [money_sum(column) for column in AMOUNT_COLUMNS if column in table.columns]
-        return in_cents(table).agg(
+        return table.agg(
             F.lit(layer).alias("layer"),
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             _null_cells(table),
-            (amounts[0] if amounts else F.lit(None).cast(MONEY_TOTAL)).alias("amount"),
+            money_sum(_amount(table)).alias("amount"),
         )
 
     return union_all(
@@ -89,6 +87,13 @@ def order_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(totals(name, table) for name, table in tables.items())
 
 
+def _amount(table: DataFrame) -> Column:
+    for name, kind in table.dtypes:
+        if name in AMOUNT_COLUMNS:
+            return F.col(name) if kind == MONEY else to_money(name)
+    return F.lit(None)
+
+
 def _null_cells(table: DataFrame) -> Column:
     return sum(null_count(name) for name in table.columns).alias("null_cells")
 
