@@ -24,6 +24,7 @@ PRIOR_PRODUCTS = 6
 # Added to each seller's buyers, so that a seller's only two sales do not look like sure things.
 PRIOR_BUYERS = 5
 
+# Ten suggestions for a buyer who owns two products fit one page. A page's slots must fit 31 bits.
 PAGE_SIZE = 12
 # Everybody reads the market's first page, so its readers are spread over this many copies.
 FRONT_PAGE_COPIES = 4096

@@ -13,6 +13,10 @@ from cartlake.sources.scratch import materialize
 # Keys beyond the hottest are joined whole, and the strips of a huge key just grow longer.
 MAX_HOT_KEYS = 10_000
 MAX_STRIPS = 4096
+# An ordinary key that is unlucky in the sample can seem to need two or three tiles.
+MIN_TILES = 4
+TILES_PER_TASK = 100
+MAX_TASKS = 100_000
 
 _SAMPLES_PER_STRIP = 10
 _LEFT, _RIGHT = "_left", "_right"
@@ -47,22 +51,27 @@ def tiled_join(
     combination of two strips is joined separately. The result is always that of a plain join.
     """
     strips = plan_strips(left, right, key) if strips is None else strips
-    if strips.isEmpty():
+    (tiles,) = strips.agg(F.sum(F.col(_LEFT) * F.col(_RIGHT))).first()
+    if not tiles:
         return left.join(right, key)
 
+    hot_keys, tile = F.broadcast(strips), [key, _LEFT, _RIGHT]
+    # Left to itself, Spark would merge these partitions again because their input is small.
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(max(tiles // TILES_PER_TASK, usual_tasks), tiles, MAX_TASKS)
+
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_strip = F.pmod(F.hash(*rows.columns), F.coalesce(own, F.lit(1)))
-        other_strips = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
-        return rows.join(F.broadcast(strips), key, "left").select(
-            *rows.columns, own_strip.alias(own), F.explode(other_strips).alias(other)
-        )
-
-    # The hint keeps the shuffle: a broadcast join would leave the tiles where the input lay.
-    return (
-        in_tiles(left, _LEFT, _RIGHT)
-        .join(in_tiles(right, _RIGHT, _LEFT).hint("merge"), [key, _LEFT, _RIGHT])
-        .drop(_LEFT, _RIGHT)
-    )
+        # Chance spreads even exact copies. The draw is stored, so a retry finds the same strips.
+        own_strip = (F.rand(seed=0) * F.col(own)).cast("int")
+        dealt = materialize(rows.join(hot_keys, key).withColumn(own, own_strip))
+        other_strips = F.sequence(F.lit(0), F.col(other) - 1)
+        return dealt.withColumn(other, F.explode(other_strips)).repartition(tasks, *tile)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return rows.join(hot_keys, key, "left_anti")
+
+    hot = in_tiles(left, _LEFT, _RIGHT).join(in_tiles(right, _RIGHT, _LEFT).hint("merge"), tile)
+    return ordinary(left).join(ordinary(right), key).union(hot.drop(_LEFT, _RIGHT))
 
 
 def plan_strips(left: DataFrame, right: DataFrame, key: str, strip_rows: int = 500) -> DataFrame:
@@ -84,7 +93,7 @@ def plan_strips(left: DataFrame, right: DataFrame, key: str, strip_rows: int = 5
         .sample(fraction=fraction, seed=0)
         .groupBy(key)
         .agg(strips(_LEFT), strips(_RIGHT))
-        .where(tiles > 1)
+        .where(tiles >= MIN_TILES)
         .orderBy(tiles.desc(), key)
         .limit(MAX_HOT_KEYS)
     )

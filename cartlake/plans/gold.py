@@ -31,10 +31,10 @@ def sales_items(orders: DataFrame, payments: DataFrame, items: DataFrame) -> Dat
 
     Summing a column of this table counts a payment once per item, and an item once per payment.
     """
+    payments = payments.select("order_id", "payment_type", "payment_value")
     paid = payments.join(orders_by_month(orders, is_delivered()), "order_id")
-    priced = items.select("order_id", "order_item_id", "price")
     strips = plan_strips(payments, items, "order_id")
-    return tiled_join(paid.drop("payment_installments"), priced, "order_id", strips).select(
+    return tiled_join(paid, items.select("order_id", "price"), "order_id", strips).select(
         "order_id", "customer_id", "payment_type", "payment_value", "price", MONTH
     )
 

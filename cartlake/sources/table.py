@@ -34,12 +34,14 @@ class StoredTable:
 
     def write(self, rows: DataFrame, partition_by: str | None = None, origin: str = "") -> None:
         """Replace the table's contents. `origin` identifies what the rows were made from."""
+        self._void_receipt()
         _writer(rows, partition_by).parquet(self.path)
         self._write_receipt(rows.schema, origin=origin, partition_by=partition_by)
         _log.info("wrote %s", self.path)
 
     def write_bucketed(self, rows: DataFrame, buckets: Buckets, origin: str = "") -> None:
         """Like `write`, but so that readers can join on the buckets' key without a shuffle."""
+        self._void_receipt()
         buckets.write(rows, self.path)
         self._write_receipt(rows.schema, origin=origin, buckets=buckets)
         _log.info("wrote %s in %d buckets", self.path, buckets.files)
@@ -56,17 +58,16 @@ class StoredTable:
         _log.info("wrote %s=%s of %s", column, value, self.path)
 
     def read(self) -> DataFrame:
-        """Read the table. One without a receipt needs the mark that Spark leaves on a commit."""
+        """Read the table. One that another writer made needs the mark of Spark's commit."""
         receipt = self._receipt()
-        if receipt and not self._pending_partitions():
-            schema = StructType.fromJson(receipt["schema"])
-            if "buckets" in receipt:
-                return Buckets(*receipt["buckets"]).read(self.spark, self.path, schema)
-            return self.spark.read.schema(schema).parquet(self.path)
-        marks = (files.exists(self.spark, f"{self.path}/{mark}") for mark in _COMMIT_MARKS)
-        if not receipt and any(marks):
+        if not receipt and self._is_foreign():
             return self.spark.read.parquet(self.path)
-        raise UnfinishedTableError(f"{self.path} is missing or unfinished; run its job again")
+        if not receipt or self._pending_partitions():
+            raise UnfinishedTableError(f"{self.path} is missing or unfinished; run its job again")
+        schema = StructType.fromJson(receipt["schema"])
+        if "buckets" in receipt:
+            return Buckets(*receipt["buckets"]).read(self.spark, self.path, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def exists(self) -> bool:
         """Whether a `write` to this table has finished."""
@@ -123,6 +124,15 @@ class StoredTable:
             if not files.exists(self.spark, f"{self._staged_path}/{folder}"):
                 _writer(staged.drop(column).limit(0)).parquet(f"{self.path}/{folder}")
 
+    def _is_foreign(self) -> bool:
+        marks = (files.exists(self.spark, f"{self.path}/{mark}") for mark in _COMMIT_MARKS)
+        return any(marks) and not files.exists(self.spark, self._receipt_path)
+
+    def _void_receipt(self) -> None:
+        # Spark clears the old files one by one, and may be stopped before it reaches the receipt.
+        if self.exists():
+            files.write_note(self.spark, self._receipt_path, {})
+
     def _write_receipt(self, schema: StructType, **facts: object) -> None:
         contents = {"schema": schema.jsonValue(), "files": files.fingerprint(self.spark, self.path)}
         files.write_note(self.spark, self._receipt_path, contents | facts)

@@ -96,6 +96,12 @@ def test_repeated_pairs_equal_counting_all_pairs(spark, chance):
     )
 
 
+def test_repeated_pairs_of_two_huge_baskets_are_all_found(spark):
+    members = [(basket, f"i{item:04}") for basket in "ab" for item in range(1500)]
+    pairs = repeated_pairs(frame(spark, "basket string, item string", members))
+    assert_same_rows(pairs.groupBy("baskets").count(), [(2, math.comb(1500, 2))])
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark, chance):
     chain = [f"c{n:03}" for n in chance.sample(range(200), 200)]
     star = [f"s{n:03}" for n in range(100)]

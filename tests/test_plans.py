@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from cartlake.analytics import queries as analytics
 from cartlake.kpi import queries as kpi
 from cartlake.operators.joins import join_summary
+from cartlake.plans import gold
 from cartlake.plans import queries as plans
 from cartlake.quality import queries as quality
 from cartlake.session import temporary_settings
 from cartlake.sources.schemas import SOURCE_SCHEMAS
-from tests.support import final_plan
+from tests.awkward import order
+from tests.support import final_plan, frame
 
 # Thresholds that make a few megabytes behave like a large table.
 AS_IF_LARGE = {
@@ -78,3 +80,14 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     with temporary_settings(spark, AS_IF_LARGE):
         joined = join_summary(rows, rows.groupBy("key").count(), "key")
         assert "skew=true" in final_plan(joined.agg(F.max("tag"), F.sum("count")))
+
+
+def test_item_level_sales_of_a_huge_order_are_whole_and_spread_over_tasks(spark):
+    orders = frame(spark, "orders", [order("huge", "c", "delivered", "2024-01-01")])
+    payments = frame(spark, "payments", [("huge", 1, "voucher", 1, 1.0)] * 2000)
+    items = frame(spark, "order_items", [("huge", 1, "p", "s", None, 2.0)] * 3000)
+
+    sales = gold.sales_items(orders, payments, items)
+    sizes = [size for _, size in sales.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 * 3000
+    assert max(sizes) < sum(sizes) / 2

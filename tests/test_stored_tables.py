@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartlake.operators.merge import replace_keys, upsert
@@ -42,6 +43,23 @@ def test_a_failed_write_leaves_no_table_that_passes_for_finished(spark, table):
         table.read()
 
 
+def test_a_stop_while_the_old_files_are_cleared_leaves_no_finished_table(spark, table, monkeypatch):
+    def clear_one_file_and_stop(writer, path):
+        Path(path, data_files(path).pop()).unlink()
+        raise InterruptedError
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", clear_one_file_and_stop)
+    with pytest.raises(InterruptedError):
+        table.write(spark.range(1))
+    with pytest.raises(UnfinishedTableError):
+        table.read()
+
+
+def test_a_table_that_spark_committed_for_someone_else_can_be_read(spark, tmp_path):
+    frame(spark, SCHEMA, ROWS).write.parquet(str(tmp_path / "foreign"))
+    assert_same_rows(StoredTable(spark, str(tmp_path / "foreign")).read(), ROWS)
+
+
 def test_a_table_is_current_only_with_its_origin_and_all_its_files(table):
     assert table.is_current("first")
     assert not table.is_current("second")
