@@ -4,6 +4,8 @@ Names that end in `fanout` follow the analysts' item-level sales, where a paymen
 every item of its order. The others count each payment once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.kpi import delivery, rankings, reports, sales
@@ -11,10 +13,11 @@ from cartlake.plans import rollups
 from cartlake.plans.catalog import Catalog, open_catalog
 
 _ITEM_LEVEL_INPUTS = ("orders", "payments", "order_items")
-_ITEM_INPUTS = ("order_items", "products", "sellers")
 
 
 def _paid_orders(tables: Catalog) -> DataFrame:
+    if tables.has_stored("sales"):
+        return rollups.payment_totals(tables.gold("sales"), "customer_id")
     return rollups.paid_orders(*tables.silver_tables("orders", "payments"))
 
 
@@ -26,8 +29,11 @@ def _item_level_types(tables: Catalog) -> DataFrame:
     return rollups.item_level_payment_types(*tables.silver_tables(*_ITEM_LEVEL_INPUTS))
 
 
-def _product_revenue(tables: Catalog) -> DataFrame:
-    return rollups.product_revenue(*tables.silver_tables(*_ITEM_INPUTS))
+def _sold(tables: Catalog, rollup: Callable[..., DataFrame] = rollups.product_revenue) -> DataFrame:
+    """Gold products_sellers if it is stored, or else a rollup of it, which is quicker to make."""
+    if tables.has_stored("products_sellers"):
+        return tables.gold("products_sellers")
+    return rollup(*tables.silver_tables("order_items", "products", "sellers"))
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +43,7 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         _paid_orders(tables),
         tables.gold("sales"),
         tables.gold("deliveries_reviews"),
-        _product_revenue(tables),
+        _sold(tables),
     )
 
 
@@ -128,13 +134,12 @@ def lateness_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the most revenue and their share of all revenue."""
-    return rankings.top_categories(_product_revenue(open_catalog(spark, data_dir)))
+    return rankings.top_categories(_sold(open_catalog(spark, data_dir)))
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sellers with the most revenue, their place and their share of all revenue."""
-    tables = open_catalog(spark, data_dir)
-    return rankings.top_sellers(rollups.seller_revenue(*tables.silver_tables(*_ITEM_INPUTS)))
+    return rankings.top_sellers(_sold(open_catalog(spark, data_dir), rollups.seller_revenue))
 
 
 def top_sellers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,4 +149,4 @@ def top_sellers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue with their cumulative share, to see how few bring most."""
-    return rankings.product_concentration(_product_revenue(open_catalog(spark, data_dir)))
+    return rankings.product_concentration(_sold(open_catalog(spark, data_dir)))

@@ -79,6 +79,10 @@ class Catalog:
         """A table for analysis."""
         return GOLD_TABLES[name].apply(self.silver)
 
+    def has_stored(self, gold_table: str) -> bool:
+        """Whether reading the gold table costs no join."""
+        return False
+
     def silver_tables(self, *names: str) -> list[DataFrame]:
         """Several silver tables, in the order given."""
         return [self.silver(name) for name in names]
@@ -105,9 +109,11 @@ class LakeCatalog(Catalog):
         return self.lake.silver.read(name)
 
     def gold(self, name: str) -> DataFrame:
-        derived, stored = super().gold(name), self.lake.gold.table(name)
+        return self.lake.gold.read(name) if self.has_stored(name) else super().gold(name)
+
+    def has_stored(self, gold_table: str) -> bool:
         # The analysts' job stores item-level rows as sales, which must not pass for payments.
-        return stored.read() if stored.columns() == derived.columns else derived
+        return self.lake.gold.table(gold_table).columns() == super().gold(gold_table).columns
 
 
 def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:

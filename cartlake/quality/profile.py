@@ -65,15 +65,18 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def distinct_estimates(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's exact number of values, and an estimate of how many are different."""
 
-    def figures(_: int, field: StructField) -> dict[str, Column]:
+    def hashed(table: DataFrame) -> DataFrame:
         # Hashing first lets one sketch take doubles, timestamps and empty text alike.
-        hashed = F.when(F.col(field.name).isNotNull(), F.xxhash64(field.name))
-        return {
-            "non_null_count": F.count(field.name),
-            "approx_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)),
-        }
+        hashes = [F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in table.columns]
+        return table.select(hashes)
 
-    return column_profile(tables, figures)
+    return column_profile(
+        {name: hashed(table) for name, table in tables.items()},
+        lambda _, field: {
+            "non_null_count": F.count(field.name),
+            "approx_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(field.name, SKETCH_BITS)),
+        },
+    )
 
 
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

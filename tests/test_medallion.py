@@ -96,10 +96,17 @@ def test_figures_of_a_lake_do_not_depend_on_which_sales_it_stores(
 ):
     lake = Lake(spark, lake_dir)
     medallion.build_gold(lake.silver, lake.gold, gold_tables)
-    for query in (kpi.monthly_revenue, kpi.monthly_revenue_fanout):
+    for query in (kpi.monthly_revenue, kpi.monthly_revenue_fanout, kpi.revenue_by_city):
         assert_same_rows(query(spark, lake_dir), expected_rows(sql_for(query), awkward_dir))
 
 
+@pytest.mark.parametrize("query", [kpi.scorecard, kpi.top_sellers])
+def test_figures_read_stored_gold_without_joining_again(spark, lake_dir, awkward_dir, query):
+    figures = query(spark, lake_dir)
+    assert "Join" not in final_plan(figures)
+    assert_same_rows(figures, expected_rows(sql_for(query), awkward_dir))
+
+
 def test_bucketed_silver_is_the_same_and_joins_without_a_shuffle(spark, lake_dir, awkward_dir):
     written = medallion.raw_to_gold(spark, lake_dir, buckets=3)
     assert written["silver"] == list(ORDER_TABLES)
