@@ -1,9 +1,12 @@
 """The marketplace's CSV exports: a header line, doubled quotes and line breaks inside quotes.
 
-A header that differs from the schema, or a value that does not fit it, fails the read. Turning
-either into nulls would damage every later layer unnoticed.
+Records end in LF or in CRLF, the same in all files of a table. A header that differs from the
+schema, or a value that does not fit it, fails the read. Turning either into nulls would damage
+every later layer unnoticed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +20,7 @@ MAX_UNSPLIT_BYTES = 1 << 30
 _QUOTING = {"quote": '"', "escape": '"'}
 # Left at its default, the second escape character is NUL, and would vanish from quoted text.
 _RECORD_OPTIONS = _QUOTING | {"charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
-READ_OPTIONS = _RECORD_OPTIONS | {"header": "true", "multiLine": "true", "enforceSchema": "false"}
+_FILE_OPTIONS = _RECORD_OPTIONS | {"header": "true", "multiLine": "true", "enforceSchema": "false"}
 _WRITE_OPTIONS = _QUOTING | {
     "header": "true",
     "lineSep": "\n",
@@ -37,18 +40,27 @@ def read_export(
 ) -> DataFrame:
     """Read the CSV files under a path or glob. Text stays as it is; empty text becomes null.
 
-    Spark's multi-line reader is the quickest way, but it gives a whole file to one task, and in a
-    file whose records end in CRLF it also rewrites the CRLFs inside quotes. Exports with a very
-    large file or with such line ends are therefore read block by block. The files of one export
-    are taken to end their lines alike.
+    Spark's multi-line reader is the quickest way, but it gives a whole file to one task. An export
+    with a very large file is therefore read block by block.
     """
     found = files.data_files(spark, path)
     if not found:
         raise FileNotFoundError(f"no CSV file matches {path}")
-    paths, largest = files.expand(spark, path), max(found, key=lambda file: file.size)
-    if largest.size > max_unsplit_bytes or files.first_line(spark, largest.path).endswith(b"\r"):
+    paths = files.expand(spark, path)
+    if any(file.size > max_unsplit_bytes for file in found):
         return _read_in_blocks(spark, paths, schema)
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(paths)
+    return spark.read.schema(schema).options(**read_options(spark, found)).csv(paths)
+
+
+def read_options(spark: SparkSession, examples: Sequence[files.DataFile]) -> dict[str, str]:
+    """The CSV reader's options for files that end their records as the first example does.
+
+    Left to detect CRLF by itself, the reader would also rewrite the CRLFs inside quotes.
+    """
+    example = next((files.literal(file.path) for file in examples if file.size), None)
+    header = spark.read.text(example, lineSep="\n").first() if example else None
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    return _FILE_OPTIONS | {"lineSep": line_end}
 
 
 def _read_in_blocks(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:

@@ -73,13 +73,6 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> Tempo
     return TemporaryFolder(path, remove)
 
 
-def first_line(spark: SparkSession, path: str, max_bytes: int = 65_536) -> bytes:
-    """The bytes of a file up to its first line feed."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readNBytes(max_bytes)).partition(b"\n")[0]
-
-
 def fingerprint(spark: SparkSession, pattern: str) -> str:
     """A digest of the names, sizes and change times of the data files under a path or glob."""
     listing = [(path.rpartition("/")[2], *facts) for path, *facts in data_files(spark, pattern)]
@@ -90,7 +83,12 @@ def expand(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob, written so that Spark takes them literally."""
     file_system, location = _locate(spark, pattern)
     paths = [status.getPath().toString() for status in file_system.globStatus(location) or []]
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths if not _is_hidden(path)]
+    return [literal(path) for path in paths if not _is_hidden(path)]
+
+
+def literal(path: str) -> str:
+    """The path with those characters escaped that would make it a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:

@@ -9,7 +9,8 @@ from cartlake.functions.numbers import money_sum, or_zero
 from cartlake.plans import gold, silver
 from cartlake.plans.gold import MONTH
 from cartlake.plans.silver import LAT, LNG, ZIP_PREFIX
-from cartlake.sources.exports import READ_OPTIONS
+from cartlake.sources.exports import read_options
+from cartlake.sources.files import data_files
 from cartlake.streaming.matching import append_matches
 from cartlake.streaming.runner import StreamTarget
 
@@ -17,11 +18,9 @@ BUCKET = "bucket"
 
 
 def load_reviews(spark: SparkSession, csv_dir: str, target: StreamTarget) -> StreamingQuery:
-    """Append each review CSV file to the bronze reviews table as it lands.
-
-    Records should end in LF. Where they end in CRLF, Spark also shortens the CRLFs inside quotes.
-    """
-    return target.append(target.reader(spark, "reviews").options(**READ_OPTIONS).csv(csv_dir))
+    """Append each review CSV file to the bronze reviews table as it lands."""
+    options = read_options(spark, data_files(spark, csv_dir))
+    return target.append(target.reader(spark, "reviews").options(**options).csv(csv_dir))
 
 
 def review_control_totals(reviews: DataFrame) -> DataFrame:

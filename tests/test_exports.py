@@ -1,5 +1,6 @@
 """CSV exports come back character for character, or the read fails."""
 
+import gzip
 import random
 
 import pytest
@@ -76,6 +77,21 @@ def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, header, reco
         read_export(spark, str(tmp_path), SCHEMAS["payments"], unsplit).collect()
 
 
+def test_a_compressed_export_is_read_like_a_plain_one(spark, tmp_path):
+    plain, packed = tmp_path / "reviews.csv", tmp_path / "reviews.csv.gz"
+    write_csv(plain, "reviews", hostile_reviews(50), "\r\n")
+    packed.write_bytes(gzip.compress(plain.read_bytes()))
+    assert_same_rows(read_export(spark, str(packed), SCHEMAS["reviews"]), hostile_reviews(50))
+
+
+@pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_files_with_different_line_ends_fail_rather_than_change_text(spark, tmp_path, line_ends):
+    for name, line_end in zip("ab", line_ends):
+        write_csv(tmp_path / f"{name}.csv", "sellers", awkward.SELLERS, line_end)
+    with pytest.raises((Py4JJavaError, PySparkException), match="header"):
+        read_export(spark, str(tmp_path), SCHEMAS["sellers"]).collect()
+
+
 def test_tables_are_found_by_name_or_by_pattern(spark, tmp_path):
     write_csv(tmp_path / "shop_sellers [2024].csv", "sellers", awkward.SELLERS)
     write_csv(tmp_path / "names.csv", "translation", awkward.TRANSLATION)

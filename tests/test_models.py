@@ -15,9 +15,9 @@ from cartlake.functions.orders import DELIVERED_AT, SHIPPED_AT
 from cartlake.models import categories, delivery, forecast, queries, recommendations, sentiment
 from cartlake.models.complaints import complaint_topics
 from cartlake.plans.catalog import open_catalog
-from tests.awkward import order
+from tests.awkward import at, order
 from tests.brute_force import area_under_roc
-from tests.support import assert_same_rows, expected_rows, frame
+from tests.support import assert_same_rows, expected_rows, frame, write_snapshot
 
 OUTCOMES = """
     SELECT order_id, order_delivered_customer_date > order_estimated_delivery_date AS is_late,
@@ -203,3 +203,21 @@ def test_models_answer_with_little_or_nothing_to_learn_from(
     assert len(answers) == awkward_rows
     assert all(isinstance(answer, str) or 0 <= answer < math.inf for answer in answers)
     assert query(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize(("score", "promised"), [(1, "2024-01-02"), (5, "2024-02-01")])
+def test_classifiers_answer_after_seeing_only_one_outcome(spark, tmp_path, score, promised):
+    snapshot_dir = write_snapshot(
+        tmp_path,
+        orders=[
+            order("past", "c", "delivered", "2024-01-01", None, None, "2024-01-09", promised),
+            order("new", "c", "delivered", "2024-08-01", None, None, "2024-08-09", "2024-08-20"),
+        ],
+        reviews=[
+            ("r1", "past", score, None, "?!", at("2024-01-10")),
+            ("r2", "new", 3, None, "unseen words", at("2024-08-10")),
+        ],
+    )
+    for query in (queries.late_delivery_risk, queries.review_text_sentiment):
+        (answer,) = query(spark, snapshot_dir).collect()
+        assert answer[-1] == pytest.approx(1.0 if score == 1 else 0.0)

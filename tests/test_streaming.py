@@ -1,5 +1,6 @@
 """Each stream ends with the batch result, although it is stopped and has to repeat batches."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -36,8 +37,10 @@ def run_with_stops(spark, tmp_path):
     return run
 
 
-def test_reviews_are_loaded_exactly_once(run_with_stops):
-    stored = run_with_stops(lake_tables.load_reviews, "reviews", write=write_csv)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_reviews_are_loaded_exactly_once(run_with_stops, line_end):
+    write = partial(write_csv, line_end=line_end)
+    stored = run_with_stops(lake_tables.load_reviews, "reviews", write=write)
     assert_same_rows(stored, padded("reviews", awkward.REVIEWS))
 
 
