@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 from cartlake.functions.numbers import MONEY, MONEY_TOTAL, money_sum, or_zero, to_money
 from cartlake.operators.stacking import union_all
 from cartlake.plans.catalog import GOLD_TABLES, SILVER_TABLES
-from cartlake.quality.profile import column_profile, null_count, type_name
+from cartlake.quality.profile import column_profile, duplicate_rows, null_count, type_name
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SOURCE_SCHEMAS
 
@@ -45,6 +45,23 @@ def lake_totals(lake: Lake) -> DataFrame:
     )
 
 
+def build_summary(lake: Lake, written: Mapping[str, list[str]]) -> DataFrame:
+    """For every table its rows, its different rows, and whether the last build `reused` it.
+
+    `written` is what that build returned. Rows that a restart doubled would show as a wider gap.
+    """
+    return union_all(
+        duplicate_rows(tables).select(
+            F.lit(layer).alias("layer"),
+            "table_name",
+            "row_count",
+            "distinct_rows",
+            (~F.col("table_name").isin(written[layer])).alias("reused"),
+        )
+        for layer, tables in stored_tables(lake).items()
+    )
+
+
 def text_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column its type, rows, nulls and characters: what reading CSV could damage."""
 
