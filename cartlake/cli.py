@@ -13,6 +13,7 @@ from cartlake.registry import all_queries
 from cartlake.session import start_session
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SCHEMAS, SOURCE_SCHEMAS
+from cartlake.sources.table import UnfinishedTableError
 from cartlake.streaming import lake_tables, order_feed
 from cartlake.streaming.runner import StreamTarget
 
@@ -32,7 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
-    arguments.run(arguments)
+    try:
+        arguments.run(arguments)
+    except (FileNotFoundError, UnfinishedTableError) as error:
+        raise SystemExit(f"cartlake: {error}") from error
 
 
 def _build(arguments: Namespace) -> None:
@@ -72,8 +76,7 @@ def _report(arguments: Namespace) -> None:
 
 def _list(_: Namespace) -> None:
     """List the queries."""
-    for name, query in all_queries().items():
-        print(f"{name:40}{_summary(query)}")
+    print("\n".join(f"{name:40}{_summary(query)}" for name, query in all_queries().items()))
 
 
 def _query(arguments: Namespace) -> None:

@@ -53,12 +53,17 @@ def track_monthly_revenue(
     spark: SparkSession, orders_dir: str, payments_dir: str, target: StreamTarget
 ) -> StreamingQuery:
     """Keep revenue for each purchase month and payment type as payments of stored orders arrive."""
-    payments = target.reader(spark, "payments").parquet(payments_dir)
-    return target.replace(
-        gold.sales(spark.read.parquet(orders_dir), silver.payments(payments))
-        .groupBy(MONTH, "payment_type")
-        .agg(F.count("*").alias("payment_count"), money_sum("payment_value").alias("ca"))
-    )
+    keys = [MONTH, "payment_type"]
+
+    def revenue(payments: DataFrame) -> DataFrame:
+        sales = gold.sales(payments.sparkSession.read.parquet(orders_dir), payments)
+        return sales.groupBy(*keys).agg(
+            F.count("*").alias("payment_count"), money_sum("payment_value").alias("ca")
+        )
+
+    arrivals = silver.payments(target.reader(spark, "payments").parquet(payments_dir))
+    amounts = arrivals.select("order_id", "payment_type", "payment_value")
+    return target.accumulate(amounts, keys, revenue)
 
 
 def match_deliveries_and_reviews(

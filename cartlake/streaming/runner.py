@@ -4,10 +4,11 @@ Every job resumes from its checkpoint, and every sink gives the same table when
 repeated. No job has a watermark, because no row may be dropped for being late.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cartlake.operators.merge import upsert
@@ -58,6 +59,30 @@ class StreamTarget:
 
         return self.for_each_batch(totals, "complete", store)
 
+    def accumulate(
+        self, rows: DataFrame, keys: Sequence[str], total_up: Callable[[DataFrame], DataFrame]
+    ) -> StreamingQuery:
+        """Add the counts and sums that `total_up` gives for each batch to a table of few groups.
+
+        A streaming aggregate turns adaptive execution off. Here each batch is an ordinary query,
+        so Spark can split a hot key of the joins in it.
+        """
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            # Two copies take turns, so a repeated batch still finds the totals from before it.
+            before, after = (
+                StoredTable(batch.sparkSession, f"{self.checkpoint_dir}/totals/{turn % 2}")
+                for turn in (batch_id - 1, batch_id)
+            )
+            totals = total_up(batch)
+            sums = [F.sum(name).cast(kind).alias(name) for name, kind in totals.drop(*keys).dtypes]
+            if batch_id > 0:
+                totals = totals.unionByName(before.read()).groupBy(*keys).agg(*sums)
+            after.write(totals)
+            self.table(batch.sparkSession).write(after.read())
+
+        return self.for_each_batch(rows, "append", store)
+
     def upsert(self, totals: DataFrame, key: str, partition_by: str) -> StreamingQuery:
         """Merge the groups that a batch changed into the partitions that hold them."""
 

@@ -67,3 +67,9 @@ def test_every_query_is_listed_with_its_purpose(run):
 def test_wrong_arguments_are_refused(run, arguments):
     with pytest.raises(SystemExit):
         run(*arguments)
+
+
+@pytest.mark.parametrize(("command", "reason"), [("build", "no CSV file"), ("gold", "unfinished")])
+def test_missing_input_ends_with_a_plain_message(run, tmp_path, command, reason):
+    with pytest.raises(SystemExit, match=reason):
+        run(command, tmp_path)

@@ -13,7 +13,7 @@ from cartlake.streaming import lake_tables, matching, order_feed
 from cartlake.streaming.runner import StreamTarget
 from tests import awkward
 from tests.awkward import at
-from tests.support import assert_same_rows, expected_rows, padded, write_csv, write_file
+from tests.support import assert_same_rows, expected_rows, final_plan, padded, write_csv, write_file
 
 
 @pytest.fixture
@@ -99,3 +99,35 @@ def test_an_update_resent_in_a_later_batch_counts_once(spark, tmp_path):
 
     assert [batch.numInputRows for batch in query.recentProgress] == [1, 1]
     assert_same_rows(target.table(spark).read().select("update_count"), [(1,)])
+
+
+def test_a_running_stream_is_current_after_each_batch_and_leaves_no_scratch(spark, tmp_path):
+    points, shared = tmp_path / "points", Path(spark.conf.get("spark.checkpoint.dir"))
+    points.mkdir()
+    before = set(shared.iterdir())
+    target = StreamTarget(str(tmp_path / "table"), str(tmp_path / "state"), "100 milliseconds")
+    query = lake_tables.track_zip_positions(spark, str(points), target)
+    try:
+        for count in (1, 2, 3):
+            write_file(tmp_path / "next", "geolocation", [("01001", 2.0 * count, None)])
+            (tmp_path / "next").rename(points / f"{count}.parquet")
+            # The first wait may end with a look at the folder from before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            stored = target.table(spark).read().drop(lake_tables.BUCKET)
+            assert_same_rows(stored, [("01001", count, count + 1.0, None)])
+    finally:
+        query.stop()
+    assert set(shared.iterdir()) == before
+
+
+def test_joins_within_a_batch_can_adapt_to_skew(spark, tmp_path):
+    target, plans_seen = StreamTarget(str(tmp_path / "table"), str(tmp_path / "state")), []
+    write_file(tmp_path / "feed" / "first", "payments", awkward.PAYMENTS)
+
+    def store(batch, _):
+        plans_seen.append(final_plan(batch.join(batch.select("order_id"), "order_id")))
+
+    payments = target.reader(spark, "payments").parquet(str(tmp_path / "feed"))
+    target.for_each_batch(payments, "append", store).awaitTermination()
+    assert [plan.split()[0] for plan in plans_seen] == ["AdaptiveSparkPlan"]
