@@ -15,7 +15,8 @@ from cartlake.operators.windows import POSITION, SLICE, over_slices
 from cartlake.sources import files
 from cartlake.sources.scratch import materialize
 
-MAX_UNSPLIT_BYTES = 1 << 30
+# One task reads this much in a few minutes. Reading in blocks is over ten times the work in all.
+MAX_UNSPLIT_BYTES = 4 << 30
 
 _QUOTING = {"quote": '"', "escape": '"'}
 # Left at its default, the second escape character is NUL, and would vanish from quoted text.
