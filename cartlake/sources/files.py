@@ -39,22 +39,31 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def write_note(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file."""
+    write_bytes(spark, path, json.dumps(content).encode())
 
 
 def read_note(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file; None if it is missing or its writer was stopped halfway."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
         return None
-    with closing(file_system.open(location)) as stream:
-        content = stream.readAllBytes()
     try:
-        return json.loads(content)
+        return json.loads(read_bytes(spark, path))
     except json.JSONDecodeError:
         return None
 
