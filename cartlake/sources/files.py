@@ -68,6 +68,12 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> TemporaryFolder:
     """Create a folder with a new name inside `parent`. It goes when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
