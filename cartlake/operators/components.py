@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import join_summary
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,9 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        superseded, edges = edges, materialize(_contract(edges, merges[-1]))
+        release(superseded)
 
     leaders = materialize(reduce(_follow, reversed(merges)))
+    release(edges, *merges)
     components = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

@@ -1,13 +1,18 @@
 """Scratch space in the cluster's shared checkpoint folder, which survives lost executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.sources import files
 
+_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+_steps: ContextVar[list[files.TemporaryFolder]] = ContextVar("steps")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It lasts as long as the application."""
@@ -20,23 +25,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Unlike a checkpoint it also tells Spark the true
     size of the rows, so later joins broadcast them exactly when they are small.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+    folder = _new_folder(rows.sparkSession, "step")
+    try:
+        rows.write.parquet(f"{folder.path}/rows")
+    except BaseException:
+        folder.remove()
+        raise
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[table] = folder
+    _steps.get([]).append(folder)
+    return table
+
+
+def materialize_result(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """`materialize` what `build` returns, and give back the space of every step that it stored."""
+    steps: list[files.TemporaryFolder] = []
+    outer = _steps.set(steps)
+    try:
+        result = materialize(build(*arguments))
+        steps.remove(_folders[result])
+    finally:
+        _steps.reset(outer)
+        for folder in steps:
+            folder.remove()
+    _steps.get([]).append(_folders[result])
+    return result
+
+
+def release(*tables: DataFrame) -> None:
+    """Give back the space of tables that `materialize` returned and nothing will read again."""
+    for table in tables:
+        _folders.pop(table).remove()
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a step which repeats leaves nothing."""
-    folder = _new_folder(rows.sparkSession, "step")
+    table = materialize(rows)
     try:
-        yield _store(rows, folder.path)
+        yield table
     finally:
-        folder.remove()
-
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        release(table)
 
 
 def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
