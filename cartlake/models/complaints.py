@@ -6,39 +6,37 @@ from pyspark.sql import functions as F
 from cartlake.functions.numbers import percent, ratio
 from cartlake.functions.orders import DELIVERED_AT, PROMISED_AT, is_late
 from cartlake.models.sentiment import is_negative, review_words
-from cartlake.models.topics import assign_topics
-from cartlake.sources.scratch import materialize
-
-MAX_VOCABULARY = 20_000
+from cartlake.models.topics import assign_topics, leading_terms
+from cartlake.operators.joins import join_summary
+from cartlake.sources.scratch import materialized
 
 # A complaint word raises the odds of a low score by this factor, and by this many standard errors.
 MIN_ODDS_RATIO = 2.0
 MIN_Z_SCORE = 2.5
 
 
-def complaint_topics(reviews: DataFrame, orders: DataFrame, max_topics: int = 8) -> DataFrame:
+def complaint_topics(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """One row for each topic: its words, its share of the complaints and their lateness.
 
     A complaint is a low-scored review with words; it counts for its strongest topic, or for the
-    null topic if it has no complaint word. Lateness is over the complaints whose order arrived, and
+    null topic if it has no word of any. Lateness is over the complaints whose order arrived, and
     `lateness_lift` sets it against that of all complaints: above 1, the topic goes with lateness.
     """
-    comments = materialize(
+    comments = (
         reviews.dropna(subset=["review_score"])
         .dropna(how="all", subset=["review_comment_title", "review_comment_message"])
         .distinct()
         .select("order_id", "review_score", F.array_distinct(review_words()).alias("words"))
-    ).where(F.array_size("words") > 0)
-    vocabulary = _complaint_words(comments)
-    assigned, terms = assign_topics(comments.where(is_negative()), vocabulary, max_topics)
-    top_terms = F.get(F.lit(terms).cast("array<array<string>>"), F.col("topic") - 1)
+        .withColumn("text_id", F.monotonically_increasing_id())
+    )
+    with materialized(comments) as stored, materialized(_in_complaint_words(stored)) as texts:
+        assigned = assign_topics(texts)
 
     arrivals = orders.dropna(subset=[DELIVERED_AT, PROMISED_AT])
     per_topic = (
         assigned.join(arrivals.select("order_id", is_late().alias("is_late")), "order_id", "left")
         .groupBy("topic")
         .agg(
-            top_terms.alias("top_terms"),
             F.count("*").alias("review_count"),
             F.avg("review_score").alias("avg_review_score"),
             F.count("is_late").alias("arrived_count"),
@@ -48,7 +46,8 @@ def complaint_topics(reviews: DataFrame, orders: DataFrame, max_topics: int = 8)
     complaints, arrived, late = map(F.col, ("review_count", "arrived_count", "late_count"))
     all_topics = Window.partitionBy()
     usual_rate = ratio(F.sum(late).over(all_topics), F.sum(arrived).over(all_topics))
-    return per_topic.withColumns(
+    named = leading_terms(assigned).join(per_topic, "topic", "right")
+    return named.withColumns(
         {
             "share_pct": percent(complaints, F.sum(complaints).over(all_topics)),
             "lateness_rate_pct": percent(late, arrived),
@@ -57,20 +56,25 @@ def complaint_topics(reviews: DataFrame, orders: DataFrame, max_topics: int = 8)
     ).orderBy(F.desc_nulls_last("lateness_lift"), "topic")
 
 
-def _complaint_words(comments: DataFrame) -> list[str]:
-    """The words typical of low scores. Contrast with the other reviews replaces a stop list."""
-    uses = comments.select(F.explode("words").alias("word"), is_negative().alias("is_complaint"))
+def _in_complaint_words(comments: DataFrame) -> DataFrame:
+    """The complaints with only their typical words. Contrast with the rest replaces a stop list."""
+    uses = comments.select("text_id", is_negative().alias("low"), F.explode("words").alias("word"))
     # The rate is over words, not reviews: complaints are longer, and so use every word more often.
-    base_rate = uses.agg(F.avg(F.col("is_complaint").cast("int"))).first()[0]
-    if not base_rate:
-        return []
-    usage = uses.groupBy("word").agg(
-        F.count("*").alias("uses"), F.count_if("is_complaint").alias("complaints")
-    )
+    base_rate = uses.agg(F.avg(F.col("low").cast("int"))).first()[0] or 0.0
+    usage = uses.groupBy("word").agg(F.count("*").alias("uses"), F.count_if("low").alias("lows"))
     by_chance = F.col("uses") * base_rate
     threshold = F.greatest(
         by_chance + MIN_Z_SCORE * F.sqrt(by_chance * (1 - base_rate)),
         by_chance * MIN_ODDS_RATIO / (1 + base_rate * (MIN_ODDS_RATIO - 1)),
     )
-    typical = usage.where(F.col("complaints") >= threshold).orderBy(F.desc("complaints"), "word")
-    return [row.word for row in typical.limit(MAX_VOCABULARY).collect()]
+    typical = (
+        join_summary(uses.where("low"), usage.where(F.col("lows") >= threshold), "word")
+        .groupBy("text_id")
+        .agg(F.collect_list("word").alias("typical"))
+    )
+    return (
+        comments.where(is_negative() & (F.size("words") > 0))
+        .join(typical, "text_id", "left")
+        .withColumn("words", F.coalesce("typical", F.array()))
+        .drop("typical")
+    )

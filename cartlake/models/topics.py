@@ -1,65 +1,103 @@
 """Topics of short texts, each of which is about one thing: a mixture of unigrams.
 
-Frequent words that keep out of each other's way seed the topics, which also settles how many there
-are. Naive Bayes then alternately learns each topic's words and sorts the texts anew. Unlike LDA
-this needs only a few passes and no random start, so the same texts always give the same topics.
+Words that keep out of each other's way seed the topics, which also settles how many there are.
+Naive Bayes then alternately learns each topic's words and sorts the texts anew, until they stay
+where they are. Unlike LDA this needs no random start, so the same texts give the same topics.
+
+Every word can seed and every word counts: the vocabulary is a table that is joined, not collected.
 """
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialized, release
 
-SEED_CANDIDATES = 30
-PASSES = 3
 TERMS_PER_TOPIC = 10
+# A new seed must avoid the earlier ones by this many standard errors, which a rare word cannot do
+# by luck.
+MIN_AVOIDANCE = 3.0
+
+_LOG_STEPS = 10**6
 
 
-def assign_topics(
-    texts: DataFrame, vocabulary: list[str], max_topics: int
-) -> tuple[DataFrame, list[list[str]]]:
-    """Replace the texts' `words` by a `topic`; also returns the leading words of each topic.
+def assign_topics(texts: DataFrame) -> DataFrame:
+    """Add a `topic` to stored texts that have a unique `text_id` and distinct `words`.
 
-    The vocabulary lists words of the texts, the most frequent first. Topics are numbered from 1,
-    and a text without any of those words has the null topic.
+    Topics are numbered from 1. A text that no chain of shared words connects to a seed has none.
     """
-    if not vocabulary:
-        return texts.drop("words").withColumn("topic", F.lit(None).cast("int")), []
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = materialize(vectorizer.transform(texts).drop("words"))
-    vectors = vectors.withColumn("terms", F.unwrap_udt("features")["indices"])
-    has_terms = F.array_size("terms") > 0
-
-    model = _fit(vectors.where(has_terms), max_topics)
-    topic = F.when(has_terms, F.col("prediction").cast("int") + 1).alias("topic")
-    leading = (-model.theta.toArray()).argsort(kind="stable")[:, :TERMS_PER_TOPIC]
+    seeds = F.lit(_seed_words(texts)).cast("array<string>")
+    numbers = F.transform(F.array_intersect(seeds, "words"), lambda s: F.array_position(seeds, s))
+    labelled, state = _stored(texts.withColumn("topic", F.array_max(numbers).cast("int")))
+    seen = set()
+    while state not in seen:
+        seen.add(state)
+        before = labelled
+        with materialized(_word_counts(before)) as counts:
+            labelled, state = _stored(texts.join(_best_topics(texts, counts), "text_id", "left"))
+        release(before)
+    return labelled
+
+
+def leading_terms(labelled: DataFrame) -> DataFrame:
+    """(topic, top_terms): the words that most texts of each topic use."""
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("uses"), "word"))
     return (
-        model.transform(vectors).select(*texts.drop("words").columns, topic),
-        [[vocabulary[term] for term in terms] for terms in leading],
+        _word_counts(labelled)
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= TERMS_PER_TOPIC)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("top_terms"))
     )
 
 
-def _fit(vectors: DataFrame, max_topics: int) -> NaiveBayesModel:
-    seeds = F.lit(_seed_terms(vectors)[:max_topics])
-    rarest_seed = F.array_position(seeds, F.array_max(F.array_intersect("terms", seeds)))
-    labelled = vectors.select("features", (rarest_seed - 1).alias("label")).dropna()
-    for _ in range(PASSES):
-        model = NaiveBayes().fit(labelled)
-        labelled = model.transform(vectors).select("features", F.col("prediction").alias("label"))
-    return model
+def _seed_words(texts: DataFrame) -> list[str]:
+    """Again and again, the most frequent word that meets every seed less often than by chance."""
+    seeds: list[str] = []
+    uses = texts.withColumn("word", F.explode("words"))
+    candidates = uses.groupBy("word").count()
+    while best := candidates.orderBy(F.desc("count"), "word").first():
+        seeds.append(best.word)
+        holds = [F.array_contains("words", seed).cast("int") for seed in seeds]
+        shares = F.avg(F.signum(sum(holds))).alias("any"), F.array(*map(F.avg, holds)).alias("each")
+        usual = texts.where(F.size("words") > 0).agg(*shares).first()
+        error = F.sqrt(usual.any * (1 - usual.any) / F.col("count"))
+        candidates = (
+            uses.groupBy("word")
+            .agg(F.count("*").alias("count"), *shares)
+            .where(F.col("any") < usual.any - MIN_AVOIDANCE * error)
+            .where(F.array_max(F.zip_with("each", F.lit(usual.each), lambda a, b: a - b)) < 0)
+        )
+    return seeds
 
 
-def _seed_terms(vectors: DataFrame) -> list[int]:
-    """The frequent terms that meet every earlier seed less often than chance would have it."""
-    candidate = F.explode(F.filter("terms", lambda term: term < SEED_CANDIDATES))
-    meetings = [F.count_if(F.array_contains("terms", other)) for other in range(SEED_CANDIDATES)]
-    table = vectors.withColumn("term", candidate).groupBy("term").agg(F.array(*meetings))
-    shared, texts = dict(table.collect()), vectors.count()
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    uses = labelled.dropna(subset=["topic"]).select("topic", F.explode("words").alias("word"))
+    return uses.groupBy("topic", "word").agg(F.count("*").alias("uses"))
 
-    seeds = []
-    for term, met in sorted(shared.items()):
-        if all(met[seed] * texts < met[term] * shared[seed][seed] for seed in seeds):
-            seeds.append(term)
-    return seeds
+
+def _best_topics(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """(text_id, topic): of the topics that have any of a text's words, the likeliest."""
+
+    def log(value: Column) -> Column:
+        # Whole numbers add up the same in any order, so that ties stay ties.
+        return F.round(F.log(value) * _LOG_STEPS).cast("long")
+
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    sizes = counts.groupBy("topic").agg(F.sum("uses").alias("size"))
+    fit = log(F.col("size")) + F.col("evidence") - F.col("length") * log(F.col("size") + vocabulary)
+    return (
+        texts.select("text_id", F.size("words").alias("length"), F.explode("words").alias("word"))
+        .join(counts, "word")
+        .groupBy("text_id", "length", "topic")
+        .agg(F.sum(log(F.col("uses") + 1)).alias("evidence"))
+        .join(sizes, "topic")
+        .withColumn("fit", fit)
+        .groupBy("text_id")
+        .agg(F.max(F.struct("fit", "topic"))["topic"].alias("topic"))
+    )
+
+
+def _stored(labelled: DataFrame) -> tuple[DataFrame, int]:
+    """The rows in scratch space, and a checksum of who has which topic."""
+    stored = materialize(labelled)
+    return stored, stored.agg(F.bit_xor(F.xxhash64("text_id", "topic"))).first()[0]
