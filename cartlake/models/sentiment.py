@@ -13,6 +13,8 @@ from cartlake.models.fitting import Stages, fit_and_store, positive_probability
 from cartlake.sources.scratch import materialize
 
 HIGHEST_NEGATIVE_SCORE = 2
+# Words are hashed into this many features, however many reviews there are.
+HASHED_WORDS = 1 << 18
 
 
 def is_negative() -> Column:
@@ -56,9 +58,7 @@ class SentimentModel:
 
 
 def _stages(rows: int) -> Stages:
-    # A vocabulary grows roughly with the square root of the amount of text.
-    features = 1 << min(max(rows.bit_length() // 2 + 7, 12), 20)
     return [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
         LogisticRegression(regParam=1 / rows, standardization=False, maxIter=25, tol=1e-4),
     ]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.orders import DELIVERED_AT, SHIPPED_AT
 from cartlake.models import categories, delivery, forecast, queries, recommendations, sentiment
 from cartlake.models.complaints import complaint_topics
+from cartlake.models.topics import assign_topics
 from cartlake.plans.catalog import open_catalog
 from tests.awkward import at, order
 from tests.brute_force import area_under_roc
@@ -56,6 +57,11 @@ def test_delivery_days_beat_the_median(spark, large_dir):
 
 def test_sentiment_recognises_low_scores_in_any_case(spark, medium_dir, tmp_path):
     found = queries.review_text_sentiment(spark, medium_dir, str(tmp_path)).collect()
+    statement = r"""
+        SELECT review_id, order_id, review_score <= 2 FROM (SELECT DISTINCT * FROM raw_reviews)
+        WHERE review_score IS NOT NULL AND review_creation_date >= '2024-07-01'
+          AND regexp_matches(review_comment_message, '[^ \t-\r]')"""
+    assert_same_rows([row[:3] for row in found], expected_rows(statement, medium_dir))
     assert area_under_roc(row[2:] for row in found) >= 0.8
 
     stored = sentiment.SentimentModel.load(f"{tmp_path}/models/sentiment")
@@ -158,18 +164,21 @@ def test_the_forecast_continues_a_trend_without_seeing_the_future(spark):
     assert_same_rows(found, [(None, "2024-04", 9999, 40.0), (None, "2024-05", 0, 50.0)])
 
 
-def test_complaint_topics_tell_waiting_from_damage(spark):
+@pytest.mark.parametrize(("damage_words", "used", "damaged"), [(4, 3, 150), (35, 20, 600)])
+def test_complaint_topics_tell_waiting_from_damage(spark, damage_words, used, damaged):
     # The comments are made up: each draws on one theme and on words that everybody uses.
     chance = random.Random(2)
-    themes = {
-        ("late", 1): ["waiting", "weeks", "slow", "overdue"],
-        ("punctual", 2): ["broken", "cracked", "faulty", "dented"],
-        ("punctual", 5): ["great", "lovely", "perfect", "quick"],
-    }
+    waiting_terms = ["waiting", "weeks", "slow", "overdue"]
+    damage_terms = [f"broken{n}" for n in range(damage_words)]
+    themes = [
+        ("late", 1, waiting_terms, 3, 150),
+        ("punctual", 2, damage_terms, used, damaged),
+        ("punctual", 5, ["great", "lovely", "perfect", "quick"], 3, 3000),
+    ]
     reviews = [
-        (f"r{n}", order_id, score, None, "it was " + " ".join(chance.sample(words, 3)))
-        for (order_id, score), words in themes.items()
-        for n in range(150)
+        (f"r{n}", order_id, score, None, "it was " + " ".join(chance.sample(words, length)))
+        for order_id, score, words, length, count in themes
+        for n in range(count)
     ]
     orders = [
         order("late", "c", "delivered", "2024-01-01", None, None, "2024-03-01", "2024-02-01"),
@@ -178,10 +187,23 @@ def test_complaint_topics_tell_waiting_from_damage(spark):
     topics = complaint_topics(frame(spark, "reviews", reviews), frame(spark, "orders", orders))
     waiting, damage = topics.collect()
 
-    assert set(waiting.top_terms[:4]) == set(themes["late", 1])
-    assert set(damage.top_terms[:4]) == set(themes["punctual", 2])
-    assert (waiting.review_count, waiting.lateness_lift) == (150, 2.0)
-    assert (damage.review_count, damage.lateness_lift) == (150, 0.0)
+    assert set(waiting.top_terms) == set(waiting_terms)
+    assert set(damage.top_terms) <= set(damage_terms)
+    assert (waiting.review_count, waiting.lateness_lift) == (150, 1 + damaged / 150)
+    assert (damage.review_count, damage.lateness_lift) == (damaged, 0.0)
+
+
+def test_there_are_as_many_topics_as_themes(spark):
+    # Twelve made-up themes of different sizes, and one word that all of them use now and then.
+    chance = random.Random(3)
+    themes = [theme for theme in range(12) for _ in range(80 + 10 * theme)]
+    texts = [
+        (n, theme, [f"{theme}{w}" for w in chance.sample("abcde", 3)] + ["ugh"] * (n % 50 == 0))
+        for n, theme in enumerate(themes)
+    ]
+    assigned = assign_topics(frame(spark, "text_id long, theme int, words array<string>", texts))
+    pairs = assigned.select("theme", "topic").distinct().collect()
+    assert sorted(topic for _, topic in pairs) == list(range(1, 13))
 
 
 @pytest.mark.parametrize(
