@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.components import connected_components
-from cartlake.operators.cooccurrence import repeated_pairs
+from cartlake.operators.cooccurrence import repeated_pairs, spanning_links
 from cartlake.operators.joins import join_summary
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialize_result
 
 
 def _members(items: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def bought_together(items: DataFrame) -> DataFrame:
 def families(items: DataFrame) -> DataFrame:
     """Every sold product with its family: those it is linked to by chains of repeated pairs."""
     members = _members(items)
-    linked = connected_components(repeated_pairs(members).select("item_a", "item_b"))
+    linked = connected_components(materialize_result(spanning_links, members))
     products = members.select(F.col("item").alias("node")).distinct()
     return products.join(linked, "node", "left").select(
         F.col("node").alias("product_id"),

@@ -20,20 +20,22 @@ def stray_points(geolocation: DataFrame, max_km: float = 50.0) -> DataFrame:
     points = _points(geolocation)
     medians = exact_medians(points, ZIP_PREFIX, [LAT, LNG], cell_width=0.002)
     centres = materialize(medians.toDF(ZIP_PREFIX, "median_lat", "median_lng"))
-    is_close = ~F.col("is_stray")
+    is_close, positions = ~F.col("is_stray"), ("median_lat", "median_lng", "clean_lat", "clean_lng")
+    # Grouping by the bare prefix would rely on the join's partitions, and so forbid splitting them.
+    centre = F.struct(*centres.columns).alias("centre")
     return (
         points.join(centres, ZIP_PREFIX)
         .withColumn("is_stray", distance_km("median_lat", "median_lng", LAT, LNG) > max_km)
-        .groupBy(ZIP_PREFIX)
+        .groupBy(centre)
         .agg(
             F.count("*").alias("point_count"),
             F.count_if("is_stray").alias("stray_count"),
-            F.max("median_lat").alias("median_lat"),
-            F.max("median_lng").alias("median_lng"),
             F.avg(F.when(is_close, F.col(LAT))).alias("clean_lat"),
             F.avg(F.when(is_close, F.col(LNG))).alias("clean_lng"),
         )
         .where(F.col("stray_count") > 0)
+        .select("centre.*", "*")
+        .select(ZIP_PREFIX, "point_count", "stray_count", *positions)
     )
 
 

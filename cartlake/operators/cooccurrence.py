@@ -1,10 +1,4 @@
-"""Pairs of items that share at least two baskets, found exactly by prefix filtering.
-
-Pairing all items of a basket is quadratic in its size. But of two shared baskets, the smaller is
-the largest basket of neither item. So every item can leave its largest basket before the pairing
-and no pair is lost. A huge basket empties itself that way, and an item that was bought once takes
-no part at all. One lookup for each candidate pair then restores the exact count.
-"""
+"""Items that share at least two baskets, found exactly without pairing all items of a basket."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +8,12 @@ from cartlake.sources.scratch import materialize
 
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
-    """Reduce distinct (basket, item) rows to (item_a, item_b, baskets), the smaller item first."""
+    """Reduce distinct (basket, item) rows to (item_a, item_b, baskets), the smaller item first.
+
+    Of two shared baskets, the smaller is the largest basket of neither item. So every item can
+    leave its largest basket before the pairing and no pair is lost. A huge basket empties itself
+    that way. One lookup for each candidate pair then restores the exact count.
+    """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     shared = materialize(join_summary(members, sizes.where(F.col("size") > 1), "basket"))
     largest = shared.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
@@ -48,3 +47,35 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
         .select("item_a", "item_b", baskets.alias("baskets"))
         .where(F.col("baskets") >= 2)
     )
+
+
+def spanning_links(members: DataFrame) -> DataFrame:
+    """Links between items that connect the same groups as all `repeated_pairs` do, but far fewer.
+
+    Two items in two baskets are a cycle of four, and each cycle is found from its node with most
+    neighbours (Chiba and Nishizeki, 1985). If that is an item, it links to the item opposite. If it
+    is a basket, all items that it shares with the basket opposite link to the smallest of them. So
+    two equal orders of n products give n links instead of n² / 2.
+    """
+    ranked = members
+    for node in ("basket", "item"):
+        degrees = members.groupBy(node).agg(F.count("*").alias("degree")).where("degree > 1")
+        rank = F.struct("degree", F.lit(node).alias("kind"), F.col(node).alias("id"))
+        ranked = join_summary(ranked, degrees, node).withColumn(node, rank).drop("degree")
+
+    edges = materialize(ranked)
+    item_pairs = _paths_from_the_top(edges, "item", via="basket").groupBy("top", "end").count()
+    shared = materialize(_paths_from_the_top(edges, "basket", via="item"))
+    hubs = shared.groupBy("top", "end").agg(F.min("via").alias("hub"), F.count("*").alias("items"))
+    stars = join_summary(shared, hubs.where("items > 1"), ["top", "end"]).select("via", "hub")
+    return item_pairs.where("count > 1").drop("count").union(stars).distinct()
+
+
+def _paths_from_the_top(edges: DataFrame, ends: str, via: str) -> DataFrame:
+    """The ids (top, via, end) of every path of two edges whose first node ranks highest."""
+    steps = edges.select(F.col(f"{via}.id").alias("via"), ends)
+    downwards = edges.where(F.col(ends) > F.col(via)).select(F.col(f"{via}.id").alias("via"), ends)
+    paths = tiled_join(downwards.toDF("via", "top"), steps.toDF("via", "end"), "via")
+    return paths.where(F.col("end") < F.col("top")).select(
+        F.col("top.id").alias("top"), "via", F.col("end.id").alias("end")
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators import weiszfeld
-from cartlake.sources.scratch import materialize
+from cartlake.operators.stacking import union_all
+from cartlake.sources.scratch import materialize, materialized
 
 # The solver travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(weiszfeld)
@@ -18,36 +19,24 @@ RINGS_PER_DOUBLING = 4
 MAX_PASSES = 50
 
 
-def geometric_medians(
-    points: DataFrame, tolerance: float, max_task_points: int = 100_000
-) -> DataFrame:
+def geometric_medians(points: DataFrame, tolerance: float) -> DataFrame:
     """Reduce (key, x, y) to (key, point_count, x, y, mean_distance). Keys are text.
 
-    Each mean distance is proven to be within `tolerance` of the least possible. Groups of up to
-    `max_task_points` are solved in one task each. Larger ones are never brought together: they are
-    summarised where they lie, and only the summaries are shuffled.
+    Each mean distance is proven to be within `tolerance` of the least possible. The points of a
+    group are never brought together: they are summarised where they lie, around a guess that each
+    pass improves, and only the summaries are shuffled.
     """
-    sizes = points.groupBy("key").agg(
-        F.count("*").alias("point_count"), _mean("x").alias("x"), _mean("y").alias("y")
-    )
-    unsettled = materialize(sizes.where(F.col("point_count") > max_task_points))
-    columns = ["key", "point_count", "x", "y", "mean_distance"]
-
-    small_groups = points.join(unsettled, "key", "left_anti").withColumn("weight", F.lit(1))
-    result = _solve_groups(small_groups, tolerance / 10).select(*columns)
-
     # A position cannot be finer than the last bits of its coordinates.
     resolution = F.hypot("x", "y") * 4 * math.ulp(1.0)
-    for _ in range(MAX_PASSES):
-        if unsettled.isEmpty():
-            return result
-        checked = materialize(_check_and_improve(points, unsettled, tolerance))
-        is_settled = F.col("mean_distance") <= F.col("floor") * (1 + tolerance) + resolution
-        result = result.unionByName(checked.where(is_settled).select(*columns))
-        unsettled = checked.where(~is_settled).select(
-            "key", "point_count", F.col("next_x").alias("x"), F.col("next_y").alias("y")
-        )
-    raise ArithmeticError("the geometric medians did not converge")
+    is_settled = F.col("mean_distance") <= F.col("floor") * (1 + tolerance) + resolution
+    with materialized(points.groupBy("key").agg(_mean("x"), _mean("y"))) as means:
+        passes = [materialize(_check_and_improve(points, means, tolerance))]
+    while not (unsettled := passes[-1].where(~is_settled)).isEmpty():
+        if len(passes) == MAX_PASSES:
+            raise ArithmeticError("the geometric medians did not converge")
+        guesses = unsettled.select("key", "next_x", "next_y")
+        passes.append(materialize(_check_and_improve(points, guesses, tolerance)))
+    return union_all(passes).where(is_settled).drop("floor", "next_x", "next_y")
 
 
 def _check_and_improve(points: DataFrame, guesses: DataFrame, tolerance: float) -> DataFrame:
@@ -56,46 +45,40 @@ def _check_and_improve(points: DataFrame, guesses: DataFrame, tolerance: float)
     Merging the points of a cell into their mean can only shorten distances, so the summary's floor
     holds for the points too. The sectors are narrow enough for it to be tight at the optimum.
     """
-    centres = guesses.select("key", F.col("x").alias("centre_x"), F.col("y").alias("centre_y"))
-    dx, dy = F.col("x") - F.col("centre_x"), F.col("y") - F.col("centre_y")
+    dx, dy = F.col("x") - F.col("guess_x"), F.col("y") - F.col("guess_y")
     distance = F.sqrt(dx * dx + dy * dy)
     ring = F.floor(F.log2(distance) * RINGS_PER_DOUBLING)
     sector = F.floor(F.atan2(dy, dx) / math.sqrt(4 * tolerance))
-    cells = materialize(
-        points.join(centres, "key")
-        .groupBy("key", ring.alias("ring"), sector.alias("sector"))
-        .agg(
-            F.count("*").alias("weight"),
-            _mean("x").alias("x"),
-            _mean("y").alias("y"),
-            F.sum(distance).alias("distance"),
-        )
-    )
-    costs = cells.groupBy("key").agg((F.sum("distance") / F.sum("weight")).alias("mean_distance"))
-    improved = _solve_groups(cells, tolerance / 10).select(
-        "key", F.col("x").alias("next_x"), F.col("y").alias("next_y"), "floor"
+    # Grouping by the bare key would rely on the join's partitions, and so forbid splitting them.
+    cells = (
+        points.join(guesses.toDF("key", "guess_x", "guess_y"), "key")
+        .groupBy(F.struct("key", "guess_x", "guess_y").alias("guess"), ring, sector)
+        .agg(F.count("*"), _mean("x"), _mean("y"), F.sum(distance))
+        .toDF("guess", "ring", "sector", "weight", "x", "y", "distance")
+        .select("guess.*", "weight", "x", "y", "distance")
     )
-    return guesses.join(costs, "key").join(improved, "key")
 
-
-def _mean(name: str) -> Column:
-    # The floating-point mean of equal values need not equal them.
-    return F.least(F.greatest(F.avg(name), F.min(name)), F.max(name))
-
-
-def _solve_groups(points: DataFrame, tolerance: float) -> DataFrame:
     def solve(group: pa.Table) -> pa.Table:
-        x, y, weights = (np.asarray(group[name]) for name in ("x", "y", "weight"))
-        position, mean_distance, floor = weiszfeld.solve(x + 1j * y, weights, tolerance)
+        key, guess_x, guess_y = (column[0].as_py() for column in group.columns[:3])
+        weights, x, y, distances = map(np.asarray, group.columns[3:])
+        position, _, floor = weiszfeld.solve(x + 1j * y, weights, tolerance / 10)
         row = {
-            "key": group["key"][0].as_py(),
-            "point_count": int(weights.sum()),
-            "x": position.real,
-            "y": position.imag,
-            "mean_distance": mean_distance,
+            "key": key,
+            "point_count": weights.sum(),
+            "x": guess_x,
+            "y": guess_y,
+            "mean_distance": distances.sum() / weights.sum(),
             "floor": floor,
+            "next_x": position.real,
+            "next_y": position.imag,
         }
         return pa.Table.from_pylist([row])
 
-    schema = "key string, point_count long, x double, y double, mean_distance double, floor double"
-    return points.select("key", "x", "y", "weight").groupBy("key").applyInArrow(solve, schema)
+    measured = "key string, point_count long, x double, y double, mean_distance double"
+    improved = "floor double, next_x double, next_y double"
+    return cells.groupBy("key").applyInArrow(solve, f"{measured}, {improved}")
+
+
+def _mean(name: str) -> Column:
+    # The floating-point mean of equal values need not equal them.
+    return F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)).alias(name)

@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter
 from itertools import combinations, pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.geo import EARTH_RADIUS_KM
 from cartlake.operators.components import connected_components
-from cartlake.operators.cooccurrence import repeated_pairs
+from cartlake.operators.cooccurrence import repeated_pairs, spanning_links
 from cartlake.operators.geometric_median import geometric_medians
 from cartlake.operators.joins import plan_strips, tiled_join
 from cartlake.operators.kmeans import Centre, weighted_kmeans
@@ -102,6 +103,36 @@ def test_repeated_pairs_of_two_huge_baskets_are_all_found(spark):
     assert_same_rows(pairs.groupBy("baskets").count(), [(2, math.comb(1500, 2))])
 
 
+@pytest.mark.parametrize("items", [60, 200])
+def test_spanning_links_connect_what_all_repeated_pairs_connect(spark, chance, items):
+    def groups(links):
+        found = {}
+        for a, b in links:
+            merged = found.get(a, frozenset([a])) | found.get(b, frozenset([b]))
+            found |= dict.fromkeys(merged, merged)
+        return set(found.values())
+
+    sizes = [chance.randint(1, 4) for _ in range(120)] + [12, 12, 15, 20]
+    baskets = [{*chance.sample(range(items), size), chance.choice([0, 1, size])} for size in sizes]
+    members = [(str(index), str(item)) for index, basket in enumerate(baskets) for item in basket]
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    links = spanning_links(frame(spark, "basket string, item string", members)).collect()
+    assert groups(links) == groups(map(str, pair) for pair, count in counts.items() if count >= 2)
+
+
+def test_two_huge_equal_baskets_need_one_link_for_each_item(spark):
+    members = [(basket, f"i{item:05}") for basket in "ab" for item in range(50_000)]
+    links = spanning_links(frame(spark, "basket string, item string", members))
+    assert_same_rows(links.toDF("item", "hub").groupBy("hub").count(), [("i00000", 50_000)])
+
+
+def test_components_leave_only_their_result_in_scratch_space(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    connected_components(frame(spark, "a int, b int", pairwise(range(6))))
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark, chance):
     chain = [f"c{n:03}" for n in chance.sample(range(200), 200)]
     star = [f"s{n:03}" for n in range(100)]
@@ -114,8 +145,7 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, chance):
     )
 
 
-@pytest.mark.parametrize("max_task_points", [1, 100_000])
-def test_geometric_medians_are_within_tolerance(spark, chance, max_task_points):
+def test_geometric_medians_are_within_tolerance(spark, chance):
     def cloud(x, y, size):
         return [(chance.gauss(x, 0.01), chance.gauss(y, 0.01)) for _ in range(size)]
 
@@ -132,7 +162,7 @@ def test_geometric_medians_are_within_tolerance(spark, chance, max_task_points):
     }
     points = [(key, *point) for key, group in groups.items() for point in group]
     rows = frame(spark, "key string, x double, y double", points)
-    found = {row.key: row for row in geometric_medians(rows, 0.001, max_task_points).collect()}
+    found = {row.key: row for row in geometric_medians(rows, 0.001).collect()}
 
     assert found.keys() == groups.keys()
     assert found["copies"][1:] == (30, 0.1, 0.7, 0.0)
