@@ -1,13 +1,17 @@
 """Buyers over time. A buyer is a `customer_unique_id`; a `customer_id` lasts only for an order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import month_number, numbered_month_label
-from cartlake.functions.numbers import money_sum, percent
+from cartlake.functions.numbers import money_sum, or_zero, percent
 from cartlake.functions.orders import PURCHASED_AT, is_sale
+from cartlake.operators.windows import over_slices, slice_by_range
 from cartlake.plans.gold import MONTH, orders_by_month
 from cartlake.quality.profile import SKETCH_BITS
+from cartlake.sources.scratch import materialize
+
+TOP_SCORE = 5
 
 
 def cohorts(paid_orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -34,6 +38,47 @@ def cohorts(paid_orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def value_scores(paid_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each buyer's days since the last purchase, orders and money, with a score for each.
+
+    Recency and money score by the exact share of buyers who are worse, so ties score alike.
+    """
+    buyers = materialize(
+        paid_orders.join(customers, "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.max(PURCHASED_AT).cast("date").alias("last_day"),
+            F.count("*").alias("order_count"),
+            or_zero(money_sum("paid_total")).alias("ca"),
+        )
+    )
+    return buyers.select(
+        "customer_unique_id",
+        F.datediff(buyers.agg(F.max("last_day")).scalar(), "last_day").alias("recency_days"),
+        "order_count",
+        "ca",
+        _score(buyers, "last_day").alias("recency_score"),
+        F.least("order_count", F.lit(TOP_SCORE)).cast("int").alias("frequency_score"),
+        _score(buyers, "ca").alias("monetary_score"),
+    )
+
+
+def _score(buyers: DataFrame, measure: str) -> Column:
+    """Find the least value of each score in a histogram, so no buyer is sorted or joined."""
+    histogram = slice_by_range(buyers.groupBy(measure).count(), [], [measure])
+    worse = F.col("so_far") - F.col("count")
+    everyone = histogram.agg(F.sum("count")).scalar()
+    steps = range(1, TOP_SCORE)
+    thresholds = (
+        over_slices(histogram, [], sums={"so_far": F.col("count")})
+        .withColumn("step", F.call_function("div", worse * TOP_SCORE, everyone))
+        .agg(*(F.min(F.when(F.col("step") >= step, F.col(measure))) for step in steps))
+        .first()
+    )
+    reached = [F.col(measure) >= least for least in thresholds if least is not None]
+    return sum((each.cast("int") for each in reached), F.lit(1))
+
+
 def buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """For each state and month, its order count and a HyperLogLog sketch of its buyers."""
     return (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.analytics import baskets, buyers, logistics, orders, revenue, sellers
+from cartlake.analytics import allocation, baskets, buyers, logistics, orders, revenue, sellers
 from cartlake.plans import rollups
 from cartlake.plans.catalog import open_catalog
 from cartlake.sources.scratch import scratch_folder
@@ -19,6 +19,13 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payments spread over its products and sellers, so that none counts twice."""
+    tables = open_catalog(spark, data_dir)
+    paid_orders = rollups.paid_orders(*tables.silver_tables("orders", "payments"))
+    return allocation.allocate_payments(paid_orders, tables.silver("order_items"))
+
+
 def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily backlog of each customer state, and how much of it is overdue."""
     tables = open_catalog(spark, data_dir)
@@ -50,6 +57,13 @@ def buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.cohorts(paid_orders, tables.silver("customers"))
 
 
+def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on recency, frequency and money paid."""
+    tables = open_catalog(spark, data_dir)
+    paid_orders = rollups.paid_orders(*tables.silver_tables("orders", "payments"))
+    return buyers.value_scores(paid_orders, tables.silver("customers"))
+
+
 def approx_distinct_buyers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
