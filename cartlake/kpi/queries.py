@@ -15,10 +15,10 @@ from cartlake.plans.catalog import Catalog, open_catalog
 _ITEM_LEVEL_INPUTS = ("orders", "payments", "order_items")
 
 
-def _paid_orders(tables: Catalog) -> DataFrame:
+def _paid_orders(tables: Catalog, *by: str) -> DataFrame:
     if tables.has_stored("sales"):
-        return rollups.payment_totals(tables.gold("sales"), "customer_id")
-    return rollups.paid_orders(*tables.silver_tables("orders", "payments"))
+        return rollups.payment_totals(tables.gold("sales"), "customer_id", *by)
+    return rollups.paid_orders(*tables.silver_tables("orders", "payments"), *by)
 
 
 def _item_level_orders(tables: Catalog) -> DataFrame:
@@ -39,12 +39,8 @@ def _sold(tables: Catalog, rollup: Callable[..., DataFrame] = rollups.product_re
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, average cart, delivery time, lateness, score, top category and top payment type."""
     tables = open_catalog(spark, data_dir)
-    return reports.scorecard(
-        _paid_orders(tables),
-        tables.gold("sales"),
-        tables.gold("deliveries_reviews"),
-        _sold(tables),
-    )
+    order_types = _paid_orders(tables, "payment_type")
+    return reports.scorecard(order_types, tables.gold("deliveries_reviews"), _sold(tables))
 
 
 def annual_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,51 +1,71 @@
 """Several figures gathered into one table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.numbers import money_sum, ratio
 from cartlake.kpi import delivery, rankings, sales
+from cartlake.operators.shares import with_share
 from cartlake.operators.stacking import union_all
 from cartlake.plans import rollups
 from cartlake.plans.silver import CATEGORY
 from cartlake.sources.scratch import materialize
 
 
-def scorecard(
-    paid_orders: DataFrame, gold_sales: DataFrame, deliveries_reviews: DataFrame, sold: DataFrame
-) -> DataFrame:
-    """One row with the headline figures. A figure without input is null."""
-    top_category = rankings.top_categories(sold, limit=1).select(CATEGORY, "percentage")
-    top_payment = sales.payment_mix(gold_sales).limit(1).select("payment_type", "percentage")
-    figures = union_all(
-        [
-            sales.cart_summary(paid_orders, "paid_total").drop("order_count"),
-            delivery.delivery_summary(deliveries_reviews),
-            top_category.toDF("top_category", "top_category_pct"),
-            top_payment.toDF("top_payment_type", "top_payment_pct"),
-        ]
+def scorecard(order_types: DataFrame, deliveries_reviews: DataFrame, sold: DataFrame) -> DataFrame:
+    """One row with the headline figures, from one pass over each input; null without input.
+
+    `order_types` has the payment totals of each sold order and payment type.
+    """
+    # Each order counts towards one of its few types, so that the types add up to the orders.
+    own_types = Window.partitionBy("order_id").orderBy(F.desc_nulls_last("paid_total"))
+    types = (
+        order_types.withColumn("counts", F.row_number().over(own_types) == 1)
+        .groupBy("payment_type")
+        .agg(
+            F.sum("payment_count").alias("count"),
+            money_sum("paid_total").alias("ca"),
+            F.count_if(F.col("counts") & F.col("paid_total").isNotNull()).alias("orders"),
+        )
     )
-    return figures.agg(*[F.max(name).alias(name) for name in figures.columns])
+    payments = with_share(types, "count").agg(
+        money_sum("ca").alias("total_revenue"),
+        ratio(F.sum("ca"), F.sum("orders")).alias("average_cart"),
+        _leader("payment_type", "count").alias("payment"),
+    )
+    categories = with_share(sold.groupBy(CATEGORY).agg(money_sum("price").alias("ca")), "ca")
+    top_category = categories.agg(_leader(CATEGORY, "ca").alias("category"))
+
+    parts = union_all([payments, delivery.delivery_summary(deliveries_reviews), top_category])
+    leaders = {
+        "top_category": F.col("category.name"),
+        "top_category_pct": F.col("category.percentage"),
+        "top_payment_type": F.col("payment.name"),
+        "top_payment_pct": F.col("payment.percentage"),
+    }
+    figures = parts.agg(*[F.max(name).alias(name) for name in parts.columns])
+    return figures.withColumns(leaders).drop("category", "payment")
 
 
 def analyst_report(
     sales_items: DataFrame, deliveries_reviews: DataFrame, products_sellers: DataFrame
 ) -> DataFrame:
     """All figures of the item-level gold layer, as rows of (kpi, label, value, percentage)."""
-    orders = materialize(rollups.condense_orders(sales_items).drop("order_id"))
-    types = materialize(rollups.condense_payment_types(sales_items).drop("order_id"))
+    months = materialize(rollups.item_level_months(sales_items))
+    types = materialize(rollups.item_level_types(sales_items))
     tables = {
-        "kpi_item_revenue_monthly": (sales.item_revenue_monthly(orders), "monthly_ca"),
-        "kpi_payment_type_orders": (sales.orders_per_payment_type(types), "count"),
-        "kpi_annual_revenue_fanout": (sales.annual_revenue(orders, "fanout_paid"), "annual_ca"),
-        "kpi_monthly_revenue_fanout": (sales.monthly_revenue(orders, "fanout_paid"), "monthly_ca"),
+        "kpi_item_revenue_monthly": (sales.item_revenue_monthly(months), "monthly_ca"),
+        "kpi_payment_type_orders": (sales.orders_per_payment_type(types, "orders"), "count"),
+        "kpi_annual_revenue_fanout": (sales.annual_revenue(months, "fanout_paid"), "annual_ca"),
+        "kpi_monthly_revenue_fanout": (sales.monthly_revenue(months, "fanout_paid"), "monthly_ca"),
         "kpi_payment_mix_fanout": (sales.payment_mix(types, "rows"), "count"),
         "kpi_lateness_impact": (delivery.lateness_impact(deliveries_reviews), "avg_score"),
         "kpi_top_categories": (rankings.top_categories(products_sellers), "ca"),
         "kpi_top_sellers": (rankings.top_sellers(products_sellers), "ca"),
     }
     summaries = {
-        "kpi_item_revenue_total": sales.item_revenue_total(orders),
-        "kpi_average_cart_fanout": sales.average_cart_fanout(orders),
+        "kpi_item_revenue_total": sales.item_revenue_total(months),
+        "kpi_average_cart_fanout": sales.average_cart_fanout(months),
         "kpi_delivery_summary": delivery.delivery_summary(deliveries_reviews),
     }
     return union_all(
@@ -54,6 +74,12 @@ def analyst_report(
     )
 
 
+def _leader(key: str, measure: str) -> Column:
+    """The aggregate (name, percentage) of the greatest group. Ties go to the smaller, null last."""
+    order = F.struct(F.isnull(measure), -F.col(measure), F.isnull(key), key)
+    return F.min_by(F.struct(F.col(key).alias("name"), "percentage"), order)
+
+
 def _table_lines(name: str, table: DataFrame, value: str) -> DataFrame:
     """One line for each row, labelled by the first column."""
     return table.select(

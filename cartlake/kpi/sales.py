@@ -28,11 +28,16 @@ def annual_revenue(sales: DataFrame, amount: str = "payment_value") -> DataFrame
 
 
 def cart_summary(order_totals: DataFrame, amount: str) -> DataFrame:
-    """`order_count`, `total_revenue` and `average_cart` of the orders that have an amount."""
+    """`order_count`, `total_revenue` and `average_cart` of the orders that have an amount.
+
+    A row is one order, unless a column `<amount>_orders` says for how many it stands.
+    """
+    orders = f"{amount}_orders"
+    count = F.sum(orders) if orders in order_totals.columns else F.count(amount)
     return order_totals.agg(
-        F.count(amount).alias("order_count"),
+        count.alias("order_count"),
         money_sum(amount).alias("total_revenue"),
-        ratio(F.sum(amount), F.count(amount)).alias("average_cart"),
+        ratio(F.sum(amount), count).alias("average_cart"),
     )
 
 
@@ -77,6 +82,6 @@ def average_cart_fanout(item_level_orders: DataFrame) -> DataFrame:
     return cart_summary(item_level_orders, "fanout_paid").select("average_cart")
 
 
-def orders_per_payment_type(item_level_payment_types: DataFrame) -> DataFrame:
+def orders_per_payment_type(order_types: DataFrame, weight: str | None = None) -> DataFrame:
     """The `count` of different orders that used each payment type."""
-    return payment_mix(item_level_payment_types).drop("percentage")
+    return payment_mix(order_types, weight).drop("percentage")

@@ -48,14 +48,14 @@ def shipments(items: DataFrame) -> DataFrame:
     )
 
 
-def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Gold sales with one row for each order: customer, purchase time and payment totals."""
+def paid_orders(orders: DataFrame, payments: DataFrame, *by: str) -> DataFrame:
+    """Gold sales as `payment_totals`, with each order's customer and purchase time."""
     sold = orders.where(is_sale()).select("order_id", "customer_id", PURCHASED_AT)
-    return sold.join(payment_totals(payments), "order_id")
+    return sold.join(payment_totals(payments, *by), "order_id")
 
 
 def item_level_orders(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
-    """What `condense_orders` gives for item-level sales, without building that table."""
+    """Item-level sales for each order: its payments once per item, and each price only once."""
     fanout_paid = (F.col("paid_total") * F.col("item_count")).cast(MONEY_TOTAL)
     return (
         orders_by_month(orders, is_delivered())
@@ -66,7 +66,7 @@ def item_level_orders(orders: DataFrame, payments: DataFrame, items: DataFrame)
 
 
 def item_level_payment_types(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
-    """What `condense_payment_types` gives for item-level sales, without building that table."""
+    """The number of item-level sales `rows` for each order and payment type."""
     return (
         orders.where(is_delivered())
         .join(payment_totals(payments, "payment_type"), "order_id")
@@ -85,17 +85,24 @@ def distinct_item_prices(orders: DataFrame, payments: DataFrame, items: DataFram
     return prices.join(counted, "order_id").select("order_id", MONTH, "price")
 
 
-def condense_orders(sales_items: DataFrame) -> DataFrame:
-    """Item-level sales for each order: its payments once per item, and each price only once."""
-    return sales_items.groupBy("order_id", MONTH).agg(
+def item_level_months(sales_items: DataFrame) -> DataFrame:
+    """For each month of item-level sales, the amounts of `item_level_orders` and their orders."""
+    orders = sales_items.groupBy("order_id", MONTH).agg(
         money_sum("payment_value").alias("fanout_paid"),
         F.sum_distinct("price").alias("distinct_price_total"),
     )
+    amounts = orders.columns[2:]
+    return orders.groupBy(MONTH).agg(
+        *(money_sum(amount).alias(amount) for amount in amounts),
+        *(F.count(amount).alias(f"{amount}_orders") for amount in amounts),
+    )
 
 
-def condense_payment_types(sales_items: DataFrame) -> DataFrame:
-    """The number of item-level sales `rows` for each order and payment type."""
-    return sales_items.groupBy("order_id", "payment_type").agg(F.count("*").alias("rows"))
+def item_level_types(sales_items: DataFrame) -> DataFrame:
+    """For each payment type, its `rows` in item-level sales and their different `orders`."""
+    return sales_items.groupBy("payment_type").agg(
+        F.count("*").alias("rows"), F.count_distinct("order_id").alias("orders")
+    )
 
 
 def seller_revenue(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
