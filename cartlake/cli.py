@@ -9,11 +9,12 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from cartlake.jobs import layer_reports, medallion
+from cartlake.operators.merge import compact
 from cartlake.registry import all_queries
 from cartlake.session import start_session
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SCHEMAS, SOURCE_SCHEMAS
-from cartlake.sources.table import UnfinishedTableError
+from cartlake.sources.table import StoredTable, UnfinishedTableError
 from cartlake.streaming import lake_tables, order_feed
 from cartlake.streaming.runner import StreamTarget
 
@@ -74,6 +75,11 @@ def _report(arguments: Namespace) -> None:
     report.orderBy("kpi", "label").show(report.count(), truncate=False)
 
 
+def _compact(arguments: Namespace) -> None:
+    """Fold a merged table's waiting changes into its files, for readers of plain Parquet."""
+    compact(StoredTable(_session(arguments), arguments.table))
+
+
 def _list(_: Namespace) -> None:
     """List the queries."""
     print("\n".join(f"{name:40}{_summary(query)}" for name, query in all_queries().items()))
@@ -122,6 +128,7 @@ def _parser() -> ArgumentParser:
     for run in (_build, _silver):
         layers[run].add_argument("--buckets", type=int, help="files to spread silver's orders over")
     layers[_bronze].add_argument("--tables", nargs="+", choices=SCHEMAS, help="load only these")
+    command(_compact).add_argument("table", metavar="TABLE", help="the folder of the table")
     command(_list)
     _add_query_arguments(command(_query))
     _add_stream_arguments(command(_stream))

@@ -1,23 +1,44 @@
-"""Strict splitting and type checks for CSV records that arrive as single strings.
+"""The grammar of CSV records, and type checks for their fields.
 
 `from_csv` repairs stray quotes and pads short records, which would hide the very faults that a
-quarantine has to find.
+load or a quarantine has to find.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers never backtrack, so fields of any length match in linear time.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_UNTIL_OPEN_END = rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}'
 _TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def split_record(text: Column) -> Column:
     """The record's unquoted fields, empty ones null; null if a quote is stray or unclosed."""
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(~text.contains('"'), F.split(text, ",")).when(_matches(text, _RECORD), quoted)
-    return F.transform(fields, _unquote)
+    return F.transform(quoted_fields(text, allow_stray_quotes=False), unquote)
+
+
+def quoted_fields(text: Column, allow_stray_quotes: bool) -> Column:
+    """The fields as they are written, or null. A stray quote is one within an unquoted field."""
+    unquoted = '(?!")[^,]*+' if allow_stray_quotes else '[^",]*+'
+    field = f'(?:"{_INSIDE_QUOTES}"|{unquoted})'
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({field}),"), 1)
+    is_record = _matches(text, f"{field}(?:,{field})*+")
+    return F.when(~text.contains('"'), F.split(text, ",")).when(is_record, fields)
+
+
+def unquote(field: Column) -> Column:
+    """The text that a written field stands for; null if that is empty."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is still open at the end of the line."""
+    pattern = _UNTIL_OPEN_END
+    if starts_inside:
+        pattern = f'{_INSIDE_QUOTES}(?:"[^,]*+,{pattern})?'
+    return F.when(line.contains('"'), _matches(line, pattern)).otherwise(starts_inside)
 
 
 def is_int(field: Column) -> Column:
@@ -37,8 +58,3 @@ def is_timestamp(field: Column) -> Column:
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -1,5 +1,7 @@
 """Newly delivered CSV records: checking and loading them, and finding what types they hold."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, TimestampNTZType
 
 from cartlake.functions.csv_records import is_int, is_number, is_timestamp, split_record
+from cartlake.operators.stacking import union_all
 from cartlake.session import run_concurrently
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SCHEMAS
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialized
 from cartlake.sources.table import StoredTable
 
 # The tables that records are delivered for, with the columns that a record cannot do without.
@@ -24,33 +27,49 @@ REQUIRED_COLUMNS = {
 VALUE_CLASSES = ("empty", "integer", "number", "timestamp", "text")
 MAX_NUMBER_DIGITS = 18
 
+_QUARANTINE = "quarantine"
 _FITS = {IntegerType(): is_int, DoubleType(): is_number, TimestampNTZType(): is_timestamp}
 
 
-def load_records(records: DataFrame, lake: Lake, delivery: str) -> DataFrame:
+def load_records(records: DataFrame, lake: Lake) -> list[str]:
     """Store each record once: typed in bronze `delivered_<table>`, or as it came in quarantine.
 
-    The tables are divided by the name of the delivery, so loading it again doubles nothing and
-    touches no other. Returns every record's fields and verdict.
+    Returns the source tables that got new rows.
     """
+    with loading(records, lake, table_prefix="delivered_") as added:
+        return list(added)
+
+
+@contextmanager
+def loading(records: DataFrame, lake: Lake, table_prefix: str) -> Iterator[dict[str, DataFrame]]:
+    """Store the records whose record_id no table has yet, and lend the new rows of each table.
+
+    Rows keep their record_id, so neither a stop nor a feed that has grown or was rewritten can
+    store a record twice.
+    """
+    quarantine = lake.quarantine.table("records")
+    tables = {name: lake.bronze.table(table_prefix + name) for name in REQUIRED_COLUMNS}
     is_loaded = F.col("verdict") == "loaded"
-    rejected_text = F.when(~is_loaded, F.col("record_text"))
-    judged = materialize(judge_records(records).withColumn("record_text", rejected_text))
+    judged = judge_records(_not_stored(records, [quarantine, *tables.values()])).withColumns(
+        {
+            "record_text": F.when(~is_loaded, F.col("record_text")),
+            "goes_to": F.when(is_loaded, F.col("table_name")).otherwise(_QUARANTINE),
+        }
+    )
+    with materialized(judged) as new:
+        filled = {name for (name,) in new.select("goes_to").distinct().collect()}
 
-    outputs = {lake.quarantine.table("records"): judged.where(~is_loaded).drop("fields")}
-    for name in REQUIRED_COLUMNS:
-        typed = [
-            F.get("fields", index).cast(field.dataType).alias(field.name)
-            for index, field in enumerate(SCHEMAS[name])
-        ]
-        accepted = judged.where(is_loaded & (F.col("table_name") == name))
-        outputs[lake.bronze.table(f"delivered_{name}")] = accepted.select(typed)
+        def rows_for(name: str) -> DataFrame:
+            rows = new.where(F.col("goes_to") == name)
+            return rows.drop("fields", "goes_to") if name == _QUARANTINE else _typed(rows, name)
 
-    def store(table: StoredTable) -> None:
-        table.write_partition(outputs[table], "delivery", delivery)
+        def store(name: str) -> None:
+            table = tables.get(name, quarantine)
+            if name in filled or not table.exists():
+                table.append(rows_for(name))
 
-    run_concurrently(records.sparkSession, store, outputs)
-    return judged.select("record_id", "table_name", "fields", "verdict")
+        run_concurrently(records.sparkSession, store, [_QUARANTINE, *tables])
+        yield {name: rows_for(name) for name in tables if name in filled}
 
 
 def judge_records(records: DataFrame) -> DataFrame:
@@ -96,6 +115,24 @@ def infer_types(records: DataFrame) -> DataFrame:
     )
 
 
+def _not_stored(records: DataFrame, tables: list[StoredTable]) -> DataFrame:
+    stored = [table.read()[["record_id"]] for table in tables if "record_id" in table.columns()]
+    if not stored:
+        return records
+    # Ids mostly rise with time, so their range lets the scan skip the files of earlier loads.
+    lowest, highest = records.agg(F.min("record_id"), F.max("record_id")).first()
+    near = union_all(stored).where(F.col("record_id").between(lowest, highest))
+    return records.join(near, "record_id", "left_anti")
+
+
+def _typed(judged: DataFrame, table: str) -> DataFrame:
+    values = [
+        F.get("fields", index).cast(field.dataType).alias(field.name)
+        for index, field in enumerate(SCHEMAS[table])
+    ]
+    return judged.select(*values, "record_id")
+
+
 def _column_names() -> Column:
     """The columns of the record's table; null for a table that takes no deliveries."""
     table = F.col("table_name")

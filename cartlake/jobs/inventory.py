@@ -1,11 +1,20 @@
 """Control totals measured on stored tables, to compare one layer or one run with another."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
-
+from pyspark.sql.types import (
+    BooleanType,
+    DecimalType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+)
+
+from cartlake.functions.dates import seconds_between
 from cartlake.functions.numbers import MONEY, MONEY_TOTAL, money_sum, or_zero, to_money
 from cartlake.operators.stacking import union_all
 from cartlake.plans.catalog import GOLD_TABLES, SILVER_TABLES
@@ -13,17 +22,16 @@ from cartlake.quality.profile import column_profile, duplicate_rows, null_count,
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SOURCE_SCHEMAS
 
+LAYER_TABLES = {"bronze": SOURCE_SCHEMAS, "silver": SILVER_TABLES, "gold": GOLD_TABLES}
 AMOUNT_COLUMNS = ("payment_value", "price")
 MEASURE_COLUMNS = (*AMOUNT_COLUMNS, "review_score")
 
 
-def stored_tables(lake: Lake) -> dict[str, dict[str, DataFrame]]:
-    """All tables of a finished lake, by layer and name."""
-    return {
-        "bronze": lake.bronze.read_all(SOURCE_SCHEMAS),
-        "silver": lake.silver.read_all(SILVER_TABLES),
-        "gold": lake.gold.read_all(GOLD_TABLES),
-    }
+def stored_tables(
+    lake: Lake, layers: Iterable[str] = tuple(LAYER_TABLES)
+) -> dict[str, dict[str, DataFrame]]:
+    """All tables of finished layers, by layer and name."""
+    return {layer: getattr(lake, layer).read_all(LAYER_TABLES[layer]) for layer in layers}
 
 
 def lake_totals(lake: Lake) -> DataFrame:
@@ -88,6 +96,27 @@ def number_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return column_profile(tables, figures)
 
 
+def column_totals(layers: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """For every column of every layer its rows, its nulls, and a figure that its values move.
+
+    That is the `mean` of doubles, and for all other types the exact `total` of `_as_number`.
+    """
+
+    def figures(_: int, field: StructField) -> dict[str, Column]:
+        is_double = isinstance(field.dataType, DoubleType)
+        return {
+            "row_count": F.count("*"),
+            "null_count": null_count(field.name),
+            "total": F.sum(_as_number(field).cast("decimal(28,2)")),
+            "mean": (F.avg(field.name) if is_double else F.lit(None)).cast("double"),
+        }
+
+    return union_all(
+        column_profile(tables, figures).select(F.lit(layer).alias("layer"), "*")
+        for layer, tables in layers.items()
+    )
+
+
 def order_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every table its rows, orders, null cells and main sum: what a join could damage."""
 
@@ -104,6 +133,17 @@ def order_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(totals(name, table) for name, table in tables.items())
 
 
+def _as_number(field: StructField) -> Column:
+    """Exact numbers themselves, true as 1, the length of a text, or whole seconds since 1970."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        return F.length(value)
+    if isinstance(field.dataType, TimestampNTZType):
+        return F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), value))
+    is_exact = isinstance(field.dataType, IntegralType | DecimalType | BooleanType)
+    return value if is_exact else F.lit(None)
+
+
 def _amount(table: DataFrame) -> Column:
     for name, kind in table.dtypes:
         if name in AMOUNT_COLUMNS:

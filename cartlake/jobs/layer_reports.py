@@ -38,6 +38,7 @@ def report_on_cleaning(bronze: TableSource, reports: Layer) -> list[str]:
             "delivered_gaps": lambda: checks.delivered_gaps(tables["orders"]),
             "approval_repairs": lambda: silver.approval_repairs(tables["orders"]),
             "zero_payments": lambda: checks.zero_payments(tables["payments"]),
+            "repeated_zips": lambda: checks.repeated_zips(tables["geolocation"]),
             "geo_reduction": lambda: checks.geo_reduction(tables["geolocation"]),
         },
     )

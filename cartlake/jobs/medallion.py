@@ -1,23 +1,22 @@
 """Building the lake: raw CSV to bronze, bronze to silver, silver to gold.
 
 Each layer reads the stored tables of the one below, and writes its own at the same time. A table
-is kept only if it was finished from exactly the files that are there now. So after a stop, or when
+is kept only if it was finished from exactly the inputs that are there now. So after a stop, or when
 some exports change, running the job again does just the work that is missing.
 """
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake import __version__
 from cartlake.plans.catalog import GOLD_TABLES, ORDER_TABLES, SILVER_TABLES, TablePlan
 from cartlake.plans.silver import zip_positions
 from cartlake.session import run_concurrently
-from cartlake.sources import files
 from cartlake.sources.bucketing import Buckets
 from cartlake.sources.lake import Lake, Layer, TableSource
 from cartlake.sources.schemas import SOURCE_SCHEMAS
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialized
 
 
 def raw_to_gold(
@@ -58,12 +57,17 @@ def load_bronze(
 
 
 def build_silver(
-    bronze: TableSource, silver: Layer, rebuild: bool = False, buckets: int | None = None
+    bronze: TableSource,
+    silver: Layer,
+    rebuild: bool = False,
+    buckets: int | None = None,
+    positions: DataFrame | None = None,
 ) -> list[str]:
     """Type, repair and enrich the bronze tables; returns the tables written.
 
     With a number of `buckets`, the order tables are shuffled by order once, here, instead of in
-    every query. Spark cannot split a bucket, so this is for lakes without any huge order.
+    every query. Spark cannot split a bucket, so this is for lakes without any huge order. A caller
+    that knows the `positions` of the zip prefixes saves reading geolocation.
     """
     plans = dict(SILVER_TABLES)
     if buckets:
@@ -71,10 +75,11 @@ def build_silver(
         plans |= {name: plans[name]._replace(buckets=by_order) for name in ORDER_TABLES}
     origins = _outdated(bronze, silver, plans, rebuild)
     inputs = {name: bronze.read(name) for name in _inputs(plans, origins)}
-    if "geolocation" in inputs:
-        # The largest table is reduced once, for both customers and sellers.
-        inputs["geolocation"] = materialize(zip_positions(inputs["geolocation"]))
-    return _store(silver, plans, origins, inputs.get)
+    with ExitStack() as scratch:
+        if positions is None and "geolocation" in inputs:
+            # The largest table is reduced once, for both customers and sellers.
+            positions = scratch.enter_context(materialized(zip_positions(inputs["geolocation"])))
+        return _store(silver, plans, origins, (inputs | {"geolocation": positions}).get)
 
 
 def build_gold(
@@ -99,19 +104,12 @@ def _outdated(
     source: TableSource, target: Layer, plans: Mapping[str, TablePlan], rebuild: bool
 ) -> dict[str, str]:
     """The tables that have to be written, each with the origin to record for it."""
-    spark = source.spark
-    fingerprints = run_concurrently(
-        spark, lambda name: files.fingerprint(spark, source.path(name)), _inputs(plans, plans)
-    )
-
-    def origin(plan: TablePlan) -> str:
-        recipe = f"{__version__} {plan.build.__name__} {plan.buckets}"
-        return " ".join([recipe, *map(fingerprints.get, plan.inputs)])
-
+    versions = run_concurrently(source.spark, source.version, _inputs(plans, plans))
+    origins = {name: plan.origin(versions.get) for name, plan in plans.items()}
     return {
-        name: origin(plan)
-        for name, plan in plans.items()
-        if rebuild or not target.table(name).is_current(origin(plan))
+        name: origin
+        for name, origin in origins.items()
+        if rebuild or not target.table(name).is_current(origin)
     }
 
 

@@ -1,12 +1,12 @@
 """Applying the feed of order updates, which come late, repeated and out of order."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.orders import UPDATE_ORDER, purchase_month
-from cartlake.operators.merge import newest_per_key, replace_keys, upsert
+from cartlake.jobs.feeds import export_days, exported_on
+from cartlake.operators.merge import replace_keys, upsert
+from cartlake.operators.versions import newest_per_key
 from cartlake.operators.windows import over_slices, slice_by_range
 from cartlake.plans import gold
 from cartlake.plans.gold import MONTH
@@ -17,14 +17,22 @@ from cartlake.sources.table import StoredTable
 ORDER_COLUMNS = SCHEMAS["orders"].names
 
 
-def store_orders(table: StoredTable, orders: DataFrame) -> None:
+def store_orders(table: StoredTable, orders: DataFrame, origin: str = "") -> None:
     """Start the table that updates are merged into.
 
     It is divided by purchase month because updates concern recent orders: old months stay as
     they are. Each row keeps the time and id of the update that it came from.
     """
     rows = orders.withColumns(_before_all_updates()).withColumn(MONTH, purchase_month())
-    table.write(rows, partition_by=MONTH)
+    table.write(rows, MONTH, origin)
+
+
+def make_mergeable(table: StoredTable) -> None:
+    """Give a table of orders the layout of `store_orders`, unless it has that already."""
+    table.recover()
+    if MONTH not in table.columns():
+        with materialized(table.read()) as orders:
+            store_orders(table, orders, table.origin() or "")
 
 
 def merge_updates(table: StoredTable, updates: DataFrame) -> None:
@@ -33,14 +41,17 @@ def merge_updates(table: StoredTable, updates: DataFrame) -> None:
     upsert(table, changes.withColumn(MONTH, purchase_month()), "order_id", UPDATE_ORDER)
 
 
-def export_batches(updates: DataFrame, days: int) -> Iterator[DataFrame]:
-    """The updates in the order of their export, cut into batches that span `days` each."""
-    exported_on = F.unix_date(F.col("exported_at").cast("date"))
-    export_days = sorted(day for (day,) in updates.select(exported_on).distinct().collect())
-    while export_days:
-        first, last = export_days[0], export_days[0] + days - 1
-        yield updates.where(exported_on.between(first, last))
-        export_days = [day for day in export_days if day > last]
+def merge_feed(table: StoredTable, updates: DataFrame, batch_days: int) -> int:
+    """Merge the export days that the table lacks, in batches; returns how many there were."""
+    pending, batches = export_days(updates, table.applied()), 0
+    while pending:
+        first = min(pending.values())
+        batch = {label: day for label, day in pending.items() if (day - first).days < batch_days}
+        merge_updates(table, updates.where(exported_on(batch.values())))
+        table.record_applied(batch)
+        pending = {label: day for label, day in pending.items() if label not in batch}
+        batches += 1
+    return batches
 
 
 def current_versions(updates: DataFrame) -> DataFrame:

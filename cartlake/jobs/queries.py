@@ -6,8 +6,8 @@ Each stores its tables under `store_dir` and returns what it then finds there. W
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.jobs import csv_intake, inventory, layer_reports, medallion, order_changes
-from cartlake.plans.catalog import GOLD_TABLES, SILVER_TABLES, open_catalog
+from cartlake.jobs import csv_intake, deliveries, inventory, layer_reports, medallion, order_changes
+from cartlake.plans.catalog import GOLD_TABLES, REFRESHED, SILVER_TABLES, open_catalog
 from cartlake.plans.gold import MONTH
 from cartlake.sources import files
 from cartlake.sources.lake import Lake
@@ -45,9 +45,9 @@ def csv_load_quarantine(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Load the good CSV records and set the bad ones aside; returns each record's verdict."""
-    source = open_catalog(spark, data_dir).source
-    delivery = files.fingerprint(spark, source.path("csv_records"))
-    return csv_intake.load_records(source.read("csv_records"), _target(spark, store_dir), delivery)
+    records = open_catalog(spark, data_dir).bronze("csv_records")
+    csv_intake.load_records(records, _target(spark, store_dir))
+    return csv_intake.judge_records(records).select("record_id", "table_name", "fields", "verdict")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,9 @@ def orders_upsert(
     """Merge the order updates into the stored orders, batch by batch; returns the final table."""
     tables = open_catalog(spark, data_dir)
     current = _target(spark, store_dir).silver.table("current_orders")
-    if not current.exists():
-        order_changes.store_orders(current, tables.bronze("orders"))
-    for batch in order_changes.export_batches(tables.bronze("order_updates"), batch_days):
-        order_changes.merge_updates(current, batch)
+    if current.origin() != (origin := tables.source.version("orders")):
+        order_changes.store_orders(current, tables.bronze("orders"), origin)
+    order_changes.merge_feed(current, tables.bronze("order_updates"), batch_days)
     return current.read().select(*order_changes.ORDER_COLUMNS, "updated_at")
 
 
@@ -74,14 +73,27 @@ def gold_sales_refresh(
     """Apply the order updates to stored gold sales, month by month; returns the whole table."""
     tables = open_catalog(spark, data_dir)
     sales = _target(spark, store_dir).gold.table("sales")
-    before_updates = tables.gold("sales")
-    if sales.columns() != before_updates.columns:
-        sales.write(before_updates, partition_by=MONTH)
+    origin = tables.gold_origin("sales")
+    if sales.origin() not in (origin, origin + REFRESHED):
+        sales.write(tables.gold("sales"), MONTH, origin)
+    sales.record_origin(origin + REFRESHED)
     changed_orders = order_changes.current_versions(tables.bronze("order_updates"))
     order_changes.refresh_sales(sales, changed_orders, tables.silver("payments"))
     return sales.read()
 
 
+def lake_incremental_run(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, delivery_count: int = 3
+) -> DataFrame:
+    """Carry new order updates and CSV records through all layers; returns column totals."""
+    source, lake = open_catalog(spark, data_dir).source, _target(spark, store_dir)
+    if not store_dir or files.absolute(spark, store_dir) != files.absolute(spark, data_dir):
+        medallion.load_bronze(source, lake.bronze)
+    feeds = map(source.read, ("order_updates", "csv_records"))
+    deliveries.apply_new_deliveries(lake, *feeds, delivery_count)
+    return inventory.column_totals(inventory.stored_tables(lake, ["silver", "gold"]))
+
+
 def order_status_history(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Changing rows of a partitioned table by key, rewriting only the partitions that they touch.
 
-Both operations can be run again after a stop at any point, and end with the same table.
+Every operation can be run again after a stop at any point, and ends with the same table.
 """
 
 from collections.abc import Sequence
@@ -8,33 +8,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.versions import newest_per_key
 from cartlake.sources.scratch import materialized
 from cartlake.sources.table import StoredTable
 
+# Changes are folded in once they pass both sizes, so rewriting stays in proportion to them.
+COMPACT_AT_SHARE = 0.2
+COMPACT_AT_BYTES = 16 << 20
 
-def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest version. An aggregate, so a hot key shrinks in place."""
-    others = [name for name in rows.columns if name != key]
-    newest = F.max_by(F.struct(*others), F.struct(*version)).alias("newest")
-    return rows.groupBy(key).agg(newest).select(key, "newest.*")
 
+def upsert(table: StoredTable, changes: DataFrame, key: str, version: Sequence[str]) -> None:
+    """Insert the rows of new keys, and replace those of a lower version, null being the lowest.
 
-def upsert(table: StoredTable, changes: DataFrame, key: str, version: Sequence[str] = ()) -> None:
-    """Insert or replace one row for each key of `changes`.
-
-    With `version` columns, a change replaces only a row of a lower version, null being the lowest.
+    The work follows the size of the changes: they are stored beside the table until there are
+    enough of them to `compact`.
     """
     table.recover()
+    table.add_changes(changes, key, version)
+    waiting = table.changes.size()
+    if waiting > COMPACT_AT_BYTES and waiting > COMPACT_AT_SHARE * table.size():
+        compact(table)
+
+
+def compact(table: StoredTable) -> None:
+    """Fold the stored changes into the table's files, where any Parquet reader finds them."""
+    table.recover()
+    if not (merge_by := table.merge_by()):
+        return
+    key, version = merge_by
     with (
-        materialized(changes) as offered,
+        materialized(newest_per_key(table.changes.read(), key, version)) as offered,
         materialized(_effective_changes(table, offered, key, version)) as newer,
     ):
         _rewrite(table, newer.select(key), newer.select("_stored_in"), newer.drop("_stored_in"))
+    table.clear_changes()
 
 
 def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
     """Remove all rows that match a row of `keys`, and put `rows` in their place."""
-    table.recover()
+    compact(table)
     outdated = table.read().join(keys, keys.columns, "left_semi")
     with materialized(rows) as replacements:
         _rewrite(table, keys, outdated.select(table.partition_column()), replacements)
@@ -45,12 +57,11 @@ def _effective_changes(
 ) -> DataFrame:
     """The changes that beat the stored row, with the partition that row is `_stored_in`."""
     # The outer join alone would shuffle the whole table; the semi join can broadcast few changes.
-    stored = table.read().join(changes, key, "left_semi")
+    stored = table.read_files().join(changes, key, "left_semi")
     facts = [F.col(table.partition_column()).alias("_stored_in"), F.struct(*version).alias("_was")]
     matched = changes.join(stored.select(key, *facts), key, "left")
-    if version:
-        matched = matched.where(F.col("_stored_in").isNull() | (F.struct(*version) > F.col("_was")))
-    return matched.drop("_was")
+    wins = F.col("_stored_in").isNull() | (F.struct(*version) > F.col("_was"))
+    return matched.where(wins).drop("_was")
 
 
 def _rewrite(table: StoredTable, keys: DataFrame, stored_in: DataFrame, rows: DataFrame) -> None:
@@ -58,6 +69,6 @@ def _rewrite(table: StoredTable, keys: DataFrame, stored_in: DataFrame, rows: Da
     partitions = rows.select(partition).union(stored_in.dropna()).distinct()
     touched = [value for (value,) in partitions.collect()]
     if touched:
-        stored = table.read().where(F.col(partition).isin(touched))
+        stored = table.read_files().where(F.col(partition).isin(touched))
         kept = stored.join(keys, keys.columns, "left_anti")
         table.replace_partitions(touched, kept.unionByName(rows).select(*stored.columns))

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake import __version__
 from cartlake.operators.joins import in_own_stage
 from cartlake.plans import gold, silver
 from cartlake.sources import files
@@ -12,6 +13,9 @@ from cartlake.sources.bucketing import Buckets
 from cartlake.sources.lake import Lake, Snapshot, TableSource
 from cartlake.sources.scratch import materialize
 
+# Added to the origin of gold sales once order updates have been applied to them.
+REFRESHED = " refreshed"
+
 
 class TablePlan(NamedTuple):
     """How a table is made from tables of the layer below, and how it is divided when stored."""
@@ -25,6 +29,11 @@ class TablePlan(NamedTuple):
         """The table's rows, given a way to read its inputs."""
         return self.build(*map(read, self.inputs))
 
+    def origin(self, version: Callable[[str], str]) -> str:
+        """What a stored table records of this plan, given the versions of its inputs."""
+        recipe = f"{__version__} {self.build.__name__} {self.buckets}"
+        return " ".join([recipe, *map(version, self.inputs)])
+
 
 # Geolocation reaches these plans reduced to one position for each zip prefix.
 SILVER_TABLES = {
@@ -79,6 +88,10 @@ class Catalog:
         """A table for analysis."""
         return GOLD_TABLES[name].apply(self.silver)
 
+    def gold_origin(self, name: str) -> str:
+        """The origin of the gold table if it were stored now."""
+        return GOLD_TABLES[name].origin(self._silver_version)
+
     def has_stored(self, gold_table: str) -> bool:
         """Whether reading the gold table costs no join."""
         return False
@@ -87,6 +100,9 @@ class Catalog:
         """Several silver tables, in the order given."""
         return [self.silver(name) for name in names]
 
+    def _silver_version(self, name: str) -> str:
+        return SILVER_TABLES[name].origin(self.source.version)
+
     def _silver_input(self, name: str) -> DataFrame:
         if name != "geolocation":
             return self.bronze(name)
@@ -112,8 +128,12 @@ class LakeCatalog(Catalog):
         return self.lake.gold.read(name) if self.has_stored(name) else super().gold(name)
 
     def has_stored(self, gold_table: str) -> bool:
-        # The analysts' job stores item-level rows as sales, which must not pass for payments.
-        return self.lake.gold.table(gold_table).columns() == super().gold(gold_table).columns
+        # Neither gold from an earlier silver nor the analysts' item-level sales will do.
+        origin = self.gold_origin(gold_table)
+        return self.lake.gold.table(gold_table).origin() in (origin, origin + REFRESHED)
+
+    def _silver_version(self, name: str) -> str:
+        return self.lake.silver.version(name)
 
 
 def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:

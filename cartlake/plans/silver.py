@@ -102,9 +102,7 @@ def zip_places(geolocation: DataFrame) -> DataFrame:
     place = ["geolocation_city", "geolocation_state"]
     # Grouping by the texts keeps the large first step a hash aggregate; choosing one would sort.
     spellings = geolocation.groupBy(ZIP_PREFIX, *place).agg(
-        F.count("*").alias("points"),
-        *[F.sum(axis).alias(f"{axis}_sum") for axis in (LAT, LNG)],
-        *[F.count(axis).alias(f"{axis}_count") for axis in (LAT, LNG)],
+        F.count("*").alias("points"), *_coordinate_sums()
     )
     means = [F.try_divide(F.sum(f"{a}_sum"), F.sum(f"{a}_count")).alias(a) for a in (LAT, LNG)]
     return (
@@ -119,6 +117,25 @@ def zip_positions(geolocation: DataFrame) -> DataFrame:
     return geolocation.groupBy(ZIP_PREFIX).agg(*[F.avg(axis).alias(axis) for axis in (LAT, LNG)])
 
 
+def zip_sums(geolocation: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The sums and counts behind each zip prefix's position, added to any `earlier` ones."""
+    sums = geolocation.groupBy(ZIP_PREFIX).agg(*_coordinate_sums())
+    if earlier is None:
+        return sums
+    return sums.unionByName(earlier).groupBy(ZIP_PREFIX).sum().toDF(*sums.columns)
+
+
+def positions_from_sums(sums: DataFrame) -> DataFrame:
+    """What `zip_positions` gives, from `zip_sums`."""
+    means = [F.try_divide(f"{axis}_sum", f"{axis}_count").alias(axis) for axis in (LAT, LNG)]
+    return sums.select(ZIP_PREFIX, *means)
+
+
+def _coordinate_sums() -> list[Column]:
+    sums = [F.sum(axis).alias(f"{axis}_sum") for axis in (LAT, LNG)]
+    return sums + [F.count(axis).alias(f"{axis}_count") for axis in (LAT, LNG)]
+
+
 def with_coordinates(addresses: DataFrame, positions: DataFrame) -> DataFrame:
     """Customers or sellers with the position of their zip prefix, null where it is unknown."""
     (prefix,) = [name for name in addresses.columns if name.endswith("zip_code_prefix")]

@@ -1,30 +1,30 @@
 """The marketplace's CSV exports: a header line, doubled quotes and line breaks inside quotes.
 
-Records end in LF or in CRLF, the same in all files of a table. A header that differs from the
-schema, or a value that does not fit it, fails the read. Turning either into nulls would damage
-every later layer unnoticed.
+Each file is read by its own header, so columns may come in any order and extra ones are left out.
+Records end in LF or CRLF. A quote opens a field only at its start, and is an ordinary character
+inside an unquoted one. A missing column, a malformed record or a value that does not fit its type
+fails the read: turning them into nulls would damage every later layer unnoticed.
 """
 
-from collections.abc import Sequence
+import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cartlake.operators.windows import POSITION, SLICE, over_slices
+from cartlake.functions.csv_records import quoted_fields, unquote
 from cartlake.sources import files
+from cartlake.sources.csv_blocks import MAX_RECORD_BYTES, pin_blocks, survey_blocks, whole_records
 from cartlake.sources.scratch import materialize
 
-# One task reads this much in a few minutes. Reading in blocks is over ten times the work in all.
-MAX_UNSPLIT_BYTES = 4 << 30
+_log = logging.getLogger(__name__)
 
-_QUOTING = {"quote": '"', "escape": '"'}
-# Left at its default, the second escape character is NUL, and would vanish from quoted text.
-_RECORD_OPTIONS = _QUOTING | {"charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
-_FILE_OPTIONS = _RECORD_OPTIONS | {"header": "true", "multiLine": "true", "enforceSchema": "false"}
-_WRITE_OPTIONS = _QUOTING | {
+_WRITE_OPTIONS = {
     "header": "true",
     "lineSep": "\n",
+    "quote": '"',
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -36,79 +36,64 @@ def write_export(rows: DataFrame, path: str, mode: str = "errorifexists") -> Non
     as_text.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_export(
-    spark: SparkSession, path: str, schema: StructType, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
-) -> DataFrame:
-    """Read the CSV files under a path or glob. Text stays as it is; empty text becomes null.
-
-    Spark's multi-line reader is the quickest way, but it gives a whole file to one task. An export
-    with a very large file is therefore read block by block.
-    """
-    found = files.data_files(spark, path)
-    if not found:
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the CSV files under a path or glob. Text stays as it is; empty text becomes null."""
+    if not files.matches_any(spark, path):
         raise FileNotFoundError(f"no CSV file matches {path}")
-    paths = files.expand(spark, path)
-    if any(file.size > max_unsplit_bytes for file in found):
-        return _read_in_blocks(spark, paths, schema)
-    return spark.read.schema(schema).options(**read_options(spark, found)).csv(paths)
-
-
-def read_options(spark: SparkSession, examples: Sequence[files.DataFile]) -> dict[str, str]:
-    """The CSV reader's options for files that end their records as the first example does.
-
-    Left to detect CRLF by itself, the reader would also rewrite the CRLFs inside quotes.
-    """
-    example = next((files.literal(file.path) for file in examples if file.size), None)
-    header = spark.read.text(example, lineSep="\n").first() if example else None
-    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    return _FILE_OPTIONS | {"lineSep": line_end}
-
-
-def _read_in_blocks(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    text = F.col("value")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").select(
-            text,
-            (quotes % 2).alias("odd_quotes"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias(SLICE),
-            F.monotonically_increasing_id().alias(POSITION),
-        )
-    )
-    records = _without_headers(lines, schema)
-    if not lines.where(F.col("odd_quotes") == 1).isEmpty():
-        records = _join_quoted_lines(records)
-    record = _without_carriage_return(text)
-    parsed = F.from_csv(record, schema.toDDL(), _RECORD_OPTIONS)
-    return records.where(record != "").select(F.inline(F.array(parsed)))
-
-
-def _without_headers(lines: DataFrame, schema: StructType) -> DataFrame:
-    first_lines = lines.where(F.col(SLICE) == 0).groupBy("file").agg(F.min(POSITION).alias("first"))
-    names = F.translate("value", '\ufeff"\r', "")
-    complaint = F.concat(F.lit("the CSV header does not match the schema: "), "file")
-    is_data = (
-        F.when(F.col(POSITION) != F.col("first"), True)
-        .when(F.lower(names) == ",".join(schema.names).lower(), False)
-        .otherwise(F.raise_error(complaint))
+    lines = pin_blocks(export_lines(spark.read, path))
+    return parse_lines(lines, materialize(survey_blocks(lines)), schema)
+
+
+def export_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files as `text`, with their `file` and the `start` of their block."""
+    return reader.text(path, lineSep="\n").select(
+        F.col("value").alias("text"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
     )
-    return lines.join(materialize(first_lines), "file").where(is_data).drop("first")
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Put records together again: a line starts one if an even number of quotes precede it."""
-    odd_quotes = F.col("odd_quotes")
-    starts_record = (F.col("quotes_so_far") - odd_quotes) % 2 == 0
-    counted = over_slices(lines, ["file"], sums={"quotes_so_far": odd_quotes})
-    is_whole = starts_record & (odd_quotes == 0)
-    pieces = over_slices(
-        counted.where(~is_whole), ["file"], sums={"record": starts_record.cast("int")}
+def parse_lines(lines: DataFrame, blocks: DataFrame, schema: StructType) -> DataFrame:
+    """Typed rows from `export_lines` and the stored survey of their blocks."""
+    header = F.regexp_replace("header", r"\A\x{FEFF}|\r\z", "")
+    names = F.transform(quoted_fields(header, allow_stray_quotes=True), unquote)
+    places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
+    blocks = blocks.withColumn("names", F.coalesce(names, F.array()))
+    layouts = blocks.select("block", "file", F.size("names").alias("width"), places.alias("places"))
+
+    missing = F.array_except(F.lit(schema.names), "names")
+    found = blocks.agg(
+        F.min(F.when(F.size(missing) > 0, F.struct("file", missing))).alias("incomplete"),
+        F.count_if(F.col("start") == 0).alias("files"),
+        F.min("file").alias("first"),
+        F.max("file").alias("last"),
+        F.bool_or("has_open_lines").alias("spans_lines"),
+        F.bool_or("starts_inside").alias("spans_blocks"),
+    ).first()
+    if found.incomplete:
+        file, lacking = found.incomplete
+        raise ValueError(f"the header of {file} lacks {', '.join(lacking)}")
+    _log.info("reading %d CSV files, from %s to %s", found.files, found.first, found.last)
+
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return (
+        whole_records(lines, blocks, found.spans_lines, found.spans_blocks)
+        .where(~text.isin("", "\r"))
+        .join(F.broadcast(layouts), "block")
+        .withColumn("fields", quoted_fields(record, allow_stray_quotes=True))
+        .select([_value(index, field) for index, field in enumerate(schema)])
     )
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, POSITION, "value")))["value"]
-    joined = pieces.groupBy("file", "record").agg(F.array_join(in_order, "\n").alias("value"))
-    return counted.where(is_whole).select("value").union(joined.select("value"))
 
 
-def _without_carriage_return(record: Column) -> Column:
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+def _value(index: int, field: StructField) -> Column:
+    def failure(fault: str) -> Column:
+        excerpt = F.left("text", F.lit(200))
+        return F.raise_error(F.format_string(f"{fault} in %s: %s", "file", excerpt))
+
+    value = text = unquote(F.get("fields", F.col("places")[index].cast("int")))
+    if field.dataType != StringType():
+        misfit = F.when(text.isNotNull(), failure(f"malformed {field.name}"))
+        value = F.coalesce(text.try_cast(field.dataType), misfit)
+    is_sound = (F.size("fields") == F.col("width")) & (F.octet_length("text") <= MAX_RECORD_BYTES)
+    return F.when(is_sound, value).otherwise(failure("malformed record")).alias(field.name)

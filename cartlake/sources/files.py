@@ -1,23 +1,14 @@
 """Small metadata operations on whatever file system Spark reads: local, HDFS or object store."""
 
-import hashlib
 import json
-import re
 from collections.abc import Callable
 from contextlib import closing
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
-
-
-class DataFile(NamedTuple):
-    """A file that Spark would read."""
-
-    path: str
-    size: int
-    changed_at: int
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class TemporaryFolder(NamedTuple):
@@ -88,43 +79,31 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> Tempo
     return TemporaryFolder(path, remove)
 
 
-def fingerprint(spark: SparkSession, pattern: str) -> str:
-    """A digest of the names, sizes and change times of the data files under a path or glob."""
-    listing = [(path.rpartition("/")[2], *facts) for path, *facts in data_files(spark, pattern)]
-    return hashlib.sha256(json.dumps(listing).encode()).hexdigest()
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the path or glob."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
 
 
-def expand(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob, written so that Spark takes them literally."""
-    file_system, location = _locate(spark, pattern)
-    paths = [status.getPath().toString() for status in file_system.globStatus(location) or []]
-    return [literal(path) for path in paths if not _is_hidden(path)]
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file or of all that a folder holds; 0 if it is missing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
 
 
-def literal(path: str) -> str:
-    """The path with those characters escaped that would make it a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def listing(spark: SparkSession, pattern: str) -> DataFrame:
+    """path, modificationTime and length of the data files under a path or glob; none is opened."""
+    return spark.read.load(pattern, "binaryFile", recursiveFileLookup=True).drop("content")
 
 
-def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:
-    """The files under a path or glob, in order, without the hidden ones that Spark skips."""
-    file_system, location = _locate(spark, pattern)
-    found, waiting = [], list(file_system.globStatus(location) or [])
-    while waiting:
-        status = waiting.pop()
-        location = status.getPath()
-        path = location.toString()
-        if _is_hidden(path):
-            continue
-        if status.isDirectory():
-            waiting.extend(file_system.listStatus(location))
-        else:
-            found.append(DataFile(path, status.getLen(), status.getModificationTime()))
-    return sorted(found)
-
-
-def _is_hidden(path: str) -> bool:
-    return path.rpartition("/")[2].startswith(("_", "."))
+def fingerprint(spark: SparkSession, pattern: str) -> str:
+    """A digest of the names, sizes and change times of the data files under a path or glob."""
+    if not matches_any(spark, pattern):
+        return "missing"
+    facts = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return str(listing(spark, pattern).agg(F.sum(facts.cast("decimal(20,0)"))).first()[0])
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -6,10 +6,13 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.sources import files
 from cartlake.sources.exports import read_export
 from cartlake.sources.schemas import SCHEMAS
 from cartlake.sources.table import StoredTable
 
+_CSV_ENDING = ".{csv,CSV}{,.gz,.bz2,.zst}"
+
 
 class TableSource(Protocol):
     """A family of named tables that a job can read."""
@@ -22,13 +25,16 @@ class TableSource(Protocol):
     def read(self, name: str) -> DataFrame:
         """The table's rows."""
 
+    def version(self, name: str) -> str:
+        """Something that changes whenever the table does."""
+
 
 @dataclass(frozen=True)
 class RawFolder:
     """A folder of CSV exports.
 
-    A table consists of every file or subfolder whose name contains the table's name, unless
-    `patterns` gives it a file name or glob of its own.
+    A table consists of the CSV files whose names contain the table's name and those in the
+    subfolder of that name, unless `patterns` gives it a file name or glob of its own.
     """
 
     spark: SparkSession
@@ -36,12 +42,15 @@ class RawFolder:
     patterns: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
-        pattern = self.patterns.get(name, f"*{name}*")
+        pattern = self.patterns.get(name, f"{{*{name}*,{name}/*}}{_CSV_ENDING}")
         return f"{self.folder}/{pattern}"
 
     def read(self, name: str) -> DataFrame:
         return read_export(self.spark, self.path(name), SCHEMAS[name])
 
+    def version(self, name: str) -> str:
+        return files.fingerprint(self.spark, self.path(name))
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -56,6 +65,9 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def version(self, name: str) -> str:
+        return files.fingerprint(self.spark, self.path(name))
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -73,19 +85,31 @@ class Layer:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def version(self, name: str) -> str:
+        return self.table(name).version()
+
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 
 
+class BronzeLayer(Layer):
+    """The source tables, without the columns that deliveries add for their own bookkeeping."""
+
+    def read(self, name: str) -> DataFrame:
+        rows = super().read(name)
+        return rows.select(SCHEMAS[name].names) if name in SCHEMAS else rows
+
+
 class Lake:
-    """The folders of one lake: raw exports, three layers of tables, reports and quarantine."""
+    """The folders of one lake: raw exports, three layers, reports, quarantine and job state."""
 
     def __init__(
         self, spark: SparkSession, folder: str, raw_patterns: Mapping[str, str] | None = None
     ) -> None:
         self.raw = RawFolder(spark, f"{folder}/0_raw", raw_patterns or {})
-        self.bronze = Layer(spark, f"{folder}/1_bronze")
+        self.bronze = BronzeLayer(spark, f"{folder}/1_bronze")
         self.silver = Layer(spark, f"{folder}/2_silver")
         self.gold = Layer(spark, f"{folder}/3_gold")
         self.reports = Layer(spark, f"{folder}/reports")
         self.quarantine = Layer(spark, f"{folder}/quarantine")
+        self.state = Layer(spark, f"{folder}/state")

@@ -2,12 +2,14 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from cartlake.operators.versions import with_changes
 from cartlake.sources import files
 from cartlake.sources.bucketing import Buckets
 
@@ -25,7 +27,8 @@ class UnfinishedTableError(RuntimeError):
 class StoredTable:
     """A folder of ordinary Parquet files, plus a receipt that is written last.
 
-    The receipt holds the schema, what the table was made from and a fingerprint of its files.
+    The receipt holds the schema, the size, what the table was made from, and an id that is new
+    after every change. Tables made from this one record that id, so nobody has to list its files.
     One job at a time may write to a table.
     """
 
@@ -46,19 +49,59 @@ class StoredTable:
         self._write_receipt(rows.schema, origin=origin, buckets=buckets)
         _log.info("wrote %s in %d buckets", self.path, buckets.files)
 
-    def write_partition(self, rows: DataFrame, column: str, value: str) -> None:
-        """Add the rows as the partition `column`=`value`, or replace it, starting a new table.
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to an undivided table, or start one. Columns that are new are null in old rows.
 
-        This is an append that can be repeated. The rows must not derive from this table.
+        A stop may leave some of the rows added, so the caller must be able to tell which.
         """
-        _writer(rows).parquet(f"{self.path}/{_partition_folder(column, value)}")
+        if self._is_foreign():
+            self._write_receipt(self.read_files().schema)
         if not self.exists():
-            schema = StructType([*rows.schema]).add(column, "string")
-            self._write_receipt(schema, partition_by=column)
-        _log.info("wrote %s=%s of %s", column, value, self.path)
+            self.write(rows)
+            return
+        fields = {field.name: field for field in [*self._schema(), *rows.schema]}
+        self._amend(write_id=uuid4().hex, schema=StructType([*fields.values()]).jsonValue())
+        # An attempt number of its own keeps the commit from adopting what a killed job left.
+        attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
+        rows.write.options(**attempt).parquet(self.path, mode="append")
+        self._amend(size=self.size())
+        _log.info("added to %s", self.path)
+
+    def write_batch(self, rows: DataFrame, number: int) -> None:
+        """Add the rows as a numbered batch, or replace it: an append that can be repeated."""
+        _writer(rows).parquet(f"{self.path}/batch={number}")
+        if self.exists():
+            self._amend(write_id=uuid4().hex)
+        else:
+            self._write_receipt(rows.schema)
+        _log.info("wrote batch %d of %s", number, self.path)
+
+    def add_changes(self, changes: DataFrame, key: str, version: Sequence[str]) -> None:
+        """Store versions of rows beside the table, without reading it. `read` applies them."""
+        self._amend(write_id=uuid4().hex, merge_by=[key, version])
+        self.changes.append(changes)
+
+    @property
+    def changes(self) -> "StoredTable":
+        """The changes that have not been folded into the table's own files yet."""
+        return StoredTable(self.spark, f"{self.path}/_changes")
+
+    def merge_by(self) -> tuple[str, list[str]] | None:
+        """The key and version columns of the `changes`; None if there are none."""
+        return self._receipt().get("merge_by") if self.changes.exists() else None
+
+    def clear_changes(self) -> None:
+        """Forget the changes, once the table's own files hold them."""
+        self._amend(merge_by=None)
+        self.changes.write(self.read_files().limit(0))
 
     def read(self) -> DataFrame:
-        """Read the table. One that another writer made needs the mark of Spark's commit."""
+        """The table's current rows."""
+        rows, merge_by = self.read_files(), self.merge_by()
+        return with_changes(rows, self.changes.read(), *merge_by) if merge_by else rows
+
+    def read_files(self) -> DataFrame:
+        """The rows without `changes`. Another writer's table needs the mark of Spark's commit."""
         receipt = self._receipt()
         if not receipt and self._is_foreign():
             return self.spark.read.parquet(self.path)
@@ -67,23 +110,47 @@ class StoredTable:
         schema = StructType.fromJson(receipt["schema"])
         if "buckets" in receipt:
             return Buckets(*receipt["buckets"]).read(self.spark, self.path, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
 
     def exists(self) -> bool:
         """Whether a `write` to this table has finished."""
         return bool(self._receipt())
 
     def columns(self) -> list[str]:
-        """The table's columns; none unless it `exists`."""
-        receipt = self._receipt()
-        return StructType.fromJson(receipt["schema"]).names if receipt else []
+        """The table's columns; none if it is missing or unfinished."""
+        if self.exists():
+            return self._schema().names
+        return self.read_files().columns if self._is_foreign() else []
+
+    def version(self) -> str:
+        """Something that changes whenever the rows do."""
+        return self._receipt().get("write_id") or files.fingerprint(self.spark, self.path)
+
+    def origin(self) -> str | None:
+        """What the table was made from; None unless it `exists`."""
+        return self._receipt().get("origin")
+
+    def record_origin(self, origin: str) -> None:
+        """Declare that the rows, as they are, are those that this origin gives."""
+        self._amend(origin=origin)
 
     def is_current(self, origin: str) -> bool:
-        """Whether the table was finished from this origin and its files are still the same."""
+        """Whether the table was finished from this origin and has lost or gained no file since."""
         receipt = self._receipt()
-        if receipt.get("origin") != origin:
-            return False
-        return receipt["files"] == files.fingerprint(self.spark, self.path)
+        return receipt.get("origin") == origin and receipt.get("size") == self.size()
+
+    def size(self) -> int:
+        """The bytes of the table's own files."""
+        others = (self._receipt_path, self.changes.path, f"{self.path}/_staged")
+        return files.size(self.spark, self.path) - sum(files.size(self.spark, p) for p in others)
+
+    def applied(self) -> set[str]:
+        """The parts of feeds that have been applied since the table was last written whole."""
+        return set(self._receipt().get("applied", []))
+
+    def record_applied(self, parts: Iterable[str]) -> None:
+        """Note that these parts of a feed need not be applied again."""
+        self._amend(applied=sorted(self.applied().union(parts)))
 
     def partition_column(self) -> str:
         """The column that the table is divided by."""
@@ -101,6 +168,7 @@ class StoredTable:
         column = self.partition_column()
         folders = [_partition_folder(column, value) for value in values]
         _writer(rows, column).parquet(self._staged_path)
+        self._amend(write_id=uuid4().hex)
         files.write_note(self.spark, self._pending_path, folders)
         self.recover()
 
@@ -108,6 +176,7 @@ class StoredTable:
         """Finish the replacement of partitions that was staged last, unless that is done."""
         if folders := self._pending_partitions():
             self._publish_staged(folders)
+            self._amend(size=self.size())
             files.write_note(self.spark, self._pending_path, [])
             # Once nothing is pending, the staged copy only takes up space.
             _writer(self.spark.range(0)).parquet(self._staged_path)
@@ -115,8 +184,7 @@ class StoredTable:
 
     def _publish_staged(self, folders: Sequence[str]) -> None:
         column = self.partition_column()
-        schema = StructType.fromJson(self._receipt()["schema"])
-        staged = self.spark.read.schema(schema).parquet(self._staged_path)
+        staged = self.spark.read.schema(self._schema()).parquet(self._staged_path)
         overwrite = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         overwrite.partitionBy(column).parquet(self.path)
         # A dynamic overwrite passes over partitions without new rows, so those are written empty.
@@ -134,11 +202,24 @@ class StoredTable:
             files.write_note(self.spark, self._receipt_path, {})
 
     def _write_receipt(self, schema: StructType, **facts: object) -> None:
-        contents = {"schema": schema.jsonValue(), "files": files.fingerprint(self.spark, self.path)}
+        contents = {"schema": schema.jsonValue(), "write_id": uuid4().hex, "size": self.size()}
         files.write_note(self.spark, self._receipt_path, contents | facts)
 
+    def _amend(self, **facts: object) -> None:
+        if not (receipt := self._receipt()):
+            raise UnfinishedTableError(f"{self.path} is missing or unfinished; run its job again")
+        # A stop can tear only one of the two copies.
+        for path in (self._spare_receipt_path, self._receipt_path):
+            files.write_note(self.spark, path, receipt | facts)
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._receipt()["schema"])
+
     def _receipt(self) -> dict:
-        return files.read_note(self.spark, self._receipt_path) or {}
+        receipt = files.read_note(self.spark, self._receipt_path)
+        if receipt is None:
+            receipt = files.read_note(self.spark, self._spare_receipt_path)
+        return receipt or {}
 
     def _pending_partitions(self) -> list[str]:
         return files.read_note(self.spark, self._pending_path) or []
@@ -147,6 +228,10 @@ class StoredTable:
     def _receipt_path(self) -> str:
         return f"{self.path}/_receipt.json"
 
+    @property
+    def _spare_receipt_path(self) -> str:
+        return f"{self.path}/_staged/receipt.json"
+
     @property
     def _pending_path(self) -> str:
         return f"{self.path}/_staged/partitions.json"

@@ -9,18 +9,27 @@ from cartlake.functions.numbers import money_sum, or_zero
 from cartlake.plans import gold, silver
 from cartlake.plans.gold import MONTH
 from cartlake.plans.silver import LAT, LNG, ZIP_PREFIX
-from cartlake.sources.exports import read_options
-from cartlake.sources.files import data_files
-from cartlake.streaming.matching import append_matches
+from cartlake.sources.csv_blocks import survey_blocks
+from cartlake.sources.exports import export_lines, parse_lines
+from cartlake.sources.schemas import SCHEMAS
+from cartlake.sources.scratch import materialized
 from cartlake.streaming.runner import StreamTarget
 
 BUCKET = "bucket"
 
 
 def load_reviews(spark: SparkSession, csv_dir: str, target: StreamTarget) -> StreamingQuery:
-    """Append each review CSV file to the bronze reviews table as it lands."""
-    options = read_options(spark, data_files(spark, csv_dir))
-    return target.append(target.reader(spark, "reviews").options(**options).csv(csv_dir))
+    """Append each review CSV file to the bronze reviews table as it lands.
+
+    The files are read just as a batch load reads them, each by its own header and line ends.
+    """
+
+    def store(lines: DataFrame, batch_id: int) -> None:
+        with materialized(survey_blocks(lines)) as blocks:
+            reviews = parse_lines(lines, blocks, SCHEMAS["reviews"])
+            target.table(lines.sparkSession).write_batch(reviews, batch_id)
+
+    return target.for_each_batch(export_lines(target.reader(spark), csv_dir), "append", store)
 
 
 def review_control_totals(reviews: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def track_zip_positions(
         .agg(F.count("*").alias("point_count"), F.avg(LAT).alias(LAT), F.avg(LNG).alias(LNG))
         .withColumn(BUCKET, F.pmod(F.hash(ZIP_PREFIX), F.lit(buckets)).cast("string"))
     )
-    return target.upsert(positions, ZIP_PREFIX, partition_by=BUCKET)
+    return target.upsert(positions, ZIP_PREFIX, "point_count", partition_by=BUCKET)
 
 
 def track_monthly_revenue(
@@ -67,11 +76,17 @@ def track_monthly_revenue(
 
 
 def match_deliveries_and_reviews(
-    spark: SparkSession, orders_dir: str, reviews_dir: str, target: StreamTarget
+    spark: SparkSession, orders_dir: str, reviews_dir: str, target: StreamTarget, salts: int = 4
 ) -> StreamingQuery:
-    """Append each review of a delivered order once both have arrived, however far apart."""
+    """Append each review of a delivered order once both have arrived, however far apart.
+
+    Both sides wait in keyed state, so a batch looks up only its own orders. Each order is kept
+    `salts` times, which spreads the reviews of a hot one; the number is fixed with the checkpoint.
+    """
     deliveries = gold.deliveries(target.reader(spark, "orders").parquet(orders_dir))
     reviews = silver.typed(target.reader(spark, "reviews").parquet(reviews_dir))
-    scores = reviews.select("order_id", "review_id", "review_score")
+    salt = F.pmod(F.hash("review_id", "review_answer_timestamp"), F.lit(salts)).alias("salt")
+    scores = reviews.select("order_id", salt, "review_id", "review_score")
+    copies = deliveries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     columns = ["order_id", "review_id", "delay_days", "is_late", "review_score"]
-    return append_matches(deliveries, scores, "order_id", columns, target)
+    return target.append(copies.join(scores, ["order_id", "salt"]).select(columns))

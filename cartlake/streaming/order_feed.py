@@ -20,7 +20,7 @@ def track_order_status(
 ) -> StreamingQuery:
     """Keep one row for each changing order, showing its newest update whenever that arrived.
 
-    The table is divided by purchase month, so a batch rewrites recent months only.
+    The table is divided by purchase month, so compacting it rewrites recent months only.
     """
     version = F.struct(
         *UPDATE_ORDER, "order_status", is_late().alias("is_late"), purchase_month().alias(MONTH)
@@ -43,7 +43,7 @@ def track_order_status(
             f"newest.{MONTH}",
         )
     )
-    return target.upsert(statuses, "order_id", partition_by=MONTH)
+    return target.upsert(statuses, "order_id", "update_count", partition_by=MONTH)
 
 
 def track_update_volume(

@@ -41,10 +41,10 @@ class StreamTarget:
     max_files_per_batch: int = 1000
     state_partitions: int | None = None
 
-    def reader(self, spark: SparkSession, source: str) -> DataStreamReader:
-        """A reader for the files of a source table or feed, with its schema."""
-        reader = spark.readStream.schema(SCHEMAS[source])
-        return reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+    def reader(self, spark: SparkSession, source: str | None = None) -> DataStreamReader:
+        """A reader for landing files, with the schema of a source table or feed if one is named."""
+        reader = spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
+        return reader.schema(SCHEMAS[source]) if source else reader
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Add each row to the table exactly once."""
@@ -83,13 +83,13 @@ class StreamTarget:
 
         return self.for_each_batch(rows, "append", store)
 
-    def upsert(self, totals: DataFrame, key: str, partition_by: str) -> StreamingQuery:
-        """Merge the groups that a batch changed into the partitions that hold them."""
+    def upsert(self, totals: DataFrame, key: str, count: str, partition_by: str) -> StreamingQuery:
+        """Merge the groups that a batch changed into the table. Their `count` tells the newer."""
 
         def store(batch: DataFrame, _: int) -> None:
             table = self.table(batch.sparkSession)
             if table.exists():
-                upsert(table, batch, key)
+                upsert(table, batch, key, [count])
             else:
                 table.write(batch, partition_by)
 

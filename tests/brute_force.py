@@ -1,7 +1,8 @@
 """Slow and obvious versions of calculations that SQL cannot state."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -18,6 +19,21 @@ def cents_total(amounts: Iterable[float | Decimal | None]) -> Decimal | None:
     return sum(rounded) if rounded else None
 
 
+def column_totals(columns: Sequence[str], rows: Sequence[Sequence]) -> Iterator[tuple]:
+    """For each column its name, rows, nulls, and the total or, of doubles, the mean."""
+
+    def number(value: object) -> object:
+        if isinstance(value, datetime):
+            return (value - datetime(1970, 1, 1)) // timedelta(seconds=1)
+        return len(value) if isinstance(value, str) else value
+
+    for index, column in enumerate(columns):
+        values = [number(row[index]) for row in rows if row[index] is not None]
+        total = sum(values) if values else None
+        figures = (None, total / len(values)) if isinstance(total, float) else (total, None)
+        yield column, len(rows), len(rows) - len(values), *figures
+
+
 def mean_distance(points: np.ndarray, position: Sequence[float]) -> float:
     """The mean straight-line distance from the position to rows of (x, y)."""
     return float(np.linalg.norm(points - position, axis=1).mean())

@@ -67,4 +67,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import tomllib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
@@ -88,12 +89,20 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(spark: SparkSession, query: Callable, snapshot_dir: str) -> None:
-    """Hold a query's columns and rows to those of its SQL statement."""
+def result_types(query_name: str) -> list[tuple[str, str]]:
+    """The columns and types that a query promises."""
+    promises = tomllib.loads(Path(__file__).with_name("result_types.toml").read_text())
+    area, name = query_name.split(".")
+    return [tuple(column.split()) for column in promises[area][name]]
+
+
+def assert_matches_sql(spark: SparkSession, query: Callable, snapshot_dir: str) -> DataFrame:
+    """Hold a query's columns and rows to those of its SQL statement, and return its result."""
     columns, expected = run_sql(sql_for(query), snapshot_dir)
     actual = query(spark, snapshot_dir)
     assert actual.columns == columns
     assert_same_rows(actual, expected)
+    return actual
 
 
 def data_files(folder: Path | str) -> set[Path]:

@@ -7,7 +7,7 @@ from collections import Counter
 from cartlake.jobs import csv_intake, queries
 from cartlake.sources.lake import Lake
 from tests.awkward import at
-from tests.support import assert_same_rows, expected_rows, frame
+from tests.support import assert_same_rows, expected_rows, frame, write_file
 
 LONG_TEXT = 'a "b",\r\n' * 20_000
 LONG_FIELD = '"' + LONG_TEXT.replace('"', '""') + '"'
@@ -48,23 +48,27 @@ def test_each_record_gets_the_first_verdict_that_applies(spark):
     assert_same_rows(judged.select("record_id", "verdict"), expected)
 
 
-def test_each_record_is_stored_once_however_often_it_is_loaded(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path))
-    for delivery in ("monday", "tuesday", "monday"):
-        csv_intake.load_records(frame(spark, "csv_records", RECORDS), lake, delivery)
-
-    def on_both_days(rows):
-        return [(*row, delivery) for row in rows for delivery in ("monday", "tuesday")]
+def test_each_record_is_stored_once_as_the_feed_grows_and_is_rewritten(spark, tmp_path):
+    feed, lake = tmp_path / "raw_csv_records.parquet", Lake(spark, str(tmp_path / "store"))
+    days = [
+        {"monday": RECORDS[::2]},
+        {"tuesday": RECORDS[1::2]},
+        {"monday": RECORDS[:3], "tuesday": RECORDS[3:]},
+    ]
+    for new_files in days:
+        for name, records in new_files.items():
+            write_file(feed / name, "csv_records", records)
+        queries.csv_load_quarantine(spark, str(tmp_path), str(tmp_path / "store"))
 
     loaded = {
-        "payments": [("o1", -7, 'a,"b"', None, 10.5), (" ", 2147483647, "\\", None, None)],
-        "geolocation": [("01001", -23.0, -46.5, None, "AA")],
-        "reviews": [("r1", "o1", 5, None, LONG_TEXT, at("2024-02-29 23:59:59"), None)],
+        "payments": [("o1", -7, 'a,"b"', None, 10.5, 0), (" ", 2147483647, "\\", None, None, 1)],
+        "geolocation": [("01001", -23.0, -46.5, None, "AA", 2)],
+        "reviews": [("r1", "o1", 5, None, LONG_TEXT, at("2024-02-29 23:59:59"), None, 3)],
     }
     for name, rows in loaded.items():
-        assert_same_rows(lake.bronze.read(f"delivered_{name}"), on_both_days(rows))
+        assert_same_rows(lake.bronze.read(f"delivered_{name}"), rows)
     rejected = [(*record, case[0]) for record, case in zip(RECORDS, CASES) if case[0] != "loaded"]
-    assert_same_rows(lake.quarantine.read("records"), on_both_days(rejected))
+    assert_same_rows(lake.quarantine.read("records"), rejected)
 
 
 def test_fields_agree_with_the_standard_csv_reader(spark, medium_dir):

@@ -1,6 +1,8 @@
 """CSV exports come back character for character, or the read fails."""
 
+import csv
 import gzip
+import io
 import random
 
 import pytest
@@ -8,13 +10,27 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from cartlake.session import temporary_settings
-from cartlake.sources.exports import MAX_UNSPLIT_BYTES, read_export, write_export
+from cartlake.sources import csv_blocks
+from cartlake.sources.exports import read_export, write_export
 from cartlake.sources.lake import RawFolder
 from cartlake.sources.schemas import SCHEMAS, SOURCE_SCHEMAS
 from tests import awkward
-from tests.support import assert_same_rows, frame, padded, write_csv
+from tests.support import assert_same_rows, final_plan, frame, padded, write_csv
 
-both_readers = pytest.mark.parametrize("unsplit", [MAX_UNSPLIT_BYTES, 0], ids=["whole", "blocks"])
+SELLER_HEADER = ",".join(SCHEMAS["sellers"].names)
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
+
+
+@pytest.fixture(params=[1, 13], ids=["whole", "in blocks"])
+def any_cut(spark, request):
+    """Read every file in one piece, or the export in about 13 blocks however small it is."""
+    settings = {
+        "spark.sql.files.minPartitionNum": str(request.param),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with temporary_settings(spark, settings):
+        yield
 
 
 def hostile_reviews(count: int) -> list[tuple]:
@@ -36,45 +52,73 @@ def test_round_trip(spark, tmp_path, name):
     assert_same_rows(read_export(spark, path, SCHEMAS[name]), padded(name, rows))
 
 
-@both_readers
-def test_round_trip_of_hostile_text(spark, tmp_path, unsplit):
+def test_round_trip_of_hostile_text(spark, tmp_path, any_cut):
     path, reviews = str(tmp_path / "reviews"), hostile_reviews(3000)
-    write_export(frame(spark, "reviews", reviews), path)
-    assert_same_rows(read_export(spark, path, SCHEMAS["reviews"], unsplit), reviews)
+    write_export(frame(spark, "reviews", reviews).coalesce(1), path)
+    assert_same_rows(read_export(spark, path, SCHEMAS["reviews"]), reviews)
 
 
-@both_readers
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_hostile_text_from_another_writer(spark, tmp_path, line_end, unsplit):
+def test_files_with_different_line_ends_from_another_writer(spark, tmp_path, any_cut):
     reviews = hostile_reviews(600) + padded("reviews", awkward.REVIEWS)
-    write_csv(tmp_path / "a.csv", "reviews", reviews[:200], line_end)
-    write_csv(tmp_path / "b.csv", "reviews", reviews[200:], line_end)
-    write_csv(tmp_path / "header only.csv", "reviews", [], line_end)
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert_same_rows(read_export(spark, str(tmp_path), SCHEMAS["reviews"], unsplit), reviews)
+    write_csv(tmp_path / "a.csv", "reviews", reviews[:200], "\n")
+    write_csv(tmp_path / "b.csv", "reviews", reviews[200:], "\r\n")
+    write_csv(tmp_path / "header only.csv", "reviews", [], "\r\n")
+    (tmp_path / "empty.csv").touch()
+    assert_same_rows(read_export(spark, str(tmp_path), SCHEMAS["reviews"]), reviews)
+
+
+def test_only_empty_text_becomes_null(spark, tmp_path, any_cut):
+    content = f'\ufeff{SELLER_HEADER}\ns1,00042,"",  \n\n{SELLER_HEADER}'
+    (tmp_path / "sellers.csv").write_text(content, encoding="utf-8")
+    sellers = read_export(spark, str(tmp_path), SCHEMAS["sellers"])
+    assert_same_rows(sellers, [("s1", "00042", None, "  "), SCHEMAS["sellers"].names])
 
 
-@both_readers
-def test_only_empty_text_becomes_null(spark, tmp_path, unsplit):
-    header = ",".join(SCHEMAS["sellers"].names)
-    (tmp_path / "sellers.csv").write_text(f'\ufeff{header}\ns1,00042,"",  \n', encoding="utf-8")
-    sellers = read_export(spark, str(tmp_path), SCHEMAS["sellers"], unsplit)
-    assert_same_rows(sellers, [("s1", "00042", None, "  ")])
+def test_columns_are_found_by_the_header_of_each_file(spark, tmp_path, any_cut):
+    (tmp_path / "a.csv").write_text(f"{SELLER_HEADER}\ns1,01,vale,AA\n")
+    header = 'seller_state,"a, b",seller_city,"seller_id",seller_zip_code_prefix'
+    (tmp_path / "b.csv").write_text(f'{header}\r\nBB,"left\nout",serra,s2,02\r\n')
+    sellers = read_export(spark, str(tmp_path), SCHEMAS["sellers"])
+    assert_same_rows(sellers, [("s1", "01", "vale", "AA"), ("s2", "02", "serra", "BB")])
+
+
+def test_a_quote_inside_an_unquoted_field_is_a_character(spark, tmp_path, any_cut):
+    chance = random.Random(4)
+    fields = ['d"oeste', 'x""', "plain", '"a\nb"', '",""\n"",\r\n"', '"\n"', '"c"']
+    content = "".join(",".join(chance.choices(fields, k=4)) + "\n" for _ in range(400))
+    (tmp_path / "sellers.csv").write_text(f"{SELLER_HEADER}\n{content}")
+    sellers = read_export(spark, str(tmp_path), SCHEMAS["sellers"])
+    assert_same_rows(sellers, csv.reader(io.StringIO(content, newline="")))
 
 
-@both_readers
 @pytest.mark.parametrize(
-    ("header", "record"),
-    [
-        (SCHEMAS["payments"].names, "o1,first,boleto,1,2.5"),
-        (SCHEMAS["payments"].names, "o1,1,boleto"),
-        (sorted(SCHEMAS["payments"].names), "o1,1,boleto,1,2.5"),
-    ],
+    "record",
+    ["o1,first,boleto,1,2.5", "o1,1,boleto", 'o1,1,"bo"leto,1,2', 'o1,1,"open,1,2\no2,1,a,1,2'],
 )
-def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, header, record, unsplit):
-    (tmp_path / "payments.csv").write_text(f"{','.join(header)}\n{record}\n")
-    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED|header does not"):
-        read_export(spark, str(tmp_path), SCHEMAS["payments"], unsplit).collect()
+def test_a_record_that_does_not_fit_the_schema_fails(spark, tmp_path, record, any_cut):
+    (tmp_path / "payments.csv").write_text(f"{','.join(SCHEMAS['payments'].names)}\n{record}\n")
+    with pytest.raises(SPARK_ERRORS, match="malformed .*payments.csv"):
+        read_export(spark, str(tmp_path), SCHEMAS["payments"]).collect()
+
+
+def test_a_quote_that_is_never_closed_does_not_gather_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 1000)
+    (tmp_path / "sellers.csv").write_text(f'{SELLER_HEADER}\n"' + "s1,01,vale,AA\n" * 50_000)
+    with pytest.raises(PySparkException, match="ValueError: malformed record"):
+        read_export(spark, str(tmp_path), SCHEMAS["sellers"]).collect()
+
+
+def test_a_header_without_a_column_fails_before_anything_is_read(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", "sellers", awkward.SELLERS)
+    (tmp_path / "b.csv").write_text(SELLER_HEADER.replace("seller_city", "Seller_City"))
+    with pytest.raises(ValueError, match="b.csv lacks seller_city"):
+        read_export(spark, str(tmp_path), SCHEMAS["sellers"])
+
+
+def test_single_line_records_are_neither_shuffled_nor_sent_to_python(spark, tmp_path, any_cut):
+    write_csv(tmp_path / "sellers.csv", "sellers", [("s1", "01", 'a "b", c', "AA")] * 100)
+    plan = final_plan(read_export(spark, str(tmp_path), SCHEMAS["sellers"]))
+    assert "hashpartitioning" not in plan and "Arrow" not in plan
 
 
 def test_a_compressed_export_is_read_like_a_plain_one(spark, tmp_path):
@@ -84,16 +128,11 @@ def test_a_compressed_export_is_read_like_a_plain_one(spark, tmp_path):
     assert_same_rows(read_export(spark, str(packed), SCHEMAS["reviews"]), hostile_reviews(50))
 
 
-@pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")])
-def test_files_with_different_line_ends_fail_rather_than_change_text(spark, tmp_path, line_ends):
-    for name, line_end in zip("ab", line_ends):
-        write_csv(tmp_path / f"{name}.csv", "sellers", awkward.SELLERS, line_end)
-    with pytest.raises((Py4JJavaError, PySparkException), match="header"):
-        read_export(spark, str(tmp_path), SCHEMAS["sellers"]).collect()
-
-
-def test_tables_are_found_by_name_or_by_pattern(spark, tmp_path):
-    write_csv(tmp_path / "shop_sellers [2024].csv", "sellers", awkward.SELLERS)
+def test_tables_are_found_by_name_or_by_pattern_and_stray_files_are_not(spark, tmp_path):
+    write_csv(tmp_path / "shop_sellers [2024].csv", "sellers", awkward.SELLERS[:2])
+    write_csv(tmp_path / "sellers" / "more.CSV", "sellers", awkward.SELLERS[2:])
+    for stray in ("sellers.csv.bak", "sellers/more.csv~", "old_sellers/a.csv", "._sellers.csv"):
+        write_csv(tmp_path / stray, "sellers", awkward.SELLERS)
     write_csv(tmp_path / "names.csv", "translation", awkward.TRANSLATION)
     raw = RawFolder(spark, str(tmp_path), {"translation": "names.csv"})
 

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from cartlake.jobs import layer_reports, medallion
+from cartlake.jobs import inventory, layer_reports, medallion
 from cartlake.jobs.queries import silver_build
 from cartlake.kpi import queries as kpi
 from cartlake.plans import queries as plans
@@ -20,7 +20,16 @@ from cartlake.sources.schemas import SOURCE_SCHEMAS
 from cartlake.sql_specs import sql_for
 from tests import awkward
 from tests.brute_force import cents_total
-from tests.support import assert_same_rows, expected_rows, final_plan, padded, run_sql, write_csv
+from tests.support import (
+    assert_same_rows,
+    expected_rows,
+    final_plan,
+    frame,
+    padded,
+    result_types,
+    run_sql,
+    write_csv,
+)
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +116,57 @@ def test_figures_read_stored_gold_without_joining_again(spark, lake_dir, awkward
     assert_same_rows(figures, expected_rows(sql_for(query), awkward_dir))
 
 
+def test_figures_follow_a_rebuilt_silver_although_gold_is_older(spark, lake_dir):
+    lake = Lake(spark, lake_dir)
+    write_csv(Path(lake_dir, "0_raw/payments.csv"), "payments", [("o1", 1, "boleto", 1, 7.0)])
+    medallion.load_bronze(lake.raw, lake.bronze)
+    medallion.build_silver(lake.bronze, lake.silver)
+    assert_same_rows(kpi.average_cart(spark, lake_dir), [(1, 7, 7.0)])
+
+
+def test_totals_and_summary_of_a_lake(spark, lake_dir):
+    lake, is_payments = Lake(spark, lake_dir), "table_name IN ('payments', 'sales', 'translation')"
+    totals = [
+        ("bronze", "payments", 15, 3, Decimal("108.91")),
+        ("bronze", "translation", 3, 0, None),
+        ("silver", "payments", 15, 4, Decimal("108.91")),
+        ("gold", "sales", 12, 3, Decimal("87.91")),
+    ]
+    assert_same_rows(inventory.lake_totals(lake).where(is_payments), totals)
+
+    summary = inventory.build_summary(lake, {"bronze": [], "silver": [], "gold": ["sales"]})
+    rows = [
+        ("bronze", "payments", 15, 14, True),
+        ("bronze", "translation", 3, 3, True),
+        ("silver", "payments", 15, 13, True),
+        ("gold", "sales", 12, 10, False),
+    ]
+    assert_same_rows(summary.where(is_payments), rows)
+
+
+def test_totals_of_each_type_of_column(spark):
+    schema = "t string, n smallint, m decimal(10,2), b boolean, at timestamp_ntz, x double"
+    rows = [
+        ("a😀 ", 32767, Decimal("0.01"), True, awkward.at("1970-01-02 00:00:01.9"), 1.0),
+        (None, 32767, Decimal("-1.00"), False, awkward.at("1970-01-01 00:00:00.9"), 2.0),
+        (),
+    ]
+    tables = {"kinds": frame(spark, schema, rows)}
+    assert_same_rows(
+        inventory.column_totals({"gold": tables}).drop("layer", "table_name", "row_count"),
+        [
+            ("t", 2, 3, None),
+            ("n", 1, 65534, None),
+            ("m", 1, Decimal("-0.99"), None),
+            ("b", 1, 1, None),
+            ("at", 1, 86_401, None),
+            ("x", 1, None, 1.5),
+        ],
+    )
+    texts = inventory.text_totals(tables).where("column_name IN ('t', 'at')").drop("table_name")
+    assert_same_rows(texts, [("t", 1, "string", 3, 2, 3), ("at", 5, "timestamp", 3, 1, None)])
+
+
 def test_bucketed_silver_is_the_same_and_joins_without_a_shuffle(spark, lake_dir, awkward_dir):
     written = medallion.raw_to_gold(spark, lake_dir, buckets=3)
     assert written["silver"] == list(ORDER_TABLES)
@@ -124,7 +184,8 @@ def test_reports_are_stored_beside_the_layers(spark, lake_dir, awkward_dir):
     layer_reports.report_on_bronze(lake.bronze, lake.reports)
     layer_reports.report_on_cleaning(lake.bronze, lake.reports)
 
-    for query in (quality.table_overview, quality.null_counts, quality.duplicate_rows):
+    checks = quality.null_counts, quality.duplicate_rows, quality.repeated_zips
+    for query in (quality.table_overview, *checks):
         expected = expected_rows(sql_for(query), awkward_dir)
         assert_same_rows(lake.reports.read(query.__name__), expected)
     zip_keys = lake.reports.read("join_keys").where("key_name = 'zip_code_prefix'")
@@ -135,7 +196,9 @@ def test_the_silver_job_returns_control_totals_of_every_column(spark, medium_dir
     expected = []
     for name in SILVER_TABLES:
         columns, rows = run_sql(sql_for(getattr(plans, f"silver_{name}")), medium_dir)
+        types = dict(result_types(f"plans.silver_{name}"))
         for column, values in zip(columns, zip(*rows)):
+            kind = types[column].removesuffix("_ntz")
             total = cents_total(value for value in values if isinstance(value, int | Decimal))
-            expected.append((name, column, len(rows), values.count(None), total))
-    assert_same_rows(silver_build(spark, medium_dir).drop("data_type"), expected)
+            expected.append((name, column, kind, len(rows), values.count(None), total))
+    assert_same_rows(silver_build(spark, medium_dir), expected)

@@ -1,13 +1,22 @@
 """Order updates give the same tables in whatever batches, and however often, they are applied."""
 
+import pytest
+
 from cartlake.jobs import order_changes, queries
+from cartlake.plans.catalog import open_catalog
 from cartlake.plans.gold import MONTH
-from cartlake.plans.queries import gold_sales
 from cartlake.sources.lake import Lake
 from cartlake.sources.table import StoredTable
 from cartlake.sql_specs import sql_for
 from tests import awkward
-from tests.support import assert_same_rows, data_files, expected_rows, frame
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    expected_rows,
+    frame,
+    write_file,
+    write_snapshot,
+)
 
 
 def test_batches_may_come_backwards_and_twice(spark, tmp_path, awkward_dir):
@@ -23,19 +32,33 @@ def test_batches_may_come_backwards_and_twice(spark, tmp_path, awkward_dir):
     )
 
 
-def test_export_batches_hold_every_update_once_and_in_order(spark):
+def test_a_rerun_merges_only_export_days_that_are_new_or_have_grown(spark, tmp_path, awkward_dir):
+    table = StoredTable(spark, str(tmp_path / "orders"))
+    order_changes.store_orders(table, frame(spark, "orders", awkward.ORDERS))
     updates = frame(spark, "order_updates", awkward.ORDER_UPDATES)
-    batches = [batch.collect() for batch in order_changes.export_batches(updates, days=4)]
-    assert [sorted(row.update_id for row in batch) for batch in batches] == [
-        [2, 2, 3, 4],
-        [5, 6],
-        [1, 7],
-    ]
+    feeds = [updates.where("update_id <> 4")] * 2 + [updates] * 2
+    assert [order_changes.merge_feed(table, feed, batch_days=4) for feed in feeds] == [3, 0, 1, 0]
+    assert_same_rows(
+        table.read().select(*order_changes.ORDER_COLUMNS, "updated_at"),
+        expected_rows(sql_for(queries.orders_upsert), awkward_dir),
+    )
+
+
+@pytest.mark.parametrize("query", [queries.orders_upsert, queries.gold_sales_refresh])
+def test_a_kept_store_follows_changed_exports(spark, tmp_path, query):
+    data_dir, store_dir = write_snapshot(tmp_path / "data", **awkward.TABLES), f"{tmp_path}/store"
+    query(spark, data_dir, store_dir)
+
+    more = {"orders": awkward.order("o12", "c1", "shipped", "2024-12-01"), "payments": ("o1", 9)}
+    for name, row in more.items():
+        write_file(tmp_path / "data" / f"raw_{name}.parquet", name, [*awkward.TABLES[name], row])
+    assert_same_rows(query(spark, data_dir, store_dir), expected_rows(sql_for(query), data_dir))
 
 
 def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(spark, tmp_path, awkward_dir):
     sales = Lake(spark, str(tmp_path)).gold.table("sales")
-    sales.write(gold_sales(spark, awkward_dir), partition_by=MONTH)
+    tables = open_catalog(spark, awkward_dir)
+    sales.write(tables.gold("sales"), MONTH, tables.gold_origin("sales"))
     before = data_files(sales.path)
 
     expected = expected_rows(sql_for(queries.gold_sales_refresh), awkward_dir)

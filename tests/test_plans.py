@@ -1,18 +1,23 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.analytics import queries as analytics
+from cartlake.jobs.feeds import exported_on
 from cartlake.kpi import queries as kpi
+from cartlake.kpi import reports
 from cartlake.operators.joins import join_summary
 from cartlake.plans import gold
 from cartlake.plans import queries as plans
 from cartlake.quality import queries as quality
 from cartlake.session import temporary_settings
+from cartlake.sources.lake import Snapshot
 from cartlake.sources.schemas import SOURCE_SCHEMAS
+from cartlake.sources.scratch import materialize
 from tests.awkward import order
 from tests.support import final_plan, frame
 
@@ -52,6 +57,32 @@ def test_null_counts_read_each_table_once(spark, small_dir):
     assert scanned_tables(plan) == sorted(SOURCE_SCHEMAS)
 
 
+def test_the_scorecard_reads_each_table_once_for_each_gold_table(spark, small_dir):
+    once = ["order_items", "payments", "products", "reviews", "sellers", "translation"]
+    plan = final_plan(kpi.scorecard(spark, small_dir)).partition("== Initial Plan ==")[2]
+    assert scanned_tables(plan) == sorted([*once, "orders", "orders"])
+
+
+def test_the_report_reduces_sales_to_months_and_types_at_once(spark, small_dir, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(reports, "materialize", store)
+    inputs = plans.gold_sales_items, plans.gold_deliveries_reviews, plans.gold_products_sellers
+    reports.analyst_report(*(table(spark, small_dir) for table in inputs))
+    assert len(stored) == 2 and max(stored) <= 24
+
+
+def test_a_batch_of_updates_is_chosen_by_the_scan(spark, small_dir):
+    batch = Snapshot(spark, small_dir).read("order_updates").where(exported_on([date(2025, 1, 9)]))
+    plan = final_plan(batch)
+    assert "GreaterThanOrEqual(exported_at,2025-01-09" in plan
+    assert "LessThan(exported_at,2025-01-10" in plan
+
+
 def test_rankings_are_cut_before_they_are_gathered(spark, small_dir):
     assert "TakeOrderedAndProject" in final_plan(kpi.top_sellers(spark, small_dir))
     plan = final_plan(kpi.top_sellers_by_category(spark, small_dir))

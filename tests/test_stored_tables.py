@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cartlake.operators.merge import replace_keys, upsert
+from cartlake.operators import merge
+from cartlake.operators.merge import compact, replace_keys, upsert
 from cartlake.session import temporary_settings
-from cartlake.sources.scratch import materialize, materialized
+from cartlake.sources.scratch import materialize, materialize_result, materialized
 from cartlake.sources.table import StoredTable, UnfinishedTableError
 from tests.support import assert_same_rows, data_files, frame
 
@@ -71,11 +72,42 @@ def test_upsert_takes_only_newer_versions_and_spares_other_partitions(spark, tab
     before = data_files(table.path)
     changes = [("a", 0, "09"), ("b", 2, "04"), ("c", 0, "03"), ("d", 1, "03")]
     upsert(table, frame(spark, SCHEMA, changes), "key", ["version"])
-
     assert_same_rows(table.read(), [ROWS[0], *changes[1:]])
+    assert data_files(table.path) == before
+
+    compact(table)
+    assert_same_rows(table.read_files(), [ROWS[0], *changes[1:]])
+    assert table.changes.read().isEmpty()
     assert {file.parent.name for file in before & data_files(table.path)} == {"part=01"}
 
 
+def test_upsert_reads_nothing_of_the_table(spark, table):
+    for file in data_files(table.path):
+        Path(table.path, file).write_text("corrupted on purpose")
+    for version in (2, 3):
+        upsert(table, frame(spark, SCHEMA, [("a", version, "01")]), "key", ["version"])
+    assert table.changes.read().count() == 2
+
+
+def test_changes_are_folded_in_once_they_have_grown(spark, table, monkeypatch):
+    monkeypatch.setattr(merge, "COMPACT_AT_BYTES", 0)
+    upsert(table, frame(spark, SCHEMA, [("a", 2, "01")]), "key", ["version"])
+    assert_same_rows(table.read_files(), [("a", 2, "01"), *ROWS[1:]])
+    assert table.is_current("first")
+
+
+def test_every_change_gives_a_new_version_and_survives_a_torn_receipt(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "foreign"))
+    table = StoredTable(spark, str(tmp_path / "foreign"))
+    versions = {table.version()}
+    for note in "ab":
+        table.append(spark.range(1).withColumn("note", F.lit(note)))
+        versions.add(table.version())
+        Path(table.path, "_receipt.json").write_text("")
+    assert len(versions) == 3
+    assert_same_rows(table.read(), [(0, None), (1, None), (0, "a"), (0, "b")])
+
+
 def test_a_merge_that_was_stopped_is_finished_by_the_next(spark, table, monkeypatch):
     def lose_the_partition_and_stop(self, folders):
         for file in Path(self.path, "part=01").iterdir():
@@ -106,3 +138,15 @@ def test_a_scratch_table_for_a_block_is_removed_and_nothing_else(spark):
         assert rows.count() == 3
     assert set(shared.iterdir()) == before
     assert kept.count() == 2
+
+
+def test_a_stored_result_outlives_the_steps_that_led_to_it(spark):
+    def doubled(rows, times):
+        inner = materialize_result(doubled, rows, times - 1) if times > 1 else rows
+        return materialize(inner).union(inner)
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    given = materialize(spark.range(2))
+    before = set(shared.iterdir())
+    assert materialize_result(doubled, given, 2).count() == 8
+    assert len(set(shared.iterdir()) ^ before) == 1

@@ -7,13 +7,22 @@ import pytest
 
 from cartlake.plans import queries as plans
 from cartlake.plans.gold import MONTH
+from cartlake.session import temporary_settings
 from cartlake.sources.lake import Snapshot
 from cartlake.sql_specs import sql_for
-from cartlake.streaming import lake_tables, matching, order_feed
+from cartlake.streaming import lake_tables, order_feed
 from cartlake.streaming.runner import StreamTarget
 from tests import awkward
 from tests.awkward import at
-from tests.support import assert_same_rows, expected_rows, final_plan, padded, write_csv, write_file
+from tests.support import (
+    assert_same_rows,
+    expected_rows,
+    final_plan,
+    frame,
+    padded,
+    write_csv,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -44,6 +53,29 @@ def test_reviews_are_loaded_exactly_once(run_with_stops, line_end):
     assert_same_rows(stored, padded("reviews", awkward.REVIEWS))
 
 
+def test_a_stream_that_started_on_an_empty_folder_takes_any_line_end(spark, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    target = StreamTarget(str(tmp_path / "table"), str(tmp_path / "state"), "100 milliseconds")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        query = lake_tables.load_reviews(spark, str(landing), target)
+    try:
+        for name, line_end in {"first": "\r\n", "second": "\n"}.items():
+            write_csv(tmp_path / name, "reviews", awkward.REVIEWS, line_end)
+            (tmp_path / name).rename(landing / name)
+        # The first wait may end with a look at the folder from before the files landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(target.table(spark).read(), padded("reviews", awkward.REVIEWS) * 2)
+
+
+def test_control_totals_of_reviews(spark):
+    totals = lake_tables.review_control_totals(frame(spark, "reviews", awkward.REVIEWS[:5]))
+    expected = [("2024-03", 2, 1, 2, 46, 2), ("2024-01", 1, 1, 1, 8, 5), ("2024-04", 1, 1, 0, 0, 9)]
+    assert_same_rows(totals, [*expected, (None, 1, 1, 1, 1, 0)])
+
+
 def test_zip_positions_weigh_every_point_alike(run_with_stops, awkward_dir):
     stored = run_with_stops(lake_tables.track_zip_positions, "geolocation")
     statement = """SELECT geolocation_zip_code_prefix, count(*), avg(geolocation_lat),
@@ -62,7 +94,7 @@ def test_monthly_revenue_equals_gold_sales(spark, run_with_stops, awkward_dir):
 def test_reviews_meet_their_orders_whichever_comes_first(run_with_stops, awkward_dir):
     stored = run_with_stops(lake_tables.match_deliveries_and_reviews, "orders", "reviews")
     expected = expected_rows(sql_for(plans.gold_deliveries_reviews), awkward_dir)
-    assert_same_rows(stored.drop("review_id", matching.BATCH), expected)
+    assert_same_rows(stored.drop("review_id"), expected)
 
 
 def test_an_older_update_never_replaces_a_newer_status(run_with_stops):
