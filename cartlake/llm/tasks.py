@@ -1,6 +1,7 @@
 """Running Python over Arrow batches on the executors, a bounded amount of text at a time."""
 
 import io
+import os
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
@@ -27,16 +28,17 @@ _KEPT = "_kept"
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even where it is not installed on them."""
-    package, archive = Path(cartlake.__file__).parent, io.BytesIO()
-    if not package.is_dir():  # It came as a zip file, which spark-submit has already sent.
-        return
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for module in package.rglob("*.py"):
-            zipped.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = scratch_folder(spark, "code")
-    path = f"{folder}/{Path(folder).name}.zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(files.absolute(spark, path))
+    context, package = spark.sparkContext, Path(cartlake.__file__).parent
+    if context.master.partition("[")[0] == "local":
+        paths = (str(package.parent), context.environment.get("PYTHONPATH"))
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+    elif package.is_dir():  # Otherwise it came as a zip file, which spark-submit has already sent.
+        with zipfile.ZipFile(archive := io.BytesIO(), "w") as zipped:
+            for module in package.rglob("*.py"):
+                zipped.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        folder = files.absolute(spark, scratch_folder(spark, "code"))
+        files.write_bytes(spark, path := f"{folder}/{Path(folder).name}.zip", archive.getvalue())
+        context.addPyFile(path)
 
 
 def utf8(text: Column | str) -> Column:
