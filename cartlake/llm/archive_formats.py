@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
@@ -26,6 +27,10 @@ _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _READ_BYTES = 1 << 20
 
 
+class DamagedArchiveError(ValueError):
+    """The rest of a file is not in the format of its archive."""
+
+
 class ArcRecord(NamedTuple):
     """The named fields of a header line, and the bytes that follow it."""
 
@@ -68,7 +73,7 @@ def read_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         while head[-1].strip():
             head.append(stream.readline())
         fields = named_fields(b"".join(head))
-        block = _read_up_to(stream, length := int(fields["content-length"]))
+        block = _read_up_to(stream, length := int(fields.get("content-length", "")))
         if len(block) < length:
             raise ValueError(f"the file ends inside record {fields.get('warc-record-id')}")
         yield fields, block
@@ -107,8 +112,8 @@ def open_archive(path: str) -> Iterator[BinaryIO]:
     with io.BufferedReader(file_system.open_input_stream(location, None), _READ_BYTES) as stream:
         try:
             yield gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
-        except (ValueError, EOFError) as error:
-            raise ValueError(f"{path}: {error}") from error
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+            raise DamagedArchiveError(f"{path}: {error}") from error
 
 
 @contextmanager

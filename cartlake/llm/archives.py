@@ -7,6 +7,7 @@ WARC file for each ARC file, in which later captures of a payload are revisit re
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 from string import punctuation
@@ -21,7 +22,7 @@ from cartlake.llm import archive_formats as formats
 from cartlake.llm.tasks import CHUNK_BYTES, map_batches
 from cartlake.operators.joins import join_summary
 from cartlake.sources import files
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, release
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -34,7 +35,9 @@ _RECORDS = (
     " refers_to string, payload_digest string, warc_headers map<string,string>,"
     " http_headers map<string,string>, payload binary"
 )
-_MANIFEST = "arc_file string, warc_file string, records long, revisits long, truncated long"
+_MANIFEST = (
+    "arc_file string, warc_file string, records long, revisits long, truncated long, damage string"
+)
 _ROW_BYTES = 1000
 
 
@@ -45,6 +48,7 @@ def convert_arc_to_warc(
     *,
     min_revisit_bytes: int = 0,
     precedence: Column | str = "date",
+    strict: bool = True,
 ) -> DataFrame:
     """Write a gzipped WARC file for each ARC file under a path or glob, and return their list.
 
@@ -56,9 +60,10 @@ def convert_arc_to_warc(
 
     Returns arc_file, warc_file and the numbers of records, revisits and truncated records. Empty
     payloads are payloads like any other, and a block that ends before its declared length is marked
-    as truncated. A file that is no ARC file fails the job. No files give no rows.
+    as truncated. A file that cannot be read to its end is converted up to that point, and `damage`
+    says why; if `strict`, the job then fails after converting the rest. No files give no rows.
     """
-    arc_files = _list_files(spark, arc_path)
+    arc_files = files.listing(spark, arc_path).select("path")
     captures = materialize(map_batches(arc_files, _index_captures, _CAPTURES))
     revisits = _revisits(captures.where(F.col("payload_bytes") >= min_revisit_bytes), precedence)
     files.make_folder(spark, warc_folder)
@@ -72,10 +77,14 @@ def convert_arc_to_warc(
     plans = (
         arc_files.toDF("arc_file")
         .unionByName(revisits, allowMissingColumns=True)
-        .repartitionByRange(max(arc_files.count(), 1), "arc_file")
+        .repartition(max(arc_files.count(), 1), "arc_file")
         .sortWithinPartitions("arc_file", F.asc_nulls_last("position"))
     )
-    return materialize(map_batches(plans, convert, _MANIFEST))
+    manifest = materialize(map_batches(plans, convert, _MANIFEST))
+    release(captures)
+    if strict and (damaged := manifest.where(F.col("damage").isNotNull()).first()):
+        raise formats.DamagedArchiveError(damaged.damage)
+    return manifest
 
 
 def read_warc_records(spark: SparkSession, path: str) -> DataFrame:
@@ -88,7 +97,7 @@ def read_warc_records(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         return _in_columns(record for row in _rows(batches) for record in _warc_rows(row["path"]))
 
-    return map_batches(_list_files(spark, path), read, _RECORDS)
+    return map_batches(files.listing(spark, path).select("path"), read, _RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -103,27 +112,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return whole.unionByName(revisits, allowMissingColumns=True)
 
 
-def _list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The paths of the files, dealt over tasks by their sizes. Their content is not read."""
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")
+def _index_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return _in_columns(capture for row in _rows(batches) for capture in _captures(row["path"]))
 
 
-def _index_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return _in_columns(
-        {
-            "arc_file": row["path"],
-            "position": position,
-            "record_id": fields["WARC-Record-ID"],
-            "url": fields["WARC-Target-URI"],
-            "date": fields["WARC-Date"],
-            "http_headers": formats.named_fields(head),
-            "payload_digest": fields["WARC-Payload-Digest"],
-            "payload_bytes": len(payload),
-        }
-        for row in _rows(batches)
-        for position, (fields, head, payload) in enumerate(_equivalent_records(row["path"]))
-        if fields["WARC-Type"] == "response" and not fields["WARC-Truncated"]
-    )
+def _captures(arc_file: str) -> Iterator[dict]:
+    """The whole responses of a file. Damage is met again, and reported, when it is converted."""
+    with suppress(formats.DamagedArchiveError):
+        for position, (fields, head, payload) in enumerate(_equivalent_records(arc_file)):
+            if fields["WARC-Type"] == "response" and not fields["WARC-Truncated"]:
+                yield {
+                    "arc_file": arc_file,
+                    "position": position,
+                    "record_id": fields["WARC-Record-ID"],
+                    "url": fields["WARC-Target-URI"],
+                    "date": fields["WARC-Date"],
+                    "http_headers": formats.named_fields(head),
+                    "payload_digest": fields["WARC-Payload-Digest"],
+                    "payload_bytes": len(payload),
+                }
 
 
 def _revisits(captures: DataFrame, precedence: Column | str) -> DataFrame:
@@ -141,28 +148,38 @@ def _revisits(captures: DataFrame, precedence: Column | str) -> DataFrame:
 
 
 def _convert_file(arc_file: str, revisits: Iterator[dict], folder: str) -> dict:
-    """Write one WARC file. The revisits come in order, followed by a row without a position."""
+    """Write one WARC file, under a name that no ARC file in another folder leads to."""
     stem = arc_file.rpartition("/")[2].removesuffix(".gz").removesuffix(".arc")
     name = f"{stem}-{hashlib.sha1(arc_file.encode()).hexdigest()[:12]}.warc.gz"
-    counts, revisit = {"records": 0, "revisits": 0, "truncated": 0}, next(revisits)
+    report = {"records": 0, "revisits": 0, "truncated": 0, "damage": None}
     with formats.create_archive(f"{folder}/{name}") as stream:
-        for position, (fields, head, payload) in enumerate(_equivalent_records(arc_file)):
-            if fields["WARC-Type"] == "warcinfo":
-                fields["WARC-Filename"] = name
-            if position == revisit["position"]:
-                fields |= {
-                    "WARC-Type": "revisit",
-                    "WARC-Profile": REVISIT_PROFILE,
-                    "WARC-Refers-To": revisit["original"]["record_id"],
-                    "WARC-Refers-To-Target-URI": revisit["original"]["url"],
-                    "WARC-Refers-To-Date": revisit["original"]["date"],
-                }
-                payload, revisit = b"", next(revisits)
-                counts["revisits"] += 1
-            stream.write(formats.warc_member(fields, head + payload))
-            counts["records"] += 1
-            counts["truncated"] += fields["WARC-Truncated"] is not None
-    return {"arc_file": arc_file, "warc_file": f"{folder}/{name}", **counts}
+        try:
+            for fields, block in _with_revisits(arc_file, revisits):
+                if fields["WARC-Type"] == "warcinfo":
+                    fields["WARC-Filename"] = name
+                stream.write(formats.warc_member(fields, block))
+                report["records"] += 1
+                report["revisits"] += fields["WARC-Type"] == "revisit"
+                report["truncated"] += fields["WARC-Truncated"] is not None
+        except formats.DamagedArchiveError as error:
+            report["damage"] = str(error)
+    return {"arc_file": arc_file, "warc_file": f"{folder}/{name}", **report}
+
+
+def _with_revisits(arc_file: str, revisits: Iterator[dict]) -> Iterator[tuple[dict, bytes]]:
+    """The fields and block of each record. Revisits come in order, then a row without position."""
+    revisit = next(revisits)
+    for position, (fields, head, payload) in enumerate(_equivalent_records(arc_file)):
+        if position == revisit["position"]:
+            fields |= {
+                "WARC-Type": "revisit",
+                "WARC-Profile": REVISIT_PROFILE,
+                "WARC-Refers-To": revisit["original"]["record_id"],
+                "WARC-Refers-To-Target-URI": revisit["original"]["url"],
+                "WARC-Refers-To-Date": revisit["original"]["date"],
+            }
+            payload, revisit = b"", next(revisits)
+        yield fields, head + payload
 
 
 def _equivalent_records(arc_file: str) -> Iterator[tuple[dict, bytes, bytes]]:

@@ -9,7 +9,7 @@ import zlib
 import pytest
 from pyspark.errors import PythonException
 
-from cartlake.llm.archive_formats import read_arc, warc_member
+from cartlake.llm.archive_formats import DamagedArchiveError, read_arc, warc_member
 from cartlake.llm.archives import convert_arc_to_warc, read_warc_records, resolve_revisits
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows
@@ -115,6 +115,17 @@ def test_a_rerun_writes_the_same_bytes_with_a_gzip_member_for_each_record(spark,
     assert zlib.decompressobj(wbits=31).decompress(before).count(b"WARC/1.1\r\n") == 1
 
 
+def test_damaged_files_are_converted_as_far_as_they_go(spark, tmp_path):
+    # Corrupted on purpose.
+    sound = version_block(1) + record(1, "http://a.example", HEAD)
+    arc_files = {"a.arc": sound + b"?\n", "b.arc.gz": gzip.compress(sound) + b"??", "c.arc": sound}
+    manifest, records = convert(spark, tmp_path, arc_files, strict=False)
+    assert [bool(row.damage) for row in manifest.sort("arc_file").collect()] == [True, True, False]
+    assert records.count() == 6
+    with pytest.raises(DamagedArchiveError, match="old files/[ab].arc"):
+        convert_arc_to_warc(spark, f"{tmp_path}/old files", f"{tmp_path}/new files")
+
+
 def test_a_changed_block_is_noticed(spark, tmp_path):
     # Corrupted on purpose.
     content = gzip.decompress(warc_member({"WARC-Type": "resource"}, b"right"))
