@@ -130,7 +130,10 @@ class _Reader:
         if attributes.endswith("/") and tag not in BLOCKS and tag != "a":
             return
         element, (_, container, muted) = _element(tag, attributes), self._open[-1]
-        furniture = element.furniture or (element.is_header and not container.in_article)
+        # Within code, class names such as "comment" are there for highlighting.
+        in_code = self._depths.get("pre") or self._depths.get("code")
+        furniture = element.furniture and not (in_code and tag == "span")
+        furniture |= element.is_header and not container.in_article
         if tag in CONTAINERS or (furniture and tag in BLOCKS):
             path = f"{container.path}>{element.step}"[-_PATH_CHARACTERS:]
             inside = container.in_article or element.is_article
@@ -168,7 +171,9 @@ def _element(tag: str, attributes: str) -> _Element:
     found = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     classes, role = sorted(found.get("class", "").split()), found.get("role", "")
     label = ".".join([tag, *classes]) if classes or "id" not in found else f"{tag}#{found['id']}"
-    names = (re.findall("[a-z]+", name) for name in (*classes, found.get("id"), role) if name)
+    # The id of a heading repeats its text, which may well be "Related work".
+    own_id = "" if re.fullmatch("h[1-6]", tag) else found.get("id")
+    names = (re.findall("[a-z]+", name) for name in (*classes, own_id, role) if name)
     words = {word for name in names if STATE_WORDS.isdisjoint(name[:1]) for word in name}
     hidden = "hidden" in found or bool(_HIDING_STYLE.search(found.get("style", "")))
     is_main = "main" in (tag, role) or found.get("itemprop") == "articlebody"

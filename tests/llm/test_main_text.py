@@ -33,6 +33,9 @@ SINGLE_PAGES = {
     "<article><p>Intro<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><th>e</table><pre> f\n g</pre>": (
         "Intro\na\nb\nc\nd\ne\nf g"
     ),
+    "<article><h2 id=related-work>Related work</h2><pre>x <span class=comment># y</span></pre>": (
+        "Related work\nx # y"
+    ),
     "<nav>Home</nav><article></article><footer>Imprint</footer>": "",
     "<nav>Home</nav><div class=ad>Buy</div>": "",
 }
