@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.tasks import map_batches, utf8
 from cartlake.operators.joins import join_summary
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialize_result
 
 # The digest only keeps apart the blocks of rows that share an id.
 _ROW = ("doc_id", "text_sha256")
@@ -38,7 +38,7 @@ def exact_duplicates(
     """
     text = _fold_ascii_case(utf8("text")) if fold_ascii_case else utf8("text")
     compared = docs.select("doc_id", text.alias("text"))
-    identities = materialize(text_identities(compared, block_bytes))
+    identities = materialize_result(text_identities, compared, block_bytes)
     groups = identities.groupBy(*_IDENTITY).agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )

@@ -21,6 +21,7 @@ from cartlake.llm.words import Words, places_in_runs, split_words
 from cartlake.sources.scratch import materialize
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 10_000
 # What a language has never used counts as this fraction of one use in the largest language.
 UNSEEN_USES = 0.1
 
@@ -161,7 +162,9 @@ def _training_sample(labelled: DataFrame, max_bytes: int) -> tuple[list[str], Da
         .agg(F.sum(size).alias("bytes"), F.count("*").alias("documents"))
         .withColumn("language", F.row_number().over(Window.orderBy("lang")) - 1)
     )
-    languages = [row.lang for row in totals.orderBy("language").collect()]
+    languages = [row.lang for row in totals.orderBy("language").take(MAX_LANGUAGES + 1)]
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"`lang` has over {MAX_LANGUAGES} values, so they cannot be languages")
     share = max_bytes / max(len(languages), 1)
 
     # A generous first draw keeps the window small, however large a language is.
@@ -169,7 +172,7 @@ def _training_sample(labelled: DataFrame, max_bytes: int) -> tuple[list[str], Da
     drawn = draw <= F.greatest(1.5 * share / totals.bytes, _MIN_DRAWN_DOCUMENTS / totals.documents)
     so_far = Window.partitionBy("lang").orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
     return languages, (
-        labelled.join(F.broadcast(totals.limit(len(languages))), "lang")
+        labelled.join(F.broadcast(totals), "lang")
         .where(drawn)
         .withColumn("bytes_before", F.sum(size).over(so_far) - size)
         .where(F.col("bytes_before") < share)

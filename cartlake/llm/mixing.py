@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import or_zero
 from cartlake.operators.windows import over_slices, slice_by_range
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, release
 
 # Gives the weight of a source, as an expression over a table with one row for each source.
 Weights = Callable[[Column], Column]
@@ -70,6 +70,7 @@ def plan_mix(
 
     order = ["size", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
     laid_out = slice_by_range(rated, ["stratum"], order)
+    release(sizes, targets)
     summed = over_slices(laid_out, ["stratum"], sums={"reached": F.col("expected")})
     end = F.col("reached").cast("decimal(30,12)") + offset.cast(_COPIES)
     copies = (F.floor(end) - F.floor(end - F.col("expected"))).cast("int")

@@ -25,7 +25,7 @@ from cartlake.llm.shingles import are_similar, shingle_bags
 from cartlake.llm.tasks import TEXT, decoded, map_texts
 from cartlake.operators.components import connected_components
 from cartlake.operators.joins import join_summary
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialize_result
 
 # A text fills at least this much of a block, which bounds the texts in a tile as well.
 _MIN_LOAD = 500
@@ -52,27 +52,25 @@ def near_duplicates(
     columns are ignored, and no rows give no rows.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    signed = materialize(_sign(docs, shingle_words, bands, band_rows))
-    texts = materialize(
-        signed.groupBy("bag").agg(F.min("doc_id").alias("id"), F.first("buckets").alias("buckets"))
-    )
-    members = materialize(_shared_buckets(texts))
-    pivots = materialize(_pivots(members))
-    sets = materialize(_shingle_sets(docs, pivots, shingle_words))
-    clans = materialize(_clans(pivots, sets, threshold))
-    contenders = _contenders(members.join(clans, "id"), sets, threshold)
-    links = _links_between_clans(contenders, sets, threshold, block_shingles)
-
-    # A pivot may itself have joined another clan, which ties its own clan to that one.
-    heads = clans.select(F.col("clan").alias("id"))
-    components = connected_components(links.union(clans.join(heads.distinct(), "id")))
-    classes = clans.join(components.withColumnRenamed("node", "clan"), "clan", "left")
-    labelled = materialize(
-        signed.select("doc_id", "bag")
-        .join(texts.select("bag", "id").join(classes, "id", "left"), "bag")
-        .groupBy("doc_id")
-        .agg(F.min(F.coalesce("component", "clan", "id")).alias("label"))
-    )
+
+    def labels() -> DataFrame:
+        signed = materialize(_sign(docs, shingle_words, bands, band_rows))
+        representative = F.min("doc_id").alias("id"), F.first("buckets").alias("buckets")
+        texts = materialize(signed.groupBy("bag").agg(*representative))
+        members = materialize(_shared_buckets(texts))
+        pivots = materialize(_pivots(members))
+        sets = materialize(_shingle_sets(docs, pivots, shingle_words))
+        clans = materialize(_clans(pivots, sets, threshold))
+        contenders = _contenders(members.join(clans, "id"), sets, threshold)
+        links = _links_between_clans(contenders, sets, threshold, block_shingles)
+        return (
+            signed.select("doc_id", "bag")
+            .join(texts.select("bag", "id").join(_merge_clans(clans, links), "id", "left"), "bag")
+            .groupBy("doc_id")
+            .agg(F.min(F.coalesce("component", "clan", "id")).alias("label"))
+        )
+
+    labelled = materialize_result(labels)
     summary = labelled.groupBy("label").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )
@@ -203,6 +201,13 @@ def _links_between_clans(
     return tiles.groupBy("bucket", "low", "high").applyInArrow(link, schema)
 
 
+def _merge_clans(clans: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `component` of each linked clan. A pivot that joined another clan links the two."""
+    heads = clans.select(F.col("clan").alias("id")).distinct()
+    components = connected_components(links.union(clans.join(heads, "id")))
+    return clans.join(components.withColumnRenamed("node", "clan"), "clan", "left")
+
+
 def _spanning_forest(
     clans: np.ndarray, left: np.ndarray, right: np.ndarray, similar: np.ndarray
 ) -> Iterator[tuple[int, int]]:
