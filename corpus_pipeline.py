@@ -12,7 +12,7 @@ from cartlake.llm.exact_dedup import exact_duplicates
 from cartlake.llm.language import fit_language_model, identify_languages
 from cartlake.llm.mixing import apply_mix, plan_mix
 from cartlake.llm.near_dedup import near_duplicates
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialize_result, release
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -68,9 +68,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, storing each result as Parquet for the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = given = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        superseded, docs = docs, materialize_result(stage, spark, docs, sf_dir)
+        if superseded is not given:
+            release(superseded)
     return docs
 
 
