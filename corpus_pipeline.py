@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter by language, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns that they were given, whatever those are. No rows give no rows.
+last return the columns that they were given, whatever those are. Texts of any length are handled
+whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,22 +37,34 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep one row, with the largest doc_id."""
+    """Of texts that are equal but for the case of A-Z, keep one row, with the largest doc_id.
+
+    Null and empty texts are equal. A repeated row stays once, and a row without an id always stays.
+    """
     return _without_dropped(docs, exact_duplicates(docs, fold_ascii_case=True))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep one row, with the smallest doc_id."""
+    """Of each class of near duplicates, keep one row, with the smallest doc_id.
+
+    Null and blank texts are one class. A repeated row stays once, as does one without an id.
+    """
     return _without_dropped(docs, near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until the sources have their target shares of the words."""
+    """Drop or repeat documents until the sources have their target shares of the words.
+
+    Copies keep their doc_id. A null source is a source of its own, and a null text has no words.
+    """
     return apply_mix(docs, plan_mix(docs, queries.SOURCE_WEIGHTS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, with digests that prove the round trip."""
+    """The token ids of every row, repeats included, with digests that prove the round trip.
+
+    A null or empty text has no tokens. Only doc_id, lang and source are carried along.
+    """
     tokenizer = queries.default_tokenizer(spark)
     encoded = docs.select("doc_id", "lang", "source", tokenizer.encode("text").alias("token_ids"))
     return encoded.select("*", *queries.token_checksums(tokenizer, "token_ids"))
