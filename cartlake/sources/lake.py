@@ -33,8 +33,8 @@ class TableSource(Protocol):
 class RawFolder:
     """A folder of CSV exports.
 
-    A table consists of the CSV files whose names contain the table's name and those in the
-    subfolder of that name, unless `patterns` gives it a file name or glob of its own.
+    A table consists of the CSV files whose names contain the table's name and all files in the
+    subfolder of exactly that name, unless `patterns` gives it a file name or glob of its own.
     """
 
     spark: SparkSession
@@ -42,7 +42,7 @@ class RawFolder:
     patterns: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
-        pattern = self.patterns.get(name, f"{{*{name}*,{name}/*}}{_CSV_ENDING}")
+        pattern = self.patterns.get(name, f"{{*{name}*{_CSV_ENDING},{name}/*}}")
         return f"{self.folder}/{pattern}"
 
     def read(self, name: str) -> DataFrame:

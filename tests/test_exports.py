@@ -130,8 +130,8 @@ def test_a_compressed_export_is_read_like_a_plain_one(spark, tmp_path):
 
 def test_tables_are_found_by_name_or_by_pattern_and_stray_files_are_not(spark, tmp_path):
     write_csv(tmp_path / "shop_sellers [2024].csv", "sellers", awkward.SELLERS[:2])
-    write_csv(tmp_path / "sellers" / "more.CSV", "sellers", awkward.SELLERS[2:])
-    for stray in ("sellers.csv.bak", "sellers/more.csv~", "old_sellers/a.csv", "._sellers.csv"):
+    write_csv(tmp_path / "sellers" / "part-0", "sellers", awkward.SELLERS[2:])
+    for stray in ("sellers.csv.bak", "sellers.csv~", "old_sellers/a.csv", "._sellers.csv"):
         write_csv(tmp_path / stray, "sellers", awkward.SELLERS)
     write_csv(tmp_path / "names.csv", "translation", awkward.TRANSLATION)
     raw = RawFolder(spark, str(tmp_path), {"translation": "names.csv"})
