@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.plans.catalog import open_catalog
 from cartlake.quality import checks, coverage, join_keys, profile
 from cartlake.session import run_concurrently
+from cartlake.sources.lake import Snapshot
 from cartlake.sources.schemas import BUSINESS_KEYS, SOURCE_SCHEMAS
 
 
@@ -16,6 +17,8 @@ def _bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def _as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The source tables with the columns that their files have, not those they should have."""
     source = open_catalog(spark, data_dir).source
+    if not isinstance(source, Snapshot):
+        return _bronze_tables(spark, data_dir)
     return run_concurrently(
         spark, lambda name: spark.read.parquet(source.path(name)), SOURCE_SCHEMAS
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.sources import files
 from cartlake.sources.exports import read_export
-from cartlake.sources.schemas import SCHEMAS
+from cartlake.sources.schemas import SCHEMAS, SOURCE_SCHEMAS
 from cartlake.sources.table import StoredTable
 
+_BOOKKEEPING = ("record_id", "updated_at", "update_id", "month_year")
 _CSV_ENDING = ".{csv,CSV}{,.gz,.bz2,.zst}"
 
 
@@ -97,7 +98,7 @@ class BronzeLayer(Layer):
 
     def read(self, name: str) -> DataFrame:
         rows = super().read(name)
-        return rows.select(SCHEMAS[name].names) if name in SCHEMAS else rows
+        return rows.drop(*_BOOKKEEPING) if name in SOURCE_SCHEMAS else rows
 
 
 class Lake:
