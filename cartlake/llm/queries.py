@@ -26,8 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def default_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe.Tokenizer:
-    """The multilingual vocabulary in the given folder, by default in $TOKENIZER_DIR."""
-    folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    """The multilingual vocabulary in a local folder or under a URI, by default $TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    folder = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
     return bpe.load_tokenizer(spark, f"{folder}/{RANK_FILE}")
 
 
