@@ -124,7 +124,7 @@ def _choose(page: Outline, winners: list[str]) -> list[Container]:
     present = [[c for c in page.containers if c.path == path] for path in winners]
     present = [containers for containers in present if containers] or [page.containers]
     best = _best(next((found for found in present if _best(found).score), present[0]))
-    if best.label in ("div", "td"):  # Without a name, the same path says nothing about the role.
+    if best.is_unnamed:
         return [best]
     like_best = best.path, best.label, best.furniture
     return [c for c in page.containers if (c.path, c.label, c.furniture) == like_best]

@@ -20,20 +20,23 @@ FURNITURE = frozenset(
 )
 # Words in a class, id or role that mark furniture, and first words that make a name a mere state.
 FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts alert announcement aside banner"
+    " breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
+    " cookies copyright dialog disclaimer disqus foot footer gdpr masthead menu menubar modal nav"
+    " navbar navigation newsletter notice pager pagination popup promo rail recommended related"
+    " replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar"
+    " topbar topnav trending widget".split()
 )
 STATE_WORDS = frozenset("category has is no tag with without".split())
 
 # A container gets this share of its children's scores, so the tightest one around the text wins.
 INHERITED = 0.7
 # Factors by whether a container is declared as the article, and whether it holds the headline.
-BONUSES = {(False, False): 1.0, (False, True): 1.5, (True, False): 3.0, (True, True): 100.0}
+BONUSES = {(False, False): 1.0, (False, True): 3.0, (True, False): 3.0, (True, True): 100.0}
 BURIED_WEIGHT, MIN_BURIED_CHARACTERS = 0.01, 200
 MAX_LINK_SHARE = 0.7
+# With less text than this, the container of the headline is only the head of the article.
+MAX_HEAD_CHARACTERS = 300
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
@@ -45,6 +48,7 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CLOSED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "a": ("a",)}
 _CLOSED_BY |= {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
 _PATH_CHARACTERS = 400
 
 
@@ -53,16 +57,23 @@ class Container:
     """An element that groups blocks. Its path has the tag and classes of it and its ancestors."""
 
     parent: "Container | None"
-    path: str
     label: str
     furniture: bool = False
     is_article: bool = False
     in_article: bool = False
     has_headline: bool = False
+    has_title: bool = False
+    wraps_story: bool = False
+    path: str = "body"
     characters: int = 0
     link_characters: int = 0
     score: float = 0.0
 
+    @property
+    def is_unnamed(self) -> bool:
+        """Whether the tag and classes say nothing about the container's role."""
+        return self.label in ("div", "td")
+
 
 class Outline(NamedTuple):
     """The containers, parents first, and the blocks in page order with their containers."""
@@ -72,7 +83,6 @@ class Outline(NamedTuple):
 
 
 class _Element(NamedTuple):
-    step: str
     label: str
     furniture: bool
     is_header: bool
@@ -93,11 +103,14 @@ def outline(html: str) -> Outline:
         elif raw_end := _RAW_ENDS.get(tag.lower()):
             if not attributes.endswith("/"):
                 position = raw_end.search(html, position).start()
+            if tag.lower() == "title" and not reader.title:
+                reader.title = " ".join(unescape(html[markup.end() : position]).split())
         else:
             reader.open(tag.lower(), attributes)
     reader.text(html[position:])
     reader.end_block()
     _score(reader.containers)
+    _trace_paths(reader.containers)
     return Outline(reader.containers, reader.blocks)
 
 
@@ -105,7 +118,8 @@ class _Reader:
     """Keeps the open elements as a browser would, where end tags are missing or stray."""
 
     def __init__(self) -> None:
-        self.containers = [Container(None, "body", "body")]
+        self.title = ""
+        self.containers = [Container(None, "body")]
         self.blocks: list[tuple[Container, str]] = []
         self._open = [("", self.containers[0], False)]
         self._depths: dict[str, list[int]] = {}
@@ -135,15 +149,11 @@ class _Reader:
         furniture = element.furniture and not (in_code and tag == "span")
         furniture |= element.is_header and not container.in_article
         if tag in CONTAINERS or (furniture and tag in BLOCKS):
-            path = f"{container.path}>{element.step}"[-_PATH_CHARACTERS:]
             inside = container.in_article or element.is_article
-            container = Container(
-                container, path, element.label, furniture, element.is_article, inside
-            )
+            container = Container(container, element.label, furniture, element.is_article, inside)
             self.containers.append(container)
         elif furniture:
             muted = True
-        container.has_headline |= tag == "h1"
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, container, muted))
 
@@ -163,23 +173,29 @@ class _Reader:
             container.characters += len(text)
             container.link_characters += self._link_characters
             container.score += max(len(text) - self._link_characters, 0)
+            if self._depths.get("h1") or self._depths.get("h2"):
+                # A heading that names the site is at most the lesser part of the title.
+                is_title = text[:40] in self.title and 2 * len(text) > len(self.title)
+                container.has_title |= is_title
+                container.has_headline |= is_title or bool(self._depths.get("h1"))
         self._pieces, self._link_characters = [], 0
 
 
 @lru_cache(maxsize=4096)
 def _element(tag: str, attributes: str) -> _Element:
-    found = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    attributes = re.sub("(?<=[a-z])(?=[A-Z])", "-", attributes).lower()
+    found = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, role = sorted(found.get("class", "").split()), found.get("role", "")
     label = ".".join([tag, *classes]) if classes or "id" not in found else f"{tag}#{found['id']}"
     # The id of a heading repeats its text, which may well be "Related work".
     own_id = "" if re.fullmatch("h[1-6]", tag) else found.get("id")
     names = (re.findall("[a-z]+", name) for name in (*classes, own_id, role) if name)
     words = {word for name in names if STATE_WORDS.isdisjoint(name[:1]) for word in name}
+    words |= {name.replace("-", "") for name in classes}
     hidden = "hidden" in found or bool(_HIDING_STYLE.search(found.get("style", "")))
-    is_main = "main" in (tag, role) or found.get("itemprop") == "articlebody"
+    is_main = "main" in (tag, role) or found.get("itemprop") == "article-body"
     marked = tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words)
     return _Element(
-        step=re.sub(r"\d{3,}", "*", label),
         label=label,
         furniture=hidden or (marked and not is_main),
         is_header=tag == "header" or (tag == "div" and "header" in words),
@@ -196,18 +212,33 @@ def _score(containers: list[Container]) -> None:
             parent = container.parent
             parent.characters += container.characters
             parent.link_characters += container.link_characters
-            parent.has_headline |= container.has_headline and not container.is_article
             parent.score += INHERITED * container.score
+            if container.characters < MAX_HEAD_CHARACTERS and not container.is_article:
+                parent.has_title |= container.has_title
+                is_own = container.has_title or container.in_article
+                parent.has_headline |= container.has_headline and is_own
+            else:
+                parent.wraps_story |= container.has_headline or container.wraps_story
 
     buried = set()
-    for container in containers[1:]:
+    for container in containers:
         is_titled_article = container.is_article and container.has_headline
         if container.furniture or (container.parent in buried and not is_titled_article):
             buried.add(container)
-        container.score *= BONUSES[container.is_article, container.has_headline]
+        # A main element around a whole story, headline and all, adds only what stands beside it.
+        is_wrapper = container.wraps_story and not container.label.startswith("article")
+        container.score *= BONUSES[container.is_article and not is_wrapper, container.has_headline]
 
     # Some sites wrap everything in a form, or give their content a misleading class.
     has_article = any(each.is_article and each not in buried for each in containers)
     for container in buried:
         last_resort = not has_article and container.characters >= MIN_BURIED_CHARACTERS
         container.score *= BURIED_WEIGHT if last_resort else 0
+
+
+def _trace_paths(containers: list[Container]) -> None:
+    """Paths leave out serial numbers, and tell unnamed containers apart by the headline."""
+    for container in containers[1:]:
+        mark = "[h1]" if container.is_unnamed and container.has_headline else ""
+        step = _SERIAL_NUMBER.sub("*", container.label) + mark
+        container.path = f"{container.parent.path.removesuffix('[h1]')}>{step}"[-_PATH_CHARACTERS:]

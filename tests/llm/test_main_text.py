@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import pytest
 
@@ -86,6 +87,32 @@ def test_the_host_overrules_a_page_and_removes_unchanging_text(spark):
     assert_same_rows(found, enumerate([*articles, "8", "9"]))
 
 
+def test_sites_without_telling_names(spark):
+    links = "<a href=/>Home</a> | <a href=/a>About us</a>"
+    layouts = [
+        "<div>{links}</div><div>{h1}{body}</div><div>{talk}</div><div>Imprint</div>",
+        "<div id=w><div class=x1>{h1}{body}</div><div class=x2>{talk}</div></div>",
+        "<div><div><h1>Site</h1></div><div class=a><div>{h2}</div><div>{body}</div></div>{talk}",
+        "<table><tr><td>{links}<td>{h1}{body}<td>{talk}</table>",
+        "<main><div class=entry>{h1}{body}</div><div class=z>{talk}</div></main>",
+        "<div class=cookieBar>{talk}</div>{h1}{body}<div id=sideBar class=sideBar>{talk}</div>",
+    ]
+    rows, expected = [], []
+    for n, (site, size) in enumerate(product(range(len(layouts)), [2, 40, 60, 90, 200])):
+        title, *paragraphs = prose(n, 4), prose(n + 100, size), prose(n + 200, size)
+        markup = f"<title>{title} - Site</title>" + layouts[site].format(
+            links=links,
+            h1=f"<h1>{title}</h1>",
+            h2=f"<h2>{title}</h2>",
+            body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+            talk="".join(f"<div>{prose(n + 300 * voice, 40)}</div>" for voice in (1, 2, 3)),
+        )
+        rows.append((n, f"http://site{site}.example/{n}", markup))
+        expected.append((n, "\n".join([title, *paragraphs])))
+    found = extract_main_text(frame(spark, SCHEMA, rows))
+    assert_same_rows(found.select("page_id", "text"), expected)
+
+
 def test_odd_rows(spark):
     url, copied = "http://a.example", "<article><h1>T</h1><div>Same</div></article>"
     rows = [(1, url, None), (2, "no url", ""), (None, None, "x"), *[(3, url, copied)] * 4]
