@@ -11,6 +11,7 @@ Encoding and decoding need no shuffle; only the vocabulary file is broadcast.
 
 import base64
 from array import array
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -25,37 +26,36 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm.tasks import ship_library, utf8
+from cartlake.llm.tasks import in_chunks, raw_bytes, ship_library, utf8
 from cartlake.sources import files
 
 # The pieces that are encoded separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Bytes that are ASCII letters, that are other ASCII, and that cannot start a white space character.
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_OTHER = ~_IS_LETTER & (np.arange(256) < 128)
+_IS_VISIBLE = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
 # These bound what a worker remembers, and never change a result.
-_REMEMBERED = 1 << 18
-_LONGEST_REMEMBERED_PIECE = 64
-_DECODED_AT_ONCE = 256
+_REMEMBERED_SEGMENTS = 1 << 20
+_REMEMBERED_PAIRS = 1 << 19
+_LONGEST_REMEMBERED_SEGMENT = 32
 
 
 class Tokenizer(NamedTuple):
     """Column functions that encode and decode with one vocabulary."""
 
     rank_file: Broadcast
-    pattern: str
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of the whole text, without special tokens; none if it is null or empty."""
-        rank_file, pattern = self
+        rank_file = self.rank_file
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            ids_of = _encoder(rank_file.value).__getitem__
-            split = regex.compile(pattern).findall
-            ids, offsets = array("i"), [0]
-            for value in texts:
-                ids.frombytes(b"".join(map(ids_of, split(value.as_py().decode(errors="replace")))))
-                offsets.append(len(ids))
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
+            encoder, lengths = _encoder(rank_file.value), pc.binary_length(texts)
+            return pa.concat_arrays([encoder.encode(part) for part in in_chunks(texts, lengths)])
 
         return encode(utf8(text))
 
@@ -65,21 +65,19 @@ class Tokenizer(NamedTuple):
 
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
-            tokens = _tokens_by_id(rank_file.value)
-            starts = range(0, max(len(lists), 1), _DECODED_AT_ONCE)
-            parts = (lists.slice(start, _DECODED_AT_ONCE) for start in starts)
-            return pa.concat_arrays([_join_tokens(part, tokens) for part in parts])
+            tokens, lengths = _tokens_by_id(rank_file.value), lists.value_lengths().fill_null(0)
+            return pa.concat_arrays([_spell(part, tokens) for part in in_chunks(lists, lengths)])
 
         return decode(ids)
 
 
-def load_tokenizer(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
+def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     """Load a rank file, whose lines hold a token in base64 and its id, which is its merge rank."""
     ship_library(spark)
     content = files.read_bytes(spark, path)
     if sum(len(token) == 1 for token in parse_ranks(content)) < 256:
         raise ValueError(f"{path} does not have a token for every byte")
-    return Tokenizer(spark.sparkContext.broadcast(content), pattern)
+    return Tokenizer(spark.sparkContext.broadcast(content))
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -88,46 +86,78 @@ def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-class PieceEncoder(dict):
-    """Maps a piece of text to its packed ids, and remembers the pieces that it met lately."""
+@dataclass(slots=True, eq=False)
+class _Token:
+    text: str
+    length: int
+    packed: bytes
+    shorter: "_Token | None"
+    compatible: dict["_Token", bool]
+
+
+class Encoder(dict):
+    """Encodes batches of texts. As a dict it maps the segments met lately to their packed ids."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            self._automaton.add_word(token, token)
+        tokens: dict[str, _Token] = {}
+        for text in sorted(self._ranks):
+            shorter = tokens.get(self._longest_proper_prefix(text))
+            packed = array("i", [self._ranks[text]]).tobytes()
+            tokens[text] = _Token(text, len(text), packed, shorter, {})
+            self._automaton.add_word(text, tokens[text])
         self._automaton.make_automaton()
-        self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
-        self._compatible = lru_cache(_REMEMBERED)(self._survive_merging)
-
-    def __missing__(self, piece: str) -> bytes:
-        tokens = self._tokens(piece.encode().decode("latin-1"))
-        packed = array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-        if len(self) >= _REMEMBERED:
+        self._tokens, self._known_pairs = tokens, 0
+        self._split = regex.compile(SPLIT_PATTERN).findall
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each UTF-8 text. Each different segment of the batch is looked up once."""
+        segments, text_edges = _segments(texts)
+        distinct = segments.dictionary_encode()
+        packed = list(map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)))
+        offsets, ids = raw_bytes(pa.array(packed, pa.large_binary()).take(distinct.indices))
+        return pa.ListArray.from_arrays(offsets[text_edges] // 4, ids.view(np.int32))
+
+    def __missing__(self, segment: bytes) -> bytes:
+        packed = b"".join(map(self._encode_piece, self._split(segment.decode(errors="replace"))))
+        if len(self) >= _REMEMBERED_SEGMENTS:
             self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = packed
+        if len(segment) <= _LONGEST_REMEMBERED_SEGMENT:
+            self[segment] = packed
         return packed
 
-    def _tokens(self, piece: str) -> list[str]:
-        if piece in self._ranks:
-            return [piece]
-        longest = [""] * (len(piece) + 1)
+    def _encode_piece(self, piece: str) -> bytes:
+        piece = piece.encode().decode("latin-1")
+        if whole := self._tokens.get(piece):
+            return whole.packed
+        longest = [None] * (len(piece) + 1)
         for last, token in self._automaton.iter(piece):
-            longest[last + 1 - len(token)] = token
-
-        tokens, position, token = [], 0, longest[0]
-        while position < len(piece):
-            if not token:
-                position -= len(tokens[-1])
-                token = self._shorter[tokens.pop()]
-            elif not tokens or self._compatible(tokens[-1], token):
-                tokens.append(token)
-                position += len(token)
+            longest[last + 1 - token.length] = token
+
+        chosen, position, end, token = [], 0, len(piece), longest[0]
+        while position < end:
+            if token is None:
+                token = chosen.pop()
+                position -= token.length
+                token = token.shorter
+                continue
+            fits = chosen[-1].compatible.get(token) if chosen else True
+            if fits or (fits is None and self._learn_pair(chosen[-1], token)):
+                chosen.append(token)
+                position += token.length
                 token = longest[position]
             else:
-                token = self._shorter[token]
-        return tokens
+                token = token.shorter
+        return b"".join([token.packed for token in chosen])
+
+    def _learn_pair(self, left: _Token, right: _Token) -> bool:
+        self._known_pairs += 1
+        if self._known_pairs % _REMEMBERED_PAIRS == 0:
+            for token in self._tokens.values():
+                token.compatible.clear()
+        left.compatible[right] = self._survive_merging(left.text, right.text)
+        return left.compatible[right]
 
     def _longest_proper_prefix(self, token: str) -> str:
         prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
@@ -148,9 +178,25 @@ class PieceEncoder(dict):
         return parts == [left, right]
 
 
+def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where the bytes alone show that a piece starts; also say which each text has.
+
+    That is so after a letter before other ASCII, and at a space before a visible character.
+    """
+    text_offsets, content = raw_bytes(texts)
+    cuts = np.zeros(len(content) + 1, bool)
+    cuts[1:-1] = _IS_LETTER.take(content[:-1]) & _IS_OTHER.take(content[1:])
+    cuts[:-2] |= (content[:-1] == ord(" ")) & _IS_VISIBLE.take(content[1:])
+    cuts[text_offsets] = True
+    offsets = np.flatnonzero(cuts)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    segments = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return segments, np.searchsorted(offsets, text_offsets)
+
+
 @lru_cache(maxsize=1)
-def _encoder(rank_file: bytes) -> PieceEncoder:
-    return PieceEncoder(parse_ranks(rank_file))
+def _encoder(rank_file: bytes) -> Encoder:
+    return Encoder(parse_ranks(rank_file))
 
 
 @lru_cache(maxsize=1)
@@ -159,7 +205,7 @@ def _tokens_by_id(rank_file: bytes) -> pa.Array:
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
 
-def _join_tokens(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+def _spell(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     ids = lists.flatten()
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
     offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))

@@ -5,8 +5,9 @@ import os
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ import cartlake
 from cartlake.sources import files
 from cartlake.sources.scratch import scratch_folder
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
 CHUNK_BYTES = 2 << 20
 TEXT = "_text"
 _KEPT = "_kept"
@@ -93,11 +96,22 @@ def map_texts(
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, wherever the column `TEXT` passes a multiple of `CHUNK_BYTES`."""
+    """Cut batches between rows into chunks with about `CHUNK_BYTES` in the column `TEXT`."""
     for batch in batches:
-        chunk_numbers = np.cumsum(pc.binary_length(batch[TEXT]).to_numpy()) // CHUNK_BYTES
-        _, starts, lengths = np.unique(chunk_numbers, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, lengths)
+        yield from in_chunks(batch, pc.binary_length(batch[TEXT]))
+
+
+def in_chunks(rows: Rows, sizes: pa.Array) -> Iterator[Rows]:
+    """Cut an array or batch wherever the sizes of its rows pass a multiple of `CHUNK_BYTES`."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy()) // CHUNK_BYTES)) + 1
+    return (rows[start:end] for start, end in pairwise([0, *cuts, len(rows)]))
+
+
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text or binary value starts and the last one ends, and all their bytes."""
+    _, offsets, content = (values := values.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return offsets - offsets[0], np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
 def _quoted(name: str) -> str:

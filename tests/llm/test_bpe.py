@@ -6,18 +6,18 @@ import random
 from functools import cache
 from pathlib import Path
 
-import numpy as np
+import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartlake.llm import queries
-from cartlake.llm.bpe import SPLIT_PATTERN, PieceEncoder, load_tokenizer, parse_ranks
+from cartlake.llm import bpe, queries
+from cartlake.llm.bpe import SPLIT_PATTERN, Encoder, load_tokenizer, parse_ranks
 from tests.llm.corpus import documents, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
+TRICKY = "ae   rnt's\n\t\x1c0=-é\x85\xa0\u1680\u2003\u3000…"
 ODD_TEXTS = [
     None,
     "",
@@ -39,8 +39,8 @@ def ranks() -> dict[bytes, int]:
 
 
 @cache
-def encoders() -> tuple[PieceEncoder, tiktoken.Encoding]:
-    return PieceEncoder(ranks()), library_encoding(ranks())
+def encoders() -> tuple[Encoder, tiktoken.Encoding]:
+    return Encoder(ranks()), library_encoding(ranks())
 
 
 def library_encoding(vocabulary: dict[bytes, int]) -> tiktoken.Encoding:
@@ -49,12 +49,12 @@ def library_encoding(vocabulary: dict[bytes, int]) -> tiktoken.Encoding:
     )
 
 
-def encode(encoder: PieceEncoder, text: str) -> list[int]:
-    packed = b"".join(encoder[piece] for piece in regex.findall(SPLIT_PATTERN, text))
-    return np.frombuffer(packed, np.int32).tolist()
+def encode(encoder: Encoder, text: str) -> list[int]:
+    """The ids of a text that lies between others in its batch."""
+    return encoder.encode(pa.array(["skipped", "end ", text, "s"])[1:])[1].as_py()
 
 
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ae rnt's\n0=-"))
+@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(TRICKY))
 @settings(max_examples=500, deadline=None)
 def test_any_text_gets_the_ids_of_the_library(text):
     own, library = encoders()
@@ -62,11 +62,13 @@ def test_any_text_gets_the_ids_of_the_library(text):
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_vocabularies_with_unreachable_and_unordered_tokens(seed):
+def test_vocabularies_with_unreachable_and_unordered_tokens(seed, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_PAIRS", 100)
+    monkeypatch.setattr(bpe, "_REMEMBERED_SEGMENTS", 5)
     chance = random.Random(seed)
     tokens = dict.fromkeys(bytes(chance.choices(b"abc", k=chance.randint(2, 5))) for _ in range(60))
     vocabulary = {t: n for n, t in enumerate([*(bytes([byte]) for byte in range(256)), *tokens])}
-    own, library = PieceEncoder(vocabulary), library_encoding(vocabulary)
+    own, library = Encoder(vocabulary), library_encoding(vocabulary)
     for length in range(1, 120):
         text = "".join(chance.choices("abc", k=length))
         assert encode(own, text) == library.encode_ordinary(text)
