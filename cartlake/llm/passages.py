@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cartlake.llm.tasks import raw_bytes
 from cartlake.llm.words import mix, ngram_hashes, places_in_runs, run_starts, split_words
 
 PASSAGE_WORDS = 96
@@ -81,9 +82,7 @@ def describe_passages(texts: list[str]) -> Passages:
 
 def _spellings(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word the number of its length, of its pair of edge characters and of its shape."""
-    _, offsets, content = vocabulary.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(vocabulary) + 1)
-    content = np.frombuffer(content or b"", np.uint8)
+    offsets, content = raw_bytes(vocabulary)
     edges = _KIND_OF_BYTE[content[offsets[:-1]]] * _KINDS + _KIND_OF_BYTE[content[offsets[1:] - 1]]
     answers = (test(vocabulary).to_numpy(zero_copy_only=False) for test in _SHAPE_TESTS)
     shapes = sum(answer.astype(int) << bit for bit, answer in enumerate(answers))
