@@ -22,7 +22,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word, the same in every batch and on every machine."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_pylist()
+        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
 
 
