@@ -8,8 +8,8 @@ components. Every such link counts, yet a bucket is never expanded into its pair
    group of near copies of any size into one *clan* in linear work.
 3. A text can link to another clan only if other clans have most of its shingles. This removes the
    texts that share a bucket through boilerplate.
-4. What remains of a bucket is compared in tiles of a bounded size, though never the largest clan
-   with itself, and a tile returns only a spanning forest.
+4. What remains of the buckets around one large clan is compared once, in tiles of a bounded size,
+   though never that clan with itself. A tile returns only a spanning forest.
 """
 
 from collections.abc import Iterator
@@ -162,29 +162,35 @@ def _contenders(members: DataFrame, sets: DataFrame, threshold: float) -> DataFr
 def _links_between_clans(
     contenders: DataFrame, sets: DataFrame, threshold: float, block_shingles: int
 ) -> DataFrame:
-    """Compare each block outside a bucket's largest clan with itself and with every later block."""
+    """Compare each block of a hub's outsiders with itself and with every later block.
 
-    def blocks(load: Column) -> Column:
-        return F.ceil(load / block_shingles).cast("int")
+    A bucket's hub is its largest clan. A group of near copies shares many bands, and pooling the
+    buckets of one hub sends each text to its tiles once instead of once for each band.
+    """
+    load, is_inner = F.greatest("size", F.lit(_MIN_LOAD)), F.col("clan") == F.col("hub")
+
+    def blocks(counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(counted, load)) / block_shingles).cast("int")
 
-    layout = (
+    hubs = (
         contenders.groupBy("bucket", "clan")
-        .agg(F.sum(F.greatest("size", F.lit(_MIN_LOAD))).alias("load"))
+        .count()
         .groupBy("bucket")
-        .agg(
-            F.max(F.struct("load", "clan"))["clan"].alias("largest"),
-            blocks(F.sum("load") - F.max("load")).alias("outer_blocks"),
-            blocks(F.max("load")).alias("inner_blocks"),
-        )
-        .where("outer_blocks > 0")
+        .agg(F.max(F.struct("count", "clan"))["clan"].alias("hub"), F.count("*").alias("clans"))
+        .where("clans > 1")
+    )
+    pooled = materialize(
+        join_summary(contenders, hubs, "bucket").select("hub", "id", "clan", "size").distinct()
+    )
+    layout = pooled.groupBy("hub").agg(
+        blocks(~is_inner).alias("outer_blocks"), blocks(is_inner).alias("inner_blocks")
     )
     outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.hash("id")
-    is_inner = F.col("clan") == F.col("largest")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     tiles = (
-        join_summary(contenders, layout, "bucket")
-        .select("bucket", "id", "clan", block.alias("block"), F.explode(partners).alias("partner"))
+        join_summary(pooled, layout, "hub")
+        .select("hub", "id", "clan", block.alias("block"), F.explode(partners).alias("partner"))
         .join(sets, "id")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
@@ -198,7 +204,7 @@ def _links_between_clans(
         return pa.table({"a": tile["clan"].take(ends[:, 0]), "b": tile["clan"].take(ends[:, 1])})
 
     schema = contenders.select(F.col("clan").alias("a"), F.col("clan").alias("b")).schema
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(link, schema)
+    return tiles.groupBy("hub", "low", "high").applyInArrow(link, schema)
 
 
 def _merge_clans(clans: DataFrame, links: DataFrame) -> DataFrame:
