@@ -132,8 +132,8 @@ def _clans(pivots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     similar = F.col("shared") / (sizes - F.col("shared")) >= threshold
     return (
         pivots.where(F.col("id") != F.col("pivot"))
-        .join(sets.toDF("pivot", "pivot_shingles"), "pivot")
         .join(sets, "id")
+        .join(sets.toDF("pivot", "pivot_shingles"), "pivot")
         .withColumn("shared", F.size(F.array_intersect("shingles", "pivot_shingles")))
         .select("id", F.when(similar, F.col("pivot")).otherwise(F.col("id")).alias("clan"))
         .union(pivots.where(F.col("id") == F.col("pivot")))
@@ -146,8 +146,10 @@ def _contenders(members: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     mixed = members.groupBy("bucket").agg(several_clans).where("several_clans")
     unsettled = materialize(join_summary(members, mixed, "bucket").select("bucket", "id", "clan"))
 
-    uses = sets.join(unsettled.select("id", "clan").distinct(), "id").select(
-        "id", "clan", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    uses = (
+        sets.join(unsettled.select("id", "clan").distinct(), "id")
+        .withColumn("size", F.size("shingles"))
+        .select("id", "clan", "size", F.explode("shingles").alias("shingle"))
     )
     common = uses.groupBy("shingle").agg(several_clans).where("several_clans")
     mostly_common = (
