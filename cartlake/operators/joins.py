@@ -1,4 +1,4 @@
-"""Joins for the two kinds of skew that adaptive execution does not handle by itself.
+"""Joins for the skew and the wide rows that adaptive execution does not handle by itself.
 
 A plain join of a fact table to a dimension needs neither: Spark splits its hot partitions.
 """
@@ -17,6 +17,7 @@ MAX_STRIPS = 4096
 MIN_TILES = 4
 TILES_PER_TASK = 100
 MAX_TASKS = 100_000
+SIEVE_WORDS = 1 << 21
 
 _SAMPLES_PER_STRIP = 10
 _LEFT, _RIGHT = "_left", "_right"
@@ -41,6 +42,22 @@ def in_own_stage(summary: DataFrame, *keys: str) -> DataFrame:
     return summary.repartition(F.xxhash64(*keys))
 
 
+def sieved_semi_join(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that have one of the keys, shuffling few of the others however wide they are.
+
+    A Bloom filter of at most `SIEVE_WORDS` words is broadcast past the rows before the exact join.
+    Beyond about a hundred million keys it lets most rows through, and merely stops helping.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS))
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, F.hash(key, F.lit(n))) for n in (1, 2))
+    bits = first.bitwiseOR(second)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    likely = rows.join(F.broadcast(sieve), may_match, "left_semi")
+    return likely.join(keys.select(key), key, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, strips: DataFrame | None = None
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from cartlake.analytics import queries as analytics
 from cartlake.jobs.feeds import exported_on
 from cartlake.kpi import queries as kpi
 from cartlake.kpi import reports
-from cartlake.operators.joins import join_summary
+from cartlake.operators import joins
+from cartlake.operators.joins import join_summary, sieved_semi_join
 from cartlake.plans import gold
 from cartlake.plans import queries as plans
 from cartlake.quality import queries as quality
@@ -113,6 +114,16 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
         assert "skew=true" in final_plan(joined.agg(F.max("tag"), F.sum("count")))
 
 
+@pytest.mark.parametrize("words", [2, joins.SIEVE_WORDS])
+def test_a_sieve_comes_before_the_shuffle_and_changes_no_result(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    with temporary_settings(spark, AS_IF_LARGE):
+        joined = sieved_semi_join(spark.range(5000), spark.range(0, 9000, 7), "id")
+        assert sorted(row.id for row in joined.collect()) == list(range(0, 5000, 7))
+        plan = final_plan(joined)
+    assert plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")
+
+
 def test_item_level_sales_of_a_huge_order_are_whole_and_spread_over_tasks(spark):
     orders = frame(spark, "orders", [order("huge", "c", "delivered", "2024-01-01")])
     payments = frame(spark, "payments", [("huge", 1, "voucher", 1, 1.0)] * 2000)
