@@ -82,6 +82,14 @@ def test_a_changed_export_rebuilds_just_what_depends_on_it(spark, lake_dir):
     assert_same_rows(sales, [("o1", "c1", 7, "boleto", "2024-03")])
 
 
+def test_reordered_and_extra_columns_give_the_same_tables(spark, lake_dir, awkward_dir):
+    export = Path(lake_dir, "0_raw/payments.csv")
+    lines = [["extra", *line.split(",")[::-1]] for line in export.read_text().splitlines()]
+    export.write_text("\r\n".join(map(",".join, lines)))
+    assert medallion.raw_to_gold(spark, lake_dir)["silver"] == ["payments"]
+    assert_complete(Lake(spark, lake_dir), awkward_dir)
+
+
 def test_a_run_that_failed_in_silver_is_completed_by_the_next(spark, lake_dir, awkward_dir):
     export = Path(lake_dir, "0_raw/payments.csv")
     write_csv(export, "payments", [*awkward.PAYMENTS, ("o1", 40_000, "boleto", 1, 7.0)])

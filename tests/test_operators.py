@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cartlake.analytics.baskets import families
 from cartlake.functions.geo import EARTH_RADIUS_KM
 from cartlake.operators.components import connected_components
 from cartlake.operators.cooccurrence import repeated_pairs, spanning_links
@@ -120,10 +121,11 @@ def test_spanning_links_connect_what_all_repeated_pairs_connect(spark, chance, i
     assert groups(links) == groups(map(str, pair) for pair, count in counts.items() if count >= 2)
 
 
-def test_two_huge_equal_baskets_need_one_link_for_each_item(spark):
-    members = [(basket, f"i{item:05}") for basket in "ab" for item in range(50_000)]
-    links = spanning_links(frame(spark, "basket string, item string", members))
-    assert_same_rows(links.toDF("item", "hub").groupBy("hub").count(), [("i00000", 50_000)])
+def test_two_huge_equal_orders_are_one_family_by_one_link_for_each_product(spark):
+    lines = [(order_id, f"p{product:05}") for order_id in "ab" for product in range(50_000)]
+    items = frame(spark, "order_id string, product_id string", lines)
+    assert spanning_links(items.toDF("basket", "item")).count() == 50_000
+    assert_same_rows(families(items).drop("product_id").distinct(), [("p00000", 50_000)])
 
 
 def test_components_leave_only_their_result_in_scratch_space(spark):
