@@ -11,22 +11,21 @@ Encoding and decoding need no shuffle; only the vocabulary file is broadcast.
 
 import base64
 from array import array
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import pairwise
 from math import inf
-from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm.tasks import in_chunks, raw_bytes, ship_library, utf8
+from cartlake.llm.tasks import TEXT, in_chunks, map_texts, raw_bytes, ship_library
 from cartlake.sources import files
 
 # The pieces that are encoded separately: contractions, words, numbers, symbols and white space.
@@ -38,48 +37,52 @@ _IS_OTHER = ~_IS_LETTER & (np.arange(256) < 128)
 _IS_VISIBLE = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 # These bound what a worker remembers, and never change a result.
-_REMEMBERED_SEGMENTS = 1 << 20
-_REMEMBERED_PAIRS = 1 << 19
+_REMEMBERED_SEGMENTS = 600_000
+_REMEMBERED_PAIRS = 500_000
 _LONGEST_REMEMBERED_SEGMENT = 32
 
 
-class Tokenizer(NamedTuple):
-    """Column functions that encode and decode with one vocabulary."""
+class Tokenizer:
+    """Encodes and decodes by a rank file, whose lines hold a token in base64 and its id."""
 
-    rank_file: Broadcast
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        ranks = parse_ranks(files.read_bytes(spark, path))
+        if sum(len(token) == 1 for token in ranks) < 256:
+            raise ValueError(f"{path} does not have a token for every byte")
+        ship_library(spark)
+        self._vocabulary = spark.sparkContext.broadcast(_Vocabulary(ranks))
 
-    def encode(self, text: Column | str) -> Column:
-        """The token ids of the whole text, without special tokens; none if it is null or empty."""
-        rank_file = self.rank_file
+    def encode(
+        self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), round_trip: bool = False
+    ) -> DataFrame:
+        """Return the columns `keep` and the token_ids of each row's `text`, without special tokens.
 
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            encoder, lengths = _encoder(rank_file.value), pc.binary_length(texts)
-            return pa.concat_arrays([encoder.encode(part) for part in in_chunks(texts, lengths)])
+        `round_trip` adds the `decoded` bytes of the ids in the same pass. Texts are encoded whole,
+        and a null or empty one has no ids. Repeated rows are repeated, the new columns replace any
+        of the same name, and no rows give no rows.
+        """
+        vocabulary = self._vocabulary
 
-        return encode(utf8(text))
+        def encode(chunk: pa.RecordBatch) -> dict:
+            ids = vocabulary.value.encoder.encode(chunk[TEXT])
+            decoded = vocabulary.value.decode(ids) if round_trip else None
+            return {"token_ids": ids, "decoded": decoded}
+
+        added = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
+        return map_texts(docs, "text", encode, added, keep)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the list is null or has an unknown id."""
-        rank_file = self.rank_file
+        vocabulary = self._vocabulary
 
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
-            tokens, lengths = _tokens_by_id(rank_file.value), lists.value_lengths().fill_null(0)
-            return pa.concat_arrays([_spell(part, tokens) for part in in_chunks(lists, lengths)])
+            chunks = in_chunks(lists, lists.value_lengths().fill_null(0))
+            return pa.concat_arrays(map(vocabulary.value.decode, chunks))
 
         return decode(ids)
 
 
-def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
-    """Load a rank file, whose lines hold a token in base64 and its id, which is its merge rank."""
-    ship_library(spark)
-    content = files.read_bytes(spark, path)
-    if sum(len(token) == 1 for token in parse_ranks(content)) < 256:
-        raise ValueError(f"{path} does not have a token for every byte")
-    return Tokenizer(spark.sparkContext.broadcast(content))
-
-
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     """The rank of each token in the content of a rank file."""
     lines = (line.split() for line in rank_file.splitlines() if line.strip())
@@ -194,20 +197,24 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return segments, np.searchsorted(offsets, text_offsets)
 
 
-@lru_cache(maxsize=1)
-def _encoder(rank_file: bytes) -> Encoder:
-    return Encoder(parse_ranks(rank_file))
+@dataclass
+class _Vocabulary:
+    """What is broadcast. A worker builds its tables once, and drops them with the broadcast."""
 
+    ranks: dict[bytes, int]
 
-@lru_cache(maxsize=1)
-def _tokens_by_id(rank_file: bytes) -> pa.Array:
-    tokens = {rank: token for token, rank in parse_ranks(rank_file).items()}
-    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.ranks)
 
+    @cached_property
+    def tokens(self) -> pa.Array:
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-def _spell(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
-    ids = lists.flatten()
-    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-    offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
-    pieces = tokens.take(pc.if_else(known, ids, None))
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
+        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+        pieces = self.tokens.take(pc.if_else(known, ids, None))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")

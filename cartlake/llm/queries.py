@@ -29,16 +29,18 @@ def default_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) ->
     """The multilingual vocabulary in a local folder or under a URI, by default $TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     folder = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
-    return bpe.load_tokenizer(spark, f"{folder}/{RANK_FILE}")
+    return bpe.Tokenizer(spark, f"{folder}/{RANK_FILE}")
 
 
-def token_checksums(tokenizer: bpe.Tokenizer, ids: str) -> list[Column]:
-    """The number of ids, and digests of the ids and of the bytes that they decode to."""
-    return [
+def with_token_checksums(round_trips: DataFrame) -> DataFrame:
+    """Replace `decoded` by the number of `token_ids` and by digests of both."""
+    ids = F.col("token_ids")
+    return round_trips.select(
+        "*",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col(ids).cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
-    ]
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ).drop("decoded")
 
 
 def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +83,7 @@ def token_round_trip(
     """Each document's token count, with digests of its ids and of their decoding."""
     tokenizer = default_tokenizer(spark, tokenizer_dir)
     docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select("doc_id", *token_checksums(tokenizer, "token_ids"))
+    return with_token_checksums(tokenizer.encode(docs, round_trip=True)).drop("token_ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartlake.llm import bpe, queries
-from cartlake.llm.bpe import SPLIT_PATTERN, Encoder, load_tokenizer, parse_ranks
+from cartlake.llm.bpe import SPLIT_PATTERN, Encoder, Tokenizer, parse_ranks
 from tests.llm.corpus import documents, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -76,11 +76,13 @@ def test_vocabularies_with_unreachable_and_unordered_tokens(seed, monkeypatch):
 
 def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark):
     tokenizer = queries.default_tokenizer(spark)
-    docs = with_clashing_columns(documents(spark, ODD_TEXTS), "ids _text")
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("ids"))
-    rows = encoded.withColumn("decoded", tokenizer.decode("ids")).orderBy("doc_id").collect()
-    assert [row.ids for row in rows] == [encoders()[1].encode_ordinary(t or "") for t in ODD_TEXTS]
-    assert [row.decoded.decode() for row in rows] == [text or "" for text in ODD_TEXTS]
+    docs = with_clashing_columns(documents(spark, ODD_TEXTS), "token_ids decoded _text")
+    encoded = tokenizer.encode(docs, keep=docs.columns, round_trip=True)
+    rows = encoded.withColumn("decoded_later", tokenizer.decode("token_ids")).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(len(ODD_TEXTS)))
+    for row in rows:
+        assert row.token_ids == encoders()[1].encode_ordinary(row.text or "")
+        assert row.decoded == row.decoded_later == (row.text or "").encode()
 
 
 def test_unknown_ids_decode_to_null(spark):
@@ -92,15 +94,14 @@ def test_unknown_ids_decode_to_null(spark):
 
 def test_no_rows_and_only_empty_texts(spark):
     tokenizer = queries.default_tokenizer(spark)
-    round_trip = tokenizer.decode(tokenizer.encode("text"))
-    assert documents(spark, []).select(round_trip).collect() == []
-    assert_same_rows(documents(spark, [None]).select(round_trip), [(b"",)])
+    assert tokenizer.encode(documents(spark, [])).collect() == []
+    assert_same_rows(tokenizer.encode(documents(spark, [None]), round_trip=True), [(0, [], b"")])
 
 
 def test_a_vocabulary_must_have_every_byte(spark, tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="every byte"):
-        load_tokenizer(spark, str(tmp_path / "ranks"))
+        Tokenizer(spark, str(tmp_path / "ranks"))
 
 
 def test_digests_of_the_sample(spark, medium_dir):
