@@ -66,8 +66,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null or empty text has no tokens. Only doc_id, lang and source are carried along.
     """
     tokenizer = queries.default_tokenizer(spark)
-    encoded = docs.select("doc_id", "lang", "source", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select("*", *queries.token_checksums(tokenizer, "token_ids"))
+    encoded = tokenizer.encode(docs, keep=["doc_id", "lang", "source"], round_trip=True)
+    return queries.with_token_checksums(encoded)
 
 
 STAGES = [
