@@ -36,6 +36,8 @@ def survey_blocks(lines: DataFrame) -> DataFrame:
     """
     opens, stays_open = F.col("opens"), F.col("stays_open")
     settling = F.when(opens == stays_open, F.col("line") * 2 + opens.cast("int"))
+    # A file's last block passes no state on, and is the whole file if that is compressed.
+    flipping = F.when(F.col("has_next") & opens & ~stays_open, F.col("line") * 2)
     summaries = (
         _described(lines)
         .groupBy("block")
@@ -46,7 +48,7 @@ def survey_blocks(lines: DataFrame) -> DataFrame:
             F.min_by("text", "line").alias("first_text"),
             F.bool_or(opens).alias("has_open_lines"),
             F.coalesce(F.max(settling), F.lit(-1)).alias("settled"),
-            F.collect_list(F.when(opens & ~stays_open, F.col("line") * 2)).alias("flips"),
+            F.collect_list(flipping).alias("flips"),
         )
     )
 

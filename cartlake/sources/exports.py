@@ -45,11 +45,13 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def export_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the files as `text`, with their `file` and the `start` of their block."""
+    """The lines as `text`, with their `file`, their block's `start` and whether it `has_next`."""
+    block = F.col("_metadata")
     return reader.text(path, lineSep="\n").select(
         F.col("value").alias("text"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
+        block.file_path.alias("file"),
+        block.file_block_start.alias("start"),
+        (block.file_block_start + block.file_block_length < block.file_size).alias("has_next"),
     )
 
 
