@@ -42,11 +42,11 @@ def in_own_stage(summary: DataFrame, *keys: str) -> DataFrame:
     return summary.repartition(F.xxhash64(*keys))
 
 
-def sieved_semi_join(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows that have one of the keys, shuffling few of the others however wide they are.
+def sieved(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows that have one of the keys and few others, to spare a join from shuffling wide rows.
 
-    A Bloom filter of at most `SIEVE_WORDS` words is broadcast past the rows before the exact join.
-    Beyond about a hundred million keys it lets most rows through, and merely stops helping.
+    A Bloom filter of at most `SIEVE_WORDS` words is broadcast past the rows. Beyond about a hundred
+    million keys it lets most of them through, and merely stops helping.
     """
     word = F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS))
     one = F.lit(1).cast("long")
@@ -54,8 +54,7 @@ def sieved_semi_join(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     bits = first.bitwiseOR(second)
     sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    likely = rows.join(F.broadcast(sieve), may_match, "left_semi")
-    return likely.join(keys.select(key), key, "left_semi")
+    return rows.join(F.broadcast(sieve), may_match, "left_semi")
 
 
 def tiled_join(

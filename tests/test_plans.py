@@ -11,7 +11,7 @@ from cartlake.jobs.feeds import exported_on
 from cartlake.kpi import queries as kpi
 from cartlake.kpi import reports
 from cartlake.operators import joins
-from cartlake.operators.joins import join_summary, sieved_semi_join
+from cartlake.operators.joins import join_summary, sieved
 from cartlake.plans import gold
 from cartlake.plans import queries as plans
 from cartlake.quality import queries as quality
@@ -118,7 +118,8 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
 def test_a_sieve_comes_before_the_shuffle_and_changes_no_result(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "SIEVE_WORDS", words)
     with temporary_settings(spark, AS_IF_LARGE):
-        joined = sieved_semi_join(spark.range(5000), spark.range(0, 9000, 7), "id")
+        keys = spark.range(0, 9000, 7)
+        joined = sieved(spark.range(5000), keys, "id").join(keys, "id")
         assert sorted(row.id for row in joined.collect()) == list(range(0, 5000, 7))
         plan = final_plan(joined)
     assert plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")
