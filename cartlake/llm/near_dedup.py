@@ -24,8 +24,8 @@ from cartlake.llm.darts import dart_signatures
 from cartlake.llm.shingles import are_similar, shingle_bags
 from cartlake.llm.tasks import TEXT, decoded, map_texts
 from cartlake.operators.components import connected_components
-from cartlake.operators.joins import join_summary
-from cartlake.sources.scratch import materialize, materialize_result
+from cartlake.operators.joins import join_summary, sieved
+from cartlake.sources.scratch import materialize, materialize_result, release
 
 # A text fills at least this much of a block, which bounds the texts in a tile as well.
 _MIN_LOAD = 500
@@ -60,9 +60,11 @@ def near_duplicates(
         members = materialize(_shared_buckets(texts))
         pivots = materialize(_pivots(members))
         sets = materialize(_shingle_sets(docs, pivots, shingle_words))
-        clans = materialize(_clans(pivots, sets, threshold))
-        contenders = _contenders(members.join(clans, "id"), sets, threshold)
-        links = _links_between_clans(contenders, sets, threshold, block_shingles)
+        clan_sets = materialize(_clans(sets, threshold))
+        release(pivots, sets)
+        clans = clan_sets.drop("shingles")
+        contenders = _contenders(members.join(clans, "id"), clan_sets, threshold)
+        links = _links_between_clans(contenders, clan_sets, threshold, block_shingles)
         return (
             signed.select("doc_id", "bag")
             .join(texts.select("bag", "id").join(_merge_clans(clans, links), "id", "left"), "bag")
@@ -111,32 +113,29 @@ def _pivots(members: DataFrame) -> DataFrame:
     return led.groupBy("id").agg(F.max("leader")["id"].alias("pivot"))
 
 
-def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """(id, shingles) of the wanted ids. Few texts collide, so the sets are made again, not kept."""
+def _shingle_sets(docs: DataFrame, pivots: DataFrame, shingle_words: int) -> DataFrame:
+    """(id, pivot, shingles). Few texts collide, so their sets are made again instead of kept."""
 
     def shingle(chunk: pa.RecordBatch) -> dict:
         return {"shingles": shingle_bags(decoded(chunk[TEXT]), shingle_words).occurrences()}
 
-    chosen = (
-        docs.withColumnRenamed("doc_id", "id")
-        .join(wanted.select("id"), "id", "left_semi")
-        .groupBy("id")
-        .agg(F.max("text").alias("text"))
-    )
-    return map_texts(chosen, "text", shingle, "shingles array<long>", ["id"])
+    likely = sieved(docs.withColumnRenamed("doc_id", "id"), pivots, "id")
+    chosen = likely.join(pivots, "id").groupBy("id", "pivot").agg(F.max("text").alias("text"))
+    return map_texts(chosen, "text", shingle, "shingles array<long>", ["id", "pivot"])
 
 
-def _clans(pivots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """(id, clan): the text's pivot if the two are similar, and otherwise the text itself."""
+def _clans(sets: DataFrame, threshold: float) -> DataFrame:
+    """(id, clan, shingles). The clan is the text's pivot if the two are similar, or else itself."""
+    followers = sets.where(F.col("id") != F.col("pivot"))
+    heads = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     sizes = F.size("shingles") + F.size("pivot_shingles")
     similar = F.col("shared") / (sizes - F.col("shared")) >= threshold
+    clan = F.when(similar, F.col("pivot")).otherwise(F.col("id"))
     return (
-        pivots.where(F.col("id") != F.col("pivot"))
-        .join(sets, "id")
-        .join(sets.toDF("pivot", "pivot_shingles"), "pivot")
+        followers.join(sieved(heads, followers, "pivot"), "pivot")
         .withColumn("shared", F.size(F.array_intersect("shingles", "pivot_shingles")))
-        .select("id", F.when(similar, F.col("pivot")).otherwise(F.col("id")).alias("clan"))
-        .union(pivots.where(F.col("id") == F.col("pivot")))
+        .select("id", clan.alias("clan"), "shingles")
+        .union(sets.where(F.col("id") == F.col("pivot")))
     )
 
 
@@ -147,7 +146,7 @@ def _contenders(members: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     unsettled = materialize(join_summary(members, mixed, "bucket").select("bucket", "id", "clan"))
 
     uses = (
-        sets.join(unsettled.select("id", "clan").distinct(), "id")
+        sieved(sets, unsettled, "id")
         .withColumn("size", F.size("shingles"))
         .select("id", "clan", "size", F.explode("shingles").alias("shingle"))
     )
@@ -192,8 +191,9 @@ def _links_between_clans(
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     tiles = (
         join_summary(pooled, layout, "hub")
-        .select("hub", "id", "clan", block.alias("block"), F.explode(partners).alias("partner"))
-        .join(sets, "id")
+        .join(sieved(sets.drop("clan"), pooled, "id"), "id")
+        .withColumn("block", block)
+        .select("hub", "clan", "shingles", "block", F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 
