@@ -79,23 +79,25 @@ def parse_lines(lines: DataFrame, blocks: DataFrame, schema: StructType) -> Data
 
     text = F.col("text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    is_sound = (F.size("fields") == F.col("width")) & (F.octet_length(text) <= MAX_RECORD_BYTES)
+    written = F.when(is_sound, F.col("fields")).otherwise(_failure("record"))
     return (
         whole_records(lines, blocks, found.spans_lines, found.spans_blocks)
         .where(~text.isin("", "\r"))
         .join(F.broadcast(layouts), "block")
         .withColumn("fields", quoted_fields(record, allow_stray_quotes=True))
+        .withColumn("fields", written)
         .select([_value(index, field) for index, field in enumerate(schema)])
     )
 
 
 def _value(index: int, field: StructField) -> Column:
-    def failure(fault: str) -> Column:
-        excerpt = F.left("text", F.lit(200))
-        return F.raise_error(F.format_string(f"{fault} in %s: %s", "file", excerpt))
-
-    value = text = unquote(F.get("fields", F.col("places")[index].cast("int")))
-    if field.dataType != StringType():
-        misfit = F.when(text.isNotNull(), failure(f"malformed {field.name}"))
-        value = F.coalesce(text.try_cast(field.dataType), misfit)
-    is_sound = (F.size("fields") == F.col("width")) & (F.octet_length("text") <= MAX_RECORD_BYTES)
-    return F.when(is_sound, value).otherwise(failure("malformed record")).alias(field.name)
+    text = unquote(F.expr(f"fields[int(places[{index}])]"))
+    if field.dataType == StringType():
+        return text.alias(field.name)
+    misfit = F.when(text.isNotNull(), _failure(field.name))
+    return F.coalesce(text.try_cast(field.dataType.simpleString()), misfit).alias(field.name)
+
+
+def _failure(part: str) -> Column:
+    return F.expr(f"raise_error(concat('malformed {part} in ', file, ': ', left(text, 200)))")
