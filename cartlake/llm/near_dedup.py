@@ -48,8 +48,9 @@ def near_duplicates(
 
     Words are separated by white space and compared in lower case, over the whole text. Texts
     shorter than a shingle match only the same words, so null and blank texts form one class. An id
-    stands for one text: a repeated row is one document, and rows without an id take no part. Other
-    columns are ignored, and no rows give no rows.
+    is of any sortable type and stands for one text, as `copies.drop_copies` ensures. A repeated row
+    is one document, and rows without an id take no part. Other columns are ignored, and no rows
+    give no rows.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
 
@@ -198,7 +199,7 @@ def _links_between_clans(
     )
 
     def link(key: tuple, tile: pa.Table) -> pa.Table:
-        clan, own_block = tile["clan"].to_numpy(), tile["block"].to_numpy()
+        clan, own_block = tile["clan"].to_numpy().astype(str), tile["block"].to_numpy()
         shingles = tile["shingles"].to_numpy()
         left, right = (np.flatnonzero(own_block == number.as_py()) for number in key[1:])
         similar = are_similar(shingles[left], shingles[right], threshold)

@@ -5,15 +5,18 @@ last return the columns that they were given, whatever those are. Texts of any l
 whole, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import queries
+from cartlake.llm.copies import drop_copies
 from cartlake.llm.exact_dedup import exact_duplicates
 from cartlake.llm.language import fit_language_model, identify_languages
 from cartlake.llm.mixing import apply_mix, plan_mix
 from cartlake.llm.near_dedup import near_duplicates
-from cartlake.sources.scratch import materialize, materialize_result, release
+from cartlake.sources.scratch import materialize_result, release
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -39,17 +42,19 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A-Z, keep one row, with the largest doc_id.
 
-    Null and empty texts are equal. A repeated row stays once, and a row without an id always stays.
+    Null and empty texts are equal. A repeated row stays once, texts that share an id are judged
+    one by one, and a row without an id yields to any copy that has one.
     """
-    return _without_dropped(docs, exact_duplicates(docs, fold_ascii_case=True))
+    return drop_copies(docs, partial(exact_duplicates, fold_ascii_case=True), keeps_largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep one row, with the smallest doc_id.
 
-    Null and blank texts are one class. A repeated row stays once, as does one without an id.
+    Null and blank texts are one class. A repeated row stays once, texts that share an id are judged
+    one by one, and a row without an id yields to any in its class that has one.
     """
-    return _without_dropped(docs, near_duplicates(docs))
+    return drop_copies(docs, near_duplicates, keeps_largest=False)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,10 +92,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if superseded is not given:
             release(superseded)
     return docs
-
-
-def _without_dropped(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Remove the ids that are not kept, and the repeats of a row. No decision names a null id."""
-    dropped = materialize(decisions.where(~F.col("kept")).select("doc_id"))
-    kept = docs.join(dropped, docs.doc_id == dropped.doc_id, "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
