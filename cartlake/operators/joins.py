@@ -43,7 +43,12 @@ def in_own_stage(summary: DataFrame, *keys: str) -> DataFrame:
 
 
 def sieved(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """All rows that have one of the keys and few others, to spare a join from shuffling wide rows.
+    """All rows that have one of the keys and few others, so that a join shuffles few wide rows."""
+    return split_by_sieve(rows, keys, key)[0]
+
+
+def split_by_sieve(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, null included, and those that certainly do not.
 
     A Bloom filter of at most `SIEVE_WORDS` words is broadcast past the rows. Beyond about a hundred
     million keys it lets most of them through, and merely stops helping.
@@ -54,7 +59,7 @@ def sieved(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     bits = first.bitwiseOR(second)
     sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), may_match, "left_semi")
+    return tuple(rows.join(F.broadcast(sieve), may_match, how) for how in ("semi", "anti"))
 
 
 def tiled_join(
