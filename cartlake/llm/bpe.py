@@ -10,6 +10,7 @@ Encoding and decoding need no shuffle; only the vocabulary file is broadcast.
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,6 +31,21 @@ from cartlake.sources import files
 
 # The pieces that are encoded separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PIECE = regex.compile(SPLIT_PATTERN)
+
+# The letters and digits that came after Unicode 16. To tiktoken they are symbols, so here too.
+_AFTER_UNICODE_16 = re.compile(
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F"
+    r"\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3"
+    r"\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20"
+    r"\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96"
+    r"\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5"
+    r"\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F"
+    r"\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
 
 # Bytes that are ASCII letters, that are other ASCII, and that cannot start a white space character.
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -112,7 +128,6 @@ class Encoder(dict):
             self._automaton.add_word(text, tokens[text])
         self._automaton.make_automaton()
         self._tokens, self._known_pairs = tokens, 0
-        self._split = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text. Each different segment of the batch is looked up once."""
@@ -123,7 +138,7 @@ class Encoder(dict):
         return pa.ListArray.from_arrays(offsets[text_edges] // 4, ids.view(np.int32))
 
     def __missing__(self, segment: bytes) -> bytes:
-        packed = b"".join(map(self._encode_piece, self._split(segment.decode(errors="replace"))))
+        packed = b"".join(map(self._encode_piece, _pieces(segment.decode(errors="replace"))))
         if len(self) >= _REMEMBERED_SEGMENTS:
             self.clear()
         if len(segment) <= _LONGEST_REMEMBERED_SEGMENT:
@@ -181,6 +196,14 @@ class Encoder(dict):
         return parts == [left, right]
 
 
+def _pieces(text: str) -> list[str]:
+    """The matches of the split pattern, with letters and digits as Unicode 16 has them."""
+    if text.isascii() or not _AFTER_UNICODE_16.search(text):
+        return _PIECE.findall(text)
+    as_symbols = _AFTER_UNICODE_16.sub("?", text)
+    return [text[piece.start() : piece.end()] for piece in _PIECE.finditer(as_symbols)]
+
+
 def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where the bytes alone show that a piece starts; also say which each text has.
 

@@ -3,11 +3,14 @@
 import hashlib
 import os
 import random
+import sys
+import unicodedata
 from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,13 +57,20 @@ def encode(encoder: Encoder, text: str) -> list[int]:
     return encoder.encode(pa.array(["skipped", "end ", text, "s"])[1:])[1].as_py()
 
 
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(TRICKY))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text(TRICKY))
 @settings(max_examples=500, deadline=None)
 def test_any_text_gets_the_ids_of_the_library(text):
     own, library = encoders()
     assert encode(own, text) == library.encode_ordinary(text)
 
 
+def test_the_newest_letters_and_digits_are_split_as_in_the_library():
+    unknown = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn"]
+    text = "".join(f"{newest}'s " for newest in regex.findall(r"[\p{L}\p{N}]", "".join(unknown)))
+    own, library = encoders()
+    assert encode(own, text) == library.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_unreachable_and_unordered_tokens(seed, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_PAIRS", 100)
