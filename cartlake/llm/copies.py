@@ -1,10 +1,14 @@
-"""Applying a deduplication to the rows themselves, whether or not their ids are unique."""
+"""Applying a deduplication to the rows themselves, whether or not their ids are unique.
+
+Only rows that may be dropped or repeated are shuffled. The others go from the scan to the output.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import split_by_sieve
 from cartlake.sources.scratch import materialize
 
 
@@ -13,16 +17,22 @@ def drop_copies(
 ) -> DataFrame:
     """The rows of `docs` that `find_duplicates` marks as kept, each once, with all their columns.
 
-    The operator sees each doc_id paired with a hash of its text, so different texts that share an
-    id, or have none, are judged one by one. `keeps_largest` says which end of the ids the operator
-    prefers; a row without an id is put at the other. No rows give no rows.
+    Different texts that share an id, or have none, are judged one by one. `keeps_largest` says
+    which end of the ids the operator prefers; a row without an id is put at the other. No rows give
+    no rows.
     """
-    key = F.struct(
-        (F.col("doc_id").isNull() != keeps_largest).alias("sorts_last"),
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-    )
-    decisions = find_duplicates(docs.select(key.alias("doc_id"), "text"))
+    rows = docs.select(_text_key(docs, keeps_largest).alias("key"), F.struct("*").alias("row"))
+    decisions = find_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
     dropped = materialize(decisions.where(~F.col("kept")).select(F.col("doc_id").alias("key")))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(dropped, "key", "left_anti").select("row.*")
+    repeated = rows.groupBy("key").count().where("count > 1").select("key")
+    doubtful, settled = split_by_sieve(rows, dropped.union(repeated), "key")
+    cleared = doubtful.dropDuplicates(["key"]).join(dropped, "key", "left_anti")
+    return settled.select("row.*").union(cleared.select("row.*"))
+
+
+def _text_key(docs: DataFrame, keeps_largest: bool) -> Column:
+    """A key that sorts like doc_id and stands for one text: the id itself, if that suffices."""
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return F.col("doc_id")
+    sorts_last = (F.col("doc_id").isNull() != keeps_largest).alias("sorts_last")
+    return F.struct(sorts_last, "doc_id", F.xxhash64("text").alias("text_hash"))
