@@ -11,7 +11,7 @@ from cartlake.plans.catalog import ITEM_LEVEL_GOLD_TABLES
 from cartlake.quality import checks, join_keys, profile
 from cartlake.session import run_concurrently
 from cartlake.sources.lake import Lake, Layer, TableSource
-from cartlake.sources.schemas import SOURCE_SCHEMAS
+from cartlake.sources.schemas import SOURCE_SCHEMAS, WIDE_TABLES
 
 
 def report_on_bronze(bronze: TableSource, reports: Layer) -> list[str]:
@@ -33,7 +33,9 @@ def report_on_cleaning(bronze: TableSource, reports: Layer) -> list[str]:
         reports,
         {
             "null_counts": lambda: profile.null_counts(tables),
-            "duplicate_rows": lambda: profile.duplicate_rows(checks.as_silver_compares(tables)),
+            "duplicate_rows": lambda: profile.duplicate_rows(
+                checks.as_silver_compares(tables), WIDE_TABLES
+            ),
             "nulls_by_status": lambda: checks.nulls_by_status(tables["orders"]),
             "delivered_gaps": lambda: checks.delivered_gaps(tables["orders"]),
             "approval_repairs": lambda: silver.approval_repairs(tables["orders"]),

@@ -1,4 +1,4 @@
-"""Profiles of any family of tables. Each takes one pass over a table, however many columns."""
+"""Profiles of any family of tables. None takes a pass over a table for each of its columns."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from cartlake.functions.numbers import or_zero
+from cartlake.operators.joins import split_by_sieve
 from cartlake.operators.stacking import union_all
 
 # 2^14 registers give a standard error of 0.8% in a sketch of a few kilobytes.
@@ -79,12 +80,16 @@ def distinct_estimates(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For every table its rows, its different rows and the surplus. Null equals null."""
+def duplicate_rows(
+    tables: Mapping[str, DataFrame], wide: Mapping[str, str] | None = None
+) -> DataFrame:
+    """For every table its rows, its different rows and the surplus. Null equals null.
+
+    A table in `wide` is compared whole only where the column named there repeats.
+    """
 
     def count(name: str, table: DataFrame) -> DataFrame:
-        copies = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-        return copies.agg(
+        return _different_rows(table, (wide or {}).get(name)).agg(
             F.lit(name).alias("table_name"),
             or_zero(F.sum("_copies")).alias("row_count"),
             F.count("*").alias("distinct_rows"),
@@ -94,14 +99,19 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_rows"))
 
 
-def repeated_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+def repeated_keys(
+    tables: Mapping[str, DataFrame],
+    keys: Mapping[str, Sequence[str]],
+    wide: Mapping[str, str] | None = None,
+) -> DataFrame:
     """For every table with a key and rows, the keys that repeat and those whose rows disagree.
 
     Dropping duplicate rows cures a key that merely repeats; a conflicting one needs a decision.
+    See `duplicate_rows` for `wide`.
     """
 
     def count(name: str, key: Sequence[str]) -> DataFrame:
-        versions = tables[name].groupBy(*tables[name].columns).agg(F.count("*").alias("_copies"))
+        versions = _different_rows(tables[name], (wide or {}).get(name))
         per_key = versions.groupBy(*key).agg(
             F.sum("_copies").alias("rows"), F.count("*").alias("versions")
         )
@@ -118,3 +128,12 @@ def repeated_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[s
             F.max("rows").alias("most_rows"),
         )
     )
+
+
+def _different_rows(table: DataFrame, sieve_key: str | None) -> DataFrame:
+    """Each different row with its `_copies`. A row whose `sieve_key` is unique needs no shuffle."""
+    if sieve_key is None:
+        return table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
+    repeated = table.groupBy(sieve_key).count().where("count > 1")
+    doubtful, single = split_by_sieve(table, repeated, sieve_key)
+    return _different_rows(doubtful, None).union(single.withColumn("_copies", F.lit(1)))

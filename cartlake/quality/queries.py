@@ -6,7 +6,7 @@ from cartlake.plans.catalog import open_catalog
 from cartlake.quality import checks, coverage, join_keys, profile
 from cartlake.session import run_concurrently
 from cartlake.sources.lake import Snapshot
-from cartlake.sources.schemas import BUSINESS_KEYS, SOURCE_SCHEMAS
+from cartlake.sources.schemas import BUSINESS_KEYS, SOURCE_SCHEMAS, WIDE_TABLES
 
 
 def _bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -41,12 +41,13 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact duplicate rows in every source table, with money compared in cents."""
-    return profile.duplicate_rows(checks.as_silver_compares(_bronze_tables(spark, data_dir)))
+    tables = checks.as_silver_compares(_bronze_tables(spark, data_dir))
+    return profile.duplicate_rows(tables, WIDE_TABLES)
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of every source table that occur more than once, and those whose rows disagree."""
-    return profile.repeated_keys(_bronze_tables(spark, data_dir), BUSINESS_KEYS)
+    return profile.repeated_keys(_bronze_tables(spark, data_dir), BUSINESS_KEYS, WIDE_TABLES)
 
 
 def join_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,8 @@ BUSINESS_KEYS = {
     "reviews": ("review_id",),
     "translation": ("product_category_name",),
 }
+# The tables whose rows hold free text and are costly to shuffle, with a column that seldom repeats.
+WIDE_TABLES = {"reviews": "review_id"}
 
 # Feeds that arrive after the source tables: changes to orders, and unchecked CSV records.
 FEED_SCHEMAS = {

@@ -14,6 +14,7 @@ from cartlake.operators import joins
 from cartlake.operators.joins import join_summary, sieved
 from cartlake.plans import gold
 from cartlake.plans import queries as plans
+from cartlake.quality import profile
 from cartlake.quality import queries as quality
 from cartlake.session import temporary_settings
 from cartlake.sources.lake import Snapshot
@@ -134,3 +135,14 @@ def test_item_level_sales_of_a_huge_order_are_whole_and_spread_over_tasks(spark)
     sizes = [size for _, size in sales.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 * 3000
     assert max(sizes) < sum(sizes) / 2
+
+
+@pytest.mark.parametrize("sieve_words", [1, joins.SIEVE_WORDS])
+def test_wide_rows_that_skip_the_shuffle_are_still_counted(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
+    repeats = [(0, "same"), (0, "same"), (1, "other"), (None, None), (None, None), (None, "same")]
+    tables = {"notes": frame(spark, "id long, text string", [*enumerate(["same"] * 50), *repeats])}
+    wide = {"notes": "id"}
+    assert profile.duplicate_rows(tables, wide).first() == ("notes", 56, 53, 3)
+    by_key = profile.repeated_keys(tables, {"notes": ["id"]}, wide).first()
+    assert by_key == ("notes", "id", 51, 3, 2, 3)
