@@ -12,7 +12,7 @@ Encoding and decoding need no shuffle; only the vocabulary file is broadcast.
 import base64
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -114,8 +114,44 @@ class _Token:
     compatible: dict["_Token", bool]
 
 
-class Encoder(dict):
-    """Encodes batches of texts. As a dict it maps the segments met lately to their packed ids."""
+class _RecentSegments:
+    """The packed ids of the short segments met lately, in flat arrays instead of Python objects.
+
+    A hash only suggests where a segment is; its bytes are compared before its ids are used.
+    """
+
+    def __init__(self) -> None:
+        self._forget()
+
+    def __len__(self) -> int:
+        return len(self._segments) - 1
+
+    def look_up(self, segments: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
+        """The packed ids of each segment, from `encode` if it is not remembered."""
+        spellings = segments.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, spellings), np.int64) % len(self._places)
+        places = self._places[slots]
+        is_new = pc.not_equal(self._segments.take(places), segments).to_numpy(zero_copy_only=False)
+        new_ids = pa.array(list(map(encode, spellings[is_new])), pa.large_binary())
+        ids = pc.replace_with_mask(self._ids.take(places), is_new, new_ids)
+
+        is_short = pc.binary_length(segments).to_numpy() <= _LONGEST_REMEMBERED_SEGMENT
+        added = np.flatnonzero(is_new & is_short)[:_REMEMBERED_SEGMENTS]
+        if len(self) + len(added) > _REMEMBERED_SEGMENTS:
+            self._forget()
+        self._places[slots[added]] = len(self._segments) + np.arange(len(added))
+        self._segments = pa.concat_arrays([self._segments, segments.take(added)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(added)])
+        return ids
+
+    def _forget(self) -> None:
+        # Free slots point at the empty segment, which has no ids.
+        self._places = np.zeros(4 * _REMEMBERED_SEGMENTS, np.int32)
+        self._segments = self._ids = pa.array([b""], pa.large_binary())
+
+
+class Encoder:
+    """Encodes batches of texts. Its length is the number of segments that it remembers."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
@@ -127,23 +163,21 @@ class Encoder(dict):
             tokens[text] = _Token(text, len(text), packed, shorter, {})
             self._automaton.add_word(text, tokens[text])
         self._automaton.make_automaton()
-        self._tokens, self._known_pairs = tokens, 0
+        self._tokens, self._known_pairs, self._recent = tokens, 0, _RecentSegments()
+
+    def __len__(self) -> int:
+        return len(self._recent)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text. Each different segment of the batch is looked up once."""
         segments, text_edges = _segments(texts)
         distinct = segments.dictionary_encode()
-        packed = list(map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)))
-        offsets, ids = raw_bytes(pa.array(packed, pa.large_binary()).take(distinct.indices))
+        packed = self._recent.look_up(distinct.dictionary, self._encode_segment)
+        offsets, ids = raw_bytes(packed.take(distinct.indices))
         return pa.ListArray.from_arrays(offsets[text_edges] // 4, ids.view(np.int32))
 
-    def __missing__(self, segment: bytes) -> bytes:
-        packed = b"".join(map(self._encode_piece, _pieces(segment.decode(errors="replace"))))
-        if len(self) >= _REMEMBERED_SEGMENTS:
-            self.clear()
-        if len(segment) <= _LONGEST_REMEMBERED_SEGMENT:
-            self[segment] = packed
-        return packed
+    def _encode_segment(self, segment: bytes) -> bytes:
+        return b"".join(map(self._encode_piece, _pieces(segment.decode(errors="replace"))))
 
     def _encode_piece(self, piece: str) -> bytes:
         piece = piece.encode().decode("latin-1")
@@ -211,8 +245,8 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     text_offsets, content = raw_bytes(texts)
     cuts = np.zeros(len(content) + 1, bool)
-    cuts[1:-1] = _IS_LETTER.take(content[:-1]) & _IS_OTHER.take(content[1:])
-    cuts[:-2] |= (content[:-1] == ord(" ")) & _IS_VISIBLE.take(content[1:])
+    cuts[1:-1] = _IS_LETTER[content[:-1]] & _IS_OTHER[content[1:]]
+    cuts[:-2] |= (content[:-1] == ord(" ")) & _IS_VISIBLE[content[1:]]
     cuts[text_offsets] = True
     offsets = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.tasks import map_batches, utf8
+from cartlake.llm.tasks import map_batches, returning_memory, utf8
 from cartlake.operators.joins import join_summary
 from cartlake.sources.scratch import materialize, materialize_result
 
@@ -65,7 +65,8 @@ def _fold_ascii_case(text: Column) -> Column:
     # Spark's `lower` also folds other letters, and its `translate` is many times slower than this.
     @F.arrow_udf("binary")
     def fold(texts: pa.Array) -> pa.Array:
-        return pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())).view(pa.binary())
+        with returning_memory():
+            return pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())).view(pa.binary())
 
     return fold(text)
 

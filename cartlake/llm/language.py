@@ -12,12 +12,13 @@ from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.tasks import TEXT, decoded, map_batches, map_texts, text_chunks, utf8
-from cartlake.llm.words import Words, places_in_runs, split_words
+from cartlake.llm.tasks import TEXT, decoded, map_batches, map_texts, raw_bytes, text_chunks, utf8
+from cartlake.llm.words import Words, places_in_runs, run_starts, split_words
 from cartlake.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -34,47 +35,39 @@ _LETTER = regex.compile(r"\p{L}")
 class LanguageModel:
     """For each word (order 0) and n-gram (order n), the languages that use it and their gains.
 
-    A gain is the log frequency less that of something unseen, so the model can stay sparse.
+    A gain is the log frequency less that of something unseen, so the model can stay sparse. Features
+    are looked up in Arrow: as Python objects they would take several times the memory in a worker.
     """
 
     languages: list[str]
     features: pa.Table
     max_ngram: int
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
+    def word_scores(self, words: Sequence[str] | pa.Array) -> np.ndarray:
         """A row of gains for each language, with a column for each word; zeros if none is known."""
-        rows, counts = [], []
-        for word in words:
-            found = self._back_off(word)
-            rows += found
-            counts.append(len(found))
-        rows, counts = np.array(rows, int), np.array(counts, int)
+        owners, rows = self._back_off(pa.array(words, pa.string()))
         offsets, languages, gains = self._uses
         users = offsets[rows + 1] - offsets[rows]
         uses = np.repeat(offsets[rows], users) + places_in_runs(users)
-        word_of_use = np.repeat(np.repeat(np.arange(len(words)), counts), users)
         scores = np.zeros((len(self.languages), len(words)))
-        np.add.at(scores, (languages[uses], word_of_use), gains[uses])
-        return scores / np.maximum(counts, 1)
-
-    def _back_off(self, word: str) -> list[int]:
-        if (row := self._rows[_WORD].get(word)) is not None:
-            return [row]
-        padded = f" {word} "
-        for n in range(self.max_ngram, 0, -1):
-            row_of = self._rows[n].get
-            rows = [row_of(padded[start : start + n]) for start in range(len(padded) - n + 1)]
-            if known := [row for row in rows if row is not None]:
-                return known
-        return []
-
-    @cached_property
-    def _rows(self) -> list[dict[str, int]]:
-        rows = [{} for _ in range(self.max_ngram + 1)]
-        keys = zip(self.features["order"].to_pylist(), self.features["feature"].to_pylist())
-        for row, (order, feature) in enumerate(keys):
-            rows[order][feature] = row
-        return rows
+        np.add.at(scores, (languages[uses], np.repeat(owners, users)), gains[uses])
+        return scores / np.maximum(np.bincount(owners, minlength=len(words)), 1)
+
+    def _back_off(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a word and a row of `features`: its own, or those of its longest n-grams."""
+        all_owners, all_rows, is_unknown = [], [], np.ones(len(words), bool)
+        for order in (_WORD, *range(self.max_ngram, 0, -1)):
+            owners, sought = np.flatnonzero(is_unknown), words
+            if order != _WORD:
+                places, sought = _ngrams(words.take(owners), order)
+                owners = owners[places]
+            rows = np.flatnonzero(self.features["order"].to_numpy() == order)
+            features = self.features["feature"].take(rows).cast(pa.string())
+            found = pc.index_in(sought, features).fill_null(-1).to_numpy()
+            all_owners.append(owners[found >= 0])
+            all_rows.append(rows[found[found >= 0]])
+            is_unknown[all_owners[-1]] = False
+        return np.concatenate(all_owners), np.concatenate(all_rows)
 
     @cached_property
     def _uses(self) -> tuple[np.ndarray, ...]:
@@ -137,7 +130,7 @@ def _predict(model: LanguageModel, texts: list[str]) -> dict:
     if not model.languages:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
     words = _letter_words(texts)
-    scores = model.word_scores(words.vocabulary.to_pylist())
+    scores = model.word_scores(words.vocabulary)
 
     def mean_per_text(values: np.ndarray) -> np.ndarray:
         sums = np.bincount(words.owners, values[words.codes], len(texts))
@@ -154,6 +147,24 @@ def _predict(model: LanguageModel, texts: list[str]) -> dict:
     }
 
 
+def _ngrams(words: pa.Array, n: int) -> tuple[np.ndarray, pa.Array]:
+    """Which word each n-gram is from, and all n-grams in order; spaces mark the edges."""
+    padded = pc.binary_join_element_wise(" ", words, " ", "")
+    lengths = pc.utf8_length(padded).to_numpy()
+    _, content = raw_bytes(padded)
+    offsets = np.append(np.flatnonzero(content & 0xC0 != 0x80), len(content))
+    counts = np.maximum(lengths - n + 1, 0)
+    firsts = np.repeat(run_starts(lengths), counts) + places_in_runs(counts)
+    characters = _strings(offsets, content)
+    parts = [characters.take(firsts + place) for place in range(n)]
+    return np.repeat(np.arange(len(words)), counts), pc.binary_join_element_wise(*parts, "")
+
+
+def _strings(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
+
+
 def _training_sample(labelled: DataFrame, max_bytes: int) -> tuple[list[str], DataFrame]:
     """The languages in order, and the sampled texts with the number of their language."""
     size = F.length(TEXT)

@@ -4,6 +4,7 @@ import io
 import os
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 import cartlake
 from cartlake.sources import files
@@ -54,6 +55,23 @@ def decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Hand the memory that the block has freed back to the system when it ends.
+
+    Spark reuses its Python workers, so each would otherwise hold its peak through all later stages.
+    Within the block Arrow shares numpy's allocator, so that either can use what the other frees.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping[str, Any]]],
@@ -65,8 +83,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batch for batch in batches if batch.num_rows):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        with returning_memory():
+            for columns in function(batch for batch in batches if batch.num_rows):
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, fields)
 
@@ -82,16 +101,21 @@ def map_texts(
     """One row for each row: the columns `keep`, then the `new_columns` that `function` computes.
 
     The function gets about `CHUNK_BYTES` of whole texts at a time, as UTF-8 in the column `TEXT`,
-    beside its other `inputs`. A new column replaces a kept one of the same name.
+    beside its other `inputs`. A new column replaces a kept one of the same name. A text that is
+    also kept is sent to Python only once.
     """
     added = StructType.fromDDL(new_columns)
     kept = F.struct(*(_quoted(name) for name in keep if name.lower() not in added.names))
     chosen = rows.select(kept.alias(_KEPT), utf8(text).alias(TEXT), *inputs)
+    kept_types = {field.name: field.dataType for field in chosen.schema[_KEPT].dataType}
+    is_kept = isinstance(text, str) and kept_types.get(text) == StringType()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
-        return ({_KEPT: chunk[_KEPT], **function(chunk)} for chunk in text_chunks(batches))
+        chunks = _kept_text_chunks(batches, text) if is_kept else text_chunks(batches)
+        return ({_KEPT: chunk[_KEPT], **function(chunk)} for chunk in chunks)
 
-    mapped = map_batches(chosen, run, StructType([chosen.schema[_KEPT], *added]))
+    sent = chosen.drop(TEXT) if is_kept else chosen
+    mapped = map_batches(sent, run, StructType([chosen.schema[_KEPT], *added]))
     return mapped.select(f"{_KEPT}.*", *added.names)
 
 
@@ -114,6 +138,14 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
+def _kept_text_chunks(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Like `text_chunks`, but the column `TEXT` is added from the kept column of that name."""
+    for batch in batches:
+        for chunk in in_chunks(batch, pc.binary_length(batch[_KEPT].field(name)).fill_null(0)):
+            texts = chunk[_KEPT].field(name).cast(pa.binary())
+            yield chunk.append_column(TEXT, texts.fill_null(b""))
+
+
 def _quoted(name: str) -> str:
     """A column name written so that Spark takes its dots and backticks literally."""
     return "`" + name.replace("`", "``") + "`"

@@ -30,11 +30,13 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = docs.select(F.struct("*").alias("row"))
+    # The text travels beside the rest of its row, so that it is sent to Python only once.
+    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
+    row = F.col("row").withField("text", F.col("text"))
     return (
-        identify_languages(rows, model, text="row.text", keep=["row"])
+        identify_languages(rows, model, keep=["row", "text"])
         .where(F.col("score") >= MIN_LANGUAGE_SCORE)
-        .select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row"))
+        .select(row.withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row"))
         .select("row.*")
     )
 
