@@ -25,6 +25,8 @@ from cartlake.sources.schemas import SOURCE_SCHEMAS
 LAYER_TABLES = {"bronze": SOURCE_SCHEMAS, "silver": SILVER_TABLES, "gold": GOLD_TABLES}
 AMOUNT_COLUMNS = ("payment_value", "price")
 MEASURE_COLUMNS = (*AMOUNT_COLUMNS, "review_score")
+# Address points are narrow and have no key, so looking at their hashes first would save little.
+_COMPARED_DIRECTLY = ("geolocation",)
 
 
 def stored_tables(
@@ -59,7 +61,7 @@ def build_summary(lake: Lake, written: Mapping[str, list[str]]) -> DataFrame:
     `written` is what that build returned. Rows that a restart doubled would show as a wider gap.
     """
     return union_all(
-        duplicate_rows(tables).select(
+        _count_different_rows(tables).select(
             F.lit(layer).alias("layer"),
             "table_name",
             "row_count",
@@ -133,6 +135,16 @@ def order_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(totals(name, table) for name, table in tables.items())
 
 
+def _count_different_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Exact counts, for which a row is shuffled whole only if its hash may repeat."""
+    hashed = {
+        name: table.withColumn("_hash", F.xxhash64(*table.columns))
+        for name, table in tables.items()
+        if name not in _COMPARED_DIRECTLY
+    }
+    return duplicate_rows({**tables, **hashed}, dict.fromkeys(hashed, "_hash"))
+
+
 def _as_number(field: StructField) -> Column:
     """Exact numbers themselves, true as 1, the length of a text, or whole seconds since 1970."""
     value = F.col(field.name)

@@ -63,7 +63,7 @@ class StoredTable:
         self._amend(write_id=uuid4().hex, schema=StructType([*fields.values()]).jsonValue())
         # An attempt number of its own keeps the commit from adopting what a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
-        rows.write.options(**attempt).parquet(self.path, mode="append")
+        _compressed(rows).options(**attempt).parquet(self.path, mode="append")
         self._amend(size=self.size())
         _log.info("added to %s", self.path)
 
@@ -185,7 +185,7 @@ class StoredTable:
     def _publish_staged(self, folders: Sequence[str]) -> None:
         column = self.partition_column()
         staged = self.spark.read.schema(self._schema()).parquet(self._staged_path)
-        overwrite = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        overwrite = _compressed(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         overwrite.partitionBy(column).parquet(self.path)
         # A dynamic overwrite passes over partitions without new rows, so those are written empty.
         for folder in folders:
@@ -241,6 +241,15 @@ class StoredTable:
         return f"{self.path}/_staged/rows"
 
 
+def table_codec(spark: SparkSession) -> str:
+    """The session's Parquet codec, or else zstd: Snappy hardly shrinks ids that are text."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
+def _compressed(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("compression", table_codec(rows.sparkSession))
+
+
 def _partition_folder(column: str, value: str) -> str:
     if not _PARTITION_VALUE.fullmatch(value or ""):
         raise ValueError(f"a value of {column} must be a plain folder name, not {value!r}")
@@ -249,7 +258,7 @@ def _partition_folder(column: str, value: str) -> str:
 
 def _writer(rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
     if not partition_by:
-        return rows.write.mode("overwrite")
+        return _compressed(rows).mode("overwrite")
     # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer = _compressed(rows.hint("rebalance", partition_by)).partitionBy(partition_by)
     return writer.mode("overwrite").option("partitionOverwriteMode", "static")
