@@ -2,6 +2,7 @@
 
 Bronze takes a delivery without being rewritten. Above it, new payments and reviews are appended,
 zip positions follow from running sums, and sales are rewritten only in the months that change.
+The other gold tables are joined again only for the orders that a delivery names.
 Tables in which a delivery can move any row, as a new mean delay moves every repaired approval, are
 written again. The rest are left alone.
 
@@ -9,19 +10,26 @@ Each shortcut ends by recording the origin that a rebuild would give the table.
 between, the origins do not match, and the next run rebuilds just those tables before it goes on.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.jobs import csv_intake, medallion, order_changes
 from cartlake.jobs.feeds import export_days, exported_on, in_parts, record_files
+from cartlake.operators.joins import sieved, split_by_keys
 from cartlake.operators.stacking import union_all
 from cartlake.plans import silver
 from cartlake.plans.catalog import GOLD_TABLES, SILVER_TABLES
+from cartlake.session import run_concurrently
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SCHEMAS
 from cartlake.sources.scratch import materialized
+from cartlake.sources.table import table_codec
 
 _APPENDED_IN_SILVER = ("payments", "reviews")
+# Gold tables that join orders to one other silver table, with the key of that join.
+_JOIN_KEYS = {"deliveries_reviews": "order_id", "geo_customers": "customer_id"}
 
 
 def apply_new_deliveries(lake: Lake, updates: DataFrame, records: DataFrame, count: int) -> int:
@@ -52,8 +60,7 @@ def apply_new_deliveries(lake: Lake, updates: DataFrame, records: DataFrame, cou
 def apply_delivery(lake: Lake, updates: DataFrame, records: DataFrame) -> None:
     """Bring all layers in line with one delivery of order updates and records, new or repeated."""
     _catch_up(lake)
-    changed_orders = [] if updates.isEmpty() else [updates.select("order_id")]
-    unaffected = ["products_sellers"] if changed_orders else ["products_sellers", "geo_customers"]
+    changed_orders = {} if updates.isEmpty() else {"orders": updates}
     if changed_orders:
         order_changes.merge_updates(lake.bronze.table("orders"), updates)
 
@@ -65,15 +72,11 @@ def apply_delivery(lake: Lake, updates: DataFrame, records: DataFrame) -> None:
         positions = _zip_positions(lake, added.get("geolocation"))
         medallion.build_silver(lake.bronze, lake.silver, positions=positions)
 
-        if "payments" in added:
-            changed_orders.append(added["payments"].select("order_id"))
-        if changed_orders:
-            _refresh_sales(lake, union_all(changed_orders))
-
-    # New coordinates change silver customers and sellers, but no gold table shows them.
-    for name in ("sales", *unaffected):
-        lake.gold.table(name).record_origin(GOLD_TABLES[name].origin(lake.silver.version))
-    medallion.build_gold(lake.silver, lake.gold)
+        # Coordinates and repaired approvals move in other rows too, but no gold table shows them.
+        news = changed_orders | added
+        run_concurrently(
+            updates.sparkSession, lambda name: _refresh_gold(lake, name, news), GOLD_TABLES
+        )
 
 
 def _catch_up(lake: Lake) -> None:
@@ -94,6 +97,25 @@ def _zip_positions(lake: Lake, new_points: DataFrame | None = None) -> DataFrame
     return silver.positions_from_sums(sums.read())
 
 
-def _refresh_sales(lake: Lake, order_ids: DataFrame) -> None:
-    orders = lake.silver.read("orders").join(order_ids, "order_id", "left_semi")
-    order_changes.refresh_sales(lake.gold.table("sales"), orders, lake.silver.read("payments"))
+def _refresh_gold(lake: Lake, name: str, news: Mapping[str, DataFrame]) -> None:
+    """Replace the rows of the orders that are named in the `news` for the table's inputs."""
+    plan, table = GOLD_TABLES[name], lake.gold.table(name)
+    if named := [news[source].select("order_id") for source in plan.inputs if source in news]:
+        with materialized(union_all(named).distinct()) as order_ids:
+            orders, _ = split_by_keys(lake.silver.read("orders"), order_ids, nulls_match=True)
+            if name == "sales":
+                order_changes.refresh_sales(table, orders, lake.silver.read("payments"))
+            else:
+                _join_again(lake, name, orders, order_ids)
+    table.record_origin(plan.origin(lake.silver.version))
+
+
+def _join_again(lake: Lake, name: str, orders: DataFrame, order_ids: DataFrame) -> None:
+    """Join only these orders; the table's other rows are copied without a shuffle."""
+    plan, table = GOLD_TABLES[name], lake.gold.table(name)
+    _, kept = split_by_keys(table.read(), order_ids, nulls_match=True)
+    with materialized(orders) as changed:
+        partners = sieved(lake.silver.read(plan.inputs[1]), changed, _JOIN_KEYS[name])
+        rows = kept.unionByName(plan.build(changed, partners))
+        with materialized(rows, table_codec(table.spark)) as staged:
+            table.write(staged)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.orders import UPDATE_ORDER, purchase_month
 from cartlake.jobs.feeds import export_days, exported_on
+from cartlake.operators.joins import sieved
 from cartlake.operators.merge import replace_keys, upsert
 from cartlake.operators.versions import newest_per_key
 from cartlake.operators.windows import over_slices, slice_by_range
@@ -12,7 +13,7 @@ from cartlake.plans import gold
 from cartlake.plans.gold import MONTH
 from cartlake.sources.schemas import SCHEMAS
 from cartlake.sources.scratch import materialize, materialized
-from cartlake.sources.table import StoredTable
+from cartlake.sources.table import StoredTable, table_codec
 
 ORDER_COLUMNS = SCHEMAS["orders"].names
 
@@ -31,7 +32,7 @@ def make_mergeable(table: StoredTable) -> None:
     """Give a table of orders the layout of `store_orders`, unless it has that already."""
     table.recover()
     if MONTH not in table.columns():
-        with materialized(table.read()) as orders:
+        with materialized(table.read(), table_codec(table.spark)) as orders:
             store_orders(table, orders, table.origin() or "")
 
 
@@ -65,7 +66,8 @@ def refresh_sales(sales: StoredTable, changed_orders: DataFrame, payments: DataF
     Only the months in which one of them was or now is are rewritten.
     """
     with materialized(changed_orders.select(ORDER_COLUMNS)) as changed:
-        replace_keys(sales, changed.select("order_id"), gold.sales(changed, payments))
+        rows = gold.sales(changed, sieved(payments, changed, "order_id"))
+        replace_keys(sales, changed.select("order_id"), rows)
 
 
 def status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -62,6 +62,23 @@ def split_by_sieve(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFram
     return tuple(rows.join(F.broadcast(sieve), may_match, how) for how in ("semi", "anti"))
 
 
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, nulls_match: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that equal a row of `keys` in all its columns, and the other rows.
+
+    The split is exact, but only rows that pass the sieve are shuffled for it.
+    """
+    first = keys.columns[0]
+    # Equal values of different types have different hashes.
+    alike = keys.select(F.col(first).try_cast(rows.select(first).schema[0].dataType).alias(first))
+    doubtful, clear = split_by_sieve(rows, alike, first)
+    sought = keys.toDF(*(f"_sought_{name}" for name in keys.columns))
+    pairs = zip(map(F.col, keys.columns), map(F.col, sought.columns))
+    equal = [own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs]
+    return doubtful.join(sought, equal, "semi"), clear.union(doubtful.join(sought, equal, "anti"))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, strips: DataFrame | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import split_by_keys
 from cartlake.operators.versions import newest_per_key
 from cartlake.sources.scratch import materialized
 from cartlake.sources.table import StoredTable
@@ -47,7 +48,7 @@ def compact(table: StoredTable) -> None:
 def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
     """Remove all rows that match a row of `keys`, and put `rows` in their place."""
     compact(table)
-    outdated = table.read().join(keys, keys.columns, "left_semi")
+    outdated, _ = split_by_keys(table.read(), keys)
     with materialized(rows) as replacements:
         _rewrite(table, keys, outdated.select(table.partition_column()), replacements)
 
@@ -70,5 +71,5 @@ def _rewrite(table: StoredTable, keys: DataFrame, stored_in: DataFrame, rows: Da
     touched = [value for (value,) in partitions.collect()]
     if touched:
         stored = table.read_files().where(F.col(partition).isin(touched))
-        kept = stored.join(keys, keys.columns, "left_anti")
+        _, kept = split_by_keys(stored, keys)
         table.replace_partitions(touched, kept.unionByName(rows).select(*stored.columns))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import split_by_keys
+
 
 def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest version. An aggregate, so a hot key shrinks in place."""
@@ -17,7 +19,6 @@ def with_changes(
     rows: DataFrame, changes: DataFrame, key: str, version: Sequence[str]
 ) -> DataFrame:
     """The newest of the rows and the changes. Only keys that have a change are aggregated."""
-    keys = changes.select(key)
-    contested = rows.join(keys, key, "left_semi").unionByName(changes)
-    untouched = rows.join(keys, key, "left_anti")
+    changed, untouched = split_by_keys(rows, changes.select(key))
+    contested = changed.unionByName(changes)
     return untouched.unionByName(newest_per_key(contested, key, version)).select(*rows.columns)

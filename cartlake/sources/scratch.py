@@ -19,7 +19,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and return that table.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint it also tells Spark the true
@@ -27,7 +27,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = _new_folder(rows.sparkSession, "step")
     try:
-        rows.write.parquet(f"{folder.path}/rows")
+        rows.write.parquet(f"{folder.path}/rows", compression=codec)
     except BaseException:
         folder.remove()
         raise
@@ -59,9 +59,9 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, codec: str | None = None) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a step which repeats leaves nothing."""
-    table = materialize(rows)
+    table = materialize(rows, codec)
     try:
         yield table
     finally:

@@ -1,14 +1,18 @@
 """How many bytes the lake's jobs shuffle and write. All ids are made up."""
 
+from datetime import datetime
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from cartlake.jobs import inventory
+from cartlake.jobs import deliveries, inventory
+from cartlake.plans.catalog import GOLD_TABLES
 from cartlake.session import temporary_settings
+from cartlake.sources.lake import Lake
+from cartlake.sources.schemas import SOURCE_SCHEMAS
 from cartlake.sources.table import StoredTable
-from tests.support import data_files, frame
+from tests.support import assert_same_rows, data_files, frame
 
 
 def shuffled_by(spark, action):
@@ -56,3 +60,29 @@ def test_a_summary_is_exact_without_shuffling_single_rows_whole(spark, monkeypat
     )
     assert found == [("gold", "sales", 20_004, 20_003, False)]
     assert 0 < shuffled < 20_000 * 32
+
+
+def test_a_small_delivery_shuffles_no_whole_table(spark, tmp_path):
+    lake, orders, day = Lake(spark, str(tmp_path)), 10_000, datetime(2024, 3, 1)
+    month = F.when(F.col("id") == 0, "2024-03-01").otherwise("2024-01-01")
+    rows = spark.range(orders, numPartitions=1).select(
+        *map(made_up_id, ("order", "customer")),
+        F.lit("delivered").alias("order_status"),
+        month.cast("timestamp_ntz").alias("order_purchase_timestamp"),
+    )
+    for name, schema in SOURCE_SCHEMAS.items():
+        table = frame(spark, name, [])
+        if shared := [column for column in schema.names if column in rows.columns]:
+            table = table.unionByName(rows.select(shared), allowMissingColumns=True)
+        lake.bronze.table(name).write(table)
+    no_records = frame(spark, "csv_records", [])
+    deliveries.apply_new_deliveries(lake, frame(spark, "order_updates", []), no_records, 1)
+
+    first, second = rows.take(2)
+    change = first.asDict() | {"customer_id": second.customer_id, "updated_at": day}
+    changes = [change | {"order_status": "canceled"}, change | {"order_id": None}]
+    updates = frame(spark, "order_updates", changes)
+    _, shuffled = shuffled_by(spark, lambda: deliveries.apply_delivery(lake, updates, no_records))
+    assert 0 < shuffled < orders * 16
+    for name, plan in GOLD_TABLES.items():
+        assert_same_rows(lake.gold.read(name), plan.apply(lake.silver.read).collect())
